@@ -10,8 +10,9 @@ import re
 from collections.abc import Callable
 from importlib import resources
 
-# A first line such as "-- uses: master" names the shared views that a definition reads.
-USES = re.compile(r"-- uses: (.+)\n")
+# A line such as "-- uses: master" names shared views that a definition reads. With
+# "-- uses: view as table" the view stands in for that table.
+USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 SHARED_VIEWS = resources.files("gridlake.plans") / "sql" / "views"
 
 
@@ -25,8 +26,9 @@ def definition_of(job: Callable) -> str:
 
 def _views_of(statement: str) -> dict[str, str]:
     """The shared views that a statement needs, each after those that it needs itself."""
-    uses, views = USES.match(statement), {}
-    for name in uses[1].split(", ") if uses else ():
+    views = {}
+    for use in (use for line in USES.findall(statement) for use in line.split(", ")):
+        name, _, alias = use.partition(" as ")
         text = (SHARED_VIEWS / f"{name}.sql").read_text("utf-8")
-        views |= _views_of(text) | {name: text}
+        views |= _views_of(text) | {alias or name: text}
     return views

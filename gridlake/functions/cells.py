@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gridlake.functions.expressions import literal, literal_list
+from gridlake.functions.expressions import literal
 
 # Cell texts that stand for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "None", "NaN", "nan")
@@ -23,14 +23,10 @@ def matches(text: str, pattern: str) -> str:
     return f"({text} RLIKE {anchored})"
 
 
-def is_missing_token(cell: str) -> str:
-    """Whether the cell is one of the missing-value tokens."""
-    return f"({cell} IN ({literal_list(MISSING_TOKENS)}))"
-
-
 def token_to_null(cell: str) -> str:
     """The cell, or null if it is a missing-value token."""
-    return f"if({is_missing_token(cell)}, NULL, {cell})"
+    # IN would generate five times the code, and wide tables would run uncompiled.
+    return f"if(find_in_set({cell}, {literal(','.join(MISSING_TOKENS))}) > 0, NULL, {cell})"
 
 
 def parse_cell(cell: str, data_type: str) -> str:

@@ -6,6 +6,7 @@ table of eighty columns that is the difference between milliseconds and seconds
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -23,8 +24,8 @@ def quoted_list(names: Iterable[str]) -> str:
 
 
 def literal(text: str) -> str:
-    """Text as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Text as a SQL string literal. Spark would take an unescaped ``${`` for a variable."""
+    return "'" + re.sub(r"[\\']|(?<=\$)\{", r"\\\g<0>", text) + "'"
 
 
 def literal_list(texts: Iterable[str]) -> str:

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.functions.expressions import named
@@ -13,7 +11,7 @@ from gridlake.models.training import (
     HELD_OUT_SEASON,
     PRE_RACE_INPUTS,
     Inputs,
-    fit_linear_model,
+    fit_classifier,
     stored_model,
     term_columns,
 )
@@ -35,15 +33,13 @@ SHUFFLE_GROUP_ROWS = 1_000
 
 def fit_podium_model(training: DataFrame, inputs: Inputs = PRE_RACE_INPUTS) -> PipelineModel:
     """Fit the classifier on labelled rows."""
-    classifier = LogisticRegression(labelCol=LABEL, regParam=1e-3, maxIter=50, tol=1e-5)
-    return fit_linear_model(classifier, training, inputs, (0, 1))
+    return fit_classifier(training, inputs, LABEL)
 
 
 def with_podium_probability(entries: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``podium_probability``, strictly between 0 and 1."""
-    scored = model.transform(entries).withColumn("chance", vector_to_array("probability")[1])
-    chance = clamped("chance", LEAST_CHANCE, 1 - LEAST_CHANCE)
-    return scored.selectExpr(*entries.columns, f"{chance} AS podium_probability")
+    chance = clamped("prediction", LEAST_CHANCE, 1 - LEAST_CHANCE)
+    return model.transform(entries).selectExpr(*entries.columns, f"{chance} AS podium_probability")
 
 
 def log_loss(probability: str) -> str:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from gridlake.functions.statistics import clamped
@@ -67,12 +68,25 @@ def fit_linear_model(
     stages = [
         SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
         VectorAssembler(inputCols=list(terms), outputCol="features"),
-        estimator,
     ]
     label = estimator.getLabelCol()
     prior = training.sparkSession.sql(f"SELECT explode(array{label_range}) AS {label}")
     rows = training.select(*inputs, label).unionByName(prior, allowMissingColumns=True)
-    return Pipeline(stages=stages).fit(rows)
+    examples = PipelineModel(stages).transform(rows).select("features", label).persist()
+    try:
+        return PipelineModel([*stages, estimator.fit(examples)])
+    finally:
+        examples.unpersist()
+
+
+def fit_classifier(training: DataFrame, inputs: Inputs, label: str) -> PipelineModel:
+    """Logistic regression whose ``prediction`` is the chance that the label is 1.
+
+    With so few terms, Newton's method needs about six passes over the rows where the gradient
+    method of ``LogisticRegression`` needs fifty.
+    """
+    logistic = GeneralizedLinearRegression(labelCol=label, family="binomial", regParam=1e-3, tol=1e-2)
+    return fit_linear_model(logistic, training, inputs, (0, 1))
 
 
 def stored_model(model: PipelineModel, path: str) -> PipelineModel:

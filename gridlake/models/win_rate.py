@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.functions.expressions import named
-from gridlake.models.training import HELD_OUT_SEASON, fit_linear_model
+from gridlake.models.training import HELD_OUT_SEASON, fit_classifier
 from gridlake.operators.columns import derive
 from gridlake.operators.summaries import summarize
 from gridlake.plans.racing import ENTRY, SEASON, in_range, load_current_results
@@ -42,14 +40,10 @@ def forecast_win_rates(results: DataFrame, season: int) -> DataFrame:
     fields = entries.groupBy(*RACE).agg(*named(**{f"field_{r}": f"avg({r})" for r in RECORDS}))
     edges = derive(entries.join(fields, RACE), **{r: f"field_{r} - {r}" for r in RECORDS})
 
-    model = fit_linear_model(
-        LogisticRegression(labelCol="won", regParam=1e-4, maxIter=50, tol=1e-5),
-        edges.where(f"season < {season}"),
-        {record: [f"coalesce({record}, 0D)"] for record in RECORDS},
-        (0, 1),
-    )
+    inputs = {record: [f"coalesce({record}, 0D)"] for record in RECORDS}
+    model = fit_classifier(edges.where(f"season < {season}"), inputs, "won")
     scored = model.transform(edges.where(f"season = {season}"))
-    odds = scored.select(*ENTRY, "won", vector_to_array("probability")[1].alias("chance"))
+    odds = scored.selectExpr(*ENTRY, "won", "prediction AS chance")
     return (
         odds.join(odds.groupBy("race_id").agg(*named(all_chances="sum(chance)")), "race_id")
         .groupBy("driver_name")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gridlake.functions.expressions import quoted
-from gridlake.operators.columns import as_double
+from gridlake.operators.columns import nan_to_null
 from gridlake.operators.distributions import describe
 from gridlake.operators.profile import column_profile
 
@@ -45,7 +45,7 @@ def apply_cleaning(table: DataFrame, plan: DataFrame) -> DataFrame:
     for name in table.columns:
         if steps[name].action == "fill_median":
             median = f"double('{steps[name].fill_value!r}')"
-            kept.append(f"coalesce({as_double(name)}, {median}) AS {quoted(name)}")
+            kept.append(f"coalesce(double({quoted(name)}), {median}) AS {quoted(name)}")
         elif steps[name].action == "keep":
             kept.append(quoted(name))
-    return table.selectExpr(*kept)
+    return nan_to_null(table).selectExpr(*kept)

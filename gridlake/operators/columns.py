@@ -143,16 +143,17 @@ def text_columns(table: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     return [name for name in text if name not in exclude]
 
 
-def as_double(column: str) -> str:
-    """SQL text for a numeric column as a double, with null for NaN."""
-    return f"nanvl(CAST({quoted(column)} AS double), NULL)"
-
-
 def feature_matrix(table: DataFrame, label: str, exclude: Collection[str] = ()) -> DataFrame:
     """Every numeric column as a double with 0 in its gaps, followed by the label."""
     features = numeric_columns(table, exclude={label, *exclude})
-    filled = [f"coalesce({as_double(name)}, 0D) AS {quoted(name)}" for name in features]
-    return table.selectExpr(*filled, quoted(label))
+    filled = [f"if({name} IS NULL, 0D, double({name})) AS {name}" for name in map(quoted, features)]
+    return nan_to_null(table).selectExpr(*filled, quoted(label))
+
+
+def packed(columns: Sequence[str], value_type: str) -> str:
+    """SQL text for the columns as one array of ``value_type``."""
+    values = ", ".join(f"CAST({quoted(name)} AS {value_type})" for name in columns)
+    return f"CAST(array({values}) AS array<{value_type}>)"
 
 
 def melt(table: DataFrame, columns: Sequence[str], value_type: str, /, **carried: str) -> DataFrame:
@@ -161,13 +162,9 @@ def melt(table: DataFrame, columns: Sequence[str], value_type: str, /, **carried
     A column is known by its place in ``columns`` until :func:`name_columns`, which keeps the
     keys of the aggregations in between small.
     """
-    if value_type == "double":
-        values = [as_double(name) for name in columns]
-    else:
-        values = [f"CAST({quoted(name)} AS {value_type})" for name in columns]
-    return table.selectExpr(
+    return nan_to_null(table).selectExpr(
         *[f"{text} AS {name}" for name, text in carried.items()],
-        f"posexplode(CAST(array({', '.join(values)}) AS array<{value_type}>)) AS (column_no, value)",
+        f"posexplode({packed(columns, value_type)}) AS (column_no, value)",
     )
 
 

@@ -21,12 +21,12 @@ CANCELLATION = 1e-4
 
 
 def pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce a partition of double columns to one row per pair ``a <= b`` that shares a row."""
+    """Reduce rows, each one array of doubles, to one row per pair of columns ``a <= b``."""
     total = None
     with np.errstate(all="ignore"):
-        for batch in batches:
-            values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-            moments = _batch_moments(values)
+        for batch in filter(len, batches):
+            cells = batch.column(0).flatten().to_numpy(zero_copy_only=False)
+            moments = _batch_moments(np.ascontiguousarray(cells.reshape(len(batch), -1).T))
             total = moments if total is None else _merge(total, moments)
     if total is not None:
         n, mean, squares, products = total

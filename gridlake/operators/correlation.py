@@ -12,12 +12,12 @@ from gridlake.functions.expressions import literal_list, named, quoted
 from gridlake.functions.statistics import clamped
 from gridlake.operators import comoments
 from gridlake.operators.columns import (
-    as_double,
     column_name_at,
     derive,
     for_every_column,
     melt,
     numeric_columns,
+    packed,
 )
 from gridlake.operators.sequences import Sequences
 from gridlake.workspace import checkpointed
@@ -33,7 +33,7 @@ def correlation_matrix(table: DataFrame, exclude: Collection[str] = ()) -> DataF
     once and not shuffled: each task passes on one row per pair.
     """
     columns = numeric_columns(table, exclude)
-    values = table.selectExpr(*[f"{as_double(name)} AS c{no}" for no, name in enumerate(columns)])
+    values = table.selectExpr(f"{packed(columns, 'double')} AS row")
     partial = values.mapInArrow(comoments.pair_moments, comoments.SCHEMA)
 
     # The tasks' means are measured from the least of them, so that large ids keep their digits.
@@ -95,7 +95,7 @@ def rank_correlation(table: DataFrame, target: str, exclude: Collection[str] = (
     Distinct values are ranked, not rows.
     """
     columns = numeric_columns(table, exclude)
-    cells = melt(table, columns, "double", target=as_double(target))
+    cells = melt(table, columns, "double", target=f"double({quoted(target)})")
     counts = checkpointed(
         cells.where("value IS NOT NULL AND target IS NOT NULL")
         .groupBy("column_no", "value", "target")

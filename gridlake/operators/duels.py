@@ -1,7 +1,9 @@
 """Bradley-Terry strengths from ranked contests, by Hunter's (2004) MM iteration.
 
-Any two players of a contest with different ranks are one duel. The duels are never listed: an
-ordinary contest is one array, and a very large one is reduced to a few hundred sums.
+Any two players of a contest with different ranks are one duel. The duels are never listed. The
+same few players meet again and again in a league, so a league is reduced once to a small matrix of
+meetings, and every iteration handles one row per league and player. A contest too large for such
+a matrix is reduced to a few hundred sums.
 """
 
 from __future__ import annotations
@@ -12,84 +14,133 @@ from pyspark.sql import DataFrame
 
 from gridlake.functions.expressions import named
 from gridlake.operators.columns import derive, stack_tables
+from gridlake.operators.joins import repeated_join
 from gridlake.operators.sequences import Sequences
 from gridlake.workspace import checkpointed
 
-# The largest contest whose players are gathered into one array.
-MAX_FIELD = 512
+# The most players, and the most contests, that are gathered into one matrix.
+MAX_POOL_SIDE = 128
+
+ITERATIONS_PER_CHECKPOINT = 4
+
+TERM = ("player", "strength", "duels", "duels_won")
 
 # 1/x is the integral of exp(y - x exp(y)) over all y. With this step the trapezoid rule gives it
-# to 1e-13, for any sum of two strengths between 1e-10 and 1e10.
+# to 1e-12, for any sum of two strengths between 1e-10 and 1e10.
 LOG_STEP = 0.3
-LOG_RANGE = (-54.0, 27.0)
+LOG_RANGE = (-51.0, 27.0)
 
 
-def duel_strengths(entries: DataFrame, iterations: int, max_field: int = MAX_FIELD) -> DataFrame:
+def duel_strengths(entries: DataFrame, iterations: int, pool_side: int = MAX_POOL_SIDE) -> DataFrame:
     """``duels``, ``duels_won`` and ``strength`` of every ``player`` who has a duel.
 
     ``entries`` has one row per ``contest`` and ``player``, with a ``rank`` of which the smaller
-    wins. Everyone starts at 1 and has one more win and one more loss against an opponent of
-    strength 1, which keeps the strengths of the unbeaten and the winless finite.
+    wins. Its ``league`` says which contests tend to share players, and affects only the speed.
+    Everyone starts at 1 and has one more win and one more loss against an opponent of strength 1,
+    which keeps the strengths of the unbeaten and the winless finite.
     """
-    entries = checkpointed(_with_duel_counts(checkpointed(entries)))
-    records = entries.groupBy("player").agg(*named(duels="sum(duels)", duels_won="sum(duels_won)"))
-    ratings = checkpointed(derive(records, strength="1D"))
-
-    parts = [(_pressure_in_arrays, entries.where(f"field <= {max_field}"))]
-    large = entries.where(f"field > {max_field}")
-    if not large.isEmpty():
-        parts.append((_pressure_by_quadrature, large))
+    entries = checkpointed(entries)
+    contests = checkpointed(_pooled_contests(entries, pool_side))
+    seats = _seats(entries.join(contests.where(f"field <= {pool_side}"), "contest"))
+    parts = {_pressure_in_pools: checkpointed(seats)}
+    giants = contests.where(f"field > {pool_side}")
+    if not giants.isEmpty():
+        parts[_pressure_by_quadrature] = checkpointed(_with_duel_counts(entries.join(giants, "contest")))
+    joins = {pressure: repeated_join(part, "player") for pressure, part in parts.items()}
 
     update = named(
-        duels="max(duels)",
-        duels_won="max(duels_won)",
-        strength="(max(duels_won) + 1) / sum(pressure)",
+        duels="sum(duels)",
+        duels_won="sum(duels_won)",
+        strength="(sum(duels_won) + 1) / (2 / (max(strength) + 1) + sum(pressure))",
+    )
+    rated = {pressure: derive(part, strength="1D") for pressure, part in parts.items()}
+    for done in range(1, iterations + 1):
+        terms = stack_tables(pressure(part) for pressure, part in rated.items())
+        ratings = terms.groupBy("player").agg(*update)
+        if len(parts) > 1 or done % ITERATIONS_PER_CHECKPOINT == 0:
+            ratings = checkpointed(ratings)
+        rated = {p: join(ratings.select("player", "strength")) for p, join in joins.items()}
+    return ratings.where("duels > 0")
+
+
+def _pooled_contests(entries: DataFrame, pool_side: int) -> DataFrame:
+    """Each contest's size of ``field`` and its ``pool``: its league if that is small, else itself."""
+    contests = entries.groupBy("contest").agg(
+        *named(field="count(*)", league="if(min(league) = max(league), min(league), NULL)")
+    )
+    is_small = f"greatest(count(DISTINCT player), count(DISTINCT contest)) <= {pool_side}"
+    leagues = entries.groupBy("league").agg(*named(is_small=is_small)).where("is_small")
+    pool = "struct(league, if(is_small, NULL, contest) AS contest)"
+    return contests.join(leagues, "league", "left").selectExpr("contest", "field", f"{pool} AS pool")
+
+
+def _seats(entries: DataFrame) -> DataFrame:
+    """Per pool and player: the ``meetings`` with each player of the pool, in their sorted order."""
+
+    def duels(outcome: str) -> str:
+        return f"size(array_remove(zip_with(ranks, other, (a, b) -> (a {outcome} b) IS TRUE), false))"
+
+    return (
+        entries.groupBy("pool", "player")
+        .agg(*named(ranks="map_from_entries(collect_list(struct(contest, rank)))"))
+        .groupBy("pool")
+        .agg(*named(seats="map_from_entries(collect_list(struct(player, ranks)))"))
+        .selectExpr(
+            "pool",
+            "seats",
+            "sort_array(map_keys(seats)) AS players",
+            "array_distinct(flatten(transform(map_values(seats), own -> map_keys(own)))) AS contests",
+        )
+        .selectExpr("pool", "players", "transform(players, p -> transform(contests, c -> seats[p][c])) AS grid")
+        .selectExpr("pool", "grid", "inline(arrays_zip(players, grid)) AS (player, ranks)")
+        .selectExpr(
+            "pool",
+            "player",
+            f"transform(grid, other -> {duels('!=')}) AS meetings",
+            "aggregate(meetings, 0L, (total, n) -> total + n) AS duels",
+            f"aggregate(grid, 0L, (total, other) -> total + {duels('<')}) AS duels_won",
+        )
+    )
+
+
+def _pressure_in_pools(seats: DataFrame) -> DataFrame:
+    """Per seat, the sum of ``1 / (own strength + opponent's strength)`` over its duels."""
+    seated = "sort_array(collect_list(struct(player, strength, meetings, duels, duels_won)))"
+    terms = "zip_with(meetings, strengths, (n, other) -> n / (strength + other))"
+    return (
+        seats.groupBy("pool")
+        .agg(*named(seats=seated))
+        .selectExpr("seats.strength AS strengths", "inline(seats)")
+        .selectExpr(*TERM, f"aggregate({terms}, 0D, (total, term) -> total + term) AS pressure")
     )
-    for _ in range(iterations):
-        strengths = ratings.select("player", "strength")
-        real = stack_tables(pressure(part.join(strengths, "player")) for pressure, part in parts)
-        prior = derive(ratings, pressure="2 / (strength + 1)")
-        terms = prior.unionByName(real, allowMissingColumns=True)
-        ratings = checkpointed(terms.groupBy("player").agg(*update))
-    return ratings
 
 
 def _with_duel_counts(entries: DataFrame) -> DataFrame:
-    """The entries that have a duel, with their ``duels``, ``duels_won`` and size of ``field``."""
+    """Add each entry's ``duels`` and ``duels_won``, from a running count along the ranks."""
     ties = entries.groupBy("contest", "rank").agg(*named(tied="count(*)"))
     ranked = Sequences.of(entries, ["contest"], "rank").running(
         ties, {"not_behind": ("sum", "tied")}, include_current=True
     )
-    fields = entries.groupBy("contest").agg(*named(field="count(*)"))
-    counts = derive(ranked.join(fields, "contest"), duels="field - tied", duels_won="field - not_behind")
-    return entries.join(counts.where("duels > 0").drop("tied", "not_behind"), ["contest", "rank"])
-
-
-def _pressure_in_arrays(entries: DataFrame) -> DataFrame:
-    """Per entry, the sum of ``1 / (own strength + opponent's strength)`` over its duels."""
-    fields = entries.groupBy("contest").agg(
-        *named(rivals="collect_list(struct(player, rank, strength))")
-    )
-    add = "(total, rival) -> total + if(rival.rank = rank, 0D, 1 / (strength + rival.strength))"
-    return fields.selectExpr("rivals", "inline(rivals)").selectExpr(
-        "player", f"aggregate(rivals, 0D, {add}) AS pressure"
+    return entries.join(ranked, ["contest", "rank"]).selectExpr(
+        "contest", "rank", "player", "field - tied AS duels", "field - not_behind AS duels_won"
     )
 
 
 def _pressure_by_quadrature(entries: DataFrame) -> DataFrame:
-    """The same sums in linear time, as one row per entry and quadrature node.
+    """The same sums for large contests in linear time, as one row per entry and quadrature node.
 
     ``1 / (s + r)`` is a weighted sum of ``exp(-s t) * exp(-r t)`` over the nodes ``t``, so all of a
     contest's opponents enter through one total per node.
     """
     first, last = (math.floor(end / LOG_STEP) for end in LOG_RANGE)
     nodes = derive(entries, node=f"explode(sequence({first}, {last}))")
-    decays = derive(nodes, decay=f"exp(-strength * exp(node * {LOG_STEP}D))").where("decay > 0")
+    decays = derive(nodes, decay=f"exp(-strength * exp(node * {LOG_STEP}D))")
     ranks = decays.groupBy("contest", "node", "rank").agg(*named(same_rank="sum(decay)"))
     contests = ranks.groupBy("contest", "node").agg(*named(everyone="sum(same_rank)"))
-    term = f"{LOG_STEP}D * exp(node * {LOG_STEP}D) * decay * (everyone - same_rank)"
-    return (
-        decays.join(ranks, ["contest", "node", "rank"])
-        .join(contests, ["contest", "node"])
-        .selectExpr("player", f"{term} AS pressure")
+    terms = derive(
+        decays.join(ranks.join(contests, ["contest", "node"]), ["contest", "node", "rank"]),
+        duels=f"if(node = {first}, duels, 0)",
+        duels_won=f"if(node = {first}, duels_won, 0)",
+        pressure=f"{LOG_STEP}D * exp(node * {LOG_STEP}D) * decay * (everyone - same_rank)",
     )
+    return terms.select(*TERM, "pressure")

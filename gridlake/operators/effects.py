@@ -1,25 +1,31 @@
 """Ridge regression on two categorical factors, each with any number of levels.
 
-MLlib keeps a model's coefficients on one machine. Here they are rows of a table, and the normal
-equations are solved by preconditioned conjugate gradients: one join and one aggregation per step.
+MLlib keeps a model's coefficients on one machine; here they are rows of a table. Given the effects
+of the second factor, those of the first are shrunken means, so only the second are solved for, by
+conjugate gradients with a diagonal preconditioner.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation
 
 from gridlake.functions.expressions import literal, named, quoted
-from gridlake.operators.columns import derive
+from gridlake.operators.joins import repeated_join
 from gridlake.workspace import checkpointed
 
 # The solver stops once no effect would move further than this on its own.
 TOLERANCE = 1e-9
 MAX_STEPS = 2_000
 
-LEVEL = ["factor", "level"]
+# The solver's vectors, of which each level holds one element.
+VECTORS = ("diagonal", "effect", "residual", "direction", "image", "product")
 
 
-def two_way_effects(table: DataFrame, first: str, second: str, outcome: str, penalty: float) -> DataFrame:
+def two_way_effects(
+    table: DataFrame, first: str, second: str, outcome: str, penalty: float
+) -> DataFrame:
     """Split an outcome into its ``mean`` and one ``effect`` per level of two text columns.
 
     Minimizes the squared errors plus ``penalty`` times the squared effects. Returns one row per
@@ -31,56 +37,55 @@ def two_way_effects(table: DataFrame, first: str, second: str, outcome: str, pen
         )
     )
     mean = cells.selectExpr("coalesce(sum(total) / sum(n), 0D)").first()[0]
-    names = literal(first), literal(second)
-    couplings = cells.selectExpr(
-        f"""stack(2, {names[0]}, a, {names[1]}, b, {names[1]}, b, {names[0]}, a)
-            AS (factor, level, other_factor, other_level)""",
-        "n",
-        "total",
-    )
-    system = couplings.groupBy(*LEVEL).agg(
-        *named(diagonal=f"sum(n) + {penalty}D", residual=f"sum(total - n * {mean}D)")
-    )
-    return _solve(system, couplings).selectExpr(
-        *LEVEL, f"bigint(round(diagonal - {penalty}D)) AS n_rows", f"{mean}D AS mean", "effect"
+    with_a, with_b = repeated_join(cells, "a"), repeated_join(cells, "b")
+    weight, excess = f"(sum(n) + {penalty}D)", f"(total - n * {mean}D)"
+
+    def shrunken(rows: DataFrame, amount: str) -> DataFrame:
+        return rows.groupBy("a").agg(*named(n_rows="sum(n)", effect=f"sum({amount}) / {weight}"))
+
+    def absorbed(moves: DataFrame) -> DataFrame:
+        return with_a(shrunken(with_b(moves), "n * move")).selectExpr("b", "-n * effect AS product")
+
+    system = (
+        with_a(shrunken(cells, excess))
+        .groupBy("b")
+        .agg(*named(diagonal=weight, residual=f"sum({excess} - n * effect)"))
     )
+    solved = _solve(system, absorbed)
+    firsts = shrunken(with_b(solved.select("b", "effect")), f"{excess} - n * effect")
+    seconds = solved.selectExpr("b", f"bigint(round(diagonal - {penalty}D))", "effect")
+    effects = firsts.selectExpr(literal(first), "*").union(seconds.selectExpr(literal(second), "*"))
+    return effects.toDF("factor", "level", "n_rows", "effect").selectExpr("*", f"{mean}D AS mean")
 
 
-def _solve(system: DataFrame, couplings: DataFrame) -> DataFrame:
-    """The form of Chronopoulos and Gear (1989), which needs one global sum per step."""
-    state = checkpointed(derive(system, effect="0D", direction="0D", image="0D"))
-    previous = None
+def _solve(system: DataFrame, off_diagonal: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The form of Chronopoulos and Gear (1989), whose sums all ride on one checkpoint per step."""
+    vector_sums = named(**{name: f"sum({name})" for name in VECTORS})
+    progress = named(
+        size="sum(residual * residual / diagonal)",
+        curvature="sum(product * residual / diagonal)",
+        largest_move="max(abs(residual / diagonal))",
+    )
+    state = system.selectExpr("*", "0D AS effect", "0D AS direction", "0D AS image")
+    last_size = step = None
     for _ in range(MAX_STEPS):
-        state = checkpointed(_with_product(state, couplings))
-        size, curvature, largest = state.selectExpr(
-            "sum(residual * residual / diagonal)",
-            "sum(product * residual / diagonal)",
-            "coalesce(max(abs(residual / diagonal)), 0D)",
-        ).first()
-        if largest < TOLERANCE:
+        coupled = off_diagonal(state.selectExpr("b", "residual / diagonal AS move"))
+        terms = state.selectExpr("*", "residual AS product").unionByName(coupled, True)
+        observation = Observation()
+        state = checkpointed(terms.groupBy("b").agg(*vector_sums).observe(observation, *progress))
+        sums = observation.get
+        if (sums.get("largest_move") or 0.0) < TOLERANCE:
             return state
-        keep = size / previous[0] if previous else 0.0
-        step = size / (curvature - keep * size / previous[1] if previous else curvature)
-        previous = size, step
-        state = derive(
-            state,
-            direction=f"residual / diagonal + {keep}D * direction",
-            image=f"product + {keep}D * image",
-        )
-        state = derive(
-            state, effect=f"effect + {step}D * direction", residual=f"residual - {step}D * image"
+        size, curvature = sums["size"], sums["curvature"]
+        keep = size / last_size if step else 0.0
+        last_size, step = size, size / (curvature - keep * size / step if step else curvature)
+        direction, image = f"(residual / diagonal + {keep}D * direction)", f"(product + {keep}D * image)"
+        state = state.selectExpr(
+            "b",
+            "diagonal",
+            f"effect + {step}D * {direction} AS effect",
+            f"residual - {step}D * {image} AS residual",
+            f"{direction} AS direction",
+            f"{image} AS image",
         )
     raise ArithmeticError(f"the effects did not settle within {MAX_STEPS} steps")
-
-
-def _with_product(state: DataFrame, couplings: DataFrame) -> DataFrame:
-    """Set ``product`` to the system's matrix times the preconditioned residual."""
-    moves = state.selectExpr(
-        "factor AS other_factor", "level AS other_level", "residual / diagonal AS move"
-    )
-    across = couplings.join(moves, ["other_factor", "other_level"])
-    terms = derive(state, product="residual").unionByName(
-        across.selectExpr(*LEVEL, "n * move AS product"), allowMissingColumns=True
-    )
-    sums = {name: f"sum({name})" for name in terms.columns if name not in LEVEL}
-    return terms.groupBy(*LEVEL).agg(*named(**sums))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from gridlake.functions.expressions import named, quoted, quoted_list
 from gridlake.operators.columns import derive
-from gridlake.workspace import checkpointed
+from gridlake.workspace import written
 
 # The members of a large group are paired in tiles of about this many by this many.
 TILE_SIDE = 512
@@ -43,25 +44,17 @@ def member_pairs(
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every linked ``node`` a ``component``: one of its nodes, the same for all of them.
 
-    ``links`` has two columns of the same type. Each pass merges every node into the neighbour
-    with the least hash (Boegeholz, Brand and Todor, 2020). That shrinks the graph by a constant
-    factor, so even a long chain takes only a logarithmic number of passes.
+    ``links`` has two columns of the same type. Each pass merges every node into the one with the
+    least hash that it reaches within a batch of links, which is at least its best neighbour. That
+    shrinks the graph by a constant factor (Boegeholz, Brand and Todor, 2020), so even a long chain
+    takes only a logarithmic number of passes.
     """
-    links = checkpointed(_simple(links.toDF("a", "b")))
-    merges = []
-    for seed in itertools.count():
-        if links.isEmpty():
-            break
-        ends = links.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        nearer = f"if(xxhash64({seed}, node) < xxhash64({seed}, other), node, other)"
-        merge = checkpointed(
-            derive(ends, other=nearer)
-            .groupBy("node")
-            .agg(*named(component=f"min_by(other, xxhash64({seed}, other))"))
-        )
+    links, merges = written(_simple(links.toDF("a", "b"))), []
+    while not links.isEmpty():
+        merge = written(_merge_targets(links, seed=len(merges)))
         merges.append(merge)
         moved = links.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
-        links = checkpointed(_simple(moved.selectExpr("new_a AS a", "new_b AS b")))
+        links = written(_simple(moved.selectExpr("new_a AS a", "new_b AS b")))
 
     components = merges.pop() if merges else links.toDF("node", "component")
     for merge in reversed(merges):
@@ -70,6 +63,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
+    def local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ends = np.concatenate([batch["a"], batch["b"]])
+            hashes = np.concatenate([batch["hash_a"], batch["hash_b"]])
+            nodes = pd.Index(ends[np.argsort(hashes)]).unique()
+            a, b = nodes.get_indexer(ends).reshape(2, -1)
+            root = np.arange(len(nodes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pd.DataFrame({"node": nodes, "root": nodes[root]})
+
+    hashed = derive(links, hash_a=f"xxhash64({seed}, a)", hash_b=f"xxhash64({seed}, b)")
+    roots = hashed.mapInPandas(local_roots, links.toDF("node", "root").schema)
+    return roots.groupBy("node").agg(*named(component=f"min_by(root, xxhash64({seed}, root))"))
+
+
 def _simple(links: DataFrame) -> DataFrame:
     """Each link once, in one direction, without loops."""
     return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
@@ -88,7 +100,7 @@ def partner_counts(memberships: DataFrame) -> DataFrame:
     groups are listed, to see whether they are new, so one giant group costs no pairs at all.
     """
     sizes = memberships.groupBy("group").agg(*named(size="count(*)"))
-    homes = checkpointed(
+    homes = written(
         memberships.join(sizes, "group")
         .groupBy("member")
         .agg(*named(home="max(struct(size, group)).group", n_partners="max(size) - 1"))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.expressions import named, quoted
-from gridlake.operators.columns import derive, nan_to_null, require_distinct_names
-from gridlake.operators.skew import HotKeys, is_broadcastable
+from gridlake.operators.columns import derive, keep_columns, nan_to_null, require_distinct_names
+from gridlake.operators.skew import HotKeys, find_hot_keys, is_broadcastable
 
 # Column names found on both sides, or a mapping from left names to right names.
 JoinKeys = Sequence[str] | Mapping[str, str]
@@ -23,9 +25,13 @@ def key_pairs(on: JoinKeys) -> dict[str, str]:
     return dict(on) if isinstance(on, Mapping) else {name: name for name in on}
 
 
-def hot_join_keys(left: DataFrame, right: DataFrame, on: JoinKeys) -> HotKeys:
-    """The left keys worth salting. There are none if Spark joins without shuffling the left."""
-    return HotKeys() if is_broadcastable(right) else HotKeys.find(left, list(key_pairs(on)))
+@dataclass(frozen=True)
+class Lookup:
+    """A table to join, the keys to join it on, and the suffixes for names found on both sides."""
+
+    table: DataFrame
+    on: JoinKeys
+    suffixes: tuple[str, str] = ("_x", "_y")
 
 
 def left_join(
@@ -35,36 +41,58 @@ def left_join(
     suffixes: tuple[str, str] = ("_x", "_y"),
     *,
     nulls_match: bool = True,
-    hot: HotKeys = HotKeys(),
 ) -> DataFrame:
     """All rows and columns of ``left``, followed by the columns of each matching ``right`` row.
 
     A key with the same name on both sides appears once. Any other name found on both sides gets
-    its side's suffix. Several matches multiply a row. Spark chooses between a broadcast and a
-    shuffle by size; the rows of ``hot`` keys, from :func:`hot_join_keys`, go to many tasks.
+    its side's suffix. Several matches multiply a row.
     """
-    pairs = key_pairs(on)
-    shared = {name for name, other in pairs.items() if name == other}
-    clashing = set(left.columns) & set(right.columns) - shared
-    left_names, right_names = (
-        {name: name + suffix if name in clashing else name for name in side.columns}
-        for side, suffix in zip((left, right), suffixes)
-    )
-    right_names.update({name: f"_right_{name}" for name in shared})
-    require_distinct_names([*left_names.values(), *right_names.values()])
+    return left_join_all(left, [Lookup(right, on, suffixes)], nulls_match=nulls_match)
 
-    if clashing and suffixes[0]:
-        left = left.toDF(*left_names.values())
-    right = right.toDF(*right_names.values())
-    keys = {left_names[name]: right_names[other] for name, other in pairs.items()}
-    if hot:
-        left, right = _salted(left, right, keys, hot)
-        keys["_salt"] = "_right_salt"
 
-    equals = "<=>" if nulls_match else "="
-    condition = " AND ".join(f"{quoted(a)} {equals} {quoted(b)}" for a, b in keys.items())
-    helpers = [right_names[name] for name in shared] + ["_salt", "_right_salt"]
-    return left.join(right, F.expr(condition), "left").drop(*helpers)
+def left_join_all(
+    facts: DataFrame, lookups: Sequence[Lookup], *, nulls_match: bool = True
+) -> DataFrame:
+    """The same as a :func:`left_join` with each lookup in turn, all on columns of ``facts``.
+
+    Such joins commute, but Spark does not reorder outer joins. Here those that shuffle run first,
+    while the rows are still narrow; joins on the same keys share one shuffle; and lookups under
+    Spark's own broadcast limit come last. Hot keys of the shuffled joins are salted.
+    """
+    fact_names, *lookup_names = joined_names(facts, lookups)
+    fact_keys = [tuple(key_pairs(lookup.on)) for lookup in lookups]
+    shuffled = [no for no, lookup in enumerate(lookups) if not is_broadcastable(lookup.table)]
+    added_width = Counter()
+    for no in shuffled:
+        added_width[fact_keys[no]] += len(lookup_names[no])
+    shuffled.sort(key=lambda no: (added_width[fact_keys[no]], fact_keys[no]))
+    hot = dict(zip(added_width, find_hot_keys(facts, *added_width)))
+
+    table, equals = facts.toDF(*fact_names.values()), "<=>" if nulls_match else "="
+    for no in [*shuffled, *(no for no in range(len(lookups)) if no not in shuffled)]:
+        right, on = lookups[no].table, key_pairs(lookups[no].on)
+        names = {name: lookup_names[no].get(name, f"_key_{no}_{name}") for name in right.columns}
+        right, keys = right.toDF(*names.values()), {fact_names[a]: names[b] for a, b in on.items()}
+        if no in shuffled and hot[fact_keys[no]]:
+            table, right = _salted(table.drop("_right_salt"), right, keys, hot[fact_keys[no]])
+            keys["_salt"] = "_right_salt"
+        condition = " AND ".join(f"{quoted(a)} {equals} {quoted(b)}" for a, b in keys.items())
+        table = table.join(right, F.expr(condition), "left")
+    return keep_columns(table, (n for names in (fact_names, *lookup_names) for n in names.values()))
+
+
+def joined_names(facts: DataFrame, lookups: Sequence[Lookup]) -> list[dict[str, str]]:
+    """For the facts and then each lookup, the final name of every column that the joins keep."""
+    tables = [{name: name for name in facts.columns}]
+    for lookup in lookups:
+        shared = {b for a, b in key_pairs(lookup.on).items() if a == b}
+        added = [name for name in lookup.table.columns if name not in shared]
+        clashing = {name for names in tables for name in names.values()} & set(added)
+        left, right = ({name: name + suffix for name in clashing} for suffix in lookup.suffixes)
+        tables = [{own: left.get(name, name) for own, name in names.items()} for names in tables]
+        tables.append({name: right.get(name, name) for name in added})
+        require_distinct_names(name for names in tables for name in names.values())
+    return tables
 
 
 def _salted(
@@ -90,13 +118,27 @@ def _salted(
     )
 
 
-def semi_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], *, anti: bool = False
-) -> DataFrame:
-    """The left rows whose key is on the right, or with ``anti`` is not. Null matches null."""
-    wanted = right.selectExpr(*[f"{quoted(key)} AS _right_{n}" for n, key in enumerate(keys)])
-    condition = " AND ".join(f"{quoted(key)} <=> _right_{n}" for n, key in enumerate(keys))
-    return left.join(wanted, F.expr(condition), "left_anti" if anti else "left_semi")
+def repeated_join(facts: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """An inner join of fixed facts with a table that changes, for use in a loop.
+
+    The facts are searched for hot keys just once.
+    """
+    (hot,) = find_hot_keys(facts, [key])
+
+    def join(other: DataFrame) -> DataFrame:
+        if not hot:
+            return facts.join(other, key)
+        left, right = _salted(facts, other, {key: key}, hot)
+        return left.join(right.withColumnRenamed("_right_salt", "_salt"), [key, "_salt"]).drop("_salt")
+
+    return join
+
+
+def keyed_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Like ``left.join(right, keys, how)`` for left, semi and anti joins, but null matches null."""
+    aliases = {key: f"_right_{no}" for no, key in enumerate(keys)}
+    condition = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
+    return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
 def key_matches(left: DataFrame, right: DataFrame, on: JoinKeys) -> DataFrame:

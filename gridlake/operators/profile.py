@@ -7,18 +7,22 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from gridlake.functions.expressions import literal, named, quoted
+from gridlake.functions.fingerprints import row_fingerprint
 from gridlake.operators.columns import (
-    FLOATING_TYPES,
     column_name_at,
     derive,
     for_every_column,
+    keep_columns,
     melt,
     nan_to_null,
+    packed,
     stack_tables,
     text_columns,
 )
 from gridlake.operators.summaries import summarize
 
+FIXED_WIDTH_TYPES = ("boolean", "int", "bigint", "float", "double", "date", "timestamp", "timestamp_ntz")
+
 
 def per_table(tables: Mapping[str, DataFrame], check: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Run one check on several tables and stack the reports under ``table_name``."""
@@ -57,9 +61,9 @@ def shape(table: DataFrame) -> DataFrame:
 def duplicate_rows(table: DataFrame) -> DataFrame:
     """``n_rows``, the copies after the first (``n_duplicates``) and the rows that have copies.
 
-    Whole rows are compared, and missing equals missing.
+    Missing equals missing. Rows are compared by fingerprint, so 16 bytes of each are shuffled.
     """
-    rows = nan_to_null(table).groupBy(*map(quoted, table.columns))
+    rows = nan_to_null(table).groupBy(*named(**row_fingerprint(table.columns)))
     return rows.agg(*named(_copies="count(*)")).selectExpr(
         "coalesce(sum(_copies), 0) AS n_rows",
         "coalesce(sum(_copies - 1), 0) AS n_duplicates",
@@ -113,38 +117,59 @@ def column_profile(table: DataFrame, columns: Sequence[str] | None = None) -> Da
     Returns ``column_name``, ``ordinal`` from 1, ``data_type``, ``n_rows``, ``n_non_null``,
     ``n_distinct`` and, for text, the total length ``n_chars``.
     """
-    columns, types = columns or table.columns, dict(table.dtypes)
-    exact = {name: _comparable_as_text(quoted(name), types[name]) for name in columns}
-    comparable = table.selectExpr(*[f"{text} AS {quoted(name)}" for name, text in exact.items()])
-    totals = named(
-        n_rows="sum(n)",
-        n_non_null="sum(if(value IS NULL, 0, n))",
-        n_distinct="count(value)",
-        n_chars="sum(n * length(value))",
-    )
-    counts = value_counts(comparable, columns, "string").groupBy("column_no").agg(*totals)
-    report = for_every_column(counts, columns, n_rows=0, n_non_null=0, n_distinct=0, n_chars=0)
-    data_type = column_name_at([types[name] for name in columns])
-    return report.selectExpr(
+    return column_profiles({"": keep_columns(table, columns or table.columns)}).drop("table_name")
+
+
+def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The :func:`column_profile` of several tables under ``table_name``, in one aggregation."""
+    described, cells = [], []
+    for name, table in tables.items():
+        types = dict(table.dtypes)
+        numbers = [column for column in types if types[column] in FIXED_WIDTH_TYPES]
+        texts = [column for column in types if column not in numbers]
+        cells.append(_typed_cells(table, numbers, texts, first_no=len(described)))
+        described += [(name, c, str(table.columns.index(c) + 1), types[c]) for c in numbers + texts]
+    owners, columns, ordinals, data_types = zip(*described)
+
+    totals = {
+        "n_rows": "sum(count)",
+        "n_non_null": "sum(if(is_present, count, 0))",
+        "n_distinct": "count_if(is_present)",
+        "n_chars": "sum(count * length(text))",
+    }
+    values = stack_tables(cells).groupBy("column_no", "is_present", "number", "text").count()
+    counts = values.groupBy("column_no").agg(*named(**totals))
+    return for_every_column(counts, columns, **dict.fromkeys(totals, 0)).selectExpr(
+        f"{column_name_at(owners)} AS table_name",
         "column_name",
-        "column_no + 1L AS ordinal",
-        f"{data_type} AS data_type",
+        f"bigint({column_name_at(ordinals)}) AS ordinal",
+        f"{column_name_at(data_types)} AS data_type",
         "n_rows",
         "n_non_null",
         "n_distinct",
-        f"if({data_type} = 'string', n_chars, NULL) AS n_chars",
+        "if(data_type = 'string', n_chars, NULL) AS n_chars",
     )
 
 
-def _comparable_as_text(column: str, data_type: str) -> str:
-    """An expression whose text is the same exactly where the column's values are equal."""
-    if data_type in FLOATING_TYPES:
-        return f"nanvl({column} + 0D, NULL)"
-    if data_type == "timestamp":
-        return f"unix_micros({column})"
-    if data_type == "date":
-        return f"unix_date({column})"
-    return f"hex({column})" if data_type == "binary" else column
+def _typed_cells(
+    table: DataFrame, numbers: Sequence[str], texts: Sequence[str], first_no: int
+) -> DataFrame:
+    """One row per cell, with its value as a 64-bit ``number`` or else as ``text``.
+
+    That spares numbers and times the costly trip through text. On 64 bits the hash is one-to-one.
+    """
+    hashed = [name for name, kind in table.dtypes if name in numbers and kind != "bigint"]
+    hashes = {n: f"if({quoted(n)} IS NULL, NULL, xxhash64({quoted(n)}))" for n in hashed}
+    rows = derive(nan_to_null(table), **hashes).selectExpr(
+        f"{packed(numbers, 'bigint')} AS numbers", f"{packed(texts, 'string')} AS texts"
+    )
+    number, text = "get(numbers, at)", f"get(texts, at - {len(numbers)})"
+    return derive(rows, at=f"explode(sequence(0, {len(table.columns) - 1}))").selectExpr(
+        f"at + {first_no} AS column_no",
+        f"{number} IS NOT NULL OR {text} IS NOT NULL AS is_present",
+        f"coalesce({number}, 0) AS number",
+        f"coalesce({text}, '') AS text",
+    )
 
 
 def categorical_cardinality(table: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.expressions import named, quoted, quoted_list
 from gridlake.operators.columns import derive
-from gridlake.operators.skew import HotKeys, hot_key_rows
+from gridlake.operators.skew import HotKeys, find_hot_keys, hot_key_rows, probe
 
 MAX_SLICES = 4096
 
@@ -38,12 +38,13 @@ class Sequences:
         The outcome is valid for any table, so measure the cheapest one with a similar spread of
         keys, such as the stored table that the real input is derived from.
         """
-        hot = HotKeys.find(table, keys)
+        (hot,) = find_hot_keys(table, keys)
         if not hot:
             return cls(tuple(keys), order)
         n_slices = min(MAX_SLICES, 2 * math.ceil(hot.n_rows / hot_key_rows(table.sparkSession)))
         shares = [step / n_slices for step in range(1, n_slices)]
-        cuts = table.where(hot.test(keys)).approxQuantile(quoted(order), shares, 0.25 / n_slices)
+        sample, _ = probe(table)
+        cuts = sample.where(hot.test(keys)).approxQuantile(quoted(order), shares, 0.25 / n_slices)
         cuts = sorted({cut + 0.0 for cut in cuts if math.isfinite(cut)})
         return cls(tuple(keys), order, hot, tuple(cuts))
 

@@ -15,54 +15,61 @@ from gridlake.operators.columns import (
     nan_to_null,
     numeric_columns,
 )
+from gridlake.operators.profile import per_column
 
 # 2^14 HyperLogLog buckets give a standard error of 0.8% in at most 16 KB.
 DISTINCT_SKETCH_BITS = 14
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2_500
+# With this size of KLL sketch, a quantile's rank is off by under 0.04% of the rows, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 8_000
 
 # Counters per column; a count is off by at most about 3.5 parts in this many of all rows.
 FREQUENT_VALUE_COUNTERS = 16_000
 
-
-def distinct_sketch(value: str) -> str:
-    """SQL aggregate: a sketch of the distinct non-null values of an integer or text column."""
-    return f"hll_sketch_agg({_hashed(value)}, {DISTINCT_SKETCH_BITS})"
+# The sketches of all tasks are merged in this many groups first, so that no one task merges all.
+MERGE_GROUP = "spark_partition_id() % 256"
 
 
-def _hashed(value: str) -> str:
-    """A 64-bit stand-in for a value of any type. The sketch itself would skip empty text."""
-    return f"if({value} IS NULL, NULL, xxhash64({value}))"
+def distinct_sketch(value: str) -> str:
+    """SQL aggregate: a sketch of the distinct non-null values of a column of any type."""
+    # The sketch itself takes few types, and would skip empty text.
+    return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {DISTINCT_SKETCH_BITS})"
 
 
 def approx_cardinality(table: DataFrame) -> DataFrame:
     """The exact ``n_non_null`` and the estimated ``approx_distinct`` of every column."""
-    hashes = nan_to_null(table).selectExpr(
-        *[f"{_hashed(quoted(name))} AS {quoted(name)}" for name in table.columns]
-    )
-    estimates = named(
-        n_non_null="count(value)",
-        approx_distinct=f"hll_sketch_estimate(hll_sketch_agg(value, {DISTINCT_SKETCH_BITS}))",
-    )
-    report = melt(hashes, table.columns, "bigint").groupBy("column_no").agg(*estimates)
-    return for_every_column(report, table.columns, n_non_null=0, approx_distinct=0).drop("column_no")
+    sketches = {
+        name: f"struct(count({quoted(name)}) AS n, {distinct_sketch(quoted(name))} AS sketch)"
+        for name in table.columns
+    }
+
+    def merged(name: str) -> dict[str, str]:
+        return {
+            "n_non_null": f"coalesce(sum({quoted(name)}.n), 0)",
+            "approx_distinct": f"hll_sketch_estimate(hll_union_agg({quoted(name)}.sketch, true))",
+        }
+
+    groups = nan_to_null(table).selectExpr("*", f"{MERGE_GROUP} AS _group").groupBy("_group")
+    return per_column(groups.agg(*named(**sketches)), table.columns, merged)
 
 
 def approx_quantiles(table: DataFrame, percentiles: Sequence[int]) -> DataFrame:
     """One ``estimate`` per numeric column and ``percentile``: a value that the column holds."""
     columns = numeric_columns(table)
+    sketches = _sketch_columns(
+        melt(table, columns, "double"),
+        f"kll_sketch_agg_double(value, {QUANTILE_SKETCH_SIZE})",
+        f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})",
+    )
     shares = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
-    sketches = named(
-        n_values="count(value)",
-        estimates=f"percentile_approx(value, array({shares}), {QUANTILE_ACCURACY})",
+    estimates = sketches.where("n_values > 0").selectExpr(
+        "column_no", "n_values", f"kll_sketch_get_quantile_double(sketch, array({shares})) AS values"
     )
-    report = melt(table, columns, "double").groupBy("column_no").agg(*sketches)
     asked = f"posexplode(array({', '.join(f'{p}L' for p in percentiles)})) AS (at, percentile)"
     return (
-        for_every_column(report, columns, n_values=0)
+        for_every_column(estimates, columns, n_values=0)
         .selectExpr("*", asked)
-        .selectExpr("column_name", "percentile", "n_values", "get(estimates, at) AS estimate")
+        .selectExpr("column_name", "percentile", "n_values", "get(values, at) AS estimate")
     )
 
 
@@ -72,13 +79,24 @@ def frequent_values(table: DataFrame, columns: Sequence[str], min_share: float)
     The threshold is lowered by a tenth, more than the sketch's error for shares from 0.25% up, so
     that no value at ``min_share`` is missed.
     """
+    sketches = _sketch_columns(
+        melt(table, columns, "string"),
+        f"approx_top_k_accumulate(value, {FREQUENT_VALUE_COUNTERS})",
+        f"approx_top_k_combine(sketch, {FREQUENT_VALUE_COUNTERS})",
+    )
     threshold = 0.9 * min_share
-    top = f"approx_top_k(value, {math.ceil(1 / threshold) + 1}, {FREQUENT_VALUE_COUNTERS})"
-    frequent = (
-        melt(table, columns, "string")
-        .groupBy("column_no")
-        .agg(*named(n_rows="count(*)", top=top))
-        .selectExpr("column_no", "n_rows", "inline(top) AS (value, approx_rows)")
-        .where(f"value IS NOT NULL AND approx_rows >= {threshold}D * n_rows")
+    top = f"inline(approx_top_k_estimate(sketch, {math.ceil(1 / threshold) + 1}))"
+    frequent = sketches.selectExpr("column_no", "n_rows", f"{top} AS (value, approx_rows)").where(
+        f"value IS NOT NULL AND approx_rows >= {threshold}D * n_rows"
     )
     return name_columns(frequent.drop("n_rows"), columns)
+
+
+def _sketch_columns(cells: DataFrame, build: str, merge: str) -> DataFrame:
+    """One ``sketch`` per melted column, with its exact ``n_rows`` and ``n_values``."""
+    return (
+        cells.groupBy("column_no", *named(_group=MERGE_GROUP))
+        .agg(*named(n_rows="count(*)", n_values="count(value)", sketch=build))
+        .groupBy("column_no")
+        .agg(*named(n_rows="sum(n_rows)", n_values="sum(n_values)", sketch=merge))
+    )

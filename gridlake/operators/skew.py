@@ -11,12 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.functions.expressions import quoted_list
+from gridlake.functions.expressions import named, quoted_list
 
 # A key with more rows than this is split between tasks.
 HOT_KEY_ROWS_SETTING = "spark.gridlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
+# A key at that threshold has this many rows in the sample that is used to spot hot keys.
+PROBE_ROWS_PER_HOT_KEY = 100
+
 # Only the largest keys are listed. Any other key holds less than 1/4096 of all rows.
 MAX_HOT_KEYS = 4096
 
@@ -34,23 +37,11 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's hot keys, and the number of rows that they hold together."""
+    """The hashes of a table's hot keys, and about how many rows they hold together."""
 
     hashes: tuple[int, ...] = ()
     n_rows: int = 0
 
-    @classmethod
-    def find(cls, table: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Count the rows per key, reading the key columns only."""
-        largest = (
-            table.groupBy(F.expr(f"xxhash64({quoted_list(keys)})"))
-            .count()
-            .where(f"count > {hot_key_rows(table.sparkSession)}")
-            .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS)
-        )
-        return cls(tuple(key_hash for key_hash, _ in largest), sum(n for _, n in largest))
-
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
@@ -60,6 +51,30 @@ class HotKeys:
         return f"xxhash64({quoted_list(keys)}) IN ({hashes})" if hashes else "false"
 
 
+def probe(table: DataFrame) -> tuple[DataFrame, float]:
+    """A sample that is large enough to show every hot key, and the share of rows that it holds."""
+    share = min(1.0, PROBE_ROWS_PER_HOT_KEY / hot_key_rows(table.sparkSession))
+    return table.sample(share, seed=1), share
+
+
+def find_hot_keys(table: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
+    """The hot keys for each set of key columns, from one scan of just those columns."""
+    if not key_sets:
+        return []
+    sample, share = probe(table)
+    hashes = ", ".join(f"xxhash64({quoted_list(keys)})" for keys in key_sets)
+    largest = (
+        sample.selectExpr(f"posexplode(array({hashes})) AS (key_set, key_hash)")
+        .groupBy("key_set", "key_hash")
+        .agg(*named(n_rows=f"bigint(count(*) / {share}D)"))
+        .where(f"n_rows > {hot_key_rows(table.sparkSession)}")
+        .orderBy(F.desc("n_rows"))
+        .take(MAX_HOT_KEYS * len(key_sets))
+    )
+    found = [[key for key in largest if key.key_set == no] for no in range(len(key_sets))]
+    return [HotKeys(tuple(k.key_hash for k in keys), sum(k.n_rows for k in keys)) for keys in found]
+
+
 def estimated_bytes(table: DataFrame) -> int:
     """The optimizer's estimate of a table's size. It costs no Spark job."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.cells import common_type, narrowest_type
 from gridlake.functions.expressions import named
 from gridlake.operators.columns import derive
-from gridlake.operators.profile import column_profile, per_table
+from gridlake.operators.profile import column_profiles
 from gridlake.operators.skew import use_all_cores
 from gridlake.sources.catalog import DATASET_SCHEMAS, load_table
 from gridlake.sources.deliveries import QUARANTINE_COLUMNS, records, typed_columns
@@ -22,6 +22,9 @@ REJECTED_LINES = "rejected_lines"
 # More different column names than this mean that the files do not have headers.
 MAX_COLUMNS = 10_000
 
+DESCRIPTION = """dataset string, column_name string, data_type string,
+    n_rows bigint, n_non_null bigint, n_distinct bigint"""
+
 
 def stack_deliveries(deliveries: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """One table per dataset, with every column of any of its files, and the rejected lines.
@@ -79,7 +82,8 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, rejected = stack_deliveries(load_table(spark, data_dir, "raw_files"))
     Layer(spark, f"{root}/quarantine").save(REJECTED_LINES, rejected)
     stored = Layer(spark, f"{root}/bronze").save_all(tables)
-    profiles = per_table(stored or {"": rejected}, column_profile).where(F.lit(bool(stored)))
-    return profiles.selectExpr(
+    if not stored:
+        return spark.createDataFrame([], DESCRIPTION)
+    return column_profiles(stored).selectExpr(
         "table_name AS dataset", "column_name", "data_type", "n_rows", "n_non_null", "n_distinct"
     )

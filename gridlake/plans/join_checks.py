@@ -10,27 +10,26 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.functions.expressions import literal, named
-from gridlake.operators.joins import hot_join_keys, key_matches, left_join
+from gridlake.operators.joins import Lookup, joined_names, key_matches, left_join_all
 from gridlake.operators.profile import by_table_name
-from gridlake.plans.master import LOOKUPS, MASTER, with_race_round
+from gridlake.plans.master import MASTER, STANDINGS, master_lookups
 from gridlake.sources.catalog import load_datasets
 
 
 def join_row_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the row and column count through each step of the master build."""
     datasets = load_datasets(spark, data_dir)
-    results = counted = with_race_round(datasets["race_results"])
-    width, copies = len(datasets["race_results"].columns), "1"
+    results, lookups = datasets["race_results"], master_lookups(datasets)
+    _, *added_columns = joined_names(results, list(lookups.values()))
+
+    # Only a repeated key changes the count, by multiplying its results.
+    width, copies, repeats = len(results.columns), "1", []
     steps = [("race_results", "count(*)", width)]
-    has_race_round = False
-    for name, lookup in LOOKUPS.items():
-        matches = datasets[name].groupBy(*lookup.on.values()).agg(*named(**{name: "count(*)"}))
-        hot = hot_join_keys(results, matches, lookup.on)
-        counted = left_join(counted, matches, lookup.on, hot=hot)
+    for (name, lookup), added in zip(lookups.items(), added_columns):
+        matches = lookup.table.groupBy(*lookup.on.values()).agg(*named(**{name: "count(*)"}))
+        repeats.append(Lookup(matches.where(f"{name} > 1"), lookup.on))
         copies += f" * coalesce({name}, 1)"
-        width += len(datasets[name].columns) - sum(a == b for a, b in lookup.on.items())
-        if "race_round" in lookup.on and not has_race_round:
-            width, has_race_round = width + 1, True
+        width += len(added) + (name == STANDINGS[0])
         steps.append((name, f"sum({copies})", width))
     steps.append((MASTER, f"sum(if(position IS NULL, 0, {copies}))", width + 1))
 
@@ -39,7 +38,8 @@ def join_row_check(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, n_rows, n in steps
     )
     return (
-        counted.selectExpr(f"array({rows}) AS steps")
+        left_join_all(results, repeats)
+        .selectExpr(f"array({rows}) AS steps")
         .selectExpr("steps.n_rows AS counts", "posexplode(steps) AS (no, after)")
         .selectExpr(
             "bigint(no) AS step_no",
@@ -54,7 +54,7 @@ def join_fanout_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the repeated keys that multiply results, and the extra rows that each causes."""
     reports = {}
     for name, matches in _key_matches(load_datasets(spark, data_dir)).items():
-        *race, key_name = LOOKUPS[name].on
+        *race, key_name = matches.drop("n_left", "n_right").columns
         if name != "circuits_metadata":
             reports[name] = matches.where("n_right > 1 AND n_left > 0").selectExpr(
                 f"bigint({race[0] if race else 'NULL'}) AS race_id",
@@ -80,5 +80,7 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _key_matches(datasets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    results = with_race_round(datasets["race_results"])
-    return {name: key_matches(results, datasets[name], join.on) for name, join in LOOKUPS.items()}
+    return {
+        name: key_matches(datasets["race_results"], lookup.table, lookup.on)
+        for name, lookup in master_lookups(datasets).items()
+    }

@@ -10,7 +10,7 @@ from gridlake.operators.columns import derive
 from gridlake.operators.skew import repeat_rows, use_all_cores
 from gridlake.plans.racing import ENTRY, SEASON_OR_ZERO, current_entries, in_range
 from gridlake.sources.catalog import load_table
-from gridlake.sources.csv_files import read_csv, write_csv
+from gridlake.sources.csv_files import read_written_csv, write_csv
 from gridlake.sources.layer import Layer
 from gridlake.workspace import checkpointed, scratch_folder
 
@@ -98,4 +98,4 @@ def results_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     race_results = load_table(spark, data_dir, "race_results")
     path = scratch_folder(spark, "results-export")
     write_csv(use_all_cores(race_results), path)
-    return read_csv(spark, path, race_results.schema, missing_tokens=False)
+    return read_written_csv(spark, path, race_results.schema)

@@ -7,8 +7,8 @@ input multiplies rows. The row check and the join diagnostics exist to make that
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,9 +16,10 @@ from gridlake.operators.columns import (
     alias_column,
     column_delta,
     drop_missing_rows,
+    keep_columns,
     threshold_flag,
 )
-from gridlake.operators.joins import hot_join_keys, left_join
+from gridlake.operators.joins import Lookup, joined_names, left_join_all
 from gridlake.operators.skew import use_all_cores
 from gridlake.plans.racing import PODIUM_PLACES
 from gridlake.plans.silver import clean_datasets
@@ -32,29 +33,19 @@ MASTER = "master_table"
 ROW_CHECK = "master_row_check"
 LABEL = "is_podium"
 PLACES_GAINED = "grid_to_finish_delta"
-
-
-@dataclass(frozen=True)
-class Lookup:
-    """How one dataset is joined to the results."""
-
-    on: Mapping[str, str]
-    suffixes: tuple[str, str]
-
-
-# In join order, which decides the names of columns that several datasets have.
-LOOKUPS = {
-    "qualifying_results": Lookup(
-        {"race_id": "race_id", "driver_name": "driver_name"}, ("", "_qual")
+STANDINGS = ("driver_standings", "constructor_standings")
+
+# How each dataset is joined: the result's key columns with the dataset's own, and the suffixes for
+# names found on both sides. The order decides those names.
+JOINS = {
+    "qualifying_results": ({"race_id": "race_id", "driver_name": "driver_name"}, ("", "_qual")),
+    "circuits_metadata": ({"circuit": "circuit_name"}, ("_x", "_y")),
+    "driver_standings": (
+        {"race_id": "race_id", "driver_name": "driver_name"},
+        ("", "_driver_standings"),
     ),
-    "circuits_metadata": Lookup({"circuit": "circuit_name"}, ("_x", "_y")),
-    "driver_standings": Lookup(
-        {"race_round": "race_round", "driver_name": "driver_name"}, ("", "_driver_standings")
-    ),
-    "constructor_standings": Lookup(
-        {"race_round": "race_round", "team": "constructor"}, ("", "_constructor")
-    ),
-    "historical_drivers": Lookup({"driver_name": "driver_name"}, ("", "_career")),
+    "constructor_standings": ({"race_id": "race_id", "team": "constructor"}, ("", "_constructor")),
+    "historical_drivers": ({"driver_name": "driver_name"}, ("", "_career")),
 }
 
 
@@ -82,25 +73,29 @@ def classified(results: DataFrame) -> DataFrame:
     return drop_missing_rows(results, ["position"])
 
 
-def join_steps(
-    results: DataFrame, silver: Mapping[str, DataFrame]
-) -> Iterator[tuple[str, DataFrame]]:
-    """Join the lookup datasets found in ``silver`` one by one; yield each name and the table."""
-    table, keys = results, with_race_round(results)
-    for name, lookup in LOOKUPS.items():
-        if name not in silver:
-            continue
-        if "race_round" in lookup.on and "race_round" not in table.columns:
-            table = with_race_round(table)
-        hot = hot_join_keys(keys, silver[name], lookup.on)
-        table = left_join(table, silver[name], lookup.on, lookup.suffixes, hot=hot)
-        yield name, table
+def master_lookups(silver: Mapping[str, DataFrame]) -> dict[str, Lookup]:
+    """The joins with the datasets found in ``silver``. The standings call a race id ``race_round``."""
+    return {
+        name: Lookup(_keyed_by_race_id(name, silver[name]), *JOINS[name])
+        for name in JOINS
+        if name in silver
+    }
+
+
+def _keyed_by_race_id(name: str, dataset: DataFrame) -> DataFrame:
+    return dataset.withColumnRenamed("race_round", "race_id") if name in STANDINGS else dataset
 
 
 def join_lookups(results: DataFrame, silver: Mapping[str, DataFrame]) -> DataFrame:
-    """The results with the columns of every lookup dataset found in ``silver``."""
-    *_, (_, table) = join_steps(results, silver)
-    return table
+    """The results with the columns of every dataset in ``silver``; ``race_round`` leads the standings."""
+    lookups = master_lookups(silver)
+    joined = left_join_all(results, list(lookups.values()))
+    before_standings = list(takewhile(lambda name: name not in STANDINGS, lookups))
+    if len(before_standings) == len(lookups):
+        return joined
+    columns = joined.columns
+    at = sum(map(len, joined_names(results, [lookups[name] for name in before_standings])))
+    return keep_columns(with_race_round(joined), [*columns[:at], "race_round", *columns[at:]])
 
 
 def build_master(silver: Mapping[str, DataFrame]) -> DataFrame:

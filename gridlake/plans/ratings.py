@@ -23,7 +23,8 @@ def driver_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = (
         load_current_results(spark, data_dir)
         .where("position IS NOT NULL")
-        .selectExpr("race_id AS contest", "driver_name AS player", "position AS rank")
+        .select("championship_id", "race_id", "driver_name", "position")
+        .toDF("league", "contest", "player", "rank")
     )
     return duel_strengths(entries, STRENGTH_ITERATIONS).withColumnRenamed("player", "driver_name")
 

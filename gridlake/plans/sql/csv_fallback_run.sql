@@ -1,3 +1,6 @@
+-- uses: qualifying_keys_from_csv as qualifying_results
+-- uses: circuit_keys_from_csv as circuits_metadata
+-- uses: career_keys_from_csv as historical_drivers
 -- uses: master_cells
 WITH reloaded AS (
     SELECT column_name, data_type,

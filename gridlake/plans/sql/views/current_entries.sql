@@ -1,4 +1,4 @@
 -- uses: current_results, current_qualifying
-SELECT r.*, q.qualifying_position, if(isnan(q.gap_to_pole), NULL, q.gap_to_pole) AS gap_to_pole
+SELECT r.*, q.qualifying_position, q.gap_to_pole
 FROM current_results r
 LEFT JOIN current_qualifying q USING (race_id, driver_name)

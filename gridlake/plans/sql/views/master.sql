@@ -20,8 +20,8 @@ SELECT
 FROM race_results r
 LEFT JOIN silver_qualifying q
     ON r.race_id = q.race_id AND r.driver_name IS NOT DISTINCT FROM q.driver_name
-LEFT JOIN silver_circuits c ON r.circuit = c.circuit_name
+LEFT JOIN silver_circuits c ON r.circuit IS NOT DISTINCT FROM c.circuit_name
 LEFT JOIN silver_standings d ON r.race_id = d.race_round AND r.driver_name = d.driver_name
 LEFT JOIN constructor_standings t ON r.race_id = t.race_round AND r.team = t.constructor
-LEFT JOIN silver_careers h ON r.driver_name = h.driver_name
+LEFT JOIN silver_careers h ON r.driver_name IS NOT DISTINCT FROM h.driver_name
 WHERE r.position IS NOT NULL

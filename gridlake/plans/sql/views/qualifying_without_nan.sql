@@ -1 +1,3 @@
-SELECT * REPLACE (if(isnan(gap_to_pole), NULL, gap_to_pole) AS gap_to_pole) FROM qualifying_results
+-- NaN is found by its text: DuckDB may skip isnan() on the strength of Parquet statistics.
+SELECT * REPLACE (if(gap_to_pole::VARCHAR LIKE '%nan', NULL, gap_to_pole) AS gap_to_pole)
+FROM qualifying_results

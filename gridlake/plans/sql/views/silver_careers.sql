@@ -1,4 +1,4 @@
 SELECT * REPLACE (
-    if(isnan(win_rate_percent), NULL, win_rate_percent) AS win_rate_percent,
-    if(isnan(podium_rate_percent), NULL, podium_rate_percent) AS podium_rate_percent)
+    if(win_rate_percent::VARCHAR LIKE '%nan', NULL, win_rate_percent) AS win_rate_percent,
+    if(podium_rate_percent::VARCHAR LIKE '%nan', NULL, podium_rate_percent) AS podium_rate_percent)
 FROM historical_drivers

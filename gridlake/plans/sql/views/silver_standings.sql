@@ -1 +1,3 @@
-SELECT * REPLACE (if(isnan(points_per_race), NULL, points_per_race) AS points_per_race) FROM driver_standings
+SELECT * REPLACE (
+    if(points_per_race::VARCHAR LIKE '%nan', NULL, points_per_race) AS points_per_race)
+FROM driver_standings

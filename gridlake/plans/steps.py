@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.operators.columns import drop_columns, keep_columns, nan_to_null, numeric_columns
-from gridlake.operators.joins import hot_join_keys, left_join
+from gridlake.operators.joins import left_join
 from gridlake.operators.ordering import head_rows, sort_by_metric
 from gridlake.plans.master import (
     PLACES_GAINED,
@@ -111,7 +111,7 @@ def standings_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     drivers = nan_to_null(load_table(spark, data_dir, "driver_standings"))
     teams = load_table(spark, data_dir, "constructor_standings")
     on = {"race_round": "race_round", "team": "constructor"}
-    return left_join(drivers, teams, on, ("_driver", "_team"), hot=hot_join_keys(drivers, teams, on))
+    return left_join(drivers, teams, on, ("_driver", "_team"))
 
 
 def places_gained(spark: SparkSession, data_dir: str) -> DataFrame:

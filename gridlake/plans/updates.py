@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.functions.expressions import named
 from gridlake.operators.columns import derive, stack_tables
-from gridlake.operators.joins import semi_join
+from gridlake.operators.joins import keyed_join
 from gridlake.plans.master import build_master, with_race_round
 from gridlake.plans.racing import ENTRY, current_entries
 from gridlake.plans.silver import clean_datasets
@@ -74,7 +74,7 @@ def refresh_races(master: KeyedTable, silver: Mapping[str, DataFrame], races: Da
     inputs = dict(silver)
     for name, (first_key, *_) in DATASET_KEYS.items():
         if first_key in races.columns:
-            inputs[name] = semi_join(silver[name], races, [first_key])
+            inputs[name] = keyed_join(silver[name], races, [first_key], "left_semi")
     master.replace(build_master(inputs))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from gridlake.functions.cells import common_type, narrowest_type, token_to_null
 from gridlake.functions.expressions import quoted
+from gridlake.operators.columns import derive, melt, nan_to_null, text_columns
 
 DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
@@ -34,37 +35,47 @@ def write_csv(table: DataFrame, path: str) -> None:
     table.write.mode("overwrite").options(**options).csv(path)
 
 
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back what :func:`write_csv` wrote. Only empty text has changed: it is now null."""
+    options = {**DIALECT, "mode": "FAILFAST", "multiLine": True, "lineSep": "\n"}
+    return spark.read.schema(schema).options(**options).csv(path)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | None = None,
     *,
-    missing_tokens: bool = True,
     line_breaks_in_cells: bool = True,
 ) -> DataFrame:
-    """Read a headed CSV file, or a folder of files that share a header.
+    """Read a headed CSV file from anywhere, or a folder of files that share a header.
 
-    Without a ``schema``, one extra pass types each column as bigint, double, boolean or string;
-    dates and lap times stay text. With one, a header or cell that does not fit it is an error.
-    Empty cells are null, and so are tokens such as ``NA`` unless ``missing_tokens`` is off.
-    Turn ``line_breaks_in_cells`` off to let Spark split large files between tasks.
+    Empty cells and tokens such as ``NA`` are null. Without a ``schema``, one extra pass types each
+    column as bigint, double, boolean or string; dates and lap times stay text. With one, a header
+    or cell that does not fit it is an error. Turn ``line_breaks_in_cells`` off to let Spark split
+    large files between tasks.
     """
     reader = spark.read.options(**DIALECT, multiLine=line_breaks_in_cells, enforceSchema=False)
     if schema is not None:
         reader = reader.schema(StructType([StructField(n, StringType()) for n in schema.names]))
-    cells = reader.csv(path)
-    columns = [quoted(name) for name in cells.columns]
-    if missing_tokens:
-        cells = cells.selectExpr(*[f"{token_to_null(column)} AS {column}" for column in columns])
-    if schema is None:
-        types = _infer_types(cells)
-    else:
-        types = [field.dataType.simpleString() for field in schema]
-    return cells.selectExpr(*[f"CAST({c} AS {kind}) AS {c}" for c, kind in zip(columns, types)])
+    cells = tokens_to_null(reader.csv(path))
+    types = _infer_types(cells) if schema is None else [f.dataType.simpleString() for f in schema]
+    names = map(quoted, cells.columns)
+    return cells.selectExpr(*[f"CAST({n} AS {kind}) AS {n}" for n, kind in zip(names, types)])
+
+
+def tokens_to_null(table: DataFrame) -> DataFrame:
+    """Make null whatever reads as missing in a CSV file: NaN, and text such as ``NA``."""
+    return derive(nan_to_null(table), **{n: token_to_null(quoted(n)) for n in text_columns(table)})
 
 
 def _infer_types(cells: DataFrame) -> list[str]:
-    found = cells.selectExpr(
-        *[f"collect_set({narrowest_type(quoted(name), INFERRED_TYPES)})" for name in cells.columns]
+    found = (
+        melt(cells, cells.columns, "string")
+        .where("value IS NOT NULL")
+        .selectExpr("column_no", narrowest_type("value", INFERRED_TYPES))
+        .distinct()
+        .collect()
     )
-    return [common_type(set(cell_types)) for cell_types in found.first()]
+    columns = range(len(cells.columns))
+    return [common_type({kind for at, kind in found if at == no}) for no in columns]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.expressions import named, quoted, quoted_list
 from gridlake.operators.columns import derive, keep_columns, stack_tables
-from gridlake.operators.joins import left_join, semi_join
+from gridlake.operators.joins import keyed_join
 from gridlake.operators.versions import latest_per_key
 from gridlake.sources import files
 from gridlake.sources.layer import Layer, MissingTable
@@ -48,14 +48,14 @@ class KeyedTable:
             return snapshot.drop("_version")
         changed = stack_tables(changes)
         newest = changed.groupBy(*map(quoted, self.keys)).agg(*named(_newest="max(_version)"))
-        rows = left_join(snapshot.unionByName(changed), newest, self.keys)
+        rows = keyed_join(snapshot.unionByName(changed), newest, self.keys, "left")
         return rows.where("_newest IS NULL OR _version = _newest").drop("_version", "_newest")
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows of the keys in ``wanted``, which has the columns of this table."""
         if not self._live_versions(before):
             return wanted.limit(0)
-        return semi_join(self.read(before), wanted, self.keys)
+        return keyed_join(self.read(before), wanted, self.keys, "left_semi")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the only rows of their keys.
@@ -69,7 +69,7 @@ class KeyedTable:
         if version <= latest:
             return
         if len(versions) > self.max_change_sets:
-            rows = semi_join(self.read(), rows, self.keys, anti=True).unionByName(rows)
+            rows = keyed_join(self.read(), rows, self.keys, "left_anti").unionByName(rows)
         kind = "changes" if 0 < len(versions) <= self.max_change_sets else "snapshot"
         self._layer.save(f"{version:010d}-{kind}", rows)
 
@@ -83,7 +83,8 @@ class KeyedTable:
         )
         old_order = ", ".join(f"replaced.{quoted(name)}" for name in order)
         is_newer = F.expr(f"replaced IS NULL OR struct({quoted_list(order)}) > struct({old_order})")
-        return left_join(latest_per_key(rows, self.keys, order), stored, self.keys).where(is_newer)
+        latest = latest_per_key(rows, self.keys, order)
+        return keyed_join(latest, stored, self.keys, "left").where(is_newer)
 
     def upsert(self, rows: DataFrame, order: Sequence[str], version: int | None = None) -> None:
         """Keep the latest row per key by ``order``. Repeated and outdated rows change nothing."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gridlake.sources import files
-from gridlake.sources.csv_files import read_csv, write_csv
+from gridlake.sources.csv_files import read_csv, read_written_csv, tokens_to_null, write_csv
 from gridlake.workspace import run_together
 
 # In order of preference.
@@ -60,7 +60,7 @@ class Layer:
             write_csv(table, path)
         receipt = {"run_id": self.run_id, "schema": table.schema.jsonValue()}
         files.write_text(self.spark, f"{path}/{RECEIPT}", json.dumps(receipt))
-        return self._read(path, file_format, table.schema)
+        return self._read_saved(path, file_format, table.schema)
 
     def save_all(
         self, tables: Mapping[str, DataFrame], formats: Mapping[str, str] | None = None
@@ -82,12 +82,11 @@ class Layer:
             path = self.path(name, file_format)
             if not files.exists(self.spark, path):
                 continue
-            receipt = self._receipt(path)
-            if receipt:
-                schema = StructType.fromJson(receipt["schema"])
-            elif not self.foreign:
-                raise IncompleteTable(f"the write of {path} did not finish")
-            return self._read(path, file_format, schema)
+            if receipt := self._receipt(path):
+                return self._read_saved(path, file_format, StructType.fromJson(receipt["schema"]))
+            if self.foreign:
+                return self._read(path, file_format, schema)
+            raise IncompleteTable(f"the write of {path} did not finish")
         raise MissingTable(f"no table {name} in {self.folder}")
 
     def holds(self, name: str) -> bool:
@@ -101,6 +100,11 @@ class Layer:
             return None
         return json.loads(files.read_text(self.spark, receipt))
 
+    def _read_saved(self, path: str, file_format: str, schema: StructType) -> DataFrame:
+        if file_format == "csv":
+            return tokens_to_null(read_written_csv(self.spark, path, schema))
+        return self._read(path, file_format, schema)
+
     def _read(self, path: str, file_format: str, schema: StructType | None) -> DataFrame:
         if file_format == "csv":
             return read_csv(self.spark, path, schema)

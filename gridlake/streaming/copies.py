@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gridlake.functions.expressions import quoted_list
+from gridlake.functions.fingerprints import row_fingerprint
 from gridlake.operators.columns import derive
 
 # published_at as an instant, whatever the session's time zone.
@@ -15,12 +15,12 @@ EVENT_TIME = """timestamp_micros(
 def first_copies(stream: DataFrame, max_delay: str | None = None) -> DataFrame:
     """Each different row once, with ``event_time`` added.
 
-    Spark's state holds a time and a 32-byte digest per row, however long the row's notes are.
+    Spark's state holds a time and a 16-byte fingerprint per row, however long the row's notes are.
     By default it is kept for good and no row is too late. With ``max_delay``, such as
     ``"60 days"``, older state is dropped, and so are rows that arrive later than that.
     """
-    digest = f"unhex(sha2(to_json(struct({quoted_list(stream.columns)})), 256))"
-    keyed = derive(stream, event_time=EVENT_TIME, _digest=digest)
+    fingerprint = row_fingerprint(stream.columns)
+    keyed = derive(stream, event_time=EVENT_TIME, **fingerprint)
     if max_delay:
         keyed = keyed.withWatermark("event_time", max_delay)
-    return keyed.dropDuplicates(["event_time", "_digest"]).drop("_digest")
+    return keyed.dropDuplicates(["event_time", *fingerprint]).drop(*fingerprint)

@@ -17,7 +17,7 @@ from gridlake.plans.racing import ENTRY, SEASON, load_results_with_qualifying
 from gridlake.sources.catalog import load_table
 from gridlake.streaming.copies import first_copies
 from gridlake.streaming.replay import replay
-from gridlake.workspace import checkpointed, scratch_folder
+from gridlake.workspace import scratch_folder
 
 # How long after a qualifying version a result may come out and still be paired with it.
 PAIRING_WINDOW = "INTERVAL 72 HOURS"
@@ -108,7 +108,7 @@ def stream_podium_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "podium-scoring")
     results = derive(classified(load_results_with_qualifying(spark, data_dir)), season=SEASON)
     training = with_label(results.where(f"season < {HELD_OUT_SEASON}"))
-    fitted = fit_podium_model(checkpointed(training.select(*QUALIFYING_INPUTS, LABEL)), QUALIFYING_INPUTS)
+    fitted = fit_podium_model(training, QUALIFYING_INPUTS)
     model = stored_model(fitted, f"{root}/model")
     is_new = f"year(published_at) >= {HELD_OUT_SEASON}"
     return _backfill(

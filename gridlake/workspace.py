@@ -44,6 +44,16 @@ def checkpointed(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def written(table: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but as Parquet, from which the optimizer learns the true size.
+
+    A checkpoint keeps the estimate of the plan behind it, which self-joins in a loop blow up.
+    """
+    path = scratch_folder(table.sparkSession, "intermediate")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def run_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

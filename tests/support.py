@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -12,7 +14,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from gridlake.definitions import definition_of
 from gridlake.sources.catalog import SCHEMAS
 
 
@@ -54,9 +55,22 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
         assert found == wanted or all(map(_agree, found, wanted)), f"{found} != {wanted}"
 
 
-def assert_matches_definition(job: Callable, spark: SparkSession, data_dir: str) -> None:
-    """Require a job to return what its SQL definition returns."""
-    assert_same_table(job(spark, data_dir), duck(data_dir, definition_of(job)))
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings that the test session otherwise leaves at their defaults."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def largest_partition_share(table: DataFrame) -> float:
+    """The share of a table's rows that its largest task produces."""
+    partitions = table.selectExpr("*", "spark_partition_id() AS part").toArrow()["part"]
+    return max(Counter(partitions.to_pylist()).values()) / len(partitions)
 
 
 def _agree(found: object, wanted: object) -> bool:
