@@ -7,7 +7,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlake.functions.expressions import literal_list
+from gridlake.functions.expressions import literal, literal_list
 from gridlake.operators.columns import derive
 from gridlake.operators.summaries import summarize
 from gridlake.plans.racing import ON_PODIUM, in_range, load_current_results
@@ -27,12 +27,13 @@ MEASURES = {
 def assign_tiers(drivers: DataFrame) -> DataFrame:
     """Add the ``tier`` whose centre is nearest in the standardized :data:`MEASURES`."""
     drivers = checkpointed(drivers)
-    if drivers.isEmpty():
-        return derive(drivers, tier="string(NULL)")
+    n_tiers = len(drivers.select(*MEASURES).distinct().take(len(TIERS)))
+    if n_tiers < 2:
+        return derive(drivers, tier=literal(TIERS[0]))
     stages = [
         VectorAssembler(inputCols=list(MEASURES), outputCol="measures"),
         StandardScaler(inputCol="measures", outputCol="features", withMean=True),
-        KMeans(k=len(TIERS), seed=1, maxIter=100, tol=1e-3),
+        KMeans(k=n_tiers, seed=1, maxIter=100, tol=1e-3),
     ]
     model = Pipeline(stages=stages).fit(drivers)
     centres = [tuple(centre) for centre in model.stages[-1].clusterCenters()]

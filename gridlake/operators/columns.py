@@ -68,7 +68,7 @@ def retype(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
         converted = f"try_cast({column} AS {wanted})"
         if present == wanted:
             continue
-        if present == "string":
+        if present == "string" and wanted in ("bigint", "double", "date"):
             conversions[name] = parse_cell(column, wanted)
         elif wanted == "bigint":
             conversions[name] = f"if({converted} = {column}, {converted}, NULL)"

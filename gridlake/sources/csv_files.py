@@ -9,7 +9,8 @@ from gridlake.functions.cells import common_type, narrowest_type, token_to_null
 from gridlake.functions.expressions import quoted
 from gridlake.operators.columns import derive, melt, nan_to_null, text_columns
 
-DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+# A quote is escaped by doubling it. Without the second setting, a NUL next to a quote is lost.
+DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 
 # By default Spark's writer trims text and cuts times down to milliseconds.
 LOSSLESS_WRITING = {

@@ -67,6 +67,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def failing(table: DataFrame, condition: str) -> DataFrame:
+    """The table, but any task that meets a row with ``condition`` fails."""
+    return table.where(f"if({condition}, raise_error('a failure made up for the test'), true)")
+
+
+def files_below(folder: Path) -> dict[str, int]:
+    """Every file below a folder, with the time of its last change."""
+    return {str(path): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def largest_partition_share(table: DataFrame) -> float:
     """The share of a table's rows that its largest task produces."""
     partitions = table.selectExpr("*", "spark_partition_id() AS part").toArrow()["part"]
