@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlake.functions.expressions import named
 from gridlake.models.training import HELD_OUT_SEASON, fit_classifier
 from gridlake.operators.columns import derive
+from gridlake.operators.joins import with_totals
 from gridlake.operators.summaries import summarize
 from gridlake.plans.racing import ENTRY, SEASON, in_range, load_current_results
 from gridlake.workspace import checkpointed
@@ -37,23 +38,19 @@ def forecast_win_rates(results: DataFrame, season: int) -> DataFrame:
     for holder in ("driver_name", "team"):
         entries = entries.join(_earlier_records(results, holder), [holder, "season"], "left")
     entries = checkpointed(entries.fillna(MIDFIELD_LOG_FINISH, RECORDS))
-    fields = entries.groupBy(*RACE).agg(*named(**{f"field_{r}": f"avg({r})" for r in RECORDS}))
-    edges = derive(entries.join(fields, RACE), **{r: f"field_{r} - {r}" for r in RECORDS})
+    fields = with_totals(entries, RACE, **{f"field_{name}": f"avg({name})" for name in RECORDS})
+    edges = derive(fields, **{name: f"field_{name} - {name}" for name in RECORDS})
 
     inputs = {record: [f"coalesce({record}, 0D)"] for record in RECORDS}
     model = fit_classifier(edges.where(f"season < {season}"), inputs, "won")
     scored = model.transform(edges.where(f"season = {season}"))
     odds = scored.selectExpr(*ENTRY, "won", "prediction AS chance")
-    return (
-        odds.join(odds.groupBy("race_id").agg(*named(all_chances="sum(chance)")), "race_id")
-        .groupBy("driver_name")
-        .agg(
-            *named(
-                entries="count(*)",
-                actual_win_rate="avg(won)",
-                predicted_win_rate="avg(chance / all_chances)",
-            )
-        )
+    return summarize(
+        with_totals(odds, ["race_id"], all_chances="sum(chance)"),
+        ["driver_name"],
+        entries="count(*)",
+        actual_win_rate="avg(won)",
+        predicted_win_rate="avg(chance / all_chances)",
     )
 
 

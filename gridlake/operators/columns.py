@@ -162,10 +162,11 @@ def melt(table: DataFrame, columns: Sequence[str], value_type: str, /, **carried
     A column is known by its place in ``columns`` until :func:`name_columns`, which keeps the
     keys of the aggregations in between small.
     """
-    return nan_to_null(table).selectExpr(
+    cells = table.selectExpr(
         *[f"{text} AS {name}" for name, text in carried.items()],
         f"posexplode({packed(columns, value_type)}) AS (column_no, value)",
     )
+    return nan_to_null(cells)
 
 
 def column_name_at(columns: Sequence[str], column_no: str = "column_no") -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.expressions import named, quoted
 from gridlake.operators.columns import for_every_column, name_columns, numeric_columns
+from gridlake.operators.joins import keyed_join
 from gridlake.operators.profile import value_counts
 from gridlake.operators.sequences import Sequences
 from gridlake.workspace import checkpointed
@@ -44,7 +45,7 @@ def describe_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         p75=_quantile(0.75),
         max_value="double(max(value))",
     )
-    return ranked.join(totals, list(keys)).groupBy(*groups, "n_values", "mean").agg(*statistics)
+    return keyed_join(ranked, totals, keys).groupBy(*groups, "n_values", "mean").agg(*statistics)
 
 
 def _quantile(share: float) -> str:

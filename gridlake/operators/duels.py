@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from gridlake.functions.expressions import named
 from gridlake.operators.columns import derive, stack_tables
-from gridlake.operators.joins import repeated_join
+from gridlake.operators.joins import keyed_join, repeated_join, with_totals
 from gridlake.operators.sequences import Sequences
 from gridlake.workspace import checkpointed
 
@@ -71,7 +71,8 @@ def _pooled_contests(entries: DataFrame, pool_side: int) -> DataFrame:
     is_small = f"greatest(count(DISTINCT player), count(DISTINCT contest)) <= {pool_side}"
     leagues = entries.groupBy("league").agg(*named(is_small=is_small)).where("is_small")
     pool = "struct(league, if(is_small, NULL, contest) AS contest)"
-    return contests.join(leagues, "league", "left").selectExpr("contest", "field", f"{pool} AS pool")
+    pooled = keyed_join(contests, leagues.dropna(), ["league"], "left")
+    return pooled.selectExpr("contest", "field", f"{pool} AS pool")
 
 
 def _seats(entries: DataFrame) -> DataFrame:
@@ -121,7 +122,7 @@ def _with_duel_counts(entries: DataFrame) -> DataFrame:
     ranked = Sequences.of(entries, ["contest"], "rank").running(
         ties, {"not_behind": ("sum", "tied")}, include_current=True
     )
-    return entries.join(ranked, ["contest", "rank"]).selectExpr(
+    return keyed_join(entries, ranked, ["contest", "rank"]).selectExpr(
         "contest", "rank", "player", "field - tied AS duels", "field - not_behind AS duels_won"
     )
 
@@ -136,9 +137,9 @@ def _pressure_by_quadrature(entries: DataFrame) -> DataFrame:
     nodes = derive(entries, node=f"explode(sequence({first}, {last}))")
     decays = derive(nodes, decay=f"exp(-strength * exp(node * {LOG_STEP}D))")
     ranks = decays.groupBy("contest", "node", "rank").agg(*named(same_rank="sum(decay)"))
-    contests = ranks.groupBy("contest", "node").agg(*named(everyone="sum(same_rank)"))
+    totals = with_totals(ranks, ["contest", "node"], everyone="sum(same_rank)")
     terms = derive(
-        decays.join(ranks.join(contests, ["contest", "node"]), ["contest", "node", "rank"]),
+        keyed_join(decays, totals, ["contest", "node", "rank"]),
         duels=f"if(node = {first}, duels, 0)",
         duels_won=f"if(node = {first}, duels_won, 0)",
         pressure=f"{LOG_STEP}D * exp(node * {LOG_STEP}D) * decay * (everyone - same_rank)",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from gridlake.functions.expressions import named, quoted, quoted_list
 from gridlake.operators.columns import derive
+from gridlake.operators.joins import keyed_join, with_totals
 from gridlake.workspace import written
 
 # The members of a large group are paired in tiles of about this many by this many.
@@ -27,7 +28,7 @@ def member_pairs(
     groups, name = [quoted(column) for column in group], quoted(member)
     content = quoted_list(column for column in members.columns if column not in group)
     large = members.groupBy(*groups).agg(*named(_bands=f"ceil(count(*) / {tile_side})"))
-    banded = members.join(large.where("_bands > 1"), list(group), "left").fillna({"_bands": 1})
+    banded = keyed_join(members, large.where("_bands > 1"), group, "left").fillna({"_bands": 1})
 
     def side(own: str, other: str) -> DataFrame:
         return banded.selectExpr(
@@ -89,8 +90,7 @@ def _simple(links: DataFrame) -> DataFrame:
 
 def spanning_links(memberships: DataFrame) -> DataFrame:
     """Links that connect the same members as all pairs within each ``group`` would: a star each."""
-    hubs = memberships.groupBy("group").agg(*named(hub="min(member)"))
-    return memberships.join(hubs, "group").select("hub", "member")
+    return with_totals(memberships, ["group"], hub="min(member)").select("hub", "member")
 
 
 def partner_counts(memberships: DataFrame) -> DataFrame:
@@ -99,9 +99,8 @@ def partner_counts(memberships: DataFrame) -> DataFrame:
     A member's largest group is counted by its size and never listed. Only partners from the other
     groups are listed, to see whether they are new, so one giant group costs no pairs at all.
     """
-    sizes = memberships.groupBy("group").agg(*named(size="count(*)"))
     homes = written(
-        memberships.join(sizes, "group")
+        with_totals(memberships, ["group"], size="count(*)")
         .groupBy("member")
         .agg(*named(home="max(struct(size, group)).group", n_partners="max(size) - 1"))
     )

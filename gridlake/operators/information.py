@@ -24,9 +24,9 @@ from gridlake.functions.statistics import digamma
 from gridlake.operators.columns import (
     derive,
     drop_missing_rows,
-    feature_matrix,
     for_every_column,
     melt,
+    numeric_columns,
     text_columns,
 )
 from gridlake.operators.sequences import Sequences
@@ -49,9 +49,9 @@ def mutual_information(
 
     Rows without a label and classes of a single row are left out.
     """
-    features = feature_matrix(drop_missing_rows(table, [label]), label, exclude)
-    columns = features.columns[:-1]
-    groups = _tie_groups(melt(features, columns, "double", label=quoted(label)), neighbours)
+    columns = numeric_columns(table, {label, *exclude})
+    cells = melt(drop_missing_rows(table, [label]), columns, "double", label=quoted(label))
+    groups = _tie_groups(derive(cells, value="coalesce(value, 0D)"), neighbours)
 
     # With k classmates at its own value, E psi(m) = psi(k) - psi(n) + psi(rows at that value).
     crowded = (
@@ -66,7 +66,9 @@ def mutual_information(
         )
         .drop("value")
     )
-    sparse = _expected_digamma(_count_within(groups, _radii(groups, neighbours))).selectExpr(
+    by_column, by_class = Sequences.of_each(groups, [["column_no"], ["column_no", "label"]], "value")
+    radii = _radii(groups, by_class, neighbours)
+    sparse = _expected_digamma(_count_within(groups, by_column, radii)).selectExpr(
         "column_no", "0L AS n_rows", "-n * expected_digamma AS terms"
     )
     score = f"greatest(0D, {digamma('sum(n_rows)')} + sum(terms) / sum(n_rows))"
@@ -87,10 +89,10 @@ def _tie_groups(cells: DataFrame, neighbours: int) -> DataFrame:
         .agg(*named(class_size="sum(n)", k=f"least({neighbours}, sum(n) - 1)"))
         .where("k > 0")
     )
-    return counts.join(classes, "label")
+    return checkpointed(counts.join(classes, "label"))
 
 
-def _radii(groups: DataFrame, neighbours: int) -> DataFrame:
+def _radii(groups: DataFrame, by_class: Sequences, neighbours: int) -> DataFrame:
     """For each group too small to hold its own k-th classmate, find the distance to that one.
 
     Classmates closer than ``near`` are ``mates_inside``; those between ``near`` and ``far``, that
@@ -105,7 +107,6 @@ def _radii(groups: DataFrame, neighbours: int) -> DataFrame:
     def mates(condition: str) -> str:
         return f"aggregate(mates, 0L, (total, m) -> total + if(m.distance {condition}, m.n, 0))"
 
-    by_class = Sequences.of(groups, ["column_no", "label"], "value")
     sparse = by_class.nearby(groups, neighbours, adjacent).where("n <= k")
     distances = "transform(array_compact(adjacent), a -> struct(abs(a.value - value) AS distance, a.n))"
     enough = f"n - 1 + {mates('<= candidate.distance')} >= k"
@@ -119,7 +120,7 @@ def _radii(groups: DataFrame, neighbours: int) -> DataFrame:
     )
 
 
-def _count_within(groups: DataFrame, radii: DataFrame) -> DataFrame:
+def _count_within(groups: DataFrame, by_column: Sequences, radii: DataFrame) -> DataFrame:
     """Count the rows of any class ``inside`` each group's radius and ``on_rim`` of it.
 
     Four markers per group are merged into the sorted values. Differences of the running row count
@@ -134,7 +135,7 @@ def _count_within(groups: DataFrame, radii: DataFrame) -> DataFrame:
                     value + near, -1, true, value + far, 1, false) AS (at, turn, is_inner)""",
     ).withColumnRenamed("at", "value")
     rows = groups.selectExpr("column_no", "value", "n", "0 AS turn")
-    counted = Sequences.of(groups, ["column_no"], "value").running(
+    counted = by_column.running(
         markers.unionByName(rows, allowMissingColumns=True),
         {"passed": ("sum", "n")},
         include_current=True,

@@ -134,11 +134,24 @@ def repeated_join(facts: DataFrame, key: str) -> Callable[[DataFrame], DataFrame
     return join
 
 
-def keyed_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Like ``left.join(right, keys, how)`` for left, semi and anti joins, but null matches null."""
+def keyed_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like ``left.join(right, keys, how)``, but null matches null and a hot key can be split.
+
+    Use it to join a group's totals back to its rows. Spark would run a plain join inside the
+    totals' own stage, where adaptive execution cannot split an oversized partition. A null-safe
+    key is partitioned differently, so this join gets a stage of its own, where it can.
+    """
     aliases = {key: f"_right_{no}" for no, key in enumerate(keys)}
     condition = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
-    return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
+    joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
+    return joined.drop(*aliases.values())
+
+
+def with_totals(table: DataFrame, keys: Sequence[str], /, **totals: str) -> DataFrame:
+    """Add SQL aggregates of each row's group. Unlike a window, it needs no group in one task."""
+    return keyed_join(table, table.groupBy(*map(quoted, keys)).agg(*named(**totals)), keys)
 
 
 def key_matches(left: DataFrame, right: DataFrame, on: JoinKeys) -> DataFrame:

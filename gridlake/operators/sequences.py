@@ -38,15 +38,17 @@ class Sequences:
         The outcome is valid for any table, so measure the cheapest one with a similar spread of
         keys, such as the stored table that the real input is derived from.
         """
-        (hot,) = find_hot_keys(table, keys)
-        if not hot:
-            return cls(tuple(keys), order)
-        n_slices = min(MAX_SLICES, 2 * math.ceil(hot.n_rows / hot_key_rows(table.sparkSession)))
-        shares = [step / n_slices for step in range(1, n_slices)]
-        sample, _ = probe(table)
-        cuts = sample.where(hot.test(keys)).approxQuantile(quoted(order), shares, 0.25 / n_slices)
-        cuts = sorted({cut + 0.0 for cut in cuts if math.isfinite(cut)})
-        return cls(tuple(keys), order, hot, tuple(cuts))
+        return cls.of_each(table, [keys], order)[0]
+
+    @classmethod
+    def of_each(
+        cls, table: DataFrame, key_sets: Sequence[Sequence[str]], order: str
+    ) -> list[Sequences]:
+        """:meth:`of` for several sets of keys, which share the search for hot keys."""
+        return [
+            cls(tuple(keys), order, hot, _cuts(table, keys, order, hot))
+            for keys, hot in zip(key_sets, find_hot_keys(table, *key_sets))
+        ]
 
     def running(
         self,
@@ -132,3 +134,14 @@ class Sequences:
         ranges = Bucketizer(splits=splits, inputCol="_at", outputCol="_slice", handleInvalid="keep")
         placed = ranges.transform(derive(table, _at=f"CAST({quoted(self.order)} AS double) + 0D"))
         return derive(placed, _slice=f"if({self.hot.test(self.keys)}, int(_slice), -1)").drop("_at")
+
+
+def _cuts(table: DataFrame, keys: Sequence[str], order: str, hot: HotKeys) -> tuple[float, ...]:
+    """Values of the order column that divide the rows of the hot keys evenly."""
+    if not hot:
+        return ()
+    n_slices = min(MAX_SLICES, 2 * math.ceil(hot.n_rows / hot_key_rows(table.sparkSession)))
+    shares = [step / n_slices for step in range(1, n_slices)]
+    sample, _ = probe(table)
+    cuts = sample.where(hot.test(keys)).approxQuantile(quoted(order), shares, 0.25 / n_slices)
+    return tuple(sorted({cut + 0.0 for cut in cuts if math.isfinite(cut)}))

@@ -24,7 +24,8 @@ PROBE_ROWS_PER_HOT_KEY = 100
 MAX_HOT_KEYS = 4096
 
 # Below this many stored bytes per core, Spark reads a table with fewer tasks than it has cores.
-THIN_BYTES_PER_CORE = 16 << 20
+THIN_BYTES_PER_CORE = 8 << 20
+MIN_BYTES_PER_TASK = 256 << 10
 
 # The most copies of one row that a single task writes out.
 COPIES_PER_TASK = 100_000
@@ -91,9 +92,9 @@ def use_all_cores(table: DataFrame) -> DataFrame:
 
     A table of any real size is returned as it is.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    is_thin = estimated_bytes(table) < cores * THIN_BYTES_PER_CORE
-    return table.repartition(cores) if is_thin else table
+    cores, size = table.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table)
+    tasks = min(cores, size // MIN_BYTES_PER_TASK)
+    return table.repartition(tasks) if tasks > 1 and size < cores * THIN_BYTES_PER_CORE else table
 
 
 def repeat_rows(table: DataFrame, times: str) -> DataFrame:

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.functions.expressions import literal, named
 from gridlake.functions.statistics import pearson
-from gridlake.operators.columns import derive, nan_to_null
+from gridlake.operators.columns import nan_to_null
+from gridlake.operators.joins import keyed_join, with_totals
 from gridlake.operators.profile import per_column
 from gridlake.operators.sequences import Sequences
 from gridlake.plans.racing import ENTRY, ON_PODIUM, load_current_results, race_championships
 from gridlake.plans.standings import with_previous_standing
 from gridlake.sources.catalog import load_table
 
+TEAM_IN_RACE = ["race_round", "constructor"]
+
 # What one result adds to each total of a driver's standing.
 RECOUNTS = {
     "total_points": "points",
@@ -67,7 +70,7 @@ def driver_standings_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         load_table(spark, data_dir, "race_results"), ["championship_id", "driver_name"], "race_id"
     )
     recounted = seasons.running(
-        entries.join(race_championships(results), "race_id"),
+        keyed_join(entries, race_championships(results), ["race_id"]),
         {f"sum_{name}": ("sum", f"coalesce(sum_{name}, 0)") for name in RECOUNTS},
         include_current=True,
     )
@@ -88,15 +91,16 @@ def constructor_standings_reconcile(spark: SparkSession, data_dir: str) -> DataF
         load_table(spark, data_dir, "driver_standings")
         .selectExpr("race_round", "team AS constructor", "driver_name", *TEAM_TOTALS.values())
         .distinct()
-        .groupBy("race_round", "constructor")
+        .groupBy(*TEAM_IN_RACE)
         .agg(*named(n_drivers="count(*)", **complete_sums))
     )
     return (
         load_table(spark, data_dir, "constructor_standings")
-        .join(drivers, ["race_round", "constructor"])
-        .selectExpr("race_round", "constructor", _by_measure(TEAM_TOTALS, "drivers_sum"), "n_drivers")
-        .where("published != drivers_sum")
+        .select(*TEAM_IN_RACE, *TEAM_TOTALS)
         .distinct()
+        .join(drivers, TEAM_IN_RACE)
+        .selectExpr(*TEAM_IN_RACE, _by_measure(TEAM_TOTALS, "drivers_sum"), "n_drivers")
+        .where("published != drivers_sum")
     )
 
 
@@ -167,7 +171,7 @@ def race_classification_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "sum_points": "coalesce(sum(points), 0)",
     }
     return (
-        places.join(places.groupBy("race_id").agg(*named(**totals)), "race_id")
+        with_totals(places, ["race_id"], **totals)
         .groupBy("race_id", *totals)
         .agg(*named(n_gaps="n_classified - count_if(position BETWEEN 1 AND n_classified)"))
         .selectExpr(
@@ -185,11 +189,10 @@ def race_classification_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineup_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each team's listed line-up with the drivers who raced for it."""
-    team_in_race = ["race_round", "constructor"]
     lineups = load_table(spark, data_dir, "constructor_standings").where("driver_lineup IS NOT NULL")
     listed = (
-        lineups.selectExpr(*team_in_race, "explode(split(driver_lineup, '/')) AS name")
-        .selectExpr(*team_in_race, "trim(name) AS driver_name", "true AS is_listed")
+        lineups.selectExpr(*TEAM_IN_RACE, "explode(split(driver_lineup, '/')) AS name")
+        .selectExpr(*TEAM_IN_RACE, "trim(name) AS driver_name", "true AS is_listed")
         .where("driver_name != ''")
     )
     raced = load_current_results(spark, data_dir).selectExpr(
@@ -200,11 +203,8 @@ def lineup_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     side = """CASE WHEN every(is_listed) THEN 'listed_only'
                    WHEN NOT any(is_listed) THEN 'raced_only' END"""
-    return (
-        listed.unionByName(raced)
-        .groupBy(*team_in_race, "driver_name")
-        .agg(*named(side=side))
-        .where("side IS NOT NULL")
-        .join(lineups, team_in_race, "left_semi")
-        .join(raced.select(*team_in_race).distinct(), team_in_race, "left_semi")
+    names = listed.unionByName(raced).groupBy(*TEAM_IN_RACE, "driver_name").agg(*named(side=side))
+    comparable = lineups.select(*TEAM_IN_RACE).distinct().join(
+        raced.select(*TEAM_IN_RACE).distinct(), TEAM_IN_RACE
     )
+    return keyed_join(names.where("side IS NOT NULL"), comparable, TEAM_IN_RACE)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from gridlake.functions.expressions import named
 from gridlake.functions.lap_times import lap_millis
 from gridlake.operators.columns import derive
+from gridlake.operators.joins import keyed_join
 from gridlake.operators.sequences import Sequences
 from gridlake.operators.summaries import summarize
 from gridlake.plans.racing import (
@@ -20,6 +19,7 @@ from gridlake.plans.racing import (
     load_results_with_qualifying,
 )
 from gridlake.sources.catalog import load_table
+from gridlake.workspace import checkpointed
 
 FORM_RACES = 5
 TEAM_FORM_DAYS = 90
@@ -35,7 +35,7 @@ def with_form(results: DataFrame, careers: Sequences, **aggregates: Column) -> D
     return careers.nearby(results, FORM_RACES, form)
 
 
-def earlier_races(results: DataFrame, races: Sequences, totals: Mapping[str, str]) -> DataFrame:
+def earlier_races(results: DataFrame, races: Sequences, **totals: str) -> DataFrame:
     """Per key and race, additive SQL aggregates over the key's results in all earlier races.
 
     Results are totalled per race first, so those of one race never see each other.
@@ -59,13 +59,14 @@ def driver_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qualifying_delta_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive pace gaps from the qualifying times, and the places gained in the race."""
-    laps = current_entries(load_table(spark, data_dir, "qualifying_results")).select(
+    versions = load_table(spark, data_dir, "qualifying_results").select(
         *ENTRY,
+        "published_at",
         "team",
         "qualifying_position",
         *named(q1=lap_millis("q1_time"), q2=lap_millis("q2_time"), q3=lap_millis("q3_time")),
     )
-    laps = derive(laps, best="least(q1, q2, q3)")
+    laps = checkpointed(derive(current_entries(versions), best="least(q1, q2, q3)"))
     races = laps.groupBy("race_id").agg(*named(fastest="min(best)"))
     # Spark applies the limit of two before it shuffles, however many cars a team has.
     ranked = derive(
@@ -78,19 +79,16 @@ def qualifying_delta_features(spark: SparkSession, data_dir: str) -> DataFrame:
         team_best="min(best)",
         team_second="max(if(rank = 2, best, NULL))",
     )
-    return (
-        laps.join(load_current_results(spark, data_dir).select(*ENTRY, "position"), ENTRY, "left")
-        .join(teams, ["race_id", "team"], "left")
-        .join(races, "race_id")
-        .selectExpr(
-            *ENTRY,
-            """CASE WHEN q3 IS NOT NULL THEN 3L WHEN q2 IS NOT NULL THEN 2L
-                    WHEN q1 IS NOT NULL THEN 1L ELSE 0L END AS last_session""",
-            "q1 - best AS gain_ms",
-            "100D * (best - fastest) / fastest AS gap_pct",
-            "best - if(best = team_best, team_second, team_best) AS teammate_gap_ms",
-            "qualifying_position - position AS grid_to_finish_delta",
-        )
+    results = load_current_results(spark, data_dir).select(*ENTRY, "position")
+    entries = keyed_join(laps.join(results, ENTRY, "left"), races, ["race_id"])
+    return keyed_join(entries, teams, ["race_id", "team"], "left").selectExpr(
+        *ENTRY,
+        """CASE WHEN q3 IS NOT NULL THEN 3L WHEN q2 IS NOT NULL THEN 2L
+                WHEN q1 IS NOT NULL THEN 1L ELSE 0L END AS last_session""",
+        "q1 - best AS gain_ms",
+        "100D * (best - fastest) / fastest AS gap_pct",
+        "best - if(best = team_best, team_second, team_best) AS teammate_gap_ms",
+        "qualifying_position - position AS grid_to_finish_delta",
     )
 
 
@@ -152,12 +150,13 @@ def circuit_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     race_results = load_table(spark, data_dir, "race_results")
     results = load_results_with_qualifying(spark, data_dir).where("circuit IS NOT NULL")
     swing = "abs(qualifying_position - position)"
+    by_circuit, by_visitor = Sequences.of_each(
+        race_results, [["circuit"], ["circuit", "driver_name"]], "race_id"
+    )
     circuits = earlier_races(
-        results,
-        Sequences.of(race_results, ["circuit"], "race_id"),
-        {"n_results": "count(*)", "n_swings": f"count({swing})", "swings": f"sum({swing})"},
+        results, by_circuit, n_results="count(*)", n_swings=f"count({swing})", swings=f"sum({swing})"
     )
-    visits = Sequences.of(race_results, ["circuit", "driver_name"], "race_id").running(
+    visits = by_visitor.running(
         results.select(*ENTRY, "circuit", "position"),
         {
             "n_visits": ("sum", "1"),
@@ -166,7 +165,7 @@ def circuit_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
         },
         include_current=False,
     )
-    return visits.join(circuits, ["circuit", "race_id"]).selectExpr(
+    return keyed_join(visits, circuits, ["circuit", "race_id"]).selectExpr(
         *ENTRY,
         "circuit",
         "coalesce(n_results, 0) AS circuit_results",

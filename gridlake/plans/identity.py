@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlake.functions.expressions import named
 from gridlake.functions.names import folded_name
 from gridlake.operators.columns import derive
+from gridlake.operators.joins import keyed_join, with_totals
 from gridlake.operators.matching import within_one_edit
 from gridlake.operators.profile import by_table_name
 from gridlake.plans.racing import IS_PLACEHOLDER, SEASON
@@ -43,7 +44,7 @@ def career_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         within_one_edit(unmatched.select("folded"), known.select("known")).join(known, "known")
     )
     return (
-        matches.join(matches.groupBy("folded").agg(*named(n_candidates="count(*)")), "folded")
+        with_totals(matches, ["folded"], n_candidates="count(*)")
         .join(unmatched, "folded")
         .select("driver_name", "career_name", "distance", "n_candidates")
     )
@@ -92,10 +93,9 @@ def _mentions(datasets: Mapping[str, DataFrame]) -> DataFrame:
         "driver_standings": ("race_round AS race_id", "nationality"),
     }
     traits = {"n_rows": "count(*)", "nationality": "mode(nationality, true)"}
+    rows = {name: datasets[name].selectExpr("driver_name", *sightings[name]) for name in sightings}
     racing = (
-        by_table_name({n: datasets[n].selectExpr("driver_name", *c) for n, c in sightings.items()})
-        .where("driver_name IS NOT NULL")
-        .join(races, "race_id", "left")
+        keyed_join(by_table_name(rows).where("driver_name IS NOT NULL"), races, ["race_id"], "left")
         .groupBy("table_name", "driver_name", "championship_id")
         .agg(*named(**traits, season="max(season)"))
     )
@@ -115,8 +115,8 @@ def _racing_drivers(mentions: DataFrame) -> DataFrame:
         .agg(*named(listed="max(struct(n_rows, nationality)).nationality"))
     )
     usual = listed.groupBy("folded").agg(*named(usual="mode(listed, true)"))
-    known = mentions.join(listed, ["folded", "championship_id"], "left").join(usual, "folded", "left")
-    known = derive(known, nationality="coalesce(listed, usual)")
+    known = keyed_join(mentions, listed, ["folded", "championship_id"], "left")
+    known = derive(keyed_join(known, usual, ["folded"], "left"), nationality="coalesce(listed, usual)")
     return derive(known, driver_id=_stable_id("folded", "nationality"))
 
 

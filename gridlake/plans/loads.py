@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.expressions import named
 from gridlake.operators.columns import derive
+from gridlake.operators.joins import keyed_join
 from gridlake.operators.skew import repeat_rows, use_all_cores
 from gridlake.plans.racing import ENTRY, SEASON_OR_ZERO, current_entries, in_range
 from gridlake.sources.catalog import load_table
@@ -41,7 +42,7 @@ def load_valid_results(
         .where("first_published < last_published")
     )
     judged = checkpointed(
-        different.join(corrected, ENTRY, "left")
+        keyed_join(different, corrected, ENTRY, "left")
         .join(circuits.select("circuit_name").distinct(), F.expr("circuit = circuit_name"), "left")
         .selectExpr(*race_results.columns, f"{VERDICT} AS verdict", "copies")
     )

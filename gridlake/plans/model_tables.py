@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.expressions import quoted
 from gridlake.operators.cleaning import apply_cleaning, cleaning_plan
 from gridlake.operators.columns import derive
+from gridlake.operators.joins import keyed_join
 from gridlake.operators.profile import key_multiplicity, per_column
 from gridlake.operators.sequences import Sequences
 from gridlake.plans.features import earlier_races, with_form
@@ -44,7 +45,7 @@ def pre_race_features(
     """
     results = with_qualifying(classified(current_entries(race_results)), qualifying_results)
     results = with_label(results)
-    careers = Sequences.of(race_results, ["driver_name"], "race_id")
+    careers, squads = Sequences.of_each(race_results, [["driver_name"], ["team"]], "race_id")
     record = {"races": ("sum", "1"), "wins": ("sum", "int(position = 1)"), "podiums": ("sum", LABEL)}
     entries = with_form(
         careers.running(results, record, include_current=False),
@@ -52,14 +53,10 @@ def pre_race_features(
         form_finish=F.avg("position"),
         form_qualifying=F.avg("qualifying_position"),
     )
-    teams = earlier_races(
-        results,
-        Sequences.of(race_results, ["team"], "race_id"),
-        {"team_points": "sum(points)", "team_results": "count(points)"},
-    )
+    teams = earlier_races(results, squads, team_points="sum(points)", team_results="count(points)")
     venues = circuits.selectExpr("circuit_name AS circuit", "circuit_type", "circuit_length_km")
     return derive(
-        entries.join(teams, ["team", "race_id"], "left").join(venues, "circuit", "left"),
+        keyed_join(entries, teams, ["team", "race_id"], "left").join(venues, "circuit", "left"),
         prior_races="coalesce(races, 0)",
         prior_win_rate="wins / races",
         prior_podium_rate="podiums / races",

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlake.functions.expressions import named
 from gridlake.operators.columns import derive
 from gridlake.operators.duels import duel_strengths
 from gridlake.operators.effects import two_way_effects
 from gridlake.operators.graphs import connected_components, partner_counts, spanning_links
+from gridlake.operators.joins import with_totals
 from gridlake.plans.racing import IS_PLACEHOLDER, in_range, load_current_results
 from gridlake.workspace import checkpointed
 
@@ -53,7 +53,7 @@ def teammate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     components = connected_components(spanning_links(seats)).toDF("member", "component")
     drivers = partner_counts(seats).join(components, "member", "left")
     drivers = checkpointed(derive(drivers, component="coalesce(component, member)"))
-    groups = drivers.groupBy("component").agg(*named(group_name="min(member)", group_size="count(*)"))
-    return drivers.join(groups, "component").selectExpr(
+    groups = with_totals(drivers, ["component"], group_name="min(member)", group_size="count(*)")
+    return groups.selectExpr(
         "member AS driver_name", "group_name", "group_size", "n_partners AS n_teammates"
     )

@@ -1,5 +1,8 @@
-"""The standings over time. Race ids have gaps and some races have no standings, so "the standing
-before" is looked up in order and never worked out from the id."""
+"""The standings over time.
+
+Race ids have gaps and some races have no standings, so the standing before a race is looked up in
+order and never worked out from the id.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions.expressions import named
+from gridlake.operators.joins import keyed_join
 from gridlake.operators.sequences import Sequences
 from gridlake.plans.racing import ENTRY, current_entries, race_championships
 from gridlake.sources.catalog import load_table
@@ -21,9 +25,11 @@ def with_previous_standing(
     which races belong to a championship. The struct has the standing's race as ``race_id``.
     """
     calendar = race_results.select("race_id", "championship_id").distinct()
-    snapshots = standings.withColumnRenamed("race_round", "race_id").join(calendar, "race_id")
+    snapshots = keyed_join(
+        standings.withColumnRenamed("race_round", "race_id").distinct(), calendar, ["race_id"]
+    )
     seasons = Sequences.of(race_results, ["championship_id", holder], "race_id")
-    return seasons.latest_before(entries, snapshots.distinct(), into)
+    return seasons.latest_before(entries, snapshots, into)
 
 
 def pre_race_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +67,7 @@ def standings_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     standing = F.struct("race_id", "position", "total_points")
     paired = Sequences.of(race_results, ["championship_id", "driver_name"], "race_id").nearby(
-        standings.distinct().join(races, "race_id"),
+        keyed_join(standings.distinct(), races, ["race_id"]),
         1,
         lambda season: {"previous": F.lag(standing).over(season)},
     )

@@ -7,6 +7,7 @@ apart with Spark's string functions instead. A record is one line, quoted as in
 
 from __future__ import annotations
 
+import string
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,7 @@ def read_deliveries(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
 def standard_name_of(raw_name: str) -> str:
     """SQL text for a header field trimmed and lower-cased, with an underscore for each space."""
-    return f"replace(lower(trim({raw_name})), ' ', '_')"
+    return f"replace(lower(btrim({raw_name}, {literal(string.whitespace)})), ' ', '_')"
 
 
 def with_header_line(deliveries: DataFrame) -> DataFrame:

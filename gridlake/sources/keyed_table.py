@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions.expressions import named, quoted, quoted_list
@@ -40,22 +40,20 @@ class KeyedTable:
         versions = self._live_versions(before)
         if not versions:
             raise MissingTable(f"nothing is stored in {self.folder}")
-        snapshot, *changes = (
-            derive(self._layer.load(name), _version=f"{version}L")
-            for version, name in versions.items()
-        )
-        if not changes:
-            return snapshot.drop("_version")
-        changed = stack_tables(changes)
-        newest = changed.groupBy(*map(quoted, self.keys)).agg(*named(_newest="max(_version)"))
-        rows = keyed_join(snapshot.unionByName(changed), newest, self.keys, "left")
-        return rows.where("_newest IS NULL OR _version = _newest").drop("_version", "_newest")
+        return self._merged(versions, F.lit(True))
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows of the keys in ``wanted``, which has the columns of this table."""
-        if not self._live_versions(before):
+        """The stored rows of the keys in ``wanted``, which has the columns of this table.
+
+        Only the wanted range of the first key is read, so a batch about recent races skips the
+        files and pages that hold the history.
+        """
+        versions, key = self._live_versions(before), quoted(self.keys[0])
+        if not versions:
             return wanted.limit(0)
-        return keyed_join(self.read(before), wanted, self.keys, "left_semi")
+        low, high = wanted.selectExpr(f"min({key})", f"max({key})").first()
+        in_range = F.col(key).between(low, high) | F.col(key).isNull()
+        return keyed_join(self._merged(versions, in_range), wanted, self.keys, "left_semi")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the only rows of their keys.
@@ -71,7 +69,7 @@ class KeyedTable:
         if len(versions) > self.max_change_sets:
             rows = keyed_join(self.read(), rows, self.keys, "left_anti").unionByName(rows)
         kind = "changes" if 0 < len(versions) <= self.max_change_sets else "snapshot"
-        self._layer.save(f"{version:010d}-{kind}", rows)
+        self._layer.save(f"{version:010d}-{kind}", rows.sortWithinPartitions(quoted(self.keys[0])))
 
     def newer_rows(self, rows: DataFrame, order: Sequence[str], before: int | None = None) -> DataFrame:
         """Per key, the latest of ``rows`` by ``order``, if it is later than the stored row.
@@ -94,6 +92,18 @@ class KeyedTable:
     def _layer(self) -> Layer:
         return Layer(self.spark, self.folder)
 
+    def _merged(self, versions: Mapping[int, str], key_filter: Column) -> DataFrame:
+        snapshot, *changes = (
+            derive(self._layer.load(name).where(key_filter), _version=f"{version}L")
+            for version, name in versions.items()
+        )
+        if not changes:
+            return snapshot.drop("_version")
+        changed = stack_tables(changes)
+        newest = changed.groupBy(*map(quoted, self.keys)).agg(*named(_newest="max(_version)"))
+        rows = keyed_join(snapshot.unionByName(changed), newest, self.keys, "left")
+        return rows.where("_newest IS NULL OR _version = _newest").drop("_version", "_newest")
+
     def _live_versions(self, before: int | None = None) -> dict[int, str]:
         """The newest finished snapshot and the finished changes after it, oldest first."""
         live = {}

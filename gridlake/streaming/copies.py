@@ -7,10 +7,6 @@ from pyspark.sql import DataFrame
 from gridlake.functions.fingerprints import row_fingerprint
 from gridlake.operators.columns import derive
 
-# published_at as an instant, whatever the session's time zone.
-EVENT_TIME = """timestamp_micros(
-    timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', published_at))"""
-
 
 def first_copies(stream: DataFrame, max_delay: str | None = None) -> DataFrame:
     """Each different row once, with ``event_time`` added.
@@ -20,7 +16,7 @@ def first_copies(stream: DataFrame, max_delay: str | None = None) -> DataFrame:
     ``"60 days"``, older state is dropped, and so are rows that arrive later than that.
     """
     fingerprint = row_fingerprint(stream.columns)
-    keyed = derive(stream, event_time=EVENT_TIME, **fingerprint)
+    keyed = derive(stream, event_time="CAST(published_at AS timestamp)", **fingerprint)
     if max_delay:
         keyed = keyed.withWatermark("event_time", max_delay)
     return keyed.dropDuplicates(["event_time", *fingerprint]).drop(*fingerprint)

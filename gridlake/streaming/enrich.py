@@ -20,7 +20,10 @@ from gridlake.streaming.replay import replay
 from gridlake.workspace import scratch_folder
 
 # How long after a qualifying version a result may come out and still be paired with it.
-PAIRING_WINDOW = "INTERVAL 72 HOURS"
+PAIRING_HOURS = 72
+
+# Spark expires state by event time, which is in the session's time zone and so needs some slack.
+SLACK_HOURS = 2
 
 
 def append_to(rows: DataFrame, path: str) -> DataStreamWriter:
@@ -57,8 +60,11 @@ def grid_and_finish_pairs(
 
     is_pair = f"""
         grid.race_id = finish.race_id AND grid.driver_name = finish.driver_name
-        AND finish.event_time >= grid.event_time
-        AND finish.event_time <= grid.event_time + {PAIRING_WINDOW}"""
+        AND finish.published_at >= grid.published_at
+        AND finish.published_at <= grid.published_at + INTERVAL {PAIRING_HOURS} HOURS
+        AND finish.event_time >= grid.event_time - INTERVAL {SLACK_HOURS} HOURS
+        AND finish.event_time <= grid.event_time + INTERVAL {PAIRING_HOURS + SLACK_HOURS} HOURS
+    """
     grid = versions(qualifying, "qualifying_position").alias("grid")
     return grid.join(versions(results, "position").alias("finish"), F.expr(is_pair)).selectExpr(
         "grid.race_id",

@@ -9,12 +9,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from gridlake.operators.columns import derive
+from gridlake.session import STATE_ON_DISK, default_settings
 from gridlake.sources import files
 from gridlake.workspace import run_together, scratch_folder
 
+MAX_FILES_PER_BATCH = 2_000
+
 
 def landing_stream(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive anywhere below ``folder``, as a stream."""
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
@@ -22,38 +25,47 @@ def landing_stream(
 
 
 def replay(
-    job: Callable[..., DataStreamWriter], *tables: DataFrame, batches_per_run: Sequence[int] = (2, 1)
+    job: Callable[..., DataStreamWriter],
+    *tables: DataFrame,
+    deliveries_per_run: Sequence[int] = (2, 1),
 ) -> None:
     """Feed every row of the tables to ``job``, which takes one stream per table.
 
-    The job is started once per entry of ``batches_per_run``, stops when that many batches are
-    done, and resumes from its checkpoint. Neighbouring rows are dealt to different batches, so
-    copies and corrections arrive apart and out of order.
+    The job is started once per entry of ``deliveries_per_run``. It takes one batch or more for
+    each delivery, stops, and next time resumes from its checkpoint. Rows are dealt to the
+    deliveries at random, so copies and corrections arrive apart and out of order.
     """
     spark = tables[0].sparkSession
-    folder, n_batches = scratch_folder(spark, "replay"), sum(batches_per_run)
-
-    def stage(no: int) -> None:
-        dealt = derive(tables[no], batch=f"pmod(hash(monotonically_increasing_id()), {n_batches})")
-        dealt.write.partitionBy("batch").parquet(f"{folder}/waiting/{no}")
-        if not any(name.startswith("batch=") for name in files.list_names(spark, f"{folder}/waiting/{no}")):
-            # An empty file still starts a batch, in which the job creates its tables.
-            tables[no].write.parquet(f"{folder}/waiting/{no}/batch=0")
-        files.make_folder(spark, f"{folder}/landing/{no}")
-
-    def deliver(no: int, batches: range) -> DataFrame:
-        files_per_batch = 1
-        for batch in batches:
-            waiting = f"{folder}/waiting/{no}/batch={batch}"
-            if files.exists(spark, waiting):
-                files_per_batch = max(files_per_batch, files.count_files(spark, waiting))
-                files.rename(spark, waiting, f"{folder}/landing/{no}/{batch}")
-        return landing_stream(spark, f"{folder}/landing/{no}", tables[no].schema, files_per_batch)
-
-    run_together(spark, stage, range(len(tables)))
-    delivered = 0
-    for count in batches_per_run:
-        streams = [deliver(no, range(delivered, delivered + count)) for no in range(len(tables))]
-        delivered += count
-        writer = job(*streams).option("checkpointLocation", f"{folder}/progress")
-        writer.trigger(availableNow=True).start().awaitTermination()
+    progress = scratch_folder(spark, "replay-progress")
+    backlogs = run_together(spark, lambda table: _Backlog(table, sum(deliveries_per_run)), tables)
+    for count in deliveries_per_run:
+        writer = job(*[backlog.release(count) for backlog in backlogs])
+        with default_settings(spark, STATE_ON_DISK):
+            query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
+        query.awaitTermination()
+
+
+class _Backlog:
+    """A table's rows as deliveries of files, which wait to be moved into a landing folder."""
+
+    def __init__(self, table: DataFrame, n_deliveries: int) -> None:
+        self._spark, self._schema = table.sparkSession, table.schema
+        folder = scratch_folder(self._spark, "replay")
+        waiting, self._landing = f"{folder}/waiting", f"{folder}/landing"
+        dealt = derive(table, delivery=f"pmod(hash(monotonically_increasing_id()), {n_deliveries})")
+        dealt.write.partitionBy("delivery").parquet(waiting)
+        names = [name for name in files.list_names(self._spark, waiting) if "=" in name]
+        # Of an empty table, an empty file still starts a batch, in which the job makes its tables.
+        if not names:
+            table.write.parquet(self._landing)
+        files.make_folder(self._spark, self._landing)
+        self._waiting = [f"{waiting}/{name}" for name in names]
+
+    def release(self, count: int) -> DataFrame:
+        """Let the next deliveries arrive, and return the stream of all that have."""
+        due, self._waiting = self._waiting[:count], self._waiting[count:]
+        n_files = max((files.count_files(self._spark, delivery) for delivery in due), default=1)
+        for delivery in due:
+            files.rename(self._spark, delivery, f"{self._landing}/{delivery.rpartition('=')[2]}")
+        files_per_batch = min(n_files, MAX_FILES_PER_BATCH)
+        return landing_stream(self._spark, self._landing, self._schema, files_per_batch)

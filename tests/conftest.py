@@ -9,9 +9,9 @@ from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from gridlake.operators.skew import HOT_KEY_ROWS_SETTING
-from gridlake.session import build_session
+from gridlake.session import build_session, default_settings
 from tests.odd_tables import odd_tables
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 
 settings.register_profile(
     "spark",
@@ -45,14 +45,14 @@ def spark() -> SparkSession:
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of large ones: shuffled joins and split hot keys."""
     overrides = {HOT_KEY_ROWS_SETTING: "6", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, overrides):
+    with default_settings(spark, overrides):
         yield
 
 
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Keep Spark from merging the small partitions of a shuffle into one."""
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridlake.sources.catalog import SCHEMAS
@@ -55,18 +54,6 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
         assert found == wanted or all(map(_agree, found, wanted)), f"{found} != {wanted}"
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings that the test session otherwise leaves at their defaults."""
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
-
-
 def failing(table: DataFrame, condition: str) -> DataFrame:
     """The table, but any task that meets a row with ``condition`` fails."""
     return table.where(f"if({condition}, raise_error('a failure made up for the test'), true)")

@@ -14,7 +14,8 @@ from gridlake.operators.duels import duel_strengths
 from gridlake.operators.graphs import connected_components, member_pairs, partner_counts
 from gridlake.plans.racing import load_current_results
 from gridlake.plans.ratings import driver_team_effects
-from tests.support import rows_of, session_settings
+from gridlake.session import default_settings
+from tests.support import rows_of
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +49,7 @@ def test_long_chains_are_connected_across_batches(spark):
     nodes = [f"n{no}" for no in Random(1).sample(range(10_000), 300)]
     chains = [nodes[:250], nodes[250:298], nodes[298:]]
     links = [link for chain in chains for link in zip(chain, chain[1:])] + [("loop", "loop")]
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         labelled = rows_of(connected_components(spark.createDataFrame(links, "a string, b string")))
     found = defaultdict(list)
     for node, component in labelled:
