@@ -3,11 +3,6 @@
 from __future__ import annotations
 
 
-def pair_count(x: str, y: str) -> str:
-    """Aggregate: the number of rows in which both values are present."""
-    return f"count({x}, {y})"
-
-
 def pearson(x: str, y: str) -> str:
     """Aggregate: Pearson correlation over the rows that have both values.
 

@@ -27,7 +27,8 @@ def fit_finish_model(training: DataFrame) -> PipelineModel:
 def with_predicted_position(entries: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``predicted_position``, a real number within the field."""
     position = clamped("prediction", *ALLOWED_RANGES["position"])
-    return model.transform(entries).selectExpr(*entries.columns, f"{position} AS predicted_position")
+    predicted = model.transform(entries)
+    return predicted.selectExpr(*entries.columns, f"{position} AS predicted_position")
 
 
 def finish_position_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

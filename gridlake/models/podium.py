@@ -16,6 +16,7 @@ from gridlake.models.training import (
     term_columns,
 )
 from gridlake.operators.columns import derive, stack_tables
+from gridlake.operators.ordering import place_in_report
 from gridlake.operators.profile import per_column
 from gridlake.operators.sequences import Sequences
 from gridlake.plans.master import LABEL
@@ -115,7 +116,7 @@ def permutation_importance(entries: DataFrame, model: PipelineModel, inputs: Inp
         return {"shuffled_log_loss": shuffled, "importance": f"{shuffled} - {loss('log_odds')}"}
 
     report = per_column(rows, list(parts), measures).withColumnRenamed("column_name", "feature")
-    return derive(report, place="bigint(row_number() OVER (ORDER BY importance DESC, feature))")
+    return derive(report, place=place_in_report("importance DESC, feature"))
 
 
 def podium_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ def assign_tiers(drivers: DataFrame) -> DataFrame:
     model = Pipeline(stages=stages).fit(drivers)
     centres = [tuple(centre) for centre in model.stages[-1].clusterCenters()]
     names = literal_list(TIERS[sorted(centres).index(centre)] for centre in centres)
-    return model.transform(drivers).selectExpr(*drivers.columns, f"array({names})[prediction] AS tier")
+    clustered = model.transform(drivers)
+    return clustered.selectExpr(*drivers.columns, f"array({names})[prediction] AS tier")
 
 
 def driver_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

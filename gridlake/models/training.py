@@ -25,7 +25,7 @@ def _or_unknown(value: str, *shapes: str) -> list[str]:
 
 def _log_odds(rate: str, usual: float) -> str:
     """A career rate as log odds, pulled towards the ``usual`` rate as if by four more races."""
-    shrunk = f"((coalesce({rate}, 0D) * coalesce(prior_races, 0) + {4 * usual}D) / (coalesce(prior_races, 0) + 4))"
+    shrunk = f"coalesce(({rate} * prior_races + 4 * {usual}D) / (prior_races + 4), {usual}D)"
     return f"ln({shrunk} / (1 - {shrunk}))"
 
 
@@ -51,7 +51,7 @@ PRE_RACE_INPUTS: Inputs = {
 
 def term_columns(inputs: Inputs) -> dict[str, list[str]]:
     """The columns that a fitted model derives from each feature, in the order of its weights."""
-    return {name: [f"{name}_term_{no}" for no in range(len(terms))] for name, terms in inputs.items()}
+    return {name: [f"{name}_term_{no}" for no in range(len(inputs[name]))] for name in inputs}
 
 
 def fit_linear_model(
@@ -85,7 +85,9 @@ def fit_classifier(training: DataFrame, inputs: Inputs, label: str) -> PipelineM
     With so few terms, Newton's method needs about six passes over the rows where the gradient
     method of ``LogisticRegression`` needs fifty.
     """
-    logistic = GeneralizedLinearRegression(labelCol=label, family="binomial", regParam=1e-3, tol=1e-2)
+    logistic = GeneralizedLinearRegression(
+        labelCol=label, family="binomial", regParam=1e-3, tol=1e-2
+    )
     return fit_linear_model(logistic, training, inputs, (0, 1))
 
 

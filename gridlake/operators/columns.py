@@ -95,7 +95,7 @@ def fill_missing(table: DataFrame, values: Mapping[str, str | bool | int | float
         data_type = table.schema[name].dataType
         if not isinstance(data_type, FILLABLE[type(value)]):
             raise TypeError(f"cannot fill {data_type.simpleString()} column {name} with {value!r}")
-    return table.fillna({quoted(name): value for name, value in values.items()}) if values else table
+    return table.fillna({quoted(name): values[name] for name in values}) if values else table
 
 
 def alias_column(table: DataFrame, column: str, alias: str) -> DataFrame:
@@ -105,7 +105,7 @@ def alias_column(table: DataFrame, column: str, alias: str) -> DataFrame:
 
 def threshold_flag(table: DataFrame, column: str, at_most: float, flag: str) -> DataFrame:
     """Append ``flag``: 1 where the column is ``at_most`` or less, else 0, also where missing."""
-    return table.withColumn(flag, F.when(F.col(quoted(column)) <= at_most, 1).otherwise(0).cast("long"))
+    return derive(table, **{flag: f"if({quoted(column)} <= {at_most!r}, 1L, 0L)"})
 
 
 def column_delta(table: DataFrame, minuend: str, subtrahend: str, delta: str) -> DataFrame:

@@ -9,6 +9,7 @@ a matrix is reduced to a few hundred sums.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,7 @@ from gridlake.functions.expressions import named
 from gridlake.operators.columns import derive, stack_tables
 from gridlake.operators.joins import keyed_join, repeated_join, with_totals
 from gridlake.operators.sequences import Sequences
+from gridlake.operators.summaries import summarize
 from gridlake.workspace import checkpointed
 
 # The most players, and the most contests, that are gathered into one matrix.
@@ -23,6 +25,9 @@ MAX_POOL_SIDE = 128
 
 ITERATIONS_PER_CHECKPOINT = 4
 
+# Turns rated rows into terms that add up, per player, to the duels and their pressure: the sum of
+# 1 / (own strength + opponent's strength).
+Pressure = Callable[[DataFrame], DataFrame]
 TERM = ("player", "strength", "duels", "duels_won")
 
 # 1/x is the integral of exp(y - x exp(y)) over all y. With this step the trapezoid rule gives it
@@ -31,7 +36,9 @@ LOG_STEP = 0.3
 LOG_RANGE = (-51.0, 27.0)
 
 
-def duel_strengths(entries: DataFrame, iterations: int, pool_side: int = MAX_POOL_SIDE) -> DataFrame:
+def duel_strengths(
+    entries: DataFrame, iterations: int, pool_side: int = MAX_POOL_SIDE
+) -> DataFrame:
     """``duels``, ``duels_won`` and ``strength`` of every ``player`` who has a duel.
 
     ``entries`` has one row per ``contest`` and ``player``, with a ``rank`` of which the smaller
@@ -39,73 +46,84 @@ def duel_strengths(entries: DataFrame, iterations: int, pool_side: int = MAX_POO
     Everyone starts at 1 and has one more win and one more loss against an opponent of strength 1,
     which keeps the strengths of the unbeaten and the winless finite.
     """
-    entries = checkpointed(entries)
-    contests = checkpointed(_pooled_contests(entries, pool_side))
-    seats = _seats(entries.join(contests.where(f"field <= {pool_side}"), "contest"))
-    parts = {_pressure_in_pools: checkpointed(seats)}
-    giants = contests.where(f"field > {pool_side}")
-    if not giants.isEmpty():
-        parts[_pressure_by_quadrature] = checkpointed(_with_duel_counts(entries.join(giants, "contest")))
-    joins = {pressure: repeated_join(part, "player") for pressure, part in parts.items()}
-
+    parts = _split_by_size(checkpointed(entries), pool_side)
+    joins = [repeated_join(rows, "player") for rows, _ in parts]
     update = named(
         duels="sum(duels)",
         duels_won="sum(duels_won)",
         strength="(sum(duels_won) + 1) / (2 / (max(strength) + 1) + sum(pressure))",
     )
-    rated = {pressure: derive(part, strength="1D") for pressure, part in parts.items()}
+    rated = [derive(rows, strength="1D") for rows, _ in parts]
     for done in range(1, iterations + 1):
-        terms = stack_tables(pressure(part) for pressure, part in rated.items())
+        terms = stack_tables(pressure(rows) for rows, (_, pressure) in zip(rated, parts))
         ratings = terms.groupBy("player").agg(*update)
+        # Two parts read the ratings twice, which would double the plan with every iteration.
         if len(parts) > 1 or done % ITERATIONS_PER_CHECKPOINT == 0:
             ratings = checkpointed(ratings)
-        rated = {p: join(ratings.select("player", "strength")) for p, join in joins.items()}
+        rated = [join(ratings.select("player", "strength")) for join in joins]
     return ratings.where("duels > 0")
 
 
+def _split_by_size(entries: DataFrame, pool_side: int) -> list[tuple[DataFrame, Pressure]]:
+    """The rows of ordinary contests and, if there are any, of giant ones, each with its method."""
+    contests = checkpointed(_pooled_contests(entries, pool_side))
+    ordinary = entries.join(contests.where(f"field <= {pool_side}"), "contest")
+    parts = [(checkpointed(_seats(ordinary)), _pressure_in_pools)]
+    giants = contests.where(f"field > {pool_side}")
+    if not giants.isEmpty():
+        counted = _with_duel_counts(entries.join(giants, "contest"))
+        parts.append((checkpointed(counted), _pressure_by_quadrature))
+    return parts
+
+
 def _pooled_contests(entries: DataFrame, pool_side: int) -> DataFrame:
-    """Each contest's size of ``field`` and its ``pool``: its league if that is small, else itself."""
+    """Each contest's size of ``field`` and its ``pool``: its league if small, or else itself."""
     contests = entries.groupBy("contest").agg(
         *named(field="count(*)", league="if(min(league) = max(league), min(league), NULL)")
     )
     is_small = f"greatest(count(DISTINCT player), count(DISTINCT contest)) <= {pool_side}"
-    leagues = entries.groupBy("league").agg(*named(is_small=is_small)).where("is_small")
-    pool = "struct(league, if(is_small, NULL, contest) AS contest)"
-    pooled = keyed_join(contests, leagues.dropna(), ["league"], "left")
-    return pooled.selectExpr("contest", "field", f"{pool} AS pool")
+    leagues = summarize(entries, ["league"], is_small=is_small)
+    return keyed_join(contests, leagues, ["league"], "left").selectExpr(
+        "contest", "field", "struct(league, if(is_small, NULL, contest) AS contest) AS pool"
+    )
 
 
 def _seats(entries: DataFrame) -> DataFrame:
     """Per pool and player: the ``meetings`` with each player of the pool, in their sorted order."""
-
-    def duels(outcome: str) -> str:
-        return f"size(array_remove(zip_with(ranks, other, (a, b) -> (a {outcome} b) IS TRUE), false))"
-
-    return (
+    pools = (
         entries.groupBy("pool", "player")
         .agg(*named(ranks="map_from_entries(collect_list(struct(contest, rank)))"))
         .groupBy("pool")
-        .agg(*named(seats="map_from_entries(collect_list(struct(player, ranks)))"))
-        .selectExpr(
-            "pool",
-            "seats",
-            "sort_array(map_keys(seats)) AS players",
-            "array_distinct(flatten(transform(map_values(seats), own -> map_keys(own)))) AS contests",
-        )
-        .selectExpr("pool", "players", "transform(players, p -> transform(contests, c -> seats[p][c])) AS grid")
-        .selectExpr("pool", "grid", "inline(arrays_zip(players, grid)) AS (player, ranks)")
-        .selectExpr(
-            "pool",
-            "player",
-            f"transform(grid, other -> {duels('!=')}) AS meetings",
-            "aggregate(meetings, 0L, (total, n) -> total + n) AS duels",
-            f"aggregate(grid, 0L, (total, other) -> total + {duels('<')}) AS duels_won",
+        .agg(
+            *named(
+                ranks="map_from_entries(collect_list(struct(player, ranks)))",
+                contests="array_distinct(flatten(collect_list(map_keys(ranks))))",
+            )
         )
     )
+    # The grid holds every player's rank in every contest of the pool, null where absent.
+    grids = pools.selectExpr(
+        "pool",
+        "sort_array(map_keys(ranks)) AS players",
+        "transform(players, player -> transform(contests, c -> ranks[player][c])) AS grid",
+    )
+
+    def duels(outcome: str) -> str:
+        outcomes = f"zip_with(own, other, (a, b) -> (a {outcome} b) IS TRUE)"
+        return f"size(array_remove({outcomes}, false))"
+
+    players = grids.selectExpr("pool", "grid", "inline(arrays_zip(players, grid)) AS (player, own)")
+    return players.selectExpr(
+        "pool",
+        "player",
+        f"transform(grid, other -> {duels('!=')}) AS meetings",
+        "aggregate(meetings, 0L, (total, n) -> total + n) AS duels",
+        f"aggregate(grid, 0L, (total, other) -> total + {duels('<')}) AS duels_won",
+    )
 
 
 def _pressure_in_pools(seats: DataFrame) -> DataFrame:
-    """Per seat, the sum of ``1 / (own strength + opponent's strength)`` over its duels."""
+    """One term per seat, from the strengths of all players of its pool."""
     seated = "sort_array(collect_list(struct(player, strength, meetings, duels, duels_won)))"
     terms = "zip_with(meetings, strengths, (n, other) -> n / (strength + other))"
     return (

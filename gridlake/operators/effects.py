@@ -19,7 +19,8 @@ from gridlake.workspace import checkpointed
 TOLERANCE = 1e-9
 MAX_STEPS = 2_000
 
-# The solver's vectors, of which each level holds one element.
+# The solver's vectors, of which each level holds one element. "image" is the system's matrix times
+# the search direction, and "product" is that matrix times the preconditioned residual.
 VECTORS = ("diagonal", "effect", "residual", "direction", "image", "product")
 
 
@@ -41,9 +42,11 @@ def two_way_effects(
     weight, excess = f"(sum(n) + {penalty}D)", f"(total - n * {mean}D)"
 
     def shrunken(rows: DataFrame, amount: str) -> DataFrame:
+        """The best effect for each level of the first factor, given what is left to explain."""
         return rows.groupBy("a").agg(*named(n_rows="sum(n)", effect=f"sum({amount}) / {weight}"))
 
     def absorbed(moves: DataFrame) -> DataFrame:
+        """How much of a move of the second factor's effects the first factor takes back."""
         return with_a(shrunken(with_b(moves), "n * move")).selectExpr("b", "-n * effect AS product")
 
     system = (
@@ -70,7 +73,9 @@ def _solve(system: DataFrame, off_diagonal: Callable[[DataFrame], DataFrame]) ->
     last_size = step = None
     for _ in range(MAX_STEPS):
         coupled = off_diagonal(state.selectExpr("b", "residual / diagonal AS move"))
-        terms = state.selectExpr("*", "residual AS product").unionByName(coupled, True)
+        terms = state.selectExpr("*", "residual AS product").unionByName(
+            coupled, allowMissingColumns=True
+        )
         observation = Observation()
         state = checkpointed(terms.groupBy("b").agg(*vector_sums).observe(observation, *progress))
         sums = observation.get
@@ -79,7 +84,8 @@ def _solve(system: DataFrame, off_diagonal: Callable[[DataFrame], DataFrame]) ->
         size, curvature = sums["size"], sums["curvature"]
         keep = size / last_size if step else 0.0
         last_size, step = size, size / (curvature - keep * size / step if step else curvature)
-        direction, image = f"(residual / diagonal + {keep}D * direction)", f"(product + {keep}D * image)"
+        direction = f"(residual / diagonal + {keep}D * direction)"
+        image = f"(product + {keep}D * image)"
         state = state.selectExpr(
             "b",
             "diagonal",

@@ -29,6 +29,7 @@ from gridlake.operators.columns import (
     numeric_columns,
     text_columns,
 )
+from gridlake.operators.ordering import place_in_report
 from gridlake.operators.sequences import Sequences
 from gridlake.workspace import checkpointed
 
@@ -52,29 +53,30 @@ def mutual_information(
     columns = numeric_columns(table, {label, *exclude})
     cells = melt(drop_missing_rows(table, [label]), columns, "double", label=quoted(label))
     groups = _tie_groups(derive(cells, value="coalesce(value, 0D)"), neighbours)
-
-    # With k classmates at its own value, E psi(m) = psi(k) - psi(n) + psi(rows at that value).
-    crowded = (
-        groups.groupBy("column_no", "value")
-        .agg(
-            *named(
-                n_rows="sum(n)",
-                terms=f"""
-                    sum(n * ({digamma("if(n > k, n, k)")} - {digamma("class_size")}))
-                    - sum(if(n > k, n, 0)) * {digamma("sum(n)")}""",
-            )
-        )
-        .drop("value")
+    by_column, by_class = Sequences.of_each(
+        groups, [["column_no"], ["column_no", "label"]], "value"
     )
-    by_column, by_class = Sequences.of_each(groups, [["column_no"], ["column_no", "label"]], "value")
-    radii = _radii(groups, by_class, neighbours)
-    sparse = _expected_digamma(_count_within(groups, by_column, radii)).selectExpr(
+    radii = checkpointed(_radii(groups, by_class, neighbours))
+    sparse_terms = _expected_digamma(_count_within(groups, by_column, radii)).selectExpr(
         "column_no", "0L AS n_rows", "-n * expected_digamma AS terms"
     )
     score = f"greatest(0D, {digamma('sum(n_rows)')} + sum(terms) / sum(n_rows))"
-    scores = crowded.unionByName(sparse).groupBy("column_no").agg(*named(mi=score))
+    terms = _terms_within_ties(groups).unionByName(sparse_terms)
+    scores = terms.groupBy("column_no").agg(*named(mi=score))
     report = for_every_column(scores, columns, mi=0.0).drop("column_no")
-    return derive(report, place="bigint(row_number() OVER (ORDER BY mi DESC, column_name))")
+    return derive(report, place=place_in_report("mi DESC, column_name"))
+
+
+def _terms_within_ties(groups: DataFrame) -> DataFrame:
+    """Per value, the sum over its rows of every term that needs no look at other values.
+
+    That is ``psi(k) - psi(class size)`` for all rows. A row with ``k`` classmates at its own value
+    also has a known mean ``psi(m)``, namely ``psi(k) - psi(n) + psi(rows at that value)``.
+    """
+    own_class = f"sum(n * ({digamma('greatest(n, k)')} - {digamma('class_size')}))"
+    all_classes = f"sum(if(n > k, n, 0)) * {digamma('sum(n)')}"
+    sums = named(n_rows="sum(n)", terms=f"{own_class} - {all_classes}")
+    return groups.groupBy("column_no", "value").agg(*sums).drop("value")
 
 
 def _tie_groups(cells: DataFrame, neighbours: int) -> DataFrame:
@@ -108,16 +110,17 @@ def _radii(groups: DataFrame, by_class: Sequences, neighbours: int) -> DataFrame
         return f"aggregate(mates, 0L, (total, m) -> total + if(m.distance {condition}, m.n, 0))"
 
     sparse = by_class.nearby(groups, neighbours, adjacent).where("n <= k")
-    distances = "transform(array_compact(adjacent), a -> struct(abs(a.value - value) AS distance, a.n))"
+    distance = "a -> struct(abs(a.value - value) AS distance, a.n)"
     enough = f"n - 1 + {mates('<= candidate.distance')} >= k"
-    radius = f"array_min(filter(mates, candidate -> {enough}).distance)"
-    sparse = derive(derive(sparse, mates=distances), radius=radius)
-    sparse = derive(sparse, near=f"radius * {1 - SAME_DISTANCE}D", far=f"radius * {1 + SAME_DISTANCE}D")
-    return derive(
-        sparse,
-        mates_inside=f"n - 1 + {mates('< near')}",
-        mates_on_rim=mates("BETWEEN near AND far"),
-    )
+    return sparse.selectExpr(
+        *groups.columns,
+        f"transform(array_compact(adjacent), {distance}) AS mates",
+        f"array_min(filter(mates, candidate -> {enough}).distance) AS radius",
+        f"radius * {1 - SAME_DISTANCE}D AS near",
+        f"radius * {1 + SAME_DISTANCE}D AS far",
+        f"n - 1 + {mates('< near')} AS mates_inside",
+        f"{mates('BETWEEN near AND far')} AS mates_on_rim",
+    ).drop("mates", "radius")
 
 
 def _count_within(groups: DataFrame, by_column: Sequences, radii: DataFrame) -> DataFrame:

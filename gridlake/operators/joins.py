@@ -1,12 +1,13 @@
-"""Left joins that widen a table, and the key counts that explain what such a join does."""
+"""Joins that cope with hot keys, and the key counts that explain what a join will do."""
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.expressions import named, quoted
@@ -25,7 +26,7 @@ def key_pairs(on: JoinKeys) -> dict[str, str]:
     return dict(on) if isinstance(on, Mapping) else {name: name for name in on}
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Lookup:
     """A table to join, the keys to join it on, and the suffixes for names found on both sides."""
 
@@ -33,6 +34,11 @@ class Lookup:
     on: JoinKeys
     suffixes: tuple[str, str] = ("_x", "_y")
 
+    @property
+    def fact_keys(self) -> tuple[str, ...]:
+        """The key columns on the other side of the join."""
+        return tuple(key_pairs(self.on))
+
 
 def left_join(
     left: DataFrame,
@@ -60,25 +66,31 @@ def left_join_all(
     Spark's own broadcast limit come last. Hot keys of the shuffled joins are salted.
     """
     fact_names, *lookup_names = joined_names(facts, lookups)
-    fact_keys = [tuple(key_pairs(lookup.on)) for lookup in lookups]
-    shuffled = [no for no, lookup in enumerate(lookups) if not is_broadcastable(lookup.table)]
-    added_width = Counter()
-    for no in shuffled:
-        added_width[fact_keys[no]] += len(lookup_names[no])
-    shuffled.sort(key=lambda no: (added_width[fact_keys[no]], fact_keys[no]))
-    hot = dict(zip(added_width, find_hot_keys(facts, *added_width)))
-
-    table, equals = facts.toDF(*fact_names.values()), "<=>" if nulls_match else "="
-    for no in [*shuffled, *(no for no in range(len(lookups)) if no not in shuffled)]:
-        right, on = lookups[no].table, key_pairs(lookups[no].on)
-        names = {name: lookup_names[no].get(name, f"_key_{no}_{name}") for name in right.columns}
-        right, keys = right.toDF(*names.values()), {fact_names[a]: names[b] for a, b in on.items()}
-        if no in shuffled and hot[fact_keys[no]]:
-            table, right = _salted(table.drop("_right_salt"), right, keys, hot[fact_keys[no]])
+    shuffled = [lookup for lookup in lookups if not is_broadcastable(lookup.table)]
+    widths = Counter()
+    for lookup in shuffled:
+        widths[lookup.fact_keys] += len(lookup.table.columns)
+    hot_keys = dict(zip(widths, find_hot_keys(facts, *widths)))
+
+    def turn(lookup: Lookup) -> tuple:
+        return lookup not in shuffled, widths[lookup.fact_keys], lookup.fact_keys
+
+    names, table = dict(zip(lookups, lookup_names)), facts.toDF(*fact_names.values())
+    for lookup in sorted(lookups, key=turn):
+        renamed = {name: names[lookup].get(name, f"_key_{name}") for name in lookup.table.columns}
+        right = lookup.table.toDF(*renamed.values())
+        keys = {fact_names[a]: renamed[b] for a, b in key_pairs(lookup.on).items()}
+        if lookup in shuffled and hot_keys[lookup.fact_keys]:
+            table, right = _salted(table, right, keys, hot_keys[lookup.fact_keys])
             keys["_salt"] = "_right_salt"
-        condition = " AND ".join(f"{quoted(a)} {equals} {quoted(b)}" for a, b in keys.items())
-        table = table.join(right, F.expr(condition), "left")
-    return keep_columns(table, (n for names in (fact_names, *lookup_names) for n in names.values()))
+        helpers = set(right.columns) - set(names[lookup].values())
+        table = table.join(right, _all_equal(keys, nulls_match), "left").drop(*helpers)
+    return keep_columns(table, chain(*(final.values() for final in [fact_names, *lookup_names])))
+
+
+def _all_equal(keys: Mapping[str, str], nulls_match: bool) -> Column:
+    equals = "<=>" if nulls_match else "="
+    return F.expr(" AND ".join(f"{quoted(a)} {equals} {quoted(b)}" for a, b in keys.items()))
 
 
 def joined_names(facts: DataFrame, lookups: Sequence[Lookup]) -> list[dict[str, str]]:
@@ -129,7 +141,8 @@ def repeated_join(facts: DataFrame, key: str) -> Callable[[DataFrame], DataFrame
         if not hot:
             return facts.join(other, key)
         left, right = _salted(facts, other, {key: key}, hot)
-        return left.join(right.withColumnRenamed("_right_salt", "_salt"), [key, "_salt"]).drop("_salt")
+        right = right.withColumnRenamed("_right_salt", "_salt")
+        return left.join(right, [key, "_salt"]).drop("_salt")
 
     return join
 
@@ -144,9 +157,8 @@ def keyed_join(
     key is partitioned differently, so this join gets a stage of its own, where it can.
     """
     aliases = {key: f"_right_{no}" for no, key in enumerate(keys)}
-    condition = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
-    joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
-    return joined.drop(*aliases.values())
+    condition = _all_equal(aliases, nulls_match=True)
+    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
 def with_totals(table: DataFrame, keys: Sequence[str], /, **totals: str) -> DataFrame:

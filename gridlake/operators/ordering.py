@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.expressions import quoted
-from gridlake.operators.columns import derive
+from gridlake.operators.columns import FLOATING_TYPES, derive
 from gridlake.workspace import checkpointed
 
 # monotonically_increasing_id keeps a row's number within its partition in this many low bits.
@@ -20,7 +20,7 @@ def sort_by_metric(
 ) -> DataFrame:
     """Sort by one column, missing values last in either direction, and then by ``ties``."""
     value: Column = F.col(quoted(metric))
-    if dict(table.dtypes)[metric] in ("float", "double"):
+    if dict(table.dtypes)[metric] in FLOATING_TYPES:
         value = F.nanvl(value, F.lit(None))
     first = value.desc_nulls_last() if descending else value.asc_nulls_last()
     return table.orderBy(first, *[F.asc_nulls_last(quoted(name)) for name in ties])
@@ -31,6 +31,15 @@ def head_rows(table: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
     return sort_by_metric(table, order[0], order[1:]).limit(n)
 
 
+def place_in_report(order: str, within: str | None = None) -> str:
+    """SQL text that numbers rows from 1, in a single task.
+
+    Only for reports whose length does not grow with the data, such as one row per column.
+    """
+    partition = f"PARTITION BY {quoted(within)} " if within else ""
+    return f"bigint(row_number() OVER ({partition}ORDER BY {order}))"
+
+
 def with_place(sorted_table: DataFrame) -> DataFrame:
     """Number the rows of a sorted table from 1, as ``place``, without gathering them in one task.
 

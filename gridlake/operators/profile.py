@@ -19,12 +19,15 @@ from gridlake.operators.columns import (
     stack_tables,
     text_columns,
 )
+from gridlake.operators.ordering import place_in_report
 from gridlake.operators.summaries import summarize
 
-FIXED_WIDTH_TYPES = ("boolean", "int", "bigint", "float", "double", "date", "timestamp", "timestamp_ntz")
+FIXED_WIDTH_TYPES = ("int", "bigint", "float", "double", "date", "timestamp", "timestamp_ntz")
 
 
-def per_table(tables: Mapping[str, DataFrame], check: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def per_table(
+    tables: Mapping[str, DataFrame], check: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Run one check on several tables and stack the reports under ``table_name``."""
     return by_table_name({name: check(table) for name, table in tables.items()})
 
@@ -92,7 +95,7 @@ def missing_report(table: DataFrame) -> DataFrame:
         "column_name",
         "n_missing",
         "100D * n_missing / n_rows AS missing_pct",
-        "bigint(row_number() OVER (ORDER BY n_missing DESC, column_name)) AS place",
+        f"{place_in_report('n_missing DESC, column_name')} AS place",
     )
 
 
@@ -186,7 +189,7 @@ def categorical_cardinality(table: DataFrame) -> DataFrame:
     )
     counts = value_counts(table, columns, "string").groupBy("column_no").agg(*totals)
     report = for_every_column(counts, columns, n_distinct=0, top_count=0).drop("column_no")
-    return derive(report, place="bigint(row_number() OVER (ORDER BY n_distinct DESC, column_name))")
+    return derive(report, place=place_in_report("n_distinct DESC, column_name"))
 
 
 def range_check(

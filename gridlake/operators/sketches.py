@@ -20,7 +20,7 @@ from gridlake.operators.profile import per_column
 # 2^14 HyperLogLog buckets give a standard error of 0.8% in at most 16 KB.
 DISTINCT_SKETCH_BITS = 14
 
-# With this size of KLL sketch, a quantile's rank is off by under 0.04% of the rows, 99 times in 100.
+# A KLL sketch of this size gets a rank right to 0.04% of the rows, 99 times in 100.
 QUANTILE_SKETCH_SIZE = 8_000
 
 # Counters per column; a count is off by at most about 3.5 parts in this many of all rows.
@@ -62,9 +62,8 @@ def approx_quantiles(table: DataFrame, percentiles: Sequence[int]) -> DataFrame:
         f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})",
     )
     shares = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
-    estimates = sketches.where("n_values > 0").selectExpr(
-        "column_no", "n_values", f"kll_sketch_get_quantile_double(sketch, array({shares})) AS values"
-    )
+    values = f"kll_sketch_get_quantile_double(sketch, array({shares})) AS values"
+    estimates = sketches.where("n_values > 0").selectExpr("column_no", "n_values", values)
     asked = f"posexplode(array({', '.join(f'{p}L' for p in percentiles)})) AS (at, percentile)"
     return (
         for_every_column(estimates, columns, n_values=0)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.functions.expressions import literal, named
 from gridlake.functions.statistics import pearson
-from gridlake.operators.columns import nan_to_null
+from gridlake.operators.columns import for_every_column, nan_to_null
 from gridlake.operators.joins import keyed_join, with_totals
-from gridlake.operators.profile import per_column
 from gridlake.operators.sequences import Sequences
+from gridlake.operators.summaries import summarize
 from gridlake.plans.racing import ENTRY, ON_PODIUM, load_current_results, race_championships
 from gridlake.plans.standings import with_previous_standing
 from gridlake.sources.catalog import load_table
@@ -58,7 +58,7 @@ CAREER_RULES = {
 def driver_standings_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """List where the official driver standings disagree with a recount of the results."""
     results = load_current_results(spark, data_dir)
-    gains = results.selectExpr(*ENTRY, *[f"{text} AS sum_{name}" for name, text in RECOUNTS.items()])
+    gains = results.selectExpr(*ENTRY, *[f"{RECOUNTS[name]} AS sum_{name}" for name in RECOUNTS])
     standings = load_table(spark, data_dir, "driver_standings").selectExpr(
         "race_round AS race_id", "driver_name", "true AS is_listed", *RECOUNTS
     )
@@ -130,17 +130,22 @@ def standings_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     paired = with_previous_standing(results, race_results, standings, "driver_name", "previous")
 
-    def measures(feature: str) -> dict[str, str]:
-        after, before = f"double(same.{feature})", f"double(previous.{feature})"
-        label = f"if({after} IS NULL OR {before} IS NULL, NULL, label)"
-        return {
-            "n_rows": f"count({label})",
-            "corr_same": pearson(label, after),
-            "corr_previous": pearson(label, before),
-            "corr_change": pearson(label, f"{after} - {before}"),
-        }
-
-    report = per_column(paired, STANDING_FEATURES, measures)
+    values = ", ".join(
+        f"{no}, double(same.{name}), double(previous.{name})"
+        for no, name in enumerate(STANDING_FEATURES)
+    )
+    features = paired.selectExpr(
+        "label", f"stack({len(STANDING_FEATURES)}, {values}) AS (column_no, after, before)"
+    )
+    correlations = summarize(
+        features.dropna(),
+        ["column_no"],
+        n_rows="count(*)",
+        corr_same=pearson("label", "after"),
+        corr_previous=pearson("label", "before"),
+        corr_change=pearson("label", "after - before"),
+    )
+    report = for_every_column(correlations, STANDING_FEATURES, n_rows=0).drop("column_no")
     return report.withColumnRenamed("column_name", "feature")
 
 
@@ -189,7 +194,8 @@ def race_classification_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineup_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each team's listed line-up with the drivers who raced for it."""
-    lineups = load_table(spark, data_dir, "constructor_standings").where("driver_lineup IS NOT NULL")
+    standings = load_table(spark, data_dir, "constructor_standings")
+    lineups = standings.where("driver_lineup IS NOT NULL")
     listed = (
         lineups.selectExpr(*TEAM_IN_RACE, "explode(split(driver_lineup, '/')) AS name")
         .selectExpr(*TEAM_IN_RACE, "trim(name) AS driver_name", "true AS is_listed")
@@ -204,7 +210,5 @@ def lineup_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     side = """CASE WHEN every(is_listed) THEN 'listed_only'
                    WHEN NOT any(is_listed) THEN 'raced_only' END"""
     names = listed.unionByName(raced).groupBy(*TEAM_IN_RACE, "driver_name").agg(*named(side=side))
-    comparable = lineups.select(*TEAM_IN_RACE).distinct().join(
-        raced.select(*TEAM_IN_RACE).distinct(), TEAM_IN_RACE
-    )
+    comparable = lineups.select(*TEAM_IN_RACE).intersect(raced.select(*TEAM_IN_RACE).distinct())
     return keyed_join(names.where("side IS NOT NULL"), comparable, TEAM_IN_RACE)

@@ -37,7 +37,8 @@ def driver_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*named(n_results="sum(n_results)", longest_points_streak="max(streak)"))
     )
     finishes = summarize(derive(results, value="position"), ["driver_name", "value"], n="count(*)")
-    return streaks.join(describe_counts(finishes, ["driver_name"]), "driver_name", "left").selectExpr(
+    spreads = describe_counts(finishes, ["driver_name"])
+    return streaks.join(spreads, "driver_name", "left").selectExpr(
         "driver_name",
         "n_results",
         "coalesce(n_values, 0) AS n_classified",
@@ -73,7 +74,7 @@ def dnf_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     starts = (
         derive(load_current_results(spark, data_dir), status="upper(trim(finish_status))")
         .where("status != 'DNS'")
-        .selectExpr(f"stack(4, {levels}) AS (level, name)", "status = 'DNF' AS dnf", "laps_completed")
+        .selectExpr("*", "status = 'DNF' AS dnf", f"stack(4, {levels}) AS (level, name)")
     )
     return summarize(
         starts,

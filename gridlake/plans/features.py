@@ -146,7 +146,7 @@ def team_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def circuit_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every result its driver's record at the circuit, and how much the order changes there."""
+    """Give every result its driver's record at the circuit, and the circuit's usual swing."""
     race_results = load_table(spark, data_dir, "race_results")
     results = load_results_with_qualifying(spark, data_dir).where("circuit IS NOT NULL")
     swing = "abs(qualifying_position - position)"
@@ -154,7 +154,11 @@ def circuit_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
         race_results, [["circuit"], ["circuit", "driver_name"]], "race_id"
     )
     circuits = earlier_races(
-        results, by_circuit, n_results="count(*)", n_swings=f"count({swing})", swings=f"sum({swing})"
+        results,
+        by_circuit,
+        n_results="count(*)",
+        n_swings=f"count({swing})",
+        swings=f"sum({swing})",
     )
     visits = by_visitor.running(
         results.select(*ENTRY, "circuit", "position"),

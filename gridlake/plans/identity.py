@@ -116,7 +116,8 @@ def _racing_drivers(mentions: DataFrame) -> DataFrame:
     )
     usual = listed.groupBy("folded").agg(*named(usual="mode(listed, true)"))
     known = keyed_join(mentions, listed, ["folded", "championship_id"], "left")
-    known = derive(keyed_join(known, usual, ["folded"], "left"), nationality="coalesce(listed, usual)")
+    known = keyed_join(known, usual, ["folded"], "left")
+    known = derive(known, nationality="coalesce(listed, usual)")
     return derive(known, driver_id=_stable_id("folded", "nationality"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlake.functions.expressions import literal, named
 from gridlake.operators.joins import Lookup, joined_names, key_matches, left_join_all
 from gridlake.operators.profile import by_table_name
-from gridlake.plans.master import MASTER, STANDINGS, master_lookups
+from gridlake.plans.master import MASTER, master_lookups
 from gridlake.sources.catalog import load_datasets
 
 
@@ -29,7 +29,7 @@ def join_row_check(spark: SparkSession, data_dir: str) -> DataFrame:
         matches = lookup.table.groupBy(*lookup.on.values()).agg(*named(**{name: "count(*)"}))
         repeats.append(Lookup(matches.where(f"{name} > 1"), lookup.on))
         copies += f" * coalesce({name}, 1)"
-        width += len(added) + (name == STANDINGS[0])
+        width += len(added)
         steps.append((name, f"sum({copies})", width))
     steps.append((MASTER, f"sum(if(position IS NULL, 0, {copies}))", width + 1))
 

@@ -8,18 +8,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlake.operators.columns import (
-    alias_column,
-    column_delta,
-    drop_missing_rows,
-    keep_columns,
-    threshold_flag,
-)
-from gridlake.operators.joins import Lookup, joined_names, left_join_all
+from gridlake.operators.columns import alias_column, column_delta, drop_missing_rows, threshold_flag
+from gridlake.operators.joins import Lookup, left_join_all
 from gridlake.operators.skew import use_all_cores
 from gridlake.plans.racing import PODIUM_PLACES
 from gridlake.plans.silver import clean_datasets
@@ -54,7 +47,7 @@ class RowsMultiplied(ValueError):
 
 
 def with_race_round(results: DataFrame) -> DataFrame:
-    """Add the race id under the name that the standings use."""
+    """Set ``race_round``, the standings' name for the race id."""
     return alias_column(results, "race_id", "race_round")
 
 
@@ -74,28 +67,19 @@ def classified(results: DataFrame) -> DataFrame:
 
 
 def master_lookups(silver: Mapping[str, DataFrame]) -> dict[str, Lookup]:
-    """The joins with the datasets found in ``silver``. The standings call a race id ``race_round``."""
-    return {
-        name: Lookup(_keyed_by_race_id(name, silver[name]), *JOINS[name])
-        for name in JOINS
-        if name in silver
-    }
-
-
-def _keyed_by_race_id(name: str, dataset: DataFrame) -> DataFrame:
-    return dataset.withColumnRenamed("race_round", "race_id") if name in STANDINGS else dataset
+    """How each dataset found in ``silver`` is joined to the results."""
+    tables = {name: silver[name] for name in JOINS if name in silver}
+    # The standings call the race id race_round. The master table has that column once.
+    for no, name in enumerate(name for name in STANDINGS if name in tables):
+        keyed = alias_column(tables[name], "race_round", "race_id")
+        tables[name] = keyed.drop("race_round") if no else keyed
+    return {name: Lookup(table, *JOINS[name]) for name, table in tables.items()}
 
 
 def join_lookups(results: DataFrame, silver: Mapping[str, DataFrame]) -> DataFrame:
-    """The results with the columns of every dataset in ``silver``; ``race_round`` leads the standings."""
-    lookups = master_lookups(silver)
-    joined = left_join_all(results, list(lookups.values()))
-    before_standings = list(takewhile(lambda name: name not in STANDINGS, lookups))
-    if len(before_standings) == len(lookups):
-        return joined
-    columns = joined.columns
-    at = sum(map(len, joined_names(results, [lookups[name] for name in before_standings])))
-    return keep_columns(with_race_round(joined), [*columns[:at], "race_round", *columns[at:]])
+    """The results with the columns of every other dataset found in ``silver``."""
+    joined = left_join_all(results, list(master_lookups(silver).values()))
+    return with_race_round(joined) if "race_round" in joined.columns else joined
 
 
 def build_master(silver: Mapping[str, DataFrame]) -> DataFrame:

@@ -46,7 +46,11 @@ def pre_race_features(
     results = with_qualifying(classified(current_entries(race_results)), qualifying_results)
     results = with_label(results)
     careers, squads = Sequences.of_each(race_results, [["driver_name"], ["team"]], "race_id")
-    record = {"races": ("sum", "1"), "wins": ("sum", "int(position = 1)"), "podiums": ("sum", LABEL)}
+    record = {
+        "races": ("sum", "1"),
+        "wins": ("sum", "int(position = 1)"),
+        "podiums": ("sum", LABEL),
+    }
     entries = with_form(
         careers.running(results, record, include_current=False),
         careers,

@@ -93,7 +93,8 @@ def podium_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def podium_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the balance of the podium label, overall and per season."""
     scopes = f"explode(array('all', coalesce(string({SEASON}), 'unknown')))"
-    return summaries.class_shares(derive(load_master(spark, data_dir), scope=scopes), LABEL, ["scope"])
+    master = derive(load_master(spark, data_dir), scope=scopes)
+    return summaries.class_shares(master, LABEL, within=["scope"])
 
 
 def _datasets_and_master(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

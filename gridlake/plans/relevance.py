@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.operators import columns, correlation, information
+from gridlake.operators.ordering import place_in_report
 from gridlake.plans.master import LABEL, load_master, with_places_gained
+from gridlake.plans.standings import pre_race_master
 
 REDUNDANT_CORRELATION = 0.9
 
+OUTCOMES = ("position", "points", "laps_completed")
+IDENTIFIERS = ("race_id", "race_round", "championship_id", "car_number", "car_number_qual")
+
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every numeric column, gaps filled with zero, with the podium label."""
@@ -22,10 +27,10 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the numeric columns by how they go with a podium and with a low finishing position."""
-    scores = correlation.target_correlation(correlation_matrix(spark, data_dir), [LABEL, "position"])
+    matrix = correlation_matrix(spark, data_dir)
+    scores = correlation.target_correlation(matrix, [LABEL, "position"])
     order = f"if(target = '{LABEL}', -corr, corr) NULLS LAST, column_name"
-    place = f"bigint(row_number() OVER (PARTITION BY target ORDER BY {order}))"
-    return columns.derive(scores, place=place)
+    return columns.derive(scores, place=place_in_report(order, within="target"))
 
 
 def rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +49,14 @@ def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     return information.mutual_information(_features(spark, data_dir), LABEL)
 
 
+def pre_race_mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank only the features known before the start, which the outcome would otherwise drown."""
+    master = pre_race_master(spark, data_dir)
+    # Career totals were taken at the end of 2024, so they include the race as well.
+    careers = master.columns[master.columns.index("last_active_year") :]
+    return information.mutual_information(master, LABEL, {*OUTCOMES, *IDENTIFIERS, *careers})
+
+
 def categorical_mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the text columns by what they tell about the podium label."""
     return information.categorical_mutual_information(load_master(spark, data_dir), LABEL)

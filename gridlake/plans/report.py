@@ -49,11 +49,13 @@ def store_report(gold: Layer, report: Layer) -> dict[str, DataFrame]:
 
 
 def overview(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The figures of a stored report as one list of ``section``, ``item``, ``metric``, ``value``."""
+    """A stored report's figures as one list of ``section``, ``item``, ``metric``, ``value``."""
     columns, statistics, whole = tables["columns"], tables["statistics"], literal(MASTER)
     return stack_tables(
         [
-            _section("shape", tables["duplicates"], whole, rows="n_rows", duplicates="n_duplicates"),
+            _section(
+                "shape", tables["duplicates"], whole, rows="n_rows", duplicates="n_duplicates"
+            ),
             _section("shape", columns.groupBy().count(), whole, columns="count"),
             _section(
                 "missing",
@@ -86,7 +88,10 @@ def _about(report: DataFrame, *columns: str) -> DataFrame:
     return report.where(f"column_name IN ({literal_list(columns)})")
 
 
-def _section(name: str, table: DataFrame, item: str = "column_name", /, **metrics: str) -> DataFrame:
+def _section(
+    name: str, table: DataFrame, item: str = "column_name", /, **metrics: str
+) -> DataFrame:
+    """One row per row of ``table`` and metric. The item and the metrics are SQL text."""
     values = ", ".join(f"{literal(metric)}, double({text})" for metric, text in metrics.items())
     return table.selectExpr(
         f"{literal(name)} AS section",

@@ -7,7 +7,8 @@ WITH seasons AS (
     WHERE race_date IS NOT NULL
     GROUP BY driver_name, season
 )
-SELECT s.*, sum(e.entries)::BIGINT AS career_entries, sum(e.wins) / sum(e.entries) AS career_win_rate
+SELECT s.*, sum(e.entries)::BIGINT AS career_entries,
+    sum(e.wins) / sum(e.entries) AS career_win_rate
 FROM seasons s
 JOIN seasons e ON e.driver_name = s.driver_name AND e.season <= s.season
 GROUP BY ALL

@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.functions.expressions import named
+from gridlake.functions.expressions import named, quoted
 from gridlake.operators.joins import keyed_join
 from gridlake.operators.sequences import Sequences
+from gridlake.operators.summaries import summarize
+from gridlake.plans.master import STANDINGS, build_master
 from gridlake.plans.racing import ENTRY, current_entries, race_championships
-from gridlake.sources.catalog import load_table
+from gridlake.plans.silver import clean_datasets
+from gridlake.sources.catalog import load_datasets, load_table
 
 
 def with_previous_standing(
@@ -32,6 +35,27 @@ def with_previous_standing(
     return seasons.latest_before(entries, snapshots, into)
 
 
+def standings_before_each_race(
+    race_results: DataFrame, standings: DataFrame, holder: str
+) -> DataFrame:
+    """The standings moved on by one race: under each ``race_round``, the standing before it."""
+    entries = summarize(race_results, ["race_id", holder], championship_id="min(championship_id)")
+    moved = with_previous_standing(entries, race_results, standings, holder, "before")
+    own = {"race_round": "race_id AS race_round", holder: holder}
+    columns = [own.get(name, f"before.{quoted(name)}") for name in standings.columns]
+    return moved.where("before IS NOT NULL").selectExpr(*columns)
+
+
+def pre_race_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the master table with the standings from before each race instead of after it."""
+    silver = clean_datasets(load_datasets(spark, data_dir))
+    results = silver["race_results"]
+    teams = results.withColumnRenamed("team", "constructor")
+    for name, entries, holder in zip(STANDINGS, (results, teams), ("driver_name", "constructor")):
+        silver[name] = standings_before_each_race(entries, silver[name], holder)
+    return build_master(silver)
+
+
 def pre_race_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every result the driver and team standings from before the race, which cannot leak."""
     race_results = load_table(spark, data_dir, "race_results")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.operators.columns import derive
-from gridlake.operators.ordering import sort_by_metric, with_place
+from gridlake.operators.ordering import place_in_report, sort_by_metric, with_place
 from gridlake.operators.summaries import summarize
 from gridlake.plans.master import load_master, with_places_gained
 
@@ -86,4 +86,4 @@ def circuit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ten drivers with the best average finish. Only they are sorted and numbered."""
     best = driver_averages(spark, data_dir).limit(TOP_DRIVERS)
-    return derive(best, place="bigint(row_number() OVER (ORDER BY avg_finish, driver_name))")
+    return derive(best, place=place_in_report("avg_finish, driver_name"))

@@ -94,7 +94,8 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = clean_datasets(load_datasets(spark, data_dir))
     master = KeyedTable(spark, f"{scratch_folder(spark, 'layers')}/gold/master_table", ["race_id"])
     is_early = f"published_at < {FIRST_BUILD_AT}"
-    master.replace(build_master(silver | {n: silver[n].where(is_early) for n in PUBLISHED_DATASETS}))
+    early = {name: silver[name].where(is_early) for name in PUBLISHED_DATASETS}
+    master.replace(build_master(silver | early))
     before = master.read().groupBy("race_id").agg(*named(rows_before="count(*)"))
 
     arrivals = (silver[n].where(f"NOT {is_early}").select("race_id") for n in PUBLISHED_DATASETS)

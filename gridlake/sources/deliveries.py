@@ -94,12 +94,15 @@ def records(deliveries: DataFrame, *, header_lines: bool = False) -> DataFrame:
 def _fields(line: str, each_field: str) -> str:
     """SQL text that splits a line and applies ``each_field`` to every unquoted ``field``."""
     written = f"regexp_extract_all(concat({line}, ','), {literal(f'({FIELD}),')})"
-    unquote = """f -> if(startswith(f, '"'), replace(substring(f, 2, length(f) - 2), '""', '"'), f)"""
-    fields = f"""if(contains({line}, '"'), transform({written}, {unquote}), split({line}, ','))"""
+    unescaped = """replace(substring(f, 2, length(f) - 2), '""', '"')"""
+    unquoted = f"""transform({written}, f -> if(startswith(f, '"'), {unescaped}, f))"""
+    fields = f"""if(contains({line}, '"'), {unquoted}, split({line}, ','))"""
     return f"transform({fields}, field -> {each_field})"
 
 
-def typed_columns(lines: DataFrame, types: Mapping[str, str], keep: tuple[str, ...] = ()) -> DataFrame:
+def typed_columns(
+    lines: DataFrame, types: Mapping[str, str], keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Turn records into a table with the given columns, after the record columns in ``keep``.
 
     Cells are found by name; where a header repeats a name, the first one counts.
@@ -134,9 +137,9 @@ def checked_records(deliveries: DataFrame, schemas: Mapping[str, StructType]) ->
             cases.append(f"WHEN {is_declared} THEN {parse_cell('cell', data_type)} IS NULL")
     misfits = f"transform(cells, (cell, at) -> CASE {' '.join(cases)} ELSE false END)"
     lines = records(deliveries.where(f"dataset IN ({literal_list(schemas)})"))
-    lines = derive(lines, _misfit=f"if(reason IS NULL, int(array_position({misfits}, true)), 0) - 1")
+    first_misfit = f"if(reason IS NULL, int(array_position({misfits}, true)), 0) - 1"
     return derive(
-        lines,
+        derive(lines, _misfit=first_misfit),
         reason="if(_misfit >= 0, 'bad_value', reason)",
         column_name="get(header, _misfit)",
         cell="get(cells, _misfit)",

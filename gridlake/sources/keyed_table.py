@@ -71,7 +71,9 @@ class KeyedTable:
         kind = "changes" if 0 < len(versions) <= self.max_change_sets else "snapshot"
         self._layer.save(f"{version:010d}-{kind}", rows.sortWithinPartitions(quoted(self.keys[0])))
 
-    def newer_rows(self, rows: DataFrame, order: Sequence[str], before: int | None = None) -> DataFrame:
+    def newer_rows(
+        self, rows: DataFrame, order: Sequence[str], before: int | None = None
+    ) -> DataFrame:
         """Per key, the latest of ``rows`` by ``order``, if it is later than the stored row.
 
         The stored row comes along as the struct ``replaced``, which is null for a new key.

@@ -38,11 +38,12 @@ def enriched_results(
     venues = circuits.selectExpr("circuit_name AS circuit", "circuit_type", "circuit_length_km")
     records = careers.select("driver_name", "debut_year", "race_wins")
     versions = classified(results).select(*ENTRY, "published_at", "position", "circuit")
+    context = [*venues.columns[1:], *records.columns[1:]]
     return (
         with_label(first_copies(versions, max_delay))
         .join(venues, "circuit", "left")
         .join(records, "driver_name", "left")
-        .select(*ENTRY, "published_at", "position", LABEL, *venues.columns[1:], *records.columns[1:])
+        .select(*ENTRY, "published_at", "position", LABEL, *context)
     )
 
 

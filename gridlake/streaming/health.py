@@ -25,7 +25,7 @@ FAULTS = {
 
 
 def keep_daily_health(results: DataFrame, report: KeyedTable) -> DataStreamWriter:
-    """Keep each day's counts of rows, copies and faults in ``report``, keyed by ``published_on``."""
+    """Keep each day's rows, copies and faults in ``report``, keyed by ``published_on``."""
     arrivals = results.select(*named(published_on=DAY, is_arrival="true", **FAULTS))
     firsts = first_copies(results).select(*named(published_on=DAY, is_arrival="false"))
     days = (

@@ -30,7 +30,9 @@ def keep_current_results(results: DataFrame, current: KeyedTable) -> DataStreamW
     )
 
 
-def keep_driver_totals(results: DataFrame, counted: KeyedTable, totals: KeyedTable) -> DataStreamWriter:
+def keep_driver_totals(
+    results: DataFrame, counted: KeyedTable, totals: KeyedTable
+) -> DataStreamWriter:
     """Keep each driver's sums in ``totals``, for :func:`driver_averages`.
 
     ``counted``, keyed by race and driver, holds the version of each entry that is in the sums. A

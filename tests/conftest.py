@@ -8,10 +8,12 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
-from gridlake.operators.skew import HOT_KEY_ROWS_SETTING
 from gridlake.session import build_session, default_settings
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, write_tables
+
+# No test runs long enough to repay the JVM's optimizing compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 settings.register_profile(
     "spark",
@@ -32,8 +34,7 @@ def spark() -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # No test runs long enough to repay the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -43,9 +44,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: shuffled joins and split hot keys."""
-    overrides = {HOT_KEY_ROWS_SETTING: "6", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with default_settings(spark, overrides):
+    with default_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -31,6 +31,7 @@ HOT_DRIVER = "Hot Shot"
 CAREER_NAMES = ["Ana Ruiz", "Ana Ruiz", "Bo Lund", "BO LIND JR.", "Ce Noel", "Fay Wuu", HOT_DRIVER]
 TEAMS = ["Privateer", "Privateer", "Red, Sons & Co.", "Écurie Bleu", "écurie bleu", None]
 CIRCUITS = ["Big Ring", "Big Ring", "Harbour", "Old Park", "Unlisted", None]
+LAP_RECORDS = {"Big Ring": "1:21.000", "Harbour": "tbc", "Old Park": None, "Idle": ""}
 ODD_TIMES = ["", "no time", "0:00.000", "1:60.000", " 1:30.000", "1:30.000\n", "100:00.000", None]
 NOTES = ['line\r\nbreak "quoted" \\', " padded ", "", "N/A", "#1,\n", "x" * 20_000, *[None] * 20]
 STATUSES = ["Finished", "Finished", "DNF", " dnf ", "DSQ", "DNS", "dns", "", None]
@@ -59,13 +60,15 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             race_id += random.randint(1, 10_000_000)
             day = date(year, 3, 1) + timedelta(days=15 * week + random.randint(0, 1))
             _add_race(random, tables, race_id, 10 * year + (week % 5 == 0), day)
-    tables["driver_standings"].append(_filled(random, "driver_standings", race_round=1, driver_name="X"))
+    of_no_race = _filled(random, "driver_standings", race_round=1, driver_name="X")
+    tables["driver_standings"].append(of_no_race)
     tables["circuits_metadata"] = [
         _filled(random, "circuits_metadata", circuit_name=name, lap_record=record)
-        for name, record in [("Big Ring", "1:21.000"), ("Harbour", "tbc"), ("Old Park", None), ("Idle", "")]
+        for name, record in LAP_RECORDS.items()
     ]
     tables["historical_drivers"] = [
-        _filled(random, "historical_drivers", driver_name=name) for name in [*CAREER_NAMES, " ", "NA"]
+        _filled(random, "historical_drivers", driver_name=name)
+        for name in [*CAREER_NAMES, " ", "NA"]
     ]
     for name, rows in tables.items():
         if name != "circuits_metadata":
@@ -93,7 +96,8 @@ def _filled(random: Random, table: str, **given: object) -> dict:
 def _lap(random: Random) -> str | None:
     if random.random() < 0.25:
         return random.choice(ODD_TIMES)
-    return f"{random.choice(['1', '01', '10'])}:{random.randint(15, 29)}.{random.choice([0, 500]):03d}"
+    minutes = random.choice(["1", "01", "10"])
+    return f"{minutes}:{random.randint(15, 29)}.{random.choice([0, 500]):03d}"
 
 
 def _add_race(random: Random, tables: dict, race_id: int, championship: int, day: date) -> None:
@@ -161,10 +165,11 @@ def _deliveries(random: Random, tables: dict[str, list[dict]]) -> list[dict]:
     for dataset, rows in tables.items():
         declared = DATASET_SCHEMAS[dataset].names
         shuffled = random.sample(declared, len(declared) - 1)
+        shouted = [f" {name.upper().replace('_', ' ')} " for name in shuffled]
         files += [
             (dataset, _csv_text(declared, declared, rows[::2], "\n") + "\n".join(ODD_LINES)),
             (dataset, "\N{ZERO WIDTH NO-BREAK SPACE}" + ",".join([*declared, "Extra  Column"])),
-            (dataset, _csv_text([f" {n.upper().replace('_', ' ')} " for n in shuffled], shuffled, rows[1::2], "\r\n")),
+            (dataset, _csv_text(shouted, shuffled, rows[1::2], "\r\n")),
         ]
     arrival = {"file_name": "made-up.csv", "received_at": datetime(2024, 12, 1)}
     return [

@@ -13,11 +13,15 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from gridlake.operators.skew import HOT_KEY_ROWS_SETTING
 from gridlake.sources.catalog import SCHEMAS
 
+# Makes small tables take the paths of large ones: shuffled joins and split hot keys.
+AS_IF_LARGE = {HOT_KEY_ROWS_SETTING: "6", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """Write every racing table to ``folder``: the given rows, with nulls for what they leave out."""
+    """Write every racing table to ``folder``, with nulls for what the given rows leave out."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in SCHEMAS.items():
         rows = pa.Table.from_pylist(list(tables.get(name, ())), to_arrow_schema(schema))
@@ -64,6 +68,12 @@ def files_below(folder: Path) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def physical_plan(table: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    utilities = table.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(table._jdf.queryExecution(), "formatted")
+
+
 def largest_partition_share(table: DataFrame) -> float:
     """The share of a table's rows that its largest task produces."""
     partitions = table.selectExpr("*", "spark_partition_id() AS part").toArrow()["part"]

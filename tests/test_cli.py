@@ -20,7 +20,8 @@ def dataset_options(folder):
 
 def test_csv_files_reach_the_report_and_jobs_run_on_silver(spark, small_dir, tmp_path, capsys):
     for name in DATASETS:
-        pyarrow.csv.write_csv(pq.read_table(f"{small_dir}/{name}.parquet"), tmp_path / f"{name}.csv")
+        table = pq.read_table(f"{small_dir}/{name}.parquet")
+        pyarrow.csv.write_csv(table, tmp_path / f"{name}.csv")
     root = tmp_path / "lake"
     main(["build", str(root), *dataset_options(tmp_path)])
     assert "is_podium" in capsys.readouterr().out
@@ -36,8 +37,9 @@ def test_a_failed_stage_ends_the_command(spark, small_dir, tmp_path):
     for file in pd.read_parquet(f"{small_dir}/raw_files.parquet").itertuples():
         for copy in "ab":
             (tmp_path / f"{file.dataset}-{file.file_id}{copy}.csv").write_text(file.csv_text)
+    options = [*dataset_options(tmp_path), "--mixed-headers", "--strict"]
     with pytest.raises(SystemExit, match="the gold stage failed: repeated keys"):
-        main(["build", f"{tmp_path}/lake", *dataset_options(tmp_path), "--mixed-headers", "--strict"])
+        main(["build", f"{tmp_path}/lake", *options])
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

@@ -35,8 +35,9 @@ def test_fill_replaces_null_and_nan_but_not_empty_text(spark):
 
 @pytest.mark.parametrize(("column", "value"), [("x", "text"), ("n", 0.5), ("s", 1)])
 def test_fill_of_the_wrong_type_is_an_error(spark, column, value):
+    table = spark.createDataFrame([], "x double, n int, s string")
     with pytest.raises(TypeError):
-        columns.fill_missing(spark.createDataFrame([], "x double, n int, s string"), {column: value})
+        columns.fill_missing(table, {column: value})
 
 
 def test_flag_is_zero_for_missing_values(spark):
@@ -68,7 +69,11 @@ def test_columns_are_chosen_by_type(spark):
 
 
 def test_conforming_nulls_what_does_not_fit(spark):
-    rows = [(1, "7", 3.0, "2024-03-02", 0), (2, " 7", 12.5, "2024-02-30", 0), (3, "7B", 1e30, "2024", 0)]
+    rows = [
+        (1, "7", 3.0, "2024-03-02", 0),
+        (2, " 7", 12.5, "2024-02-30", 0),
+        (3, "7B", 1e30, "2024", 0),
+    ]
     table = spark.createDataFrame(rows, "id int, text string, real double, day string, spare int")
     wanted = spark.createDataFrame([], "id long, text long, real long, day date, lacking double")
     assert rows_of(columns.conform(table, wanted.schema)) == [

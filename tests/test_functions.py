@@ -27,8 +27,8 @@ def test_quoting_keeps_any_text(spark):
 
 def test_lap_times(spark):
     expected = {"1:31.447": 91_447, "10:00.001": 600_001, "0:00.001": 1, "01:05.000": 65_000}
-    malformed = ["00:00.000", "1:60.000", "1:31.44", "100:00.000", " 1:31.447", "1:31.447\n", "", None]
-    expected |= dict.fromkeys(malformed)
+    malformed = ["00:00.000", "1:60.000", "1:31.44", "100:00.000", " 1:31.447", "1:31.447\n"]
+    expected |= dict.fromkeys([*malformed, "", None])
     assert evaluate(spark, lap_millis("x"), expected) == expected
 
 
@@ -52,7 +52,7 @@ def test_only_exact_tokens_are_missing(spark):
 @pytest.mark.parametrize(
     ("data_type", "good", "bad"),
     [
-        ("bigint", ["-0", "007", "9223372036854775807"], ["+1", "1.0", " 1", "9223372036854775808"]),
+        ("bigint", ["-0", "007", str(2**63 - 1)], ["+1", "1.0", " 1", str(2**63)]),
         ("double", ["1", "-1.5", "2.5e-3"], ["1d", "Infinity", "1,5", "-", "."]),
         ("date", ["2024-02-29"], ["2023-02-29", "2024-2-9", "2024-02-09 x"]),
         ("timestamp_ntz", ["2024-02-29 23:59:59"], ["2024-02-29 24:00:00", "2024-02-29"]),

@@ -18,7 +18,8 @@ def edit_distance(a, b):
 
 
 def test_every_pair_within_one_edit_is_found(spark):
-    texts = ["".join(word) for size in range(4) for word in product("a\N{RACING CAR} ", repeat=size)]
+    letters = "a\N{RACING CAR} "
+    texts = ["".join(word) for size in range(4) for word in product(letters, repeat=size)]
     left, right = (spark.createDataFrame([(text,) for text in texts * 2], [name]) for name in "xy")
     distances = [(a, b, edit_distance(a, b)) for a in texts for b in texts]
     assert rows_of(within_one_edit(left, right)) == sorted(d for d in distances if d[2] <= 1)

@@ -8,7 +8,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gridlake.operators.joins import Lookup, key_matches, left_join, left_join_all, repeated_join
+from gridlake.operators.joins import (
+    Lookup,
+    key_matches,
+    left_join,
+    left_join_all,
+    repeated_join,
+    with_totals,
+)
 from gridlake.operators.skew import COPIES_PER_TASK, find_hot_keys, repeat_rows
 from tests.support import largest_partition_share, rows_of
 
@@ -36,12 +43,12 @@ def test_a_suffix_that_still_collides_is_refused(spark):
 
 @given(facts=KEYED_ROWS, first=KEYED_ROWS, second=KEYED_ROWS)
 def test_salted_and_reordered_joins_agree_with_pandas(spark, as_if_large, facts, first, second):
-    facts += [("a", "hot")] * 8 + [(None, "hot")] * 8
-    frames = [pd.DataFrame(rows, columns=["k", "v"], dtype=object) for rows in (facts, first, second)]
+    inputs = [facts + [("a", "hot")] * 8 + [(None, "hot")] * 8, first, second]
+    frames = [pd.DataFrame(rows, columns=["k", "v"], dtype=object) for rows in inputs]
     expected = frames[0].merge(frames[1], "left", "k", suffixes=("", "_1"))
     expected = expected.merge(frames[2], "left", "v", suffixes=("_0", "_2"))
 
-    tables = [spark.createDataFrame(rows, "k string, v string") for rows in (facts, first, second)]
+    tables = [spark.createDataFrame(rows, "k string, v string") for rows in inputs]
     lookups = [Lookup(tables[1], ["k"], ("", "_1")), Lookup(tables[2], ["v"], ("_0", "_2"))]
     joined = left_join_all(tables[0], lookups)
     assert joined.columns == list(expected.columns)
@@ -57,6 +64,21 @@ def test_copies_of_a_hot_key_are_joined_by_many_tasks(spark, as_if_large, many_p
         assert largest_partition_share(joined) < 0.55
 
 
+def test_spark_can_split_a_hot_group_when_its_totals_are_joined_back(spark):
+    session = spark.newSession()
+    for name, value in {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }.items():
+        session.conf.set(name, value)
+    rows = session.range(0, 80_000, 1, 8).selectExpr("id", "if(id % 10 = 0, id, 7) AS k")
+    sized = with_totals(rows, ["k"], size="count(*)")
+    assert sized.where("size = 72000").count() == 72_000
+    assert largest_partition_share(sized) < 0.25
+
+
 def test_hot_keys_are_found_per_set_of_columns(spark):
     table = spark.range(120_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS k")
     by_key, by_id = find_hot_keys(table, ["k"], ["id"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from gridlake.plans.loads import load_valid_results, reload_season, store_by_season
-from gridlake.plans.master import MASTER, ROW_CHECK, RowsMultiplied, build_master, store_master
+from gridlake.plans.master import ROW_CHECK, RowsMultiplied, build_master, store_master
 from gridlake.plans.model_tables import RepeatedEntries, load_pre_race_features, store_feature_table
 from gridlake.plans.runs import LayerRun, RunStopped, StageFailed
 from gridlake.plans.silver import clean_datasets
@@ -70,7 +70,8 @@ def test_a_restart_keeps_finished_tables_and_rewrites_half_written_ones(spark, t
 def test_a_new_run_takes_nothing_from_an_earlier_one(spark, tmp_path, datasets):
     fewer = datasets | {"race_results": datasets["race_results"].where("position = 1")}
     LayerRun(spark, str(tmp_path)).to_gold(datasets)
-    assert_same_table(LayerRun(spark, str(tmp_path)).to_gold(fewer), build_master(clean_datasets(fewer)))
+    master = LayerRun(spark, str(tmp_path)).to_gold(fewer)
+    assert_same_table(master, build_master(clean_datasets(fewer)))
 
 
 def test_a_run_stops_at_the_first_failed_stage_and_names_it(spark, tmp_path, odd_dir, datasets):
@@ -90,9 +91,9 @@ def test_a_run_stops_at_the_first_failed_stage_and_names_it(spark, tmp_path, odd
 
 
 def test_validation_loses_no_row_and_accepts_no_entry_twice(spark, tmp_path, datasets):
-    results = datasets["race_results"]
+    results, circuits = datasets["race_results"], datasets["circuits_metadata"]
     silver, quarantine = (Layer(spark, str(tmp_path / name)) for name in ("silver", "quarantine"))
-    accepted, rejected = load_valid_results(results, datasets["circuits_metadata"], silver, quarantine)
+    accepted, rejected = load_valid_results(results, circuits, silver, quarantine)
     assert_same_table(accepted.union(rejected.drop("verdict")), results)
     assert accepted.count() == accepted.select("race_id", "driver_name").distinct().count() > 0
 

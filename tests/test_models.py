@@ -42,6 +42,10 @@ def log_loss(happened, chance):
     return -np.log(np.where(happened, chance, 1 - chance)).mean()
 
 
+def squared_error(actual, guess, weights=1):
+    return np.sum(np.asarray(weights * (guess - actual) ** 2))
+
+
 def held_out(entries, predictions):
     test = entries.query("season >= 2024")
     scored = test.merge(predictions.toPandas(), on=ENTRY, suffixes=("", "_given"), validate="1:1")
@@ -50,7 +54,8 @@ def held_out(entries, predictions):
 
 
 def test_podium_chances_beat_the_grid_position_alone(spark, medium_dir, results):
-    training, scored = held_out(results.dropna(subset="position"), podium_prediction(spark, medium_dir))
+    predictions = podium_prediction(spark, medium_dir)
+    training, scored = held_out(results.dropna(subset="position"), predictions)
     by_grid = training.groupby("grid").podium.agg(lambda p: (p.sum() + 1) / (len(p) + 2))
     baseline = log_loss(scored.podium, scored.grid.map(by_grid).fillna(0.5))
     assert (scored.is_podium == scored.podium).all()
@@ -60,10 +65,11 @@ def test_podium_chances_beat_the_grid_position_alone(spark, medium_dir, results)
 def test_predicted_positions_beat_the_grid_position_alone(spark, medium_dir, results):
     predictions = finish_position_prediction(spark, medium_dir)
     training, scored = held_out(results.query("1 <= position <= 20"), predictions)
-    by_grid = scored.grid.map(training.groupby("grid").position.mean()).fillna(training.position.mean())
+    by_grid = training.groupby("grid").position.mean()
+    baseline = scored.grid.map(by_grid).fillna(training.position.mean())
     assert scored.predicted_position.between(1, 20).all()
-    errors = [((guess - scored.position) ** 2).mean() for guess in (scored.predicted_position, by_grid)]
-    assert errors[0] < errors[1]
+    error = squared_error(scored.position, scored.predicted_position)
+    assert error < squared_error(scored.position, baseline)
 
 
 def test_streamed_scores_beat_the_podium_share(spark, medium_dir, results):
@@ -104,14 +110,15 @@ def test_pace_matters_more_than_the_circuit(spark, medium_dir):
 
 def test_win_rates_beat_an_even_split(spark, medium_dir, results):
     season = results.query("season == 2024")
-    shares = season.assign(won=season.position == 1, even=1 / season.groupby("race_id").race_id.transform("size"))
-    drivers = shares.groupby("driver_name").agg(n=("won", "size"), won=("won", "mean"), even=("even", "mean"))
+    field = season.groupby("race_id").race_id.transform("size")
+    shares = season.assign(won=season.position == 1, even=1 / field).groupby("driver_name")
+    drivers = shares.agg(n=("won", "size"), won=("won", "mean"), even=("even", "mean"))
     forecast = win_rate_forecast(spark, medium_dir).toPandas().set_index("driver_name").sort_index()
     assert forecast.entries.to_dict() == drivers.n.to_dict()
     np.testing.assert_allclose(forecast.actual_win_rate, drivers.won)
     assert forecast.predicted_win_rate.between(0, 1).all()
-    errors = [(drivers.n * (guess - drivers.won) ** 2).sum() for guess in (forecast.predicted_win_rate, drivers.even)]
-    assert errors[0] < 0.9 * errors[1]
+    error = squared_error(drivers.won, forecast.predicted_win_rate, drivers.n)
+    assert error < 0.9 * squared_error(drivers.won, drivers.even, drivers.n)
 
 
 def test_tiers_are_tight_and_ordered(spark, medium_dir, results):
@@ -126,7 +133,7 @@ def test_tiers_are_tight_and_ordered(spark, medium_dir, results):
     distances = ((scaled.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert centres.avg_finish.is_monotonic_increasing
     assert (np.array(TIERS)[distances.argmin(axis=1)] == tiers).mean() >= 0.98
-    assert ((scaled - centres.loc[tiers].to_numpy()) ** 2).to_numpy().sum() <= 0.3 * (scaled**2).to_numpy().sum()
+    assert squared_error(scaled, centres.loc[tiers].to_numpy()) <= 0.3 * squared_error(scaled, 0)
 
 
 def test_fewer_drivers_than_tiers(spark):
@@ -143,7 +150,7 @@ def test_fewer_drivers_than_tiers(spark):
         (win_rate_forecast, "actual_win_rate", date(2024, 1, 1)),
     ],
 )
-def test_predictions_do_not_see_the_outcomes_they_predict(spark, odd_dir, tmp_path, job, outcome, hidden_from):
+def test_predictions_do_not_see_their_outcomes(spark, odd_dir, tmp_path, job, outcome, hidden_from):
     tables = odd_tables()
     tables["race_results"] = [
         row | {"position": 21 - row["position"], "points": 13}
@@ -151,7 +158,9 @@ def test_predictions_do_not_see_the_outcomes_they_predict(spark, odd_dir, tmp_pa
         else row
         for row in tables["race_results"]
     ]
-    original, altered = (job(spark, d).toArrow() for d in (odd_dir, write_tables(tmp_path, **tables)))
-    assert rows_of(original.select(["driver_name", outcome])) != rows_of(altered.select(["driver_name", outcome]))
+    original = job(spark, odd_dir).toArrow()
+    altered = job(spark, write_tables(tmp_path, **tables)).toArrow()
+    outcomes = ["driver_name", outcome]
+    assert rows_of(original.select(outcomes)) != rows_of(altered.select(outcomes))
     assert original.drop_null().num_rows == original.num_rows
     assert_same_table(original.drop_columns(outcome), altered.drop_columns(outcome))

@@ -5,7 +5,6 @@ from datetime import datetime
 
 import numpy as np
 import pandas as pd
-import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
@@ -25,7 +24,8 @@ def test_duplicates_treat_all_missing_values_as_equal(spark):
 
 
 def test_missing_report_counts_nan_and_leaves_out_full_columns(spark):
-    table = spark.createDataFrame([(1.0, None, ""), (math.nan, None, "")], "x double, y int, s string")
+    rows = [(1.0, None, ""), (math.nan, None, "")]
+    table = spark.createDataFrame(rows, "x double, y int, s string")
     assert rows_of(profile.missing_report(table)) == [("x", 1, 50.0, 2), ("y", 2, 100.0, 1)]
     assert rows_of(profile.missing_report(table.limit(0))) == []
     assert rows_of(profile.missing_cells(table)) == [(2, 3, 3)]
@@ -38,7 +38,8 @@ def test_column_profile_is_exact_for_every_type(spark):
         ("", 2**60 + 1, -0.0, moment.replace(microsecond=2), False),
         (None, 0, math.nan, None, None),
     ]
-    table = spark.createDataFrame(rows, "`s.x` string, n long, x double, t timestamp_ntz, b boolean")
+    schema = "`s.x` string, n long, x double, t timestamp_ntz, b boolean"
+    table = spark.createDataFrame(rows, schema)
     assert rows_of(profile.column_profile(table)) == [
         ("b", 5, "boolean", 3, 2, 2, None),
         ("n", 2, "bigint", 3, 3, 3, None),
@@ -46,7 +47,8 @@ def test_column_profile_is_exact_for_every_type(spark):
         ("t", 4, "timestamp_ntz", 3, 2, 2, None),
         ("x", 3, "double", 3, 2, 1, None),
     ]
-    assert rows_of(profile.column_profile(table.limit(0), ["s.x"])) == [("s.x", 1, "string", 0, 0, 0, 0)]
+    of_no_rows = profile.column_profile(table.limit(0), ["s.x"])
+    assert rows_of(of_no_rows) == [("s.x", 1, "string", 0, 0, 0, 0)]
 
 
 def test_cardinality_breaks_ties_by_code_point(spark):
@@ -56,7 +58,8 @@ def test_cardinality_breaks_ties_by_code_point(spark):
         ("blank", 0, 0.0, None, 0, 2),
         ("s", 3, 3 / 8, "B", 2, 1),
     ]
-    assert rows_of(profile.categorical_cardinality(table.limit(0)))[0] == ("blank", 0, None, None, 0, 1)
+    of_no_rows = profile.categorical_cardinality(table.limit(0))
+    assert rows_of(of_no_rows)[0] == ("blank", 0, None, None, 0, 1)
 
 
 def test_key_multiplicity_leaves_out_incomplete_keys(spark):

@@ -21,7 +21,8 @@ from tests.support import rows_of
 @pytest.fixture(scope="module")
 def groups():
     random = Random(5)
-    return [range(40), [90], *(random.sample(range(30, 70), random.randint(2, 5)) for _ in range(25))]
+    small = [random.sample(range(30, 70), random.randint(2, 5)) for _ in range(25)]
+    return [range(40), [90], *small]
 
 
 @pytest.fixture
@@ -70,8 +71,8 @@ def test_strengths_agree_with_listing_every_duel(spark):
     entries += [(4, 0, "visitor", 2), (5, 99, "tied", 1), (5, 99, "p1", 1)]
 
     duels = defaultdict(list)
-    for (_, contest, player, rank), (_, other_contest, other, other_rank) in permutations(entries, 2):
-        if contest == other_contest and rank != other_rank:
+    for (_, contest, player, rank), (_, theirs, other, other_rank) in permutations(entries, 2):
+        if contest == theirs and rank != other_rank:
             duels[player].append((other, rank < other_rank))
     won = {player: sum(has_won for _, has_won in own) for player, own in duels.items()}
     strength = dict.fromkeys(duels, 1.0)

@@ -11,6 +11,7 @@ from gridlake.operators.comoments import pair_moments
 from gridlake.operators.correlation import correlation_matrix, rank_correlation, redundant_groups
 from gridlake.operators.information import categorical_mutual_information, mutual_information
 from gridlake.plans import relevance
+from gridlake.plans.standings import pre_race_master
 from tests.support import rows_of
 
 
@@ -112,7 +113,7 @@ def test_mutual_information_is_the_average_over_jitter(spark, request, sliced):
             "label": labels,
         }
     )
-    ranking = sorted(rows_of(mutual_information(spark.createDataFrame(frame), "label")), key=lambda r: r[2])
+    ranking = mutual_information(spark.createDataFrame(frame), "label").orderBy("place").collect()
     assert [place for _, _, place in ranking] == list(range(1, 8))
     assert [mi for _, mi, _ in ranking] == sorted((mi for _, mi, _ in ranking), reverse=True)
     for name, mi, _ in ranking:
@@ -129,10 +130,20 @@ def test_master_features_score_as_by_all_pairs(spark, odd_dir):
     features = relevance.feature_matrix(spark, odd_dir).toPandas()
     labels = features.pop("is_podium").to_numpy()
     scores = {name: mi for name, mi, _ in rows_of(relevance.mutual_information(spark, odd_dir))}
-    expected = {name: all_pairs_information(x.to_numpy(), labels, 20) for name, x in features.items()}
+    expected = {n: all_pairs_information(features[n].to_numpy(), labels, 20) for n in features}
     assert scores == pytest.approx(expected, abs=0.012)
 
 
+def test_the_pre_race_ranking_holds_no_outcome(spark, small_dir):
+    master = pre_race_master(spark, small_dir).toArrow().to_pandas()
+    ranking = relevance.pre_race_mutual_information(spark, small_dir)
+    scores = {name: mi for name, mi, _ in rows_of(ranking)}
+    assert not {"position", "points", "race_id", "race_wins", "podium_rate_percent"} & set(scores)
+    for name in ("qualifying_position", "podiums"):
+        values, labels = master[name].fillna(0).to_numpy(), master.is_podium.to_numpy()
+        assert scores[name] == pytest.approx(all_pairs_information(values, labels, 20), abs=0.01)
+
+
 def test_categorical_information_lies_between_nothing_and_the_label(spark):
     table = spark.range(40).selectExpr(
         "int(id < 10) AS label",

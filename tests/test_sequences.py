@@ -62,9 +62,10 @@ def test_nearby_rows(spark, rows, reach):
 
 
 def test_latest_snapshot_before(spark, rows):
-    table, snapshots = spark.createDataFrame(rows, SCHEMA), rows[::7]
+    table, snapshots = spark.createDataFrame(rows, SCHEMA), rows[::25]
     sequences = Sequences.of(table, ["k"], "at")
-    found = sequences.latest_before(table, spark.createDataFrame(snapshots, SCHEMA), "last").collect()
+    joined = sequences.latest_before(table, spark.createDataFrame(snapshots, SCHEMA), "last")
+    found = joined.collect()
     assert len(found) == len(rows)
     for row in found:
         earlier = [(at, x) for at, x in sequence_of(snapshots, row.k) if at < row.at]
@@ -73,6 +74,7 @@ def test_latest_snapshot_before(spark, rows):
 
 def test_a_key_with_all_rows_is_spread_over_tasks(spark, many_partitions):
     table = spark.range(200_000).selectExpr("'only' AS k", "id AS at")
-    counted = Sequences.of(table, ["k"], "at").running(table, {"n": ("sum", "1")}, include_current=True)
+    sequences = Sequences.of(table, ["k"], "at")
+    counted = sequences.running(table, {"n": ("sum", "1")}, include_current=True)
     assert counted.where("n = at + 1").count() == 200_000
     assert largest_partition_share(counted) < 0.4

@@ -1,4 +1,4 @@
-"""CSV files, layers and keyed tables. The awkward and corrupt contents are made up for the tests."""
+"""CSV files, layers and keyed tables. Awkward and corrupt contents are made up for the tests."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ from gridlake.sources.layer import IncompleteTable, Layer, MissingTable
 from tests.support import assert_same_table, failing, files_below, rows_of
 
 AWKWARD_CHARACTERS = ' a,"\\#\t\r\n\0é\N{ZERO WIDTH NO-BREAK SPACE}\N{LINE SEPARATOR}\N{RACING CAR}'
+AWKWARD_TEXT = st.text(AWKWARD_CHARACTERS, min_size=1, max_size=6)
 
 
 def test_types_are_inferred_and_times_stay_text(spark, tmp_path):
@@ -28,7 +29,8 @@ def test_types_are_inferred_and_times_stay_text(spark, tmp_path):
     )
     table = read_csv(spark, str(path))
     assert table.columns == ["Whole No", "real", "flag", "lap.time", "day", "blank"]
-    assert [t for _, t in table.dtypes] == ["bigint", "double", "boolean", "string", "string", "double"]
+    types = [data_type for _, data_type in table.dtypes]
+    assert types == ["bigint", "double", "boolean", "string", "string", "double"]
     assert rows_of(table) == [
         (1, 1.0, True, "1:32:03.897", "2024-03-02", None),
         (None, 2.5, False, 'a "b", c', None, None),
@@ -39,24 +41,28 @@ def test_a_declared_schema_allows_tokens_but_no_other_misfits(spark, tmp_path):
     schema = spark.createDataFrame([], "id int, day date").schema
     (tmp_path / "good.csv").write_text("id,day\nN/A,2024-03-02\n")
     (tmp_path / "bad.csv").write_text("id,day\none,\n")
-    assert rows_of(read_csv(spark, str(tmp_path / "good.csv"), schema)) == [(None, date(2024, 3, 2))]
+    good = read_csv(spark, str(tmp_path / "good.csv"), schema)
+    assert rows_of(good) == [(None, date(2024, 3, 2))]
     with pytest.raises(NumberFormatException):
         read_csv(spark, str(tmp_path / "bad.csv"), schema).collect()
 
 
-@given(texts=st.lists(st.text(AWKWARD_CHARACTERS, min_size=1, max_size=6), min_size=150, max_size=200))
+@given(texts=st.lists(AWKWARD_TEXT, min_size=150, max_size=200))
 def test_csv_round_trip_loses_nothing(spark, tmp_path, texts):
     moment = datetime(2024, 3, 31, 2, 30, 0, 123_456)
-    rows = [(text, 2**63 - 1, 0.1 + 0.2, moment, text) for text in [*texts, "None", '"\0', "x" * 50_000]]
+    texts = [*texts, "None", '"\0', "x" * 50_000]
+    rows = [(text, 2**63 - 1, 0.1 + 0.2, moment, text) for text in texts]
     schema = "first string, id long, x double, at timestamp_ntz, last string"
     table = spark.createDataFrame([*rows, (None,) * 5], schema)
     write_csv(table, str(tmp_path / "export"))
-    assert rows_of(read_written_csv(spark, str(tmp_path / "export"), table.schema)) == rows_of(table)
+    read_back = read_written_csv(spark, str(tmp_path / "export"), table.schema)
+    assert rows_of(read_back) == rows_of(table)
 
 
 def test_a_lone_column_keeps_its_null_rows(spark, tmp_path):
     table = spark.createDataFrame([("a",), (None,), ("",)], "only string")
-    assert rows_of(Layer(spark, str(tmp_path)).save("t", table, "csv")) == [("a",), (None,), (None,)]
+    read_back = Layer(spark, str(tmp_path)).save("t", table, "csv")
+    assert rows_of(read_back) == [("a",), (None,), (None,)]
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
@@ -100,7 +106,7 @@ def test_a_table_name_cannot_leave_the_folder(spark, tmp_path):
 
 
 def test_files_on_disk_become_deliveries(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes('\N{ZERO WIDTH NO-BREAK SPACE}"Lap, No",B\r\n\r\n1,"x,""y"""\r\n'.encode())
+    (tmp_path / "a.csv").write_bytes('"Lap, No",B\r\n\r\n1,"x,""y"""\r\n'.encode("utf-8-sig"))
     (tmp_path / "b.csv").write_text('b\nNA\n1,2\n"open\n')
     lines = records(read_deliveries(spark, {"laps": f"{tmp_path}/*.csv"}))
     assert lines.select("file_id").distinct().count() == 2

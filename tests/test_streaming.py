@@ -52,7 +52,7 @@ class Feed:
 
 
 def run(writer, tmp_path, crashes=0):
-    writer = writer.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True)
+    writer = writer.option("checkpointLocation", f"{tmp_path}/progress").trigger(availableNow=True)
     for _ in range(crashes):
         with pytest.raises(StreamingQueryException, match="made up for the test"):
             writer.start().awaitTermination()
@@ -81,9 +81,10 @@ def test_replay_delivers_every_row_once_over_several_runs(spark):
 
 def test_corrections_are_counted_once_wherever_a_batch_crashes(spark, tmp_path):
     feed = Feed(spark, tmp_path, "race_results")
-    feed.deliver(version(1, "a", 1, position=1, points=25), version(1, "b", 1, position=2, points=18))
-    feed.deliver(version(1, "a", 2, position=5), version(1, "b", 2), version(2, "a", 9, position=2, points=18))
-    feed.deliver(version(1, "a", 0, position=9, points=2), version(2, "a", 9, position=2, points=18))
+    sent_twice = version(2, "a", 9, position=2, points=18)
+    feed.deliver(version(1, "a", 1, position=1, points=25), version(1, "b", 1, position=2))
+    feed.deliver(version(1, "a", 2, position=5), version(1, "b", 2), sent_twice)
+    feed.deliver(version(1, "a", 0, position=9, points=2), sent_twice)
     counted = CrashingTable(spark, str(tmp_path / "counted"), ["race_id", "driver_name"])
     totals = CrashingTable(spark, str(tmp_path / "totals"), ["driver_name"])
     run(keep_driver_totals(feed.stream, counted, totals), tmp_path, crashes=4)
@@ -103,7 +104,8 @@ def test_a_file_is_stored_once_despite_crashes_and_redelivery(spark, tmp_path):
     def file(file_id, text):
         return {"file_id": file_id, "dataset": "laps", "csv_text": text}
 
-    feed, first, second = Feed(spark, tmp_path, "raw_files"), file(1, "a,b\n1,NA\n"), file(2, "B\n2\n3,4")
+    feed = Feed(spark, tmp_path, "raw_files")
+    first, second = file(1, "a,b\n1,NA\n"), file(2, "B\n2\n3,4")
     feed.deliver(first, first)
     feed.deliver(first, second, file(3, ""))
     feed.deliver(second)
@@ -111,9 +113,10 @@ def test_a_file_is_stored_once_despite_crashes_and_redelivery(spark, tmp_path):
     bronze, quarantine = str(tmp_path / "bronze"), str(tmp_path / "quarantine")
     run(land_files(feed.stream, bronze, quarantine, ledger), tmp_path, crashes=2)
 
-    assert rows_of(ledger.read()) == [(1, "laps", 1, 0, 1), (2, "laps", 1, 1, 0), (3, "laps", 0, 0, 0)]
-    laps = typed_columns(spark.read.parquet(f"{bronze}/dataset=laps"), {"a": "bigint", "b": "bigint"})
-    assert rows_of(laps) == [(1, None), (None, 2)]
+    entries = rows_of(ledger.read())
+    assert entries == [(1, "laps", 1, 0, 1), (2, "laps", 1, 1, 0), (3, "laps", 0, 0, 0)]
+    laps = spark.read.parquet(f"{bronze}/dataset=laps")
+    assert rows_of(typed_columns(laps, {"a": "bigint", "b": "bigint"})) == [(1, None), (None, 2)]
     assert rows_of(spark.read.parquet(quarantine).select("file_id", "line")) == [(2, "3,4")]
 
 
