@@ -58,6 +58,11 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="the files of a dataset differ in their columns; quarantine unusable lines",
     )
+    build.add_argument(
+        "--split-files",
+        action="store_true",
+        help="no cell holds a line break, so several tasks may share a large file",
+    )
     build.add_argument("--season", type=int, help="suffix for the seasonal bronze tables")
     build.add_argument("--format", choices=FORMATS, default="parquet")
     build.add_argument("--run-id", help="the id of a stopped run, to finish that run")
@@ -81,7 +86,10 @@ def _build(arguments: argparse.Namespace) -> None:
     if arguments.mixed_headers:
         source = read_deliveries(spark, paths)
     else:
-        source = {dataset: read_csv(spark, path) for dataset, path in paths.items()}
+        source = {
+            dataset: read_csv(spark, path, line_breaks_in_cells=not arguments.split_files)
+            for dataset, path in paths.items()
+        }
     run = LayerRun(
         spark, arguments.root, run_id, arguments.season, arguments.format, arguments.strict
     )

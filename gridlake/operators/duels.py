@@ -18,7 +18,7 @@ from gridlake.operators.columns import derive, stack_tables
 from gridlake.operators.joins import keyed_join, repeated_join, with_totals
 from gridlake.operators.sequences import Sequences
 from gridlake.operators.summaries import summarize
-from gridlake.workspace import checkpointed
+from gridlake.workspace import checkpointed, written
 
 # The most players, and the most contests, that are gathered into one matrix.
 MAX_POOL_SIDE = 128
@@ -57,8 +57,10 @@ def duel_strengths(
     for done in range(1, iterations + 1):
         terms = stack_tables(pressure(rows) for rows, (_, pressure) in zip(rated, parts))
         ratings = terms.groupBy("player").agg(*update)
-        # Two parts read the ratings twice, which would double the plan with every iteration.
-        if len(parts) > 1 or done % ITERATIONS_PER_CHECKPOINT == 0:
+        if len(parts) > 1:
+            # The ratings are read several times, so the plan would multiply with every iteration.
+            ratings = written(ratings)
+        elif done % ITERATIONS_PER_CHECKPOINT == 0:
             ratings = checkpointed(ratings)
         rated = [join(ratings.select("player", "strength")) for join in joins]
     return ratings.where("duels > 0")
@@ -135,31 +137,41 @@ def _pressure_in_pools(seats: DataFrame) -> DataFrame:
 
 
 def _with_duel_counts(entries: DataFrame) -> DataFrame:
-    """Add each entry's ``duels`` and ``duels_won``, from a running count along the ranks."""
+    """Each entry's ``duels`` and ``duels_won``, and its rank as ``tie`` if it shares it."""
     ties = entries.groupBy("contest", "rank").agg(*named(tied="count(*)"))
     ranked = Sequences.of(entries, ["contest"], "rank").running(
         ties, {"not_behind": ("sum", "tied")}, include_current=True
     )
     return keyed_join(entries, ranked, ["contest", "rank"]).selectExpr(
-        "contest", "rank", "player", "field - tied AS duels", "field - not_behind AS duels_won"
+        "contest",
+        "player",
+        "if(tied > 1, rank, NULL) AS tie",
+        "field - tied AS duels",
+        "field - not_behind AS duels_won",
     )
 
 
 def _pressure_by_quadrature(entries: DataFrame) -> DataFrame:
-    """The same sums for large contests in linear time, as one row per entry and quadrature node.
+    """One term per entry of a giant contest, in time linear in the size of the field.
 
-    ``1 / (s + r)`` is a weighted sum of ``exp(-s t) * exp(-r t)`` over the nodes ``t``, so all of a
-    contest's opponents enter through one total per node.
+    ``1 / (s + r)`` is a weighted sum of ``exp(-s t) * exp(-r t)`` over fixed nodes ``t``, so the
+    whole field enters through one total per node. An entry's own tie, or the entry alone, is then
+    taken out again.
     """
     first, last = (math.floor(end / LOG_STEP) for end in LOG_RANGE)
-    nodes = derive(entries, node=f"explode(sequence({first}, {last}))")
-    decays = derive(nodes, decay=f"exp(-strength * exp(node * {LOG_STEP}D))")
-    ranks = decays.groupBy("contest", "node", "rank").agg(*named(same_rank="sum(decay)"))
-    totals = with_totals(ranks, ["contest", "node"], everyone="sum(same_rank)")
-    terms = derive(
-        keyed_join(decays, totals, ["contest", "node", "rank"]),
-        duels=f"if(node = {first}, duels, 0)",
-        duels_won=f"if(node = {first}, duels_won, 0)",
-        pressure=f"{LOG_STEP}D * exp(node * {LOG_STEP}D) * decay * (everyone - same_rank)",
+    t = f"exp(node * {LOG_STEP}D)"
+    decays = (
+        derive(entries, node=f"explode(sequence({first}, {last}))")
+        .groupBy("contest", "tie", "node")
+        .agg(*named(decay=f"sum(exp(-strength * {t}))"))
+    )
+    weight = f"{LOG_STEP}D * {t} * (everyone - if(tie IS NULL, 0, decay))"
+    opponents = (
+        with_totals(decays, ["contest", "node"], everyone="sum(decay)")
+        .groupBy("contest", "tie")
+        .agg(*named(nodes=f"collect_list(struct({t} AS t, {weight} AS weight))"))
+    )
+    total = "aggregate(nodes, 0D, (total, node) -> total + node.weight * exp(-strength * node.t))"
+    return keyed_join(entries, opponents, ["contest", "tie"]).selectExpr(
+        *TERM, f"{total} - if(tie IS NULL, 0.5D / strength, 0) AS pressure"
     )
-    return terms.select(*TERM, "pressure")

@@ -29,6 +29,7 @@ from gridlake.operators.columns import (
     numeric_columns,
     text_columns,
 )
+from gridlake.operators.joins import keyed_join
 from gridlake.operators.ordering import place_in_report
 from gridlake.operators.sequences import Sequences
 from gridlake.workspace import checkpointed
@@ -91,7 +92,7 @@ def _tie_groups(cells: DataFrame, neighbours: int) -> DataFrame:
         .agg(*named(class_size="sum(n)", k=f"least({neighbours}, sum(n) - 1)"))
         .where("k > 0")
     )
-    return checkpointed(counts.join(classes, "label"))
+    return checkpointed(keyed_join(counts, classes, ["label"]))
 
 
 def _radii(groups: DataFrame, by_class: Sequences, neighbours: int) -> DataFrame:

@@ -80,11 +80,11 @@ def left_join_all(
         renamed = {name: names[lookup].get(name, f"_key_{name}") for name in lookup.table.columns}
         right = lookup.table.toDF(*renamed.values())
         keys = {fact_names[a]: renamed[b] for a, b in key_pairs(lookup.on).items()}
-        if lookup in shuffled and hot_keys[lookup.fact_keys]:
-            table, right = _salted(table, right, keys, hot_keys[lookup.fact_keys])
-            keys["_salt"] = "_right_salt"
-        helpers = set(right.columns) - set(names[lookup].values())
-        table = table.join(right, _all_equal(keys, nulls_match), "left").drop(*helpers)
+        if lookup in shuffled:
+            table = _skewed_left_join(table, right, keys, hot_keys[lookup.fact_keys], nulls_match)
+        else:
+            table = table.join(right, _all_equal(keys, nulls_match), "left")
+        table = table.drop(*set(renamed.values()) - set(names[lookup].values()))
     return keep_columns(table, chain(*(final.values() for final in [fact_names, *lookup_names])))
 
 
@@ -107,7 +107,29 @@ def joined_names(facts: DataFrame, lookups: Sequence[Lookup]) -> list[dict[str,
     return tables
 
 
-def _salted(
+def _skewed_left_join(
+    left: DataFrame, right: DataFrame, keys: Mapping[str, str], hot_left: HotKeys, nulls_match: bool
+) -> DataFrame:
+    """A left join in which a key that is hot on either side is shared out among many tasks."""
+    (hot_right,) = find_hot_keys(right, list(keys.values()))
+    salts = {}
+    if hot_right:
+        left, right = _salt_right(left, right, keys, hot_right, nulls_match)
+        salts["_copy_no"] = "_right_copy_no"
+    if hot_left:
+        left, right = _salt_left(left, right, keys, hot_left)
+        salts["_salt"] = "_right_salt"
+    joined = left.join(right, _all_equal({**keys, **salts}, nulls_match), "left")
+    if hot_right:
+        joined = joined.where("_is_copied IS NULL OR _right_copy_no IS NOT NULL")
+    return joined.drop("_is_copied", *salts, *salts.values())
+
+
+def _n_salts(table: DataFrame) -> int:
+    return min(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+
+
+def _salt_left(
     left: DataFrame, right: DataFrame, keys: Mapping[str, str], hot: HotKeys
 ) -> tuple[DataFrame, DataFrame]:
     """Deal hot left rows out over the salts, and copy their right rows to every salt.
@@ -115,21 +137,39 @@ def _salted(
     The salt is the row's input partition: unlike a hash it separates identical rows, and unlike
     a random number it comes out the same when a lost task runs again.
     """
-    salts = min(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    left_types = dict(left.dtypes)
+    n_salts, left_types = _n_salts(left), dict(left.dtypes)
     # Equal numbers of different types hash differently.
     as_left = {
-        f"_as_left_{n}": f"try_cast({quoted(other)} AS {left_types[name]})"
-        for n, (name, other) in enumerate(keys.items())
+        f"_as_left_{no}": f"try_cast({quoted(other)} AS {left_types[name]})"
+        for no, (name, other) in enumerate(keys.items())
     }
-    salt = f"if({hot.test(list(keys))}, spark_partition_id() % {salts}, 0)"
-    every_salt = f"explode(sequence(0, if({hot.test(list(as_left))}, {salts - 1}, 0)))"
+    salt = f"if({hot.test(list(keys))}, spark_partition_id() % {n_salts}, 0)"
+    every_salt = f"explode(sequence(0, if({hot.test(list(as_left))}, {n_salts - 1}, 0)))"
     return (
         derive(left, _salt=salt),
         derive(derive(right, **as_left), _right_salt=every_salt).drop(*as_left),
     )
 
 
+def _salt_right(
+    left: DataFrame, right: DataFrame, keys: Mapping[str, str], hot: HotKeys, nulls_match: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Deal hot right rows out over numbered copies of their left rows.
+
+    Only a left row that is sure to have a match is copied, so any copy without one can go.
+    """
+    n_salts, is_hot = _n_salts(left), hot.test(list(keys.values()))
+    # One row per hot key, of which there are at most MAX_HOT_KEYS.
+    hot_keys = keep_columns(right.where(is_hot), keys.values()).distinct()
+    marks = F.broadcast(derive(hot_keys, _is_copied="true"))
+    marked = left.join(marks, _all_equal(keys, nulls_match), "left")
+    every_copy = f"explode(sequence(0, if(_is_copied, {n_salts - 1}, 0)))"
+    return (
+        derive(marked.drop(*keys.values()), _copy_no=every_copy),
+        derive(right, _right_copy_no=f"if({is_hot}, spark_partition_id() % {n_salts}, 0)"),
+    )
+
+
 def repeated_join(facts: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """An inner join of fixed facts with a table that changes, for use in a loop.
 
@@ -140,7 +180,7 @@ def repeated_join(facts: DataFrame, key: str) -> Callable[[DataFrame], DataFrame
     def join(other: DataFrame) -> DataFrame:
         if not hot:
             return facts.join(other, key)
-        left, right = _salted(facts, other, {key: key}, hot)
+        left, right = _salt_left(facts, other, {key: key}, hot)
         right = right.withColumnRenamed("_right_salt", "_salt")
         return left.join(right, [key, "_salt"]).drop("_salt")
 

@@ -23,9 +23,9 @@ PROBE_ROWS_PER_HOT_KEY = 100
 # Only the largest keys are listed. Any other key holds less than 1/4096 of all rows.
 MAX_HOT_KEYS = 4096
 
-# Below this many stored bytes per core, Spark reads a table with fewer tasks than it has cores.
-THIN_BYTES_PER_CORE = 8 << 20
-MIN_BYTES_PER_TASK = 256 << 10
+# The range of compressed bytes that is worth one task.
+MIN_BYTES_PER_TASK = 128 << 10
+MAX_BYTES_PER_TASK = 4 << 20
 
 # The most copies of one row that a single task writes out.
 COPIES_PER_TASK = 100_000
@@ -87,14 +87,20 @@ def is_broadcastable(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
+def tasks_for(spark: SparkSession, n_bytes: int) -> int:
+    """The tasks for this many stored bytes: at least one per core, if there is enough to share."""
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, n_bytes // MIN_BYTES_PER_TASK)
+    return max(1, to_fill_cores, n_bytes // MAX_BYTES_PER_TASK)
+
+
 def use_all_cores(table: DataFrame) -> DataFrame:
     """Deal out a table too small to fill the cores, ahead of work that is costly per row.
 
-    A table of any real size is returned as it is.
+    A table of any real size is read by enough tasks already, and is returned as it is.
     """
-    cores, size = table.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table)
-    tasks = min(cores, size // MIN_BYTES_PER_TASK)
-    return table.repartition(tasks) if tasks > 1 and size < cores * THIN_BYTES_PER_CORE else table
+    spark = table.sparkSession
+    tasks = tasks_for(spark, estimated_bytes(table))
+    return table.repartition(tasks) if 1 < tasks <= spark.sparkContext.defaultParallelism else table
 
 
 def repeat_rows(table: DataFrame, times: str) -> DataFrame:

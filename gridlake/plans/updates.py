@@ -69,7 +69,10 @@ def batches_by_arrival(amendments: DataFrame, n_batches: int) -> list[DataFrame]
 
 
 def refresh_races(master: KeyedTable, silver: Mapping[str, DataFrame], races: DataFrame) -> None:
-    """Rebuild the master rows of the given ``race_id`` values, and write no others."""
+    """Rebuild the master rows of the given ``race_id`` values, and write no others.
+
+    Versions are only ever added to the inputs, so a race that has master rows keeps some.
+    """
     races = with_race_round(races)
     inputs = dict(silver)
     for name, (first_key, *_) in DATASET_KEYS.items():

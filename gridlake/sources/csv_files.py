@@ -71,6 +71,7 @@ def tokens_to_null(table: DataFrame) -> DataFrame:
 
 
 def _infer_types(cells: DataFrame) -> list[str]:
+    """Each column's type, from the handful of different types among all of its cells."""
     found = (
         melt(cells, cells.columns, "string")
         .where("value IS NOT NULL")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from gridlake.operators.columns import derive
-from gridlake.session import STATE_ON_DISK, default_settings
+from gridlake.operators.skew import estimated_bytes, tasks_for
+from gridlake.session import STATE_ON_DISK, temporary_settings
 from gridlake.sources import files
 from gridlake.workspace import run_together, scratch_folder
 
 MAX_FILES_PER_BATCH = 2_000
 
+# A query copies the session's settings as it starts, so they are changed for just that moment.
+_STARTING = threading.Lock()
+
 
 def landing_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
@@ -40,11 +45,23 @@ def replay(
     backlogs = run_together(spark, lambda table: _Backlog(table, sum(deliveries_per_run)), tables)
     for count in deliveries_per_run:
         writer = job(*[backlog.release(count) for backlog in backlogs])
-        with default_settings(spark, STATE_ON_DISK):
+        with _STARTING, temporary_settings(spark, _state_settings(tables)):
             query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
         query.awaitTermination()
 
 
+def _state_settings(tables: Sequence[DataFrame]) -> dict[str, str]:
+    """State on disk unless the session chose otherwise, in no more partitions than the data needs.
+
+    Adaptive execution cannot merge state partitions, and each costs a commit in every batch.
+    """
+    spark = tables[0].sparkSession
+    needed = tasks_for(spark, sum(map(estimated_bytes, tables)))
+    partitions = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    storage = {name: spark.conf.get(name, default) for name, default in STATE_ON_DISK.items()}
+    return {**storage, "spark.sql.shuffle.partitions": str(partitions)}
+
+
 class _Backlog:
     """A table's rows as deliveries of files, which wait to be moved into a landing folder."""
 

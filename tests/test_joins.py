@@ -43,7 +43,8 @@ def test_a_suffix_that_still_collides_is_refused(spark):
 
 @given(facts=KEYED_ROWS, first=KEYED_ROWS, second=KEYED_ROWS)
 def test_salted_and_reordered_joins_agree_with_pandas(spark, as_if_large, facts, first, second):
-    inputs = [facts + [("a", "hot")] * 8 + [(None, "hot")] * 8, first, second]
+    hot_rows = [("a", "hot"), (None, "hot")] * 8
+    inputs = [facts + hot_rows + [("c", "cold")], first + hot_rows + [("c", "hot")] * 8, second]
     frames = [pd.DataFrame(rows, columns=["k", "v"], dtype=object) for rows in inputs]
     expected = frames[0].merge(frames[1], "left", "k", suffixes=("", "_1"))
     expected = expected.merge(frames[2], "left", "v", suffixes=("_0", "_2"))
@@ -64,6 +65,17 @@ def test_copies_of_a_hot_key_are_joined_by_many_tasks(spark, as_if_large, many_p
         assert largest_partition_share(joined) < 0.55
 
 
+@pytest.mark.parametrize(("nulls_match", "null_rows"), [(True, 800), (False, 1)])
+def test_copies_in_a_lookup_are_joined_by_many_tasks(
+    spark, as_if_large, many_partitions, nulls_match, null_rows
+):
+    facts = spark.createDataFrame([(7,), (8,), (None,)], "k bigint")
+    copies = spark.range(0, 8000, 1, 6).selectExpr("if(id % 10 = 0, NULL, 7L) AS k", "1 AS found")
+    joined = left_join(facts, copies, ["k"], nulls_match=nulls_match)
+    assert rows_of(joined.groupBy("k").count()) == [(7, 7200), (8, 1), (None, null_rows)]
+    assert largest_partition_share(joined) < 0.55
+
+
 def test_spark_can_split_a_hot_group_when_its_totals_are_joined_back(spark):
     session = spark.newSession()
     for name, value in {

@@ -11,7 +11,7 @@ from gridlake.operators.profile import column_profile
 from gridlake.plans.drivers import driver_win_rates
 from gridlake.plans.master import load_master
 from gridlake.plans.summaries import team_averages
-from gridlake.session import default_settings
+from gridlake.session import temporary_settings
 from gridlake.sources.catalog import DATASET_KEYS, load_table
 from tests.support import physical_plan, write_tables
 
@@ -39,7 +39,7 @@ def test_a_profile_scans_its_table_once(spark, small_dir):
 
 
 def test_the_master_build_forces_no_broadcast_and_shares_a_shuffle(spark, small_dir):
-    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = physical_plan(load_master(spark, small_dir))
     assert "Broadcast" not in plan
     # One shuffle for each of the five lookups, and one of the results per different key.

@@ -13,8 +13,8 @@ import pytest
 from gridlake.operators.duels import duel_strengths
 from gridlake.operators.graphs import connected_components, member_pairs, partner_counts
 from gridlake.plans.racing import load_current_results
-from gridlake.plans.ratings import driver_team_effects
-from gridlake.session import default_settings
+from gridlake.plans.ratings import STRENGTH_ITERATIONS, driver_team_effects
+from gridlake.session import temporary_settings
 from tests.support import rows_of
 
 
@@ -50,7 +50,7 @@ def test_long_chains_are_connected_across_batches(spark):
     nodes = [f"n{no}" for no in Random(1).sample(range(10_000), 300)]
     chains = [nodes[:250], nodes[250:298], nodes[298:]]
     links = [link for chain in chains for link in zip(chain, chain[1:])] + [("loop", "loop")]
-    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         labelled = rows_of(connected_components(spark.createDataFrame(links, "a string, b string")))
     found = defaultdict(list)
     for node, component in labelled:
@@ -76,14 +76,14 @@ def test_strengths_agree_with_listing_every_duel(spark):
             duels[player].append((other, rank < other_rank))
     won = {player: sum(has_won for _, has_won in own) for player, own in duels.items()}
     strength = dict.fromkeys(duels, 1.0)
-    for _ in range(5):
+    for _ in range(STRENGTH_ITERATIONS):
         strength = {
             p: (won[p] + 1) / (2 / (s + 1) + sum(1 / (s + strength[o]) for o, _ in duels[p]))
             for p, s in strength.items()
         }
 
     table = spark.createDataFrame(entries, "league int, contest int, player string, rank int")
-    assert rows_of(duel_strengths(table, 5, pool_side=8)) == [
+    assert rows_of(duel_strengths(table, STRENGTH_ITERATIONS, pool_side=8)) == [
         (p, len(duels[p]), won[p], pytest.approx(strength[p], rel=1e-10)) for p in sorted(duels)
     ]
 
