@@ -170,21 +170,24 @@ def _salt_right(
     )
 
 
+def salted_join(
+    left: DataFrame, right: DataFrame, key: str, hot: HotKeys, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that shares the left rows of known hot keys among many tasks."""
+    if not hot:
+        return left.join(right, key, how)
+    left, right = _salt_left(left, right, {key: key}, hot)
+    right = right.withColumnRenamed("_right_salt", "_salt")
+    return left.join(right, [key, "_salt"], how).drop("_salt")
+
+
 def repeated_join(facts: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """An inner join of fixed facts with a table that changes, for use in a loop.
 
     The facts are searched for hot keys just once.
     """
     (hot,) = find_hot_keys(facts, [key])
-
-    def join(other: DataFrame) -> DataFrame:
-        if not hot:
-            return facts.join(other, key)
-        left, right = _salt_left(facts, other, {key: key}, hot)
-        right = right.withColumnRenamed("_right_salt", "_salt")
-        return left.join(right, [key, "_salt"]).drop("_salt")
-
-    return join
+    return lambda other: salted_join(facts, other, key, hot)
 
 
 def keyed_join(

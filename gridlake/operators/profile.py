@@ -53,7 +53,7 @@ def per_column(
 
     groups = [quoted(name) for name in by]
     wide = table.groupBy(*groups).agg(*named(_rows=f"array({', '.join(map(row, columns))})"))
-    return wide.selectExpr(*groups, "inline(_rows)")
+    return wide.selectExpr(*groups, "inline_outer(_rows)")
 
 
 def shape(table: DataFrame) -> DataFrame:
@@ -127,12 +127,13 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The :func:`column_profile` of several tables under ``table_name``, in one aggregation."""
     described, cells = [], []
     for name, table in tables.items():
-        types = dict(table.dtypes)
-        numbers = [column for column in types if types[column] in FIXED_WIDTH_TYPES]
-        texts = [column for column in types if column not in numbers]
-        cells.append(_typed_cells(table, numbers, texts, first_no=len(described)))
-        described += [(name, c, str(table.columns.index(c) + 1), types[c]) for c in numbers + texts]
-    owners, columns, ordinals, data_types = zip(*described)
+        # Delivered files can hold any column name, so the cells are addressed by ordinal.
+        by_ordinal = {str(at): column for at, column in enumerate(table.dtypes, 1)}
+        numbers = [at for at, (_, kind) in by_ordinal.items() if kind in FIXED_WIDTH_TYPES]
+        texts = [at for at in by_ordinal if at not in numbers]
+        cells.append(_typed_cells(table.toDF(*by_ordinal), numbers, texts, len(described)))
+        described += [(name, at, *by_ordinal[at]) for at in numbers + texts]
+    owners, ordinals, columns, data_types = zip(*described)
 
     totals = {
         "n_rows": "sum(count)",

@@ -93,14 +93,15 @@ def tasks_for(spark: SparkSession, n_bytes: int) -> int:
     return max(1, to_fill_cores, n_bytes // MAX_BYTES_PER_TASK)
 
 
-def use_all_cores(table: DataFrame) -> DataFrame:
+def use_all_cores(table: DataFrame, by: str) -> DataFrame:
     """Deal out a table too small to fill the cores, ahead of work that is costly per row.
 
     A table of any real size is read by enough tasks already, and is returned as it is.
     """
     spark = table.sparkSession
     tasks = tasks_for(spark, estimated_bytes(table))
-    return table.repartition(tasks) if 1 < tasks <= spark.sparkContext.defaultParallelism else table
+    is_thin = 1 < tasks <= spark.sparkContext.defaultParallelism
+    return table.repartition(tasks, by) if is_thin else table
 
 
 def repeat_rows(table: DataFrame, times: str) -> DataFrame:

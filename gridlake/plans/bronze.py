@@ -11,9 +11,8 @@ from gridlake.functions.cells import common_type, narrowest_type
 from gridlake.functions.expressions import named
 from gridlake.operators.columns import derive
 from gridlake.operators.profile import column_profiles
-from gridlake.operators.skew import use_all_cores
 from gridlake.sources.catalog import DATASET_SCHEMAS, load_table
-from gridlake.sources.deliveries import QUARANTINE_COLUMNS, records, typed_columns
+from gridlake.sources.deliveries import QUARANTINE_COLUMNS, cell_named, records, typed_columns
 from gridlake.sources.layer import Layer
 from gridlake.workspace import scratch_folder
 
@@ -34,7 +33,7 @@ def stack_deliveries(deliveries: DataFrame) -> tuple[dict[str, DataFrame], DataF
     """
     spark = deliveries.sparkSession
     parsed = derive(
-        records(use_all_cores(deliveries), header_lines=True),
+        records(deliveries, header_lines=True),
         line="if(reason IS NULL, NULL, line)",
         folder="xxhash64(dataset)",
     )
@@ -53,9 +52,11 @@ def stack_deliveries(deliveries: DataFrame) -> tuple[dict[str, DataFrame], DataF
 
 def _infer_types(lines: DataFrame) -> dict[str, dict[str, str]]:
     """Each dataset's columns and types: the declared ones first, then the rest by name."""
-    cells = lines.where("line_no = 1 OR reason IS NULL").selectExpr(
-        "dataset", "inline(arrays_zip(header, if(line_no = 1, array(), cells))) AS (name, cell)"
+    named_cells = lines.where("line_no = 1 OR reason IS NULL").selectExpr(
+        "*", "explode(header) AS name"
     )
+    # As in the stored table, a name that a header repeats stands for its first column.
+    cells = derive(named_cells, cell=f"if(line_no = 1, NULL, {cell_named('name')})")
     found = (
         cells.groupBy("dataset", "name", *named(kind=narrowest_type("cell", ("bigint", "double"))))
         .count()

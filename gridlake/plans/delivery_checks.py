@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.functions.expressions import literal, literal_list
 from gridlake.operators.columns import derive
-from gridlake.operators.skew import use_all_cores
 from gridlake.plans.bronze import REJECTED_LINES
 from gridlake.sources.catalog import DATASET_SCHEMAS, load_table
 from gridlake.sources.deliveries import (
@@ -32,7 +31,7 @@ def read_dataset(deliveries: DataFrame, dataset: str, quarantine: Layer) -> Data
     Unknown columns are ignored and lacking ones are null. Lines that fail go to ``quarantine``.
     """
     schema = DATASET_SCHEMAS[dataset]
-    lines = checked_records(use_all_cores(deliveries), {dataset: schema})
+    lines = checked_records(deliveries, {dataset: schema})
     quarantine_rejects(lines, quarantine)
     types = {field.name: field.dataType.simpleString() for field in schema}
     return typed_columns(lines.where("reason IS NULL"), types, keep=("file_id", "line_no"))
@@ -67,7 +66,7 @@ def csv_results_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine and list the lines of all six datasets that do not fit their schema."""
-    deliveries = use_all_cores(load_table(spark, data_dir, "raw_files"))
+    deliveries = load_table(spark, data_dir, "raw_files")
     quarantine = Layer(spark, scratch_folder(spark, "quarantine"))
     return quarantine_rejects(checked_records(deliveries, DATASET_SCHEMAS), quarantine).drop("line")
 

@@ -98,5 +98,5 @@ def results_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the results as CSV and read them back. Only empty text changes: it becomes null."""
     race_results = load_table(spark, data_dir, "race_results")
     path = scratch_folder(spark, "results-export")
-    write_csv(use_all_cores(race_results), path)
+    write_csv(use_all_cores(race_results, by="race_id"), path)
     return read_written_csv(spark, path, race_results.schema)

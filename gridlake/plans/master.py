@@ -88,7 +88,8 @@ def build_master(silver: Mapping[str, DataFrame]) -> DataFrame:
     The standings are those after the race itself, so they give its outcome away. Train models on
     the pre-race feature table instead.
     """
-    return with_label(join_lookups(use_all_cores(classified(silver["race_results"])), silver))
+    results = use_all_cores(classified(silver["race_results"]), by="race_id")
+    return with_label(join_lookups(results, silver))
 
 
 def load_master(spark: SparkSession, data_dir: str) -> DataFrame:

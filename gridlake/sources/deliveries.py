@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gridlake.functions.cells import SPELLINGS, matches, parse_cell, token_to_null
-from gridlake.functions.expressions import literal, literal_list, quoted
+from gridlake.functions.expressions import literal, literal_list
 from gridlake.operators.columns import derive, stack_tables
+from gridlake.operators.skew import use_all_cores
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 LINE_END = r"\r?\n"
@@ -72,7 +73,7 @@ def records(deliveries: DataFrame, *, header_lines: bool = False) -> DataFrame:
     ``broken_quoting`` or ``surplus_fields`` for a line that cannot be used, and otherwise null.
     """
     lines = (
-        with_header(deliveries)
+        with_header(use_all_cores(deliveries, by="file_id"))
         .selectExpr("file_id", "dataset", "header", f"posexplode({LINES}) AS (lines_before, line)")
         .where(f"if(lines_before = 0, {header_lines}, line != '')")
     )
@@ -100,27 +101,18 @@ def _fields(line: str, each_field: str) -> str:
     return f"transform({fields}, field -> {each_field})"
 
 
+def cell_named(name: str) -> str:
+    """SQL text for a record's cell under a name. If the header repeats it, the first counts."""
+    return f"get(cells, int(array_position(header, {name})) - 1)"
+
+
 def typed_columns(
     lines: DataFrame, types: Mapping[str, str], keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Turn records into a table with the given columns, after the record columns in ``keep``.
-
-    Cells are found by name; where a header repeats a name, the first one counts.
-    """
-    cells = lines.selectExpr(
-        *keep,
-        *[
-            f"get(cells, int(array_position(header, {literal(name)})) - 1) AS _cell_{no}"
-            for no, name in enumerate(types)
-        ],
-    )
-    return cells.selectExpr(
-        *keep,
-        *[
-            f"{parse_cell(f'_cell_{no}', data_type)} AS {quoted(name)}"
-            for no, (name, data_type) in enumerate(types.items())
-        ],
-    )
+    """Turn records into a table with the given columns, after the record columns in ``keep``."""
+    cells = [f"{cell_named(literal(name))} AS _cell_{no}" for no, name in enumerate(types)]
+    values = [parse_cell(f"_cell_{no}", data_type) for no, data_type in enumerate(types.values())]
+    return lines.selectExpr(*keep, *cells).selectExpr(*keep, *values).toDF(*keep, *types)
 
 
 def checked_records(deliveries: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:

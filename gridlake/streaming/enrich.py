@@ -12,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from gridlake.models.podium import fit_podium_model, with_podium_probability
 from gridlake.models.training import HELD_OUT_SEASON, QUALIFYING_INPUTS, stored_model
 from gridlake.operators.columns import derive
+from gridlake.operators.joins import salted_join
+from gridlake.operators.skew import HotKeys, find_hot_keys
 from gridlake.plans.master import LABEL, classified, with_label
 from gridlake.plans.racing import ENTRY, SEASON, load_results_with_qualifying
 from gridlake.sources.catalog import load_table
@@ -32,18 +34,23 @@ def append_to(rows: DataFrame, path: str) -> DataStreamWriter:
 
 
 def enriched_results(
-    results: DataFrame, circuits: DataFrame, careers: DataFrame, max_delay: str | None = None
+    results: DataFrame,
+    circuits: DataFrame,
+    careers: DataFrame,
+    hot_drivers: HotKeys,
+    max_delay: str | None = None,
 ) -> DataFrame:
-    """Each different classified result with its label, its circuit and every matching career."""
+    """Each different classified result with its label, its circuit and every matching career.
+
+    A stream with state runs without adaptive execution, so its hot driver names must be known in
+    advance; ``find_hot_keys`` on the stored results gives them.
+    """
     venues = circuits.selectExpr("circuit_name AS circuit", "circuit_type", "circuit_length_km")
     records = careers.select("driver_name", "debut_year", "race_wins")
     versions = classified(results).select(*ENTRY, "published_at", "position", "circuit")
-    context = [*venues.columns[1:], *records.columns[1:]]
-    return (
-        with_label(first_copies(versions, max_delay))
-        .join(venues, "circuit", "left")
-        .join(records, "driver_name", "left")
-        .select(*ENTRY, "published_at", "position", LABEL, *context)
+    located = with_label(first_copies(versions, max_delay)).join(venues, "circuit", "left")
+    return salted_join(located, records, "driver_name", hot_drivers, "left").select(
+        *ENTRY, "published_at", "position", LABEL, *venues.columns[1:], *records.columns[1:]
     )
 
 
@@ -93,10 +100,12 @@ def stream_gold_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the results into gold with their label, circuit and career, and return gold."""
     circuits = load_table(spark, data_dir, "circuits_metadata")
     careers = load_table(spark, data_dir, "historical_drivers")
+    race_results = load_table(spark, data_dir, "race_results")
+    (hot_drivers,) = find_hot_keys(race_results, ["driver_name"])
     return _backfill(
         f"{scratch_folder(spark, 'layers')}/gold/enriched_results",
-        lambda results: enriched_results(results, circuits, careers),
-        load_table(spark, data_dir, "race_results"),
+        lambda results: enriched_results(results, circuits, careers, hot_drivers),
+        race_results,
     )
 
 

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gridlake.functions.expressions import named
 from gridlake.operators.columns import derive
-from gridlake.operators.skew import use_all_cores
 from gridlake.sources.catalog import load_table
 from gridlake.sources.deliveries import QUARANTINE_COLUMNS, records
 from gridlake.sources.keyed_table import KeyedTable
@@ -35,7 +34,7 @@ def land_files(
     def land(batch: DataFrame, batch_id: int) -> None:
         seen = ledger.lookup(batch.select("file_id")).select("file_id")
         new_files = batch.join(seen, "file_id", "left_anti").dropDuplicates(["file_id"])
-        lines = checkpointed(records(use_all_cores(new_files), header_lines=True))
+        lines = checkpointed(records(new_files, header_lines=True))
         stored = lines.where(IS_STORED).select("file_id", "line_no", "dataset", "header", "cells")
         append(stored, bronze_dir, batch_id)
         append(lines.where(IS_REJECTED).select(*QUARANTINE_COLUMNS), quarantine_dir, batch_id)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from gridlake.plans.bronze import bronze_ingest
 from gridlake.plans.loads import load_valid_results, reload_season, store_by_season
 from gridlake.plans.master import ROW_CHECK, RowsMultiplied, build_master, store_master
 from gridlake.plans.model_tables import RepeatedEntries, load_pre_race_features, store_feature_table
@@ -13,7 +14,7 @@ from gridlake.plans.updates import AmendedResults, refresh_races
 from gridlake.sources.catalog import DATASETS, load_datasets, load_table
 from gridlake.sources.keyed_table import KeyedTable
 from gridlake.sources.layer import Layer
-from tests.support import assert_same_table, failing, files_below
+from tests.support import assert_same_table, failing, files_below, rows_of, write_tables
 
 
 @pytest.fixture
@@ -21,6 +22,20 @@ def datasets(spark, odd_dir):
     return load_datasets(spark, odd_dir)
 
 
+def test_bronze_takes_any_column_name_in_any_order_of_files(spark, tmp_path):
+    texts = ["a,,A,`x`.y,${user.name}\n1,2,oops,4.5,five", "a,n\n007,9223372036854775808\n7,1"]
+    for no, order in enumerate([texts, texts[::-1]]):
+        files = [{"file_id": n, "dataset": "a/b", "csv_text": text} for n, text in enumerate(order)]
+        described = bronze_ingest(spark, write_tables(tmp_path / str(no), raw_files=files))
+        assert rows_of(described.drop("dataset")) == [
+            ("", "bigint", 3, 1, 1),
+            ("${user.name}", "string", 3, 1, 1),
+            ("`x`.y", "double", 3, 1, 1),
+            ("a", "bigint", 3, 3, 2),
+            ("n", "double", 3, 2, 2),
+        ]
+
+
 def test_silver_keeps_shapes_and_cleaning_twice_changes_nothing(datasets):
     shouting = {name: t.toDF(*map(str.upper, t.columns)) for name, t in datasets.items()}
     silver = clean_datasets(shouting)
