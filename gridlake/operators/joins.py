@@ -28,17 +28,26 @@ def key_pairs(on: JoinKeys) -> dict[str, str]:
 
 @dataclass(frozen=True, eq=False)
 class Lookup:
-    """A table to join, the keys to join it on, and the suffixes for names found on both sides."""
+    """A table to join, the keys to join it on, and the suffixes for names found on both sides.
+
+    ``is_unique`` says that no key repeats in the table, which saves searching it for hot keys.
+    """
 
     table: DataFrame
     on: JoinKeys
     suffixes: tuple[str, str] = ("_x", "_y")
+    is_unique: bool = False
 
     @property
     def fact_keys(self) -> tuple[str, ...]:
         """The key columns on the other side of the join."""
         return tuple(key_pairs(self.on))
 
+    def hot_keys(self) -> HotKeys:
+        """The keys that repeat too often in the table itself."""
+        own_keys = list(key_pairs(self.on).values())
+        return HotKeys() if self.is_unique else find_hot_keys(self.table, own_keys)[0]
+
 
 def left_join(
     left: DataFrame,
@@ -81,7 +90,8 @@ def left_join_all(
         right = lookup.table.toDF(*renamed.values())
         keys = {fact_names[a]: renamed[b] for a, b in key_pairs(lookup.on).items()}
         if lookup in shuffled:
-            table = _skewed_left_join(table, right, keys, hot_keys[lookup.fact_keys], nulls_match)
+            hot = hot_keys[lookup.fact_keys], lookup.hot_keys()
+            table = _skewed_left_join(table, right, keys, *hot, nulls_match)
         else:
             table = table.join(right, _all_equal(keys, nulls_match), "left")
         table = table.drop(*set(renamed.values()) - set(names[lookup].values()))
@@ -108,10 +118,14 @@ def joined_names(facts: DataFrame, lookups: Sequence[Lookup]) -> list[dict[str,
 
 
 def _skewed_left_join(
-    left: DataFrame, right: DataFrame, keys: Mapping[str, str], hot_left: HotKeys, nulls_match: bool
+    left: DataFrame,
+    right: DataFrame,
+    keys: Mapping[str, str],
+    hot_left: HotKeys,
+    hot_right: HotKeys,
+    nulls_match: bool,
 ) -> DataFrame:
     """A left join in which a key that is hot on either side is shared out among many tasks."""
-    (hot_right,) = find_hot_keys(right, list(keys.values()))
     salts = {}
     if hot_right:
         left, right = _salt_right(left, right, keys, hot_right, nulls_match)

@@ -27,7 +27,7 @@ def join_row_check(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = [("race_results", "count(*)", width)]
     for (name, lookup), added in zip(lookups.items(), added_columns):
         matches = lookup.table.groupBy(*lookup.on.values()).agg(*named(**{name: "count(*)"}))
-        repeats.append(Lookup(matches.where(f"{name} > 1"), lookup.on))
+        repeats.append(Lookup(matches.where(f"{name} > 1"), lookup.on, is_unique=True))
         copies += f" * coalesce({name}, 1)"
         width += len(added)
         steps.append((name, f"sum({copies})", width))

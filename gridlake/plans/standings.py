@@ -17,6 +17,7 @@ from gridlake.plans.master import STANDINGS, build_master
 from gridlake.plans.racing import ENTRY, current_entries, race_championships
 from gridlake.plans.silver import clean_datasets
 from gridlake.sources.catalog import load_datasets, load_table
+from gridlake.workspace import written
 
 
 def with_previous_standing(
@@ -52,7 +53,7 @@ def pre_race_master(spark: SparkSession, data_dir: str) -> DataFrame:
     results = silver["race_results"]
     teams = results.withColumnRenamed("team", "constructor")
     for name, entries, holder in zip(STANDINGS, (results, teams), ("driver_name", "constructor")):
-        silver[name] = standings_before_each_race(entries, silver[name], holder)
+        silver[name] = written(standings_before_each_race(entries, silver[name], holder))
     return build_master(silver)
 
 
