@@ -4,9 +4,16 @@ from __future__ import annotations
 
 from gridlake.functions.expressions import literal
 
-# Cell texts that stand for a missing value.
+# Cell texts that stand for a missing value in deliveries and in a layer's CSV tables.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "None", "NaN", "nan")
 
+# Those, and the spellings that spreadsheets, databases and C libraries write.
+ALL_MISSING_TOKENS = (
+    *MISSING_TOKENS,
+    *("n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "null"),
+    *("-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+
 # The spelling of each type. Spark's own casts also take padding, type suffixes and partial dates.
 SPELLINGS = {
     "bigint": r"-?[0-9]+",
@@ -23,10 +30,10 @@ def matches(text: str, pattern: str) -> str:
     return f"({text} RLIKE {anchored})"
 
 
-def token_to_null(cell: str) -> str:
-    """The cell, or null if it is a missing-value token."""
+def token_to_null(cell: str, tokens: tuple[str, ...] = MISSING_TOKENS) -> str:
+    """The cell, or null if it is one of the missing-value tokens, which hold no comma."""
     # IN would generate five times the code, and wide tables would run uncompiled.
-    return f"if(find_in_set({cell}, {literal(','.join(MISSING_TOKENS))}) > 0, NULL, {cell})"
+    return f"if(find_in_set({cell}, {literal(','.join(tokens))}) > 0, NULL, {cell})"
 
 
 def parse_cell(cell: str, data_type: str) -> str:

@@ -12,15 +12,12 @@ from gridlake.functions.expressions import named
 from gridlake.operators.columns import derive
 from gridlake.operators.profile import column_profiles
 from gridlake.sources.catalog import DATASET_SCHEMAS, load_table
-from gridlake.sources.deliveries import QUARANTINE_COLUMNS, cell_named, records, typed_columns
+from gridlake.sources.deliveries import QUARANTINE_COLUMNS, places_in_header, records, typed_columns
 from gridlake.sources.layer import Layer
-from gridlake.workspace import scratch_folder
+from gridlake.workspace import output_folder, scratch_folder, written
 
 REJECTED_LINES = "rejected_lines"
 
-# More different column names than this mean that the files do not have headers.
-MAX_COLUMNS = 10_000
-
 DESCRIPTION = """dataset string, column_name string, data_type string,
     n_rows bigint, n_non_null bigint, n_distinct bigint"""
 
@@ -29,43 +26,50 @@ def stack_deliveries(deliveries: DataFrame) -> tuple[dict[str, DataFrame], DataF
     """One table per dataset, with every column of any of its files, and the rejected lines.
 
     A column is bigint or double if all of its values in the whole dataset are, else text.
-    The files are parsed once, into a scratch table with one folder per dataset.
+    The files are parsed once, into a scratch table with one folder per dataset. There a line knows
+    its header only by a hash, its ``layout``, so names are looked up once per different header.
     """
     spark = deliveries.sparkSession
     parsed = derive(
         records(deliveries, header_lines=True),
         line="if(reason IS NULL, NULL, line)",
+        header="if(line_no = 1, header, NULL)",
+        layout="xxhash64(dataset, header)",
         folder="xxhash64(dataset)",
     )
     staging = scratch_folder(spark, "parsed-deliveries")
     parsed.write.partitionBy("folder").parquet(staging)
     lines = spark.read.schema(parsed.schema).parquet(staging)
 
+    headers = written(lines.where("line_no = 1").select("dataset", "layout", "header").distinct())
     accepted = lines.where("line_no > 1 AND reason IS NULL")
     tables = {}
-    for dataset, types in _infer_types(lines).items():
-        name = F.lit(dataset)
-        own = accepted.where((F.col("folder") == F.xxhash64(name)) & (F.col("dataset") == name))
-        tables[dataset] = typed_columns(own, types)
+    for dataset, types in _infer_types(headers, accepted).items():
+        own = accepted.where(F.col("folder") == F.xxhash64(F.lit(dataset)))
+        layouts = headers.where(F.col("dataset") == dataset)
+        places = layouts.select("layout", *named(places=places_in_header(types)))
+        tables[dataset] = typed_columns(own.join(places, "layout"), types)
     return tables, lines.where("line_no > 1 AND reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
 
 
-def _infer_types(lines: DataFrame) -> dict[str, dict[str, str]]:
+def _infer_types(headers: DataFrame, accepted: DataFrame) -> dict[str, dict[str, str]]:
     """Each dataset's columns and types: the declared ones first, then the rest by name."""
-    named_cells = lines.where("line_no = 1 OR reason IS NULL").selectExpr(
-        "*", "explode(header) AS name"
+    kinds = (
+        accepted.selectExpr("layout", "posexplode(cells) AS (place, cell)")
+        .select("layout", "place", *named(kind=narrowest_type("cell", ("bigint", "double"))))
+        .distinct()
     )
     # As in the stored table, a name that a header repeats stands for its first column.
-    cells = derive(named_cells, cell=f"if(line_no = 1, NULL, {cell_named('name')})")
+    names = headers.selectExpr("*", "explode(array_distinct(header)) AS name").selectExpr(
+        "dataset", "layout", "name", "int(array_position(header, name)) - 1 AS place"
+    )
+    # One row per column of the tables to be stored.
     found = (
-        cells.groupBy("dataset", "name", *named(kind=narrowest_type("cell", ("bigint", "double"))))
-        .count()
+        names.join(kinds, ["layout", "place"], "left")
         .groupBy("dataset", "name")
         .agg(*named(kinds="collect_set(kind)"))
-        .take(MAX_COLUMNS + 1)
+        .collect()
     )
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the deliveries have over {MAX_COLUMNS} different column names")
 
     def place(dataset: str, name: str) -> tuple[str, int, str]:
         declared = DATASET_SCHEMAS[dataset].names if dataset in DATASET_SCHEMAS else []
@@ -79,10 +83,10 @@ def _infer_types(lines: DataFrame) -> dict[str, dict[str, str]]:
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the delivered files in bronze and describe every stored column."""
-    root = scratch_folder(spark, "layers")
+    bronze = output_folder(spark)
     tables, rejected = stack_deliveries(load_table(spark, data_dir, "raw_files"))
-    Layer(spark, f"{root}/quarantine").save(REJECTED_LINES, rejected)
-    stored = Layer(spark, f"{root}/bronze").save_all(tables)
+    Layer(spark, f"{bronze}/quarantine").save(REJECTED_LINES, rejected)
+    stored = Layer(spark, bronze).save_all(tables)
     if not stored:
         return spark.createDataFrame([], DESCRIPTION)
     return column_profiles(stored).selectExpr(

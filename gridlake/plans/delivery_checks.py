@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlake.functions.cells import SPELLINGS, matches
 from gridlake.functions.expressions import literal, literal_list
 from gridlake.operators.columns import derive
 from gridlake.plans.bronze import REJECTED_LINES
 from gridlake.sources.catalog import DATASET_SCHEMAS, load_table
+from gridlake.sources.csv_faults import whole_files
 from gridlake.sources.deliveries import (
     QUARANTINE_COLUMNS,
     checked_records,
@@ -16,7 +18,7 @@ from gridlake.sources.deliveries import (
     with_header_line,
 )
 from gridlake.sources.layer import Layer
-from gridlake.workspace import scratch_folder
+from gridlake.workspace import output_folder, written
 
 
 def quarantine_rejects(lines: DataFrame, quarantine: Layer) -> DataFrame:
@@ -31,7 +33,8 @@ def read_dataset(deliveries: DataFrame, dataset: str, quarantine: Layer) -> Data
     Unknown columns are ignored and lacking ones are null. Lines that fail go to ``quarantine``.
     """
     schema = DATASET_SCHEMAS[dataset]
-    lines = checked_records(deliveries, {dataset: schema})
+    checked = checked_records(deliveries, {dataset: schema})
+    lines = written(derive(checked, line="if(reason IS NULL, NULL, line)"))
     quarantine_rejects(lines, quarantine)
     types = {field.name: field.dataType.simpleString() for field in schema}
     return typed_columns(lines.where("reason IS NULL"), types, keep=("file_id", "line_no"))
@@ -60,17 +63,32 @@ def audit_headers(deliveries: DataFrame) -> DataFrame:
 
 def csv_results_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered race results, whatever the spelling and order of their columns."""
-    quarantine = Layer(spark, scratch_folder(spark, "quarantine"))
+    quarantine = Layer(spark, output_folder(spark, "quarantine"))
     return read_dataset(load_table(spark, data_dir, "raw_files"), "race_results", quarantine)
 
 
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine and list the lines of all six datasets that do not fit their schema."""
     deliveries = load_table(spark, data_dir, "raw_files")
-    quarantine = Layer(spark, scratch_folder(spark, "quarantine"))
+    quarantine = Layer(spark, output_folder(spark, "quarantine"))
     return quarantine_rejects(checked_records(deliveries, DATASET_SCHEMAS), quarantine).drop("line")
 
 
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where each delivered file departs from the declared columns of its dataset."""
     return audit_headers(load_table(spark, data_dir, "raw_files"))
+
+
+def csv_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each delivered file whole or refuse it with a reason, and count what was loaded."""
+    columns = "transform(header, (name, at) -> array_compact(transform(records, r -> get(r, at))))"
+    is_number = matches("cell", SPELLINGS["double"])
+    is_numeric = f"size(cells) > 0 AND forall(cells, cell -> {is_number})"
+    files = whole_files(load_table(spark, data_dir, "raw_files"))
+    return derive(files, columns=columns).selectExpr(
+        *("file_id", "dataset", "status"),
+        "bigint(array_size(records)) AS n_rows",
+        "bigint(array_size(header)) AS n_columns",
+        "aggregate(columns, 0L, (n, cells) -> n + size(records) - size(cells)) AS n_null_cells",
+        f"bigint(array_size(filter(columns, cells -> {is_numeric}))) AS n_numeric_columns",
+    )

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from gridlake.functions.cells import common_type, narrowest_type, token_to_null
+from gridlake.functions.cells import MISSING_TOKENS, common_type, narrowest_type, token_to_null
 from gridlake.functions.expressions import quoted
 from gridlake.operators.columns import derive, melt, nan_to_null, text_columns
+from gridlake.sources.csv_faults import MalformedCsv, faulty_files
 
 # A quote is escaped by doubling it. Without the second setting, a NUL next to a quote is lost.
 DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
@@ -48,26 +49,31 @@ def read_csv(
     schema: StructType | None = None,
     *,
     line_breaks_in_cells: bool = True,
+    missing: tuple[str, ...] = MISSING_TOKENS,
 ) -> DataFrame:
     """Read a headed CSV file from anywhere, or a folder of files that share a header.
 
-    Empty cells and tokens such as ``NA`` are null. Without a ``schema``, one extra pass types each
-    column as bigint, double, boolean or string; dates and lap times stay text. With one, a header
-    or cell that does not fit it is an error. Turn ``line_breaks_in_cells`` off to let Spark split
-    large files between tasks.
+    Every record is checked first: broken quoting or a surplus field raises ``MalformedCsv``, which
+    names the file. A short record is padded with nulls, and the ``missing`` tokens are null too.
+    Without a ``schema``, one more pass types each column as bigint, double, boolean or string;
+    dates and lap times stay text. With one, a header or cell that does not fit it is an error.
+    Turn ``line_breaks_in_cells`` off to let Spark split large files between tasks.
     """
     reader = spark.read.options(**DIALECT, multiLine=line_breaks_in_cells, enforceSchema=False)
     if schema is not None:
         reader = reader.schema(StructType([StructField(n, StringType()) for n in schema.names]))
-    cells = tokens_to_null(reader.csv(path))
+    cells = tokens_to_null(reader.csv(path), missing)
+    if fault := faulty_files(spark, path, len(cells.columns), line_breaks_in_cells).first():
+        raise MalformedCsv(f"{fault.reason} in {fault.file}")
     types = _infer_types(cells) if schema is None else [f.dataType.simpleString() for f in schema]
     names = map(quoted, cells.columns)
     return cells.selectExpr(*[f"CAST({n} AS {kind}) AS {n}" for n, kind in zip(names, types)])
 
 
-def tokens_to_null(table: DataFrame) -> DataFrame:
+def tokens_to_null(table: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
     """Make null whatever reads as missing in a CSV file: NaN, and text such as ``NA``."""
-    return derive(nan_to_null(table), **{n: token_to_null(quoted(n)) for n in text_columns(table)})
+    texts = {name: token_to_null(quoted(name), tokens) for name in text_columns(table)}
+    return derive(nan_to_null(table), **texts)
 
 
 def _infer_types(cells: DataFrame) -> list[str]:

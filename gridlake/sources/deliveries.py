@@ -8,7 +8,7 @@ apart with Spark's string functions instead. A record is one line, quoted as in
 from __future__ import annotations
 
 import string
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,9 +24,10 @@ LINE_END = r"\r?\n"
 # One field. The possessive quantifiers keep long cells from exhausting the regex stack.
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
-LINES = f"""split(
-    if(startswith(csv_text, '{BYTE_ORDER_MARK}'), substring(csv_text, 2), csv_text),
-    {literal(LINE_END)})"""
+WITHOUT_BYTE_ORDER_MARK = (
+    f"if(startswith(csv_text, '{BYTE_ORDER_MARK}'), substring(csv_text, 2), csv_text)"
+)
+LINES = f"split({WITHOUT_BYTE_ORDER_MARK}, {literal(LINE_END)})"
 
 QUARANTINE_COLUMNS = ["file_id", "line_no", "dataset", "reason", "line"]
 
@@ -92,25 +93,35 @@ def records(deliveries: DataFrame, *, header_lines: bool = False) -> DataFrame:
     )
 
 
+def unquoted(field: str) -> str:
+    """SQL text for the content of a well-formed field."""
+    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""if(startswith({field}, '"'), {inner}, {field})"""
+
+
 def _fields(line: str, each_field: str) -> str:
     """SQL text that splits a line and applies ``each_field`` to every unquoted ``field``."""
     written = f"regexp_extract_all(concat({line}, ','), {literal(f'({FIELD}),')})"
-    unescaped = """replace(substring(f, 2, length(f) - 2), '""', '"')"""
-    unquoted = f"""transform({written}, f -> if(startswith(f, '"'), {unescaped}, f))"""
-    fields = f"""if(contains({line}, '"'), {unquoted}, split({line}, ','))"""
+    contents = f"transform({written}, f -> {unquoted('f')})"
+    fields = f"""if(contains({line}, '"'), {contents}, split({line}, ','))"""
     return f"transform({fields}, field -> {each_field})"
 
 
-def cell_named(name: str) -> str:
-    """SQL text for a record's cell under a name. If the header repeats it, the first counts."""
-    return f"get(cells, int(array_position(header, {name})) - 1)"
+def places_in_header(names: Iterable[str]) -> str:
+    """SQL text for each name's place in ``header``, or -1. If it is repeated, the first counts."""
+    return f"transform(array({literal_list(names)}), name -> int(array_position(header, name)) - 1)"
 
 
 def typed_columns(
     lines: DataFrame, types: Mapping[str, str], keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Turn records into a table with the given columns, after the record columns in ``keep``."""
-    cells = [f"{cell_named(literal(name))} AS _cell_{no}" for no, name in enumerate(types)]
+    """Turn records into a table with the given columns, after the record columns in ``keep``.
+
+    Records that already have these columns' ``places`` need no ``header``.
+    """
+    if "places" not in lines.columns:
+        lines = derive(lines, places=places_in_header(types))
+    cells = [f"get(cells, places[{no}]) AS _cell_{no}" for no in range(len(types))]
     values = [parse_cell(f"_cell_{no}", data_type) for no, data_type in enumerate(types.values())]
     return lines.selectExpr(*keep, *cells).selectExpr(*keep, *values).toDF(*keep, *types)
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +18,8 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_DESTINATION: ContextVar[str | None] = ContextVar("destination", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -38,6 +42,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/gridlake/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def storing_in(folder: str) -> Iterator[None]:
+    """Have the jobs that are called within a block store their tables and models in ``folder``."""
+    token = _DESTINATION.set(folder.rstrip("/"))
+    try:
+        yield
+    finally:
+        _DESTINATION.reset(token)
+
+
+def output_folder(spark: SparkSession, name: str | None = None) -> str:
+    """Where a job stores what it makes: see :func:`storing_in`, or else a new scratch folder."""
+    root = _DESTINATION.get() or scratch_folder(spark, "output")
+    return f"{root}/{name}" if name else root
+
+
 def checkpointed(table: DataFrame) -> DataFrame:
     """Compute ``table`` now, keep it in the shared folder and forget its lineage."""
     shared_folder(table.sparkSession)
