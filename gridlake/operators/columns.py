@@ -169,6 +169,28 @@ def melt(table: DataFrame, columns: Sequence[str], value_type: str, /, **carried
     return nan_to_null(cells)
 
 
+def exact_order(table: DataFrame, column: str) -> tuple[str, str]:
+    """SQL text for a double and an integer that together order exactly as a numeric column does.
+
+    A double holds only the upper 53 bits of a bigint, so the lower 11 go in the integer.
+    """
+    name = quoted(column)
+    if dict(table.dtypes)[column] == "bigint":
+        return f"double(shiftright({name}, 11))", f"int({name} & 2047)"
+    return f"double({name})", "0"
+
+
+def melt_in_order(table: DataFrame, columns: Sequence[str], /, **carried: str) -> DataFrame:
+    """Like :func:`melt`, with each cell's :func:`exact_order` as ``value`` and ``value_rest``."""
+    pairs = ", ".join("struct({}, {})".format(*exact_order(table, name)) for name in columns)
+    listed = f"CAST(array({pairs}) AS array<struct<value double, value_rest int>>)"
+    cells = table.selectExpr(
+        *[f"{text} AS {name}" for name, text in carried.items()],
+        f"posexplode({listed}) AS (column_no, cell)",
+    )
+    return nan_to_null(cells.select(*carried, "column_no", "cell.*"))
+
+
 def column_name_at(columns: Sequence[str], column_no: str = "column_no") -> str:
     """SQL text for the name that a melted table's column number stands for."""
     return f"get(CAST(array({literal_list(columns)}) AS array<string>), {column_no})"

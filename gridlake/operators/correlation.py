@@ -8,14 +8,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.functions.expressions import literal_list, named, quoted
+from gridlake.functions.expressions import literal_list, named
 from gridlake.functions.statistics import clamped
 from gridlake.operators import comoments
 from gridlake.operators.columns import (
     column_name_at,
     derive,
+    exact_order,
     for_every_column,
-    melt,
+    melt_in_order,
     numeric_columns,
     packed,
 )
@@ -92,29 +93,31 @@ def redundant_groups(matrix: DataFrame, threshold: float) -> DataFrame:
 def rank_correlation(table: DataFrame, target: str, exclude: Collection[str] = ()) -> DataFrame:
     """Each numeric column's ``spearman`` correlation with ``target``; ties share their mean rank.
 
-    Distinct values are ranked, not rows.
+    Distinct values are ranked, not rows, and integers are told apart however large they are.
     """
     columns = numeric_columns(table, exclude)
-    cells = melt(table, columns, "double", target=f"double({quoted(target)})")
+    leading, rest = exact_order(table, target)
     counts = checkpointed(
-        cells.where("value IS NOT NULL AND target IS NOT NULL")
-        .groupBy("column_no", "value", "target")
+        melt_in_order(table, columns, target=leading, target_rest=rest)
+        .where("value IS NOT NULL AND target IS NOT NULL")
+        .groupBy("column_no", "value", "value_rest", "target", "target_rest")
         .agg(*named(n="count(*)"))
     )
 
     def mean_ranks(side: str) -> DataFrame:
-        ties = counts.groupBy("column_no", quoted(side)).agg(*named(n="sum(n)"))
+        keys = ["column_no", side, f"{side}_rest"]
+        ties = counts.groupBy(*keys).agg(*named(n="sum(n)"))
         ranked = Sequences.of(ties, ["column_no"], side).running(
-            ties, {"through": ("sum", "n")}, include_current=True
+            ties, {"through": ("sum", "n")}, include_current=True, then_by=keys[2:]
         )
-        return ranked.selectExpr("column_no", side, f"through - (n - 1) / 2 AS {side}_rank")
+        return ranked.selectExpr(*keys, f"through - (n - 1) / 2 AS {side}_rank")
 
     totals = counts.groupBy("column_no").agg(*named(n_rows="sum(n)"))
     x, y = (f"({side}_rank - (n_rows + 1) / 2)" for side in ("value", "target"))
     ratio = f"try_divide(sum(n * {x} * {y}), sqrt(sum(n * {x} * {x}) * sum(n * {y} * {y})))"
     report = (
-        counts.join(mean_ranks("value"), ["column_no", "value"])
-        .join(mean_ranks("target"), ["column_no", "target"])
+        counts.join(mean_ranks("value"), ["column_no", "value", "value_rest"])
+        .join(mean_ranks("target"), ["column_no", "target", "target_rest"])
         # One row per column.
         .join(F.broadcast(totals), "column_no")
         .groupBy("column_no", "n_rows")

@@ -97,18 +97,30 @@ def partner_counts(memberships: DataFrame) -> DataFrame:
     """``n_partners``: the different members with whom each ``member`` shares a ``group``.
 
     A member's largest group is counted by its size and never listed. Only partners from the other
-    groups are listed, to see whether they are new, so one giant group costs no pairs at all.
+    groups are listed, in bands, to see whether they are new. Groups with the same members count as
+    one, so a giant group costs no pairs at all, however often it recurs.
     """
+    # Two sums of hashes name a set of members, whatever their order.
+    lineups = with_totals(
+        memberships,
+        ["group"],
+        size="count(*)",
+        lineup="struct(bit_xor(xxhash64(1, member)), bit_xor(xxhash64(2, member)))",
+    )
+    seats = written(lineups.selectExpr("lineup AS group", "size", "member").distinct())
     homes = written(
-        with_totals(memberships, ["group"], size="count(*)")
-        .groupBy("member")
-        .agg(*named(home="max(struct(size, group)).group", n_partners="max(size) - 1"))
+        seats.groupBy("member").agg(
+            *named(home="max(struct(size, group)).group", n_partners="max(size) - 1")
+        )
     )
-    others = memberships.selectExpr("group", "member AS partner")
+    n_bands = f"ceil(size / {TILE_SIDE})"
+    others = seats.selectExpr("group", "member AS partner")
+    bands = seats.selectExpr("group", "member AS partner", f"pmod(hash(member), {n_bands}) AS band")
     met_elsewhere = (
-        memberships.join(homes, "member")
+        seats.join(homes, "member")
         .where("group != home")
-        .join(others, "group")
+        .selectExpr("*", f"explode(sequence(0L, {n_bands} - 1)) AS band")
+        .join(bands, ["group", "band"])
         .select("member", "home", "partner")
         .distinct()
     )

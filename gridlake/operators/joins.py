@@ -10,7 +10,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.functions.expressions import named, quoted
+from gridlake.functions.expressions import named, quoted, quoted_list
 from gridlake.operators.columns import derive, keep_columns, nan_to_null, require_distinct_names
 from gridlake.operators.skew import HotKeys, find_hot_keys, is_broadcastable
 
@@ -143,21 +143,26 @@ def _n_salts(table: DataFrame) -> int:
     return min(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
 
 
+def _salt(table: DataFrame) -> str:
+    """SQL text for a row's salt, which comes out the same when a lost task runs again.
+
+    Its hash parts the rows of one input partition, and its partition parts identical rows.
+    """
+    hashable = quoted_list(name for name, kind in table.dtypes if "<" not in kind)
+    return f"pmod(hash(spark_partition_id(), struct({hashable})), {_n_salts(table)})"
+
+
 def _salt_left(
     left: DataFrame, right: DataFrame, keys: Mapping[str, str], hot: HotKeys
 ) -> tuple[DataFrame, DataFrame]:
-    """Deal hot left rows out over the salts, and copy their right rows to every salt.
-
-    The salt is the row's input partition: unlike a hash it separates identical rows, and unlike
-    a random number it comes out the same when a lost task runs again.
-    """
+    """Deal hot left rows out over the salts, and copy their right rows to every salt."""
     n_salts, left_types = _n_salts(left), dict(left.dtypes)
     # Equal numbers of different types hash differently.
     as_left = {
         f"_as_left_{no}": f"try_cast({quoted(other)} AS {left_types[name]})"
         for no, (name, other) in enumerate(keys.items())
     }
-    salt = f"if({hot.test(list(keys))}, spark_partition_id() % {n_salts}, 0)"
+    salt = f"if({hot.test(list(keys))}, {_salt(left)}, 0)"
     every_salt = f"explode(sequence(0, if({hot.test(list(as_left))}, {n_salts - 1}, 0)))"
     return (
         derive(left, _salt=salt),
@@ -180,7 +185,7 @@ def _salt_right(
     every_copy = f"explode(sequence(0, if(_is_copied, {n_salts - 1}, 0)))"
     return (
         derive(marked.drop(*keys.values()), _copy_no=every_copy),
-        derive(right, _right_copy_no=f"if({is_hot}, spark_partition_id() % {n_salts}, 0)"),
+        derive(right, _right_copy_no=f"if({is_hot}, {_salt(right)}, 0)"),
     )
 
 
@@ -223,6 +228,21 @@ def with_totals(table: DataFrame, keys: Sequence[str], /, **totals: str) -> Data
     return keyed_join(table, table.groupBy(*map(quoted, keys)).agg(*named(**totals)), keys)
 
 
+def covering_ranges(keys: DataFrame, column: str, n_ranges: int = 32) -> Callable[[str], str]:
+    """A filter, for any column name, that lets through at least the given integer keys and null.
+
+    Unlike a semi join, a few ranges reach the scan and let it skip files. One far-off key adds a
+    range of its own and does not widen the others.
+    """
+    key = quoted(column)
+    low, high = keys.selectExpr(f"min({key})", f"max({key})").first()
+    step = 1 if low is None else (high - low) // n_ranges + 1
+    ranges = keys.where(f"{key} IS NOT NULL").groupBy(F.expr(f"{key} DIV {step}"))
+    ends = sorted(ranges.agg(F.min(key), F.max(key)).collect())
+    tests = ["IS NULL", *(f"BETWEEN {first} AND {last}" for _, first, last in ends)]
+    return lambda name: " OR ".join(f"{quoted(name)} {test}" for test in tests)
+
+
 def key_matches(left: DataFrame, right: DataFrame, on: JoinKeys) -> DataFrame:
     """Every key of either side under its left names, with its ``n_left`` and ``n_right`` rows.
 

@@ -9,13 +9,18 @@ from pyspark.sql import DataFrame
 from gridlake.functions.expressions import named, quoted, quoted_list
 from gridlake.operators.columns import keep_columns
 
+EARLIEST = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+
 
 def latest_per_key(table: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The one row per key that is greatest in ``order``, which must not be null.
+    """The one row per key that is greatest in ``order``. Null is least, and of ties any one stays.
 
     This is an aggregation, so each task passes on one row per key however many versions or
     copies it saw, and columns that nobody uses are never read.
     """
-    rank = quoted(order[0]) if len(order) == 1 else f"struct({quoted_list(order)})"
+    rank = f"struct({quoted_list(order)})"
+    # A plain time, unlike a struct, lets Spark aggregate by hashing.
+    if len(order) == 1 and dict(table.dtypes)[order[0]] == "timestamp_ntz":
+        rank = f"coalesce({quoted(order[0])}, {EARLIEST})"
     values = {n: f"max_by({quoted(n)}, {rank})" for n in table.columns if n not in keys}
     return keep_columns(table.groupBy(*map(quoted, keys)).agg(*named(**values)), table.columns)

@@ -111,3 +111,9 @@ def test_key_matches_count_both_sides(spark):
     right = spark.createDataFrame([(None,), (None,), ("b",)], "other string")
     matches = key_matches(left, right, {"k": "other"})
     assert rows_of(matches) == [("a", 2, 0), ("b", 0, 1), (None, 1, 2)]
+
+
+def test_a_hot_key_from_one_partition_reaches_several_tasks(spark, as_if_large, many_partitions):
+    facts = spark.range(0, 2000, 1, 1).selectExpr("id", "'hot' AS k")
+    lookup = spark.range(2).selectExpr("if(id = 0, 'hot', 'cold') AS k", "id AS v")
+    assert largest_partition_share(left_join(facts, lookup, ["k"])) < 0.5

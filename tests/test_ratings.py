@@ -46,6 +46,13 @@ def test_partners_are_counted_once_across_groups(groups, memberships):
     assert rows_of(partner_counts(memberships)) == sorted((m, len(met[m]) - 1) for m in met)
 
 
+def test_a_giant_group_that_recurs_is_never_paired(spark):
+    recurring = spark.range(100_000).selectExpr("id DIV 5000 AS group", "id % 5000 AS member")
+    aside = spark.sql("SELECT -1L AS group, explode(array(0L, 5000L)) AS member")
+    counts = partner_counts(recurring.union(aside)).groupBy("n_partners").count()
+    assert rows_of(counts) == [(1, 1), (4999, 4999), (5000, 1)]
+
+
 def test_long_chains_are_connected_across_batches(spark):
     nodes = [f"n{no}" for no in Random(1).sample(range(10_000), 300)]
     chains = [nodes[:250], nodes[250:298], nodes[298:]]

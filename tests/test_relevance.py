@@ -159,3 +159,9 @@ def test_categorical_information_lies_between_nothing_and_the_label(spark):
         ("telling_gap", 2, pytest.approx(entropy)),
         ("unrelated", 2, pytest.approx(0)),
     ]
+
+
+def test_ranks_tell_huge_integers_apart(spark):
+    table = spark.range(50).selectExpr("id", f"id + {2**62} AS shifted", f"-id - {2**62} AS target")
+    scores = rank_correlation(table, "target").select("column_name", "spearman")
+    assert rows_of(scores) == [("id", -1.0), ("shifted", -1.0), ("target", 1.0)]
