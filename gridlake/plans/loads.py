@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,11 @@ from gridlake.operators.columns import derive
 from gridlake.operators.joins import keyed_join
 from gridlake.operators.skew import repeat_rows, use_all_cores
 from gridlake.plans.racing import ENTRY, SEASON_OR_ZERO, current_entries, in_range
+from gridlake.sources import files
 from gridlake.sources.catalog import load_table
 from gridlake.sources.csv_files import read_written_csv, write_csv
 from gridlake.sources.layer import Layer
-from gridlake.workspace import checkpointed, scratch_folder
+from gridlake.workspace import checkpointed, output_folder
 
 RELOADED_SEASON = 2024
 
@@ -58,15 +61,29 @@ def store_by_season(race_results: DataFrame, path: str) -> None:
     by_season.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
 
 
+def results_of_season(race_results: DataFrame, season: int) -> DataFrame:
+    """One season's rows, or the undated ones for season 0. The filter reaches the scan."""
+    dated = f"race_date BETWEEN DATE '{season:04d}-01-01' AND DATE '{season:04d}-12-31'"
+    return race_results.where(dated if season else "race_date IS NULL")
+
+
 def reload_season(race_results: DataFrame, path: str, season: int) -> None:
-    """Replace one season's folder by that season's current results. No other file is touched."""
-    current = current_entries(race_results.where(f"{SEASON_OR_ZERO} = {season:d}"))
-    current.write.parquet(f"{path}/season={season:d}", mode="overwrite")
+    """Replace one season's folder by that season's current results. No other file is touched.
+
+    The rows are written to a hidden folder and then swapped in, so a failed write changes nothing.
+    The old rows stay in another hidden folder, for the owner of the table to restore or expire.
+    """
+    spark, live = race_results.sparkSession, f"{path}/season={season:d}"
+    hidden = f"{path}/.season={season:d}-{uuid.uuid4().hex}"
+    current_entries(results_of_season(race_results, season)).write.parquet(f"{hidden}/new")
+    if files.exists(spark, live):
+        files.rename(spark, live, f"{hidden}/replaced")
+    files.rename(spark, f"{hidden}/new", live)
 
 
 def validated_results_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the results into silver and quarantine, and give the verdict on every row."""
-    root = scratch_folder(spark, "layers")
+    root = output_folder(spark)
     accepted, rejected = load_valid_results(
         load_table(spark, data_dir, "race_results"),
         load_table(spark, data_dir, "circuits_metadata"),
@@ -80,7 +97,7 @@ def validated_results_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the results by season, reload 2024 alone, and count every championship."""
     race_results = load_table(spark, data_dir, "race_results")
-    path = scratch_folder(spark, "results-by-season")
+    path = output_folder(spark, "results-by-season")
     store_by_season(race_results, path)
     reload_season(race_results, path, RELOADED_SEASON)
     stored = spark.read.schema(derive(race_results, season=SEASON_OR_ZERO).schema).parquet(path)
@@ -97,6 +114,6 @@ def season_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 def results_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the results as CSV and read them back. Only empty text changes: it becomes null."""
     race_results = load_table(spark, data_dir, "race_results")
-    path = scratch_folder(spark, "results-export")
+    path = output_folder(spark, "results-export")
     write_csv(use_all_cores(race_results, by="race_id"), path)
     return read_written_csv(spark, path, race_results.schema)

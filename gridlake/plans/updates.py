@@ -6,15 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlake.functions.expressions import named
+from gridlake.functions.expressions import named, quoted
 from gridlake.operators.columns import derive, stack_tables
-from gridlake.operators.joins import keyed_join
-from gridlake.plans.master import build_master, with_race_round
-from gridlake.plans.racing import ENTRY, current_entries
+from gridlake.operators.joins import covering_ranges, keyed_join
+from gridlake.plans.master import MASTER, build_master, with_race_round
+from gridlake.plans.racing import ENTRY, current_entries, race_championships
 from gridlake.plans.silver import clean_datasets
 from gridlake.sources.catalog import DATASET_KEYS, load_datasets, load_table
 from gridlake.sources.keyed_table import KeyedTable
-from gridlake.workspace import checkpointed, scratch_folder
+from gridlake.workspace import output_folder, run_together, written
 
 OUTCOME = ["position", "points", "finish_status"]
 
@@ -25,6 +25,9 @@ AMENDMENT_BATCHES = 3
 PUBLISHED_DATASETS = ("race_results", "qualifying_results")
 FIRST_BUILD_AT = "TIMESTAMP_NTZ '2024-07-01 00:00:00'"
 
+# The first build is cut into this many ranges of races. Later races open further ones.
+RACE_RANGES = 16
+
 
 class AmendedResults:
     """Stored results that later rulings set or remove.
@@ -37,26 +40,27 @@ class AmendedResults:
         self._table = KeyedTable(spark, folder, ENTRY)
 
     def start(self, race_results: DataFrame) -> None:
-        """Store the current published results, unless the table has been started before."""
-        unamended = current_entries(race_results).selectExpr(
-            *ENTRY,
-            *OUTCOME,
-            "CAST(NULL AS timestamp_ntz) AS decided_at",
-            "bigint(NULL) AS amendment_id",
-            "false AS removed",
-        )
-        self._table.replace(unamended, version=0)
+        """Store the current published results whole, unless the table has been started before."""
+        if not self._table.version():
+            unruled = {"decided_at": "CAST(NULL AS timestamp_ntz)", "amendment_id": "bigint(NULL)"}
+            self._table.replace(derive(current_entries(race_results), **unruled, removed="false"))
 
     def merge(self, amendments: DataFrame) -> None:
-        """Apply one batch of rulings, as a whole or not at all."""
+        """Apply one batch of rulings, as a whole or not at all.
+
+        A ruling decides only the outcome. The entry's other columns stay, even through a removal,
+        and are null for an entry that was never published.
+        """
+        columns = self._table.read().columns
         rulings = amendments.where("change_kind IN ('set', 'remove')").selectExpr(
             *ENTRY, *OUTCOME, *RULING_ORDER, "change_kind = 'remove' AS removed"
         )
-        self._table.upsert(rulings, RULING_ORDER)
+        values = [quoted(n) if n in rulings.columns else f"replaced.{quoted(n)}" for n in columns]
+        self._table.replace(self._table.newer_rows(rulings, RULING_ORDER).selectExpr(*values))
 
     def read(self) -> DataFrame:
         """The standing result of every entry, with the ``amendment_id`` that set it, if any."""
-        return self._table.read().where("NOT removed").select(*ENTRY, *OUTCOME, "amendment_id")
+        return self._table.read().where("NOT removed").drop("decided_at", "removed")
 
 
 def batches_by_arrival(amendments: DataFrame, n_batches: int) -> list[DataFrame]:
@@ -71,38 +75,74 @@ def batches_by_arrival(amendments: DataFrame, n_batches: int) -> list[DataFrame]
 def refresh_races(master: KeyedTable, silver: Mapping[str, DataFrame], races: DataFrame) -> None:
     """Rebuild the master rows of the given ``race_id`` values, and write no others.
 
-    Versions are only ever added to the inputs, so a race that has master rows keeps some.
+    Versions are only ever added to the inputs, so a race that has master rows keeps some. Each
+    input is scanned once, and only where it holds the ranges of these races.
     """
-    races = with_race_round(races)
-    inputs = dict(silver)
-    for name, (first_key, *_) in DATASET_KEYS.items():
-        if first_key in races.columns:
-            inputs[name] = keyed_join(silver[name], races, [first_key], "left_semi")
-    master.replace(build_master(inputs))
+    in_ranges, races = covering_ranges(races, "race_id"), with_race_round(races)
+    race_keys = {name: keys[0] for name, keys in DATASET_KEYS.items() if keys[0] in races.columns}
+
+    def own_rows(name: str) -> DataFrame:
+        key = race_keys[name]
+        return written(keyed_join(silver[name].where(in_ranges(key)), races, [key], "left_semi"))
+
+    inputs = dict(zip(race_keys, run_together(master.spark, own_rows, race_keys)))
+    master.replace(build_master({**silver, **inputs}))
 
 
 def result_amendments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the rulings into the stored results batch by batch, the first batch twice."""
-    results = AmendedResults(spark, scratch_folder(spark, "amended-results"))
+    results = AmendedResults(spark, output_folder(spark, "amended-results"))
     results.start(load_table(spark, data_dir, "race_results"))
     amendments = load_table(spark, data_dir, "result_amendments")
     batches = batches_by_arrival(amendments, AMENDMENT_BATCHES)
     for batch in [*batches, batches[0]]:
         results.merge(batch)
-    return results.read()
+    return results.read().select(*ENTRY, *OUTCOME, "amendment_id")
+
+
+def amended_championship_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every championship's driver and team table, before and after all rulings."""
+    published = load_table(spark, data_dir, "race_results")
+    results = AmendedResults(spark, output_folder(spark, "amended-results"))
+    results.start(published)
+    results.merge(load_table(spark, data_dir, "result_amendments"))
+    races = race_championships(published).toDF("race_id", "usual")
+    after = derive(
+        keyed_join(results.read(), races, ["race_id"]),
+        championship_id="coalesce(championship_id, usual)",
+    )
+    entries = stack_tables(
+        table.selectExpr(
+            *("championship_id", "points", "position", f"'{side}' AS side"),
+            "stack(2, 'driver', driver_name, 'team', team) AS (kind, name)",
+        )
+        for side, table in {"before": current_entries(published), "after": after}.items()
+    )
+    totals, columns = {}, ["championship_id", "kind", "name"]
+    for side in ("before", "after"):
+        points, wins = f"points_{side}", f"wins_{side}"
+        totals[points] = f"sum(coalesce(points, 0)) FILTER (WHERE side = '{side}')"
+        totals[wins] = f"sum(int(position <=> 1)) FILTER (WHERE side = '{side}')"
+        order = f"ORDER BY {points} DESC, {wins} DESC"
+        rank = f"rank() OVER (PARTITION BY championship_id, kind {order})"
+        columns += [points, wins, f"if({points} IS NULL, NULL, bigint({rank})) AS place_{side}"]
+    tables = entries.where("name IS NOT NULL").groupBy(*columns[:3]).agg(*named(**totals))
+    return tables.selectExpr(*columns)
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold as of mid-2024, refresh the races with later rows, and count every race."""
     silver = clean_datasets(load_datasets(spark, data_dir))
-    master = KeyedTable(spark, f"{scratch_folder(spark, 'layers')}/gold/master_table", ["race_id"])
+    first, last = silver["race_results"].selectExpr("min(race_id)", "max(race_id)").first()
+    span = None if first is None else (last - first) // RACE_RANGES + 1
+    master = KeyedTable(spark, output_folder(spark, MASTER), ["race_id"], key_span=span)
     is_early = f"published_at < {FIRST_BUILD_AT}"
     early = {name: silver[name].where(is_early) for name in PUBLISHED_DATASETS}
     master.replace(build_master(silver | early))
     before = master.read().groupBy("race_id").agg(*named(rows_before="count(*)"))
 
     arrivals = (silver[n].where(f"NOT {is_early}").select("race_id") for n in PUBLISHED_DATASETS)
-    touched = checkpointed(stack_tables(arrivals).distinct())
+    touched = written(stack_tables(arrivals).distinct())
     refresh_races(master, silver, touched)
 
     totals = {

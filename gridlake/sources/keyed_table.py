@@ -2,119 +2,190 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridlake.functions.expressions import named, quoted, quoted_list
-from gridlake.operators.columns import derive, keep_columns, stack_tables
+from gridlake.operators.columns import derive, keep_columns
 from gridlake.operators.joins import keyed_join
 from gridlake.operators.versions import latest_per_key
 from gridlake.sources import files
-from gridlake.sources.layer import Layer, MissingTable
+from gridlake.sources.layer import MissingTable
 
-VERSION_FOLDER = re.compile(r"(?P<name>(?P<version>\d+)-(?:snapshot|changes))\.parquet")
+RECEIPT = re.compile(r"(\d+)\.json")
+
+
+class Batch(NamedTuple):
+    """One of the rising, numbered updates of a writer such as a streaming query."""
+
+    writer: str
+    number: int
+
+    @classmethod
+    def of_stream(cls, rows: DataFrame, batch_id: int) -> Batch:
+        """The batch that ``foreachBatch`` is handing over. A new checkpoint is a new writer."""
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not query_id:
+            raise RuntimeError("no streaming query is running on this thread")
+        return cls(query_id, batch_id)
+
+
+# Stands for all updates that name no batch.
+BY_HAND = Batch("by-hand", 0)
+
+
+@dataclass
+class _Receipt:
+    """One finished version: each part's live writes, oldest first, and each writer's last batch."""
+
+    schema: dict
+    part_of_row: str
+    parts: dict[str, list[str]] = field(default_factory=dict)
+    applied: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A snapshot followed by numbered sets of changes, each a table of its own in ``folder``.
+    """A table in ``folder``, cut into parts by its first key, with versions numbered from 1.
 
-    A key's rows are those of the newest version that has the key. An update therefore writes only
-    the changed rows and touches no existing file, and it is invisible until it has finished.
-    After ``max_change_sets`` updates the next one is stored as a new snapshot, which keeps reads
-    short. Versions before the newest snapshot are left for the owner of the folder to expire.
-    There must be one writer at a time.
+    A key's rows are those of the newest write that has the key. An update therefore writes only the
+    changed rows, touches no existing file, and is invisible until its receipt is stored. A part
+    that has gathered ``max_change_sets`` is rewritten by the next update, which keeps reads short.
+    Old writes are left for the owner of the folder to expire. There must be one writer at a time.
+
+    Parts are ranges of ``key_span`` values of an integer key, which suits keys that rise with time.
+    Without a span they are hash buckets, as many as the session has shuffle partitions. The first
+    write fixes the parts for good.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
     max_change_sets: int = 32
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before the given version."""
-        versions = self._live_versions(before)
-        if not versions:
+    key_span: int | None = None
+
+    def version(self) -> int:
+        """The number of finished updates."""
+        found = map(RECEIPT.fullmatch, files.list_names(self.spark, f"{self.folder}/_receipts"))
+        return max((int(name[1]) for name in found if name), default=0)
+
+    def last_batches(self) -> list[Batch]:
+        """The latest stored batch of everyone who has written to the table."""
+        receipt = self._receipt()
+        return [Batch(*batch) for batch in receipt.applied.items()] if receipt else []
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it is, or as of a version. Only parts that have changes need a join."""
+        receipt = self._receipt(version)
+        if not receipt:
             raise MissingTable(f"nothing is stored in {self.folder}")
-        return self._merged(versions, F.lit(True))
+        settled = {part for part, writes in receipt.parts.items() if len(writes) == 1}
+        changed = self._merged(receipt, receipt.parts.keys() - settled)
+        return self._merged(receipt, settled).unionByName(changed)
 
-    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+    def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The stored rows of the keys in ``wanted``, which has the columns of this table.
 
-        Only the wanted range of the first key is read, so a batch about recent races skips the
-        files and pages that hold the history.
+        Only those keys' parts are read, and other keys' rows are dropped before writes are merged.
         """
-        versions, key = self._live_versions(before), quoted(self.keys[0])
-        if not versions:
+        receipt, key = self._receipt(version), quoted(self.keys[0])
+        if not receipt:
             return wanted.limit(0)
-        low, high = wanted.selectExpr(f"min({key})", f"max({key})").first()
-        in_range = F.col(key).between(low, high) | F.col(key).isNull()
-        return keyed_join(self._merged(versions, in_range), wanted, self.keys, "left_semi")
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the only rows of their keys.
-
-        A ``version`` that is already stored is left alone, so a stream that passes its batch id
-        applies each batch once. Without one, the rows become the next version.
-        """
-        versions = self._live_versions()
-        latest = max(versions, default=-1)
-        version = latest + 1 if version is None else version
-        if version <= latest:
+        parts, low, high = wanted.selectExpr(
+            f"collect_set(string({receipt.part_of_row}))", f"min({key})", f"max({key})"
+        ).first()
+        merged = self._merged(receipt, parts, wanted)
+        return merged.where(F.col(key).between(low, high) | F.col(key).isNull())
+
+    def written_by(self, version: int) -> DataFrame:
+        """The rows that a version wrote: those it changed, and the rest of any rewritten part."""
+        receipt = self._receipt(version)
+        newest = ((part, writes[-1]) for part, writes in receipt.parts.items())
+        own = [(part, write) for part, write in newest if write.startswith(f"{version:010d}")]
+        return self._scan(receipt, own).drop("_write")
+
+    def replace(self, rows: DataFrame, batch: Batch = BY_HAND) -> None:
+        """Make ``rows`` the only rows of their keys, unless this very batch is stored already."""
+        version = self.version()
+        receipt = self._receipt(version) or _Receipt(rows.schema.jsonValue(), self._parting(rows))
+        last = receipt.applied.get(batch.writer, -1)
+        if batch.number < last:
+            raise ValueError(f"{self.folder} already holds batch {last}, which follows {batch}")
+        if batch.number == last and batch != BY_HAND:
             return
-        if len(versions) > self.max_change_sets:
-            rows = keyed_join(self.read(), rows, self.keys, "left_anti").unionByName(rows)
-        kind = "changes" if 0 < len(versions) <= self.max_change_sets else "snapshot"
-        self._layer.save(f"{version:010d}-{kind}", rows.sortWithinPartitions(quoted(self.keys[0])))
 
-    def newer_rows(
-        self, rows: DataFrame, order: Sequence[str], before: int | None = None
-    ) -> DataFrame:
+        full = [part for part, live in receipt.parts.items() if len(live) > self.max_change_sets]
+        if full:
+            others = keyed_join(self._merged(receipt, full), rows, self.keys, "left_anti")
+            rows = others.unionByName(rows)
+            receipt.parts |= {part: [] for part in full}
+        write = f"{version + 1:010d}-{uuid.uuid4().hex}"
+        path = f"{self.folder}/_write={write}"
+        parted = derive(rows, _part=receipt.part_of_row).hint("rebalance", "_part")
+        parted.sortWithinPartitions("_part", quoted(self.keys[0])).write.parquet(
+            path, partitionBy="_part"
+        )
+        for name in files.list_names(self.spark, path):
+            if name.startswith("_part="):
+                receipt.parts.setdefault(name.removeprefix("_part="), []).append(write)
+        receipt.applied[batch.writer] = batch.number
+        files.write_text(self.spark, self._receipt_path(version + 1), json.dumps(asdict(receipt)))
+
+    def newer_rows(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Per key, the latest of ``rows`` by ``order``, if it is later than the stored row.
 
         The stored row comes along as the struct ``replaced``, which is null for a new key.
         """
-        stored = self.lookup(rows, before).selectExpr(
-            *map(quoted, self.keys), f"struct({quoted_list(rows.columns)}) AS replaced"
-        )
+        stored = self.lookup(rows).selectExpr(*map(quoted, self.keys), "struct(*) AS replaced")
         old_order = ", ".join(f"replaced.{quoted(name)}" for name in order)
         is_newer = F.expr(f"replaced IS NULL OR struct({quoted_list(order)}) > struct({old_order})")
         latest = latest_per_key(rows, self.keys, order)
         return keyed_join(latest, stored, self.keys, "left").where(is_newer)
 
-    def upsert(self, rows: DataFrame, order: Sequence[str], version: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, order: Sequence[str], batch: Batch = BY_HAND) -> None:
         """Keep the latest row per key by ``order``. Repeated and outdated rows change nothing."""
-        self.replace(keep_columns(self.newer_rows(rows, order), rows.columns), version)
+        self.replace(keep_columns(self.newer_rows(rows, order), rows.columns), batch)
 
-    @property
-    def _layer(self) -> Layer:
-        return Layer(self.spark, self.folder)
+    def _parting(self, rows: DataFrame) -> str:
+        key = f"CAST({quoted(self.keys[0])} AS {dict(rows.dtypes)[self.keys[0]]})"
+        if self.key_span:
+            return f"coalesce({key} DIV {self.key_span:d}, 0)"
+        return f"pmod(xxhash64({key}), {self.spark.conf.get('spark.sql.shuffle.partitions')})"
 
-    def _merged(self, versions: Mapping[int, str], key_filter: Column) -> DataFrame:
-        snapshot, *changes = (
-            derive(self._layer.load(name).where(key_filter), _version=f"{version}L")
-            for version, name in versions.items()
-        )
+    def _merged(
+        self, receipt: _Receipt, parts: Iterable[str], wanted: DataFrame | None = None
+    ) -> DataFrame:
+        def scan(folders: Sequence[tuple[str, str]]) -> DataFrame:
+            rows = self._scan(receipt, folders)
+            return rows if wanted is None else keyed_join(rows, wanted, self.keys, "left_semi")
+
+        folders = [(part, write) for part in parts for write in receipt.parts.get(part, ())]
+        changes = [(part, write) for part, write in folders if write != receipt.parts[part][0]]
         if not changes:
-            return snapshot.drop("_version")
-        changed = stack_tables(changes)
-        newest = changed.groupBy(*map(quoted, self.keys)).agg(*named(_newest="max(_version)"))
-        rows = keyed_join(snapshot.unionByName(changed), newest, self.keys, "left")
-        return rows.where("_newest IS NULL OR _version = _newest").drop("_version", "_newest")
-
-    def _live_versions(self, before: int | None = None) -> dict[int, str]:
-        """The newest finished snapshot and the finished changes after it, oldest first."""
-        live = {}
-        for entry in reversed(files.list_names(self.spark, self.folder)):
-            found = VERSION_FOLDER.fullmatch(entry)
-            if not found or (before is not None and int(found["version"]) >= before):
-                continue
-            if self._layer.holds(found["name"]):
-                live[int(found["version"])] = found["name"]
-                if found["name"].endswith("snapshot"):
-                    break
-        return dict(sorted(live.items()))
+            return scan(folders).drop("_write")
+        newest = scan(changes).groupBy(*map(quoted, self.keys)).agg(*named(_newest="max(_write)"))
+        rows = keyed_join(scan(folders), newest, self.keys, "left")
+        return rows.where("_newest IS NULL OR _write = _newest").drop("_write", "_newest")
+
+    def _scan(self, receipt: _Receipt, folders: Sequence[tuple[str, str]]) -> DataFrame:
+        schema = StructType.fromJson(receipt.schema).add("_write", "string").add("_part", "long")
+        paths = [f"{self.folder}/_write={write}/_part={part}" for part, write in folders]
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        return reader.parquet(*paths).drop("_part")
+
+    def _receipt(self, version: int | None = None) -> _Receipt | None:
+        version = self.version() if version is None else version
+        if not version:
+            return None
+        return _Receipt(**json.loads(files.read_text(self.spark, self._receipt_path(version))))
+
+    def _receipt_path(self, version: int) -> str:
+        return f"{self.folder}/_receipts/{version:010d}.json"

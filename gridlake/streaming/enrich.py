@@ -19,7 +19,7 @@ from gridlake.plans.racing import ENTRY, SEASON, load_results_with_qualifying
 from gridlake.sources.catalog import load_table
 from gridlake.streaming.copies import first_copies
 from gridlake.streaming.replay import replay
-from gridlake.workspace import scratch_folder
+from gridlake.workspace import output_folder
 
 # How long after a qualifying version a result may come out and still be paired with it.
 PAIRING_HOURS = 72
@@ -103,7 +103,7 @@ def stream_gold_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     race_results = load_table(spark, data_dir, "race_results")
     (hot_drivers,) = find_hot_keys(race_results, ["driver_name"])
     return _backfill(
-        f"{scratch_folder(spark, 'layers')}/gold/enriched_results",
+        output_folder(spark, "enriched-results"),
         lambda results: enriched_results(results, circuits, careers, hot_drivers),
         race_results,
     )
@@ -112,7 +112,7 @@ def stream_gold_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_qualifying_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the results stream to the qualifying stream and return the stored pairs."""
     return _backfill(
-        scratch_folder(spark, "grid-and-finish"),
+        output_folder(spark, "grid-and-finish"),
         grid_and_finish_pairs,
         load_table(spark, data_dir, "race_results"),
         load_table(spark, data_dir, "qualifying_results"),
@@ -121,7 +121,7 @@ def stream_qualifying_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_podium_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the seasons before 2024, then score the qualifying stream from 2024 on."""
-    root = scratch_folder(spark, "podium-scoring")
+    root = output_folder(spark, "podium-scoring")
     results = derive(classified(load_results_with_qualifying(spark, data_dir)), season=SEASON)
     training = with_label(results.where(f"season < {HELD_OUT_SEASON}"))
     fitted = fit_podium_model(training, QUALIFYING_INPUTS)

@@ -8,10 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from gridlake.functions.expressions import named
 from gridlake.plans.racing import in_range
 from gridlake.sources.catalog import load_table
-from gridlake.sources.keyed_table import KeyedTable
+from gridlake.sources.keyed_table import Batch, KeyedTable
 from gridlake.streaming.copies import first_copies
 from gridlake.streaming.replay import replay
-from gridlake.workspace import checkpointed, scratch_folder
+from gridlake.workspace import checkpointed, output_folder
 
 DAY = "CAST(published_at AS date)"
 
@@ -25,7 +25,11 @@ FAULTS = {
 
 
 def keep_daily_health(results: DataFrame, report: KeyedTable) -> DataStreamWriter:
-    """Keep each day's rows, copies and faults in ``report``, keyed by ``published_on``."""
+    """Keep each day's rows, copies and faults in ``report``, keyed by ``published_on``.
+
+    The counts live in the stream's checkpoint and would overwrite anyone else's. So a report that
+    was written by hand, or from another checkpoint, is refused.
+    """
     arrivals = results.select(*named(published_on=DAY, is_arrival="true", **FAULTS))
     firsts = first_copies(results).select(*named(published_on=DAY, is_arrival="false"))
     days = (
@@ -41,15 +45,18 @@ def keep_daily_health(results: DataFrame, report: KeyedTable) -> DataStreamWrite
     )
 
     def update(changed_days: DataFrame, batch_id: int) -> None:
+        batch = Batch.of_stream(changed_days, batch_id)
+        if any(other.writer != batch.writer for other in report.last_batches()):
+            raise ValueError(f"{report.folder} holds counts of another writer; use a new folder")
         # The batch must be computed even if the report already has it, or its state is not saved.
-        report.replace(checkpointed(changed_days), batch_id)
+        report.replace(checkpointed(changed_days), batch)
 
     return days.writeStream.outputMode("update").foreachBatch(update)
 
 
 def stream_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the results through the health checks and return the report."""
-    report = KeyedTable(spark, scratch_folder(spark, "daily-health"), ["published_on"])
+    report = KeyedTable(spark, output_folder(spark, "daily-health"), ["published_on"])
     race_results = load_table(spark, data_dir, "race_results")
     replay(lambda results: keep_daily_health(results, report), race_results)
     return report.read()

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridlake.functions.expressions import named
-from gridlake.operators.columns import derive
+from gridlake.sources import files
 from gridlake.sources.catalog import load_table
 from gridlake.sources.deliveries import QUARANTINE_COLUMNS, records
-from gridlake.sources.keyed_table import KeyedTable
+from gridlake.sources.keyed_table import Batch, KeyedTable
 from gridlake.streaming.replay import replay
-from gridlake.workspace import checkpointed, scratch_folder
+from gridlake.workspace import checkpointed, output_folder
 
 IS_STORED = "line_no > 1 AND reason IS NULL"
 IS_REJECTED = "line_no > 1 AND reason IS NOT NULL"
@@ -23,21 +25,37 @@ def land_files(
     """Append each file's records to its dataset's folder, once, and enter it in the ledger.
 
     Records keep their cells as text next to the file's header; ``typed_columns`` types them.
-    Every batch writes folders of its own, which it overwrites if it has to run again. The ledger,
-    keyed by ``file_id``, is written last and decides which files have been seen.
+    The ledger, keyed by ``file_id``, decides which files have been seen. A batch is written to a
+    hidden folder, entered in the ledger, and only then moved into view. So the two agree wherever
+    a crash falls, even if the stream then starts on a new checkpoint.
     """
+    spark = deliveries.sparkSession
+
+    def staged(folder: str, batch: Batch) -> str:
+        return f"{folder}/_staged/{batch.writer}-{batch.number}"
+
+    def stage(rows: DataFrame, folder: str, batch: Batch) -> None:
+        rows.write.parquet(staged(folder, batch), mode="overwrite", partitionBy="dataset")
 
-    def append(rows: DataFrame, folder: str, batch_id: int) -> None:
-        writer = derive(rows, batch=f"{batch_id}L").write.partitionBy("dataset", "batch")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
+    def publish() -> None:
+        for folder, batch in product((bronze_dir, quarantine_dir), ledger.last_batches()):
+            for name in files.list_names(spark, staged(folder, batch)):
+                if name.startswith("dataset="):
+                    files.make_folder(spark, f"{folder}/{name}")
+                    visible = f"{folder}/{name}/batch={batch.writer}-{batch.number}"
+                    files.rename(spark, f"{staged(folder, batch)}/{name}", visible)
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        seen = ledger.lookup(batch.select("file_id")).select("file_id")
-        new_files = batch.join(seen, "file_id", "left_anti").dropDuplicates(["file_id"])
+    def land(arrived: DataFrame, batch_id: int) -> None:
+        batch = Batch.of_stream(arrived, batch_id)
+        publish()
+        if batch in ledger.last_batches():
+            return
+        seen = ledger.lookup(arrived.select("file_id")).select("file_id")
+        new_files = arrived.join(seen, "file_id", "left_anti").dropDuplicates(["file_id"])
         lines = checkpointed(records(new_files, header_lines=True))
         stored = lines.where(IS_STORED).select("file_id", "line_no", "dataset", "header", "cells")
-        append(stored, bronze_dir, batch_id)
-        append(lines.where(IS_REJECTED).select(*QUARANTINE_COLUMNS), quarantine_dir, batch_id)
+        stage(stored, bronze_dir, batch)
+        stage(lines.where(IS_REJECTED).select(*QUARANTINE_COLUMNS), quarantine_dir, batch)
         entries = lines.groupBy("file_id", "dataset").agg(
             *named(
                 n_stored=f"count_if({IS_STORED})",
@@ -45,14 +63,15 @@ def land_files(
                 n_null_cells=f"sum(if({IS_STORED}, size(header) - size(array_compact(cells)), 0))",
             )
         )
-        ledger.replace(entries, batch_id)
+        ledger.replace(entries, batch)
+        publish()
 
     return deliveries.writeStream.foreachBatch(land)
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered files into bronze and return the ledger."""
-    root = scratch_folder(spark, "layers")
+    root = output_folder(spark)
     ledger = KeyedTable(spark, f"{root}/ledger", ["file_id"])
     replay(
         lambda deliveries: land_files(deliveries, f"{root}/bronze", f"{root}/quarantine", ledger),

@@ -1,7 +1,8 @@
 """Tables that follow the stream of results through its repeats, corrections and late rows.
 
-The stored tables are the only state, so nothing grows inside Spark. A batch shuffles and writes
-just the keys that it touches.
+The stored tables are the only state, so nothing grows inside Spark. A batch reads just the parts
+that hold its keys, and writes just the keys that it changes. The tables may be loaded beforehand or
+changed between batches, and a stream may start again on a new checkpoint.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from gridlake.operators.versions import latest_per_key
 from gridlake.plans.features import FORM_RACES
 from gridlake.plans.racing import ENTRY, ON_PODIUM
 from gridlake.sources.catalog import load_table
-from gridlake.sources.keyed_table import KeyedTable
+from gridlake.sources.keyed_table import Batch, KeyedTable
 from gridlake.streaming.replay import replay
-from gridlake.workspace import checkpointed, scratch_folder
+from gridlake.workspace import output_folder
 
 VERSION_ORDER = ["published_at"]
 
@@ -26,7 +27,7 @@ def keep_current_results(results: DataFrame, current: KeyedTable) -> DataStreamW
     """Keep the latest version of every entry in ``current``, which is keyed by race and driver."""
     versions = _versions(results, "team", "position", "points", "finish_status")
     return versions.writeStream.foreachBatch(
-        lambda batch, batch_id: current.upsert(batch, VERSION_ORDER, batch_id)
+        lambda rows, number: current.upsert(rows, VERSION_ORDER, Batch.of_stream(rows, number))
     )
 
 
@@ -35,8 +36,9 @@ def keep_driver_totals(
 ) -> DataStreamWriter:
     """Keep each driver's sums in ``totals``, for :func:`driver_averages`.
 
-    ``counted``, keyed by race and driver, holds the version of each entry that is in the sums. A
-    correction takes that one out and puts itself in, so a career is never added up again.
+    ``counted``, keyed by race and driver, holds the latest version of each entry. The sums follow
+    that table update by update, whoever made them: a correction takes the old version out and puts
+    itself in, so a career is never added up again.
     """
     shares = {
         "races": "sign",
@@ -47,21 +49,17 @@ def keep_driver_totals(
     }
     sums = named(**{name: f"sum({name})" for name in shares})
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        # Reading ``counted`` as it was before the batch gives a repeated batch the same changes.
-        changes = checkpointed(counted.newer_rows(batch, VERSION_ORDER, before=batch_id))
-        moves = (
-            changes.selectExpr(
-                "driver_name",
-                """stack(2, 1L, position, points, -1L, replaced.position, replaced.points)
-                    AS (sign, position, points)""",
-            )
-            .where("position IS NOT NULL")
-            .select("driver_name", *named(**shares))
-        )
+    def add_up(version: int) -> None:
+        new = counted.written_by(version)
+        signed = derive(new, sign="1L").union(derive(counted.lookup(new, version - 1), sign="-1L"))
+        moves = signed.where("position IS NOT NULL").select("driver_name", *named(**shares))
         updated = moves.unionByName(totals.lookup(moves)).groupBy("driver_name").agg(*sums)
-        totals.replace(updated, batch_id)
-        counted.replace(changes.drop("replaced"), batch_id)
+        totals.replace(updated, Batch("counted", version))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        counted.upsert(batch, VERSION_ORDER, Batch.of_stream(batch, batch_id))
+        for version in range(dict(totals.last_batches()).get("counted", 0), counted.version()):
+            add_up(version + 1)
 
     return _versions(results, "position", "points").writeStream.foreachBatch(update)
 
@@ -88,7 +86,7 @@ def keep_last_races(results: DataFrame, last_races: KeyedTable) -> DataStreamWri
         # Spark applies the limit before it shuffles, however many rows one driver has.
         recency = "row_number() OVER (PARTITION BY driver_name ORDER BY race_id DESC)"
         latest = derive(entries, recency=recency).where(f"recency <= {FORM_RACES}")
-        last_races.replace(latest.drop("recency"), batch_id)
+        last_races.replace(latest.drop("recency"), Batch.of_stream(batch, batch_id))
 
     return _versions(results, "position", "points").writeStream.foreachBatch(update)
 
@@ -112,7 +110,7 @@ def _versions(results: DataFrame, *columns: str) -> DataFrame:
 
 def stream_current_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the results into a table of current results and return it."""
-    current = KeyedTable(spark, scratch_folder(spark, "current-results"), ENTRY)
+    current = KeyedTable(spark, output_folder(spark, "current-results"), ENTRY)
     race_results = load_table(spark, data_dir, "race_results")
     replay(lambda results: keep_current_results(results, current), race_results)
     return current.read()
@@ -120,7 +118,7 @@ def stream_current_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_driver_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the results into per-driver sums and return every driver's averages."""
-    root = scratch_folder(spark, "driver-summary")
+    root = output_folder(spark, "driver-summary")
     counted = KeyedTable(spark, f"{root}/counted", ENTRY)
     totals = KeyedTable(spark, f"{root}/totals", ["driver_name"])
     race_results = load_table(spark, data_dir, "race_results")
@@ -130,7 +128,7 @@ def stream_driver_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_driver_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the results into each driver's last five races and return the form over them."""
-    last_races = KeyedTable(spark, scratch_folder(spark, "last-races"), ["driver_name"])
+    last_races = KeyedTable(spark, output_folder(spark, "last-races"), ["driver_name"])
     race_results = load_table(spark, data_dir, "race_results")
     replay(lambda results: keep_last_races(results, last_races), race_results)
     return driver_form(last_races.read())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -10,9 +11,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import NumberFormatException, PySparkException
 
+from gridlake.functions.cells import ALL_MISSING_TOKENS
+from gridlake.sources.csv_faults import MalformedCsv
 from gridlake.sources.csv_files import read_csv, read_written_csv, write_csv
 from gridlake.sources.deliveries import read_deliveries, records
-from gridlake.sources.keyed_table import KeyedTable
+from gridlake.sources.keyed_table import Batch, KeyedTable
 from gridlake.sources.layer import IncompleteTable, Layer, MissingTable
 from tests.support import assert_same_table, failing, files_below, rows_of
 
@@ -128,7 +131,7 @@ def test_replacing_keys_writes_only_their_rows(spark, tmp_path):
     earlier_files = files_below(tmp_path)
     table.replace(keyed_rows(spark, ("a", 3), (None, 2), (None, 2), ("c", 1)))
     assert rows_of(table.read()) == [("a", 3), ("b", 1), ("c", 1), (None, 2), (None, 2)]
-    assert rows_of(table.read(before=1)) == [("a", 1), ("a", 2), ("b", 1), (None, 1)]
+    assert rows_of(table.read(version=1)) == [("a", 1), ("a", 2), ("b", 1), (None, 1)]
     assert earlier_files.items() < files_below(tmp_path).items()
 
 
@@ -143,10 +146,51 @@ def test_a_failed_update_leaves_the_table_whole(spark, tmp_path):
     assert_same_table(table.read(), update)
 
 
-def test_versions_apply_once_and_are_folded_into_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["k"], max_change_sets=2)
-    for version in range(5):
-        table.replace(keyed_rows(spark, ("all", version), (str(version), 0)), version)
-    table.replace(keyed_rows(spark, ("all", 99)), 2)
-    assert rows_of(table.read()) == [*((str(version), 0) for version in range(5)), ("all", 4)]
-    assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
+def test_a_batch_applies_once_and_parts_are_rewritten_one_by_one(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_change_sets=2, key_span=10)
+    table.replace(spark.range(30).selectExpr("id", "0 AS v"))
+    for number in range(4):
+        table.replace(spark.sql(f"SELECT 25L AS id, {number} AS v"), Batch("stream", number))
+    outdated = spark.sql("SELECT 25L AS id, 99 AS v")
+    table.replace(outdated, Batch("stream", 3))
+    with pytest.raises(ValueError, match="already holds batch 3"):
+        table.replace(outdated, Batch("stream", 2))
+    assert rows_of(table.read()) == [(n, 3 if n == 25 else 0) for n in range(30)]
+    assert folders_read(table.read()) == {(1, 0), (1, 1), (4, 2), (5, 2)}
+
+
+def folders_read(table):
+    found = (re.search(r"_write=(\d+)-\w+/_part=(\d+)", name) for name in table.inputFiles())
+    return {(int(folder[1]), int(folder[2])) for folder in found}
+
+
+@pytest.mark.parametrize("key_span", [None, 100])
+def test_an_old_and_a_new_key_read_only_their_parts(spark, tmp_path, key_span):
+    table = KeyedTable(spark, str(tmp_path), ["id"], key_span=key_span)
+    table.replace(spark.range(1000))
+    found = table.lookup(spark.sql("SELECT explode(array(3, 998)) AS id"))
+    assert rows_of(found) == [(3,), (998,)]
+    assert len(folders_read(found)) <= 2 < len(folders_read(table.read()))
+
+
+MALFORMED = {
+    "surplus_fields": ["2,Smith, Jr.,7", '2,"two\nlines",7,8'],
+    "broken_quoting": ['2,"Smith,7', '2,Smith,"7', '2,"Smith" Jr.,7'],
+}
+
+
+@pytest.mark.parametrize("reason", MALFORMED)
+def test_a_malformed_file_is_refused_by_name(spark, tmp_path, reason):
+    for line in MALFORMED[reason]:
+        (tmp_path / "t.csv").write_text(f"a,b,c\n1,x,2\n{line}\n" + "3,y,4\n" * 50)
+        with pytest.raises(MalformedCsv, match=f"{reason} in .*t.csv"):
+            Layer(spark, str(tmp_path), foreign=True).load("t")
+        with pytest.raises(MalformedCsv):
+            read_csv(spark, str(tmp_path / "t.csv"), line_breaks_in_cells=False)
+
+
+def test_short_lines_inner_quotes_and_cells_of_many_lines_are_no_faults(spark, tmp_path):
+    path = tmp_path / "t.csv"
+    path.write_text('a,b\n1\nn/a,13" rim\n#N/A,"x\n,,,\n"",""\n"\n4,null\n')
+    table = read_csv(spark, str(path), missing=ALL_MISSING_TOKENS)
+    assert rows_of(table) == [(1, None), (4, None), (None, '13" rim'), (None, 'x\n,,,\n","\n')]

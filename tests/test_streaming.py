@@ -10,12 +10,17 @@ from pyspark.errors import StreamingQueryException
 
 from gridlake.sources.catalog import SCHEMAS
 from gridlake.sources.deliveries import typed_columns
-from gridlake.sources.keyed_table import KeyedTable
+from gridlake.sources.keyed_table import BY_HAND, KeyedTable
 from gridlake.streaming.enrich import append_to, grid_and_finish_pairs
 from gridlake.streaming.health import keep_daily_health
 from gridlake.streaming.ingest import land_files
 from gridlake.streaming.replay import landing_stream, replay
-from gridlake.streaming.results import driver_averages, keep_driver_totals
+from gridlake.streaming.results import (
+    driver_averages,
+    keep_current_results,
+    keep_driver_totals,
+    keep_last_races,
+)
 from tests.support import rows_of
 
 NOON = datetime(2024, 5, 1, 12)
@@ -23,17 +28,17 @@ NOON = datetime(2024, 5, 1, 12)
 
 @dataclass(frozen=True)
 class CrashingTable(KeyedTable):
-    """Fails once just before, and once just after, it stores version 1."""
+    """Fails once just before, and once just after, it stores a batch numbered 1."""
 
     survived: set = field(default_factory=set)
 
-    def replace(self, rows, version=None):
-        self._crash_once("before", version)
-        super().replace(rows, version)
-        self._crash_once("after", version)
+    def replace(self, rows, batch=BY_HAND):
+        self._crash_once("before", batch)
+        super().replace(rows, batch)
+        self._crash_once("after", batch)
 
-    def _crash_once(self, moment, version):
-        if version == 1 and moment not in self.survived:
+    def _crash_once(self, moment, batch):
+        if batch.number == 1 and moment not in self.survived:
             self.survived.add(moment)
             raise OSError("a crash made up for the test")
 
@@ -120,6 +125,52 @@ def test_a_file_is_stored_once_despite_crashes_and_redelivery(spark, tmp_path):
     assert rows_of(spark.read.parquet(quarantine).select("file_id", "line")) == [(2, "3,4")]
 
 
+@pytest.mark.parametrize("writer", ["current", "totals", "last_races"])
+def test_seeds_updates_by_hand_and_new_checkpoints_lose_nothing(spark, tmp_path, writer):
+    keys = ["driver_name"] if writer == "last_races" else ["race_id", "driver_name"]
+    feed, table = Feed(spark, tmp_path, "race_results"), KeyedTable(spark, f"{tmp_path}/t", keys)
+    totals = KeyedTable(spark, f"{tmp_path}/totals", ["driver_name"])
+    stream, more_columns = {
+        "current": (keep_current_results(feed.stream, table), ["team", "finish_status"]),
+        "totals": (keep_driver_totals(feed.stream, table, totals), []),
+        "last_races": (keep_last_races(feed.stream, table), []),
+    }[writer]
+    columns = ["race_id", "driver_name", "position", "points", "published_at", *more_columns]
+
+    for race, by_hand, streamed in [(1, "a", "b"), (2, "c", "d")]:
+        rows = spark.createDataFrame([version(race, by_hand, 0, position=1)], feed.schema)
+        table.replace(rows.select(*columns))
+        feed.deliver(version(race, streamed, 0, position=2))
+        run(stream, tmp_path / f"checkpoint{race}")
+    expected = [("a", 1), ("b", 2), ("c", 1), ("d", 2)]
+    assert rows_of(table.read().select("driver_name", "position")) == expected
+    if writer == "totals":
+        assert rows_of(totals.read().select("driver_name", "positions")) == expected
+
+
+def test_a_health_report_of_another_checkpoint_is_refused(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "race_results")
+    feed.deliver(version(1, "a", 0))
+    stream = keep_daily_health(feed.stream, KeyedTable(spark, f"{tmp_path}/t", ["published_on"]))
+    run(stream, tmp_path / "first")
+    with pytest.raises(StreamingQueryException, match="another writer"):
+        run(stream, tmp_path / "second")
+
+
+def test_bronze_and_ledger_agree_when_each_crash_loses_the_checkpoint(spark, tmp_path):
+    feed, bronze = Feed(spark, tmp_path, "raw_files"), f"{tmp_path}/bronze"
+    for file_id in range(3):
+        feed.deliver({"file_id": file_id, "dataset": f"set{file_id}", "csv_text": "a\n1"})
+    ledger = CrashingTable(spark, f"{tmp_path}/ledger", ["file_id"])
+    stream = land_files(feed.stream, bronze, f"{tmp_path}/quarantine", ledger)
+    for attempt in ("before", "after"):
+        with pytest.raises(StreamingQueryException, match="made up for the test"):
+            run(stream, tmp_path / attempt)
+    run(stream, tmp_path / "last")
+    for table in (spark.read.parquet(bronze), ledger.read()):
+        assert rows_of(table.select("file_id")) == [(0,), (1,), (2,)]
+
+
 def test_a_maximum_delay_bounds_the_state_of_the_join(spark, tmp_path):
     results, qualifying = (Feed(spark, tmp_path, t) for t in ("race_results", "qualifying_results"))
     for race, hours in enumerate([0, 1000]):
