@@ -9,22 +9,30 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlake.functions.expressions import named
 from gridlake.functions.names import folded_name
 from gridlake.operators.columns import derive
+from gridlake.operators.graphs import connected_components
 from gridlake.operators.joins import keyed_join, with_totals
 from gridlake.operators.matching import within_one_edit
 from gridlake.operators.profile import by_table_name
 from gridlake.plans.racing import IS_PLACEHOLDER, SEASON
 from gridlake.sources.catalog import load_datasets, load_table
-from gridlake.workspace import checkpointed
+from gridlake.workspace import checkpointed, written
 
 # What tells the rows of one table apart that may be different people under one spelling.
 MENTION = ["table_name", "driver_name", "championship_id", "birth_year", "debut_year"]
 
 IS_CAREER = "table_name = 'historical_drivers'"
 
+# A name without its accidents of spelling. "Jr." is kept apart, since it may mean another person.
+NAME = ["folded", "is_junior"]
+SEAT = ["race_id", "team", "car_number"]
+
+# A stint is one name in one championship.
+STINT = "to_json(struct(championship_id, folded, is_junior))"
+
 # A near miss in the name must be backed by the nationality; an exact match only not contradicted.
 IS_SAME_PERSON = """
     coalesce(nationality = career_nationality, distance = 0)
-    AND coalesce(debut_year <= last_season, true)
+    AND coalesce(debut_year <= first_season, true)
     AND coalesce(career_end >= first_season, true)"""
 
 
@@ -53,16 +61,29 @@ def career_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_drivers(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """One row per :data:`MENTION` of a driver, with the person's ``driver_id`` and usual spelling.
 
-    Spellings that fold to the same name are one racing driver, unless the standings give them
-    different nationalities. A career record joins a racing driver whose name is at most one edit
-    away if nationality and years agree and each is the other's best match; otherwise it is a
-    person of its own. Ids are hashes of these traits, so they are the same in every run.
-    The placeholder name stands for nobody in particular and gets no id.
+    Within a championship, names at most one edit apart are one driver if they sat in the same car
+    of the same race. Across championships, one name is one driver unless ``Jr.``, the nationality
+    in the standings or the years of two namesakes' careers part them. A career record joins a
+    racing driver whose name is at most one edit away if the nationality agrees, it began no later
+    than the driver's first race, and each is the other's best match; otherwise it is a person of
+    its own. Ids are hashes of these traits, so they are the same in every run. The placeholder name
+    stands for nobody in particular and gets no id.
     """
-    mentions = checkpointed(_mentions(datasets).withColumn("folded", folded_name("driver_name")))
+    sightings = _sightings(datasets)
+    mentions = written(_mentions(sightings, datasets["historical_drivers"]))
+    names = mentions.select("driver_name").distinct()
+    names = names.withColumn("folded", folded_name("driver_name"))
+    names = written(derive(names, is_junior="lower(driver_name) RLIKE ' jr[.] *$'"))
+    mentions = mentions.join(names, "driver_name")
     is_person = f"folded != '' AND NOT {IS_PLACEHOLDER}"
-    racing = checkpointed(_racing_drivers(mentions.where(f"{is_person} AND NOT {IS_CAREER}")))
-    careers = _link_careers(mentions.where(f"{is_person} AND {IS_CAREER}"), racing)
+    careers = derive(
+        mentions.where(f"{is_person} AND {IS_CAREER}"),
+        career_id=_stable_id("table_name", "folded", "nationality", "birth_year", "debut_year"),
+    )
+    seated = sightings.join(names, "driver_name").where(is_person)
+    racing = _without_slips(mentions.where(f"{is_person} AND NOT {IS_CAREER}"), seated)
+    racing = written(_racing_drivers(written(racing), careers))
+    careers = _link_careers(careers, racing)
 
     people = checkpointed(
         racing.select(*MENTION, "n_rows", "driver_id").unionByName(
@@ -80,60 +101,103 @@ def resolve_drivers(datasets: Mapping[str, DataFrame]) -> DataFrame:
     return resolved.select(*MENTION, "n_rows", "driver_id", "usual_name")
 
 
-def _mentions(datasets: Mapping[str, DataFrame]) -> DataFrame:
+def _sightings(datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """Every named row of the three racing tables, with its seat, championship and season."""
     races = (
         datasets["race_results"]
         .groupBy("race_id")
         .agg(*named(championship_id="min(championship_id)", season=f"min({SEASON})"))
     )
-    unknown = "string(NULL) AS nationality"
-    sightings = {
-        "race_results": ("race_id", unknown),
-        "qualifying_results": ("race_id", unknown),
-        "driver_standings": ("race_round AS race_id", "nationality"),
+    in_a_car = (*SEAT, "string(NULL) AS nationality")
+    columns = {
+        "race_results": in_a_car,
+        "qualifying_results": in_a_car,
+        "driver_standings": ("race_round AS race_id", "team", "NULL AS car_number", "nationality"),
     }
+    rows = {name: datasets[name].selectExpr("driver_name", *columns[name]) for name in columns}
+    named_rows = by_table_name(rows).where("driver_name IS NOT NULL")
+    return keyed_join(named_rows, races, ["race_id"], "left")
+
+
+def _mentions(sightings: DataFrame, careers: DataFrame) -> DataFrame:
     traits = {"n_rows": "count(*)", "nationality": "mode(nationality, true)"}
-    rows = {name: datasets[name].selectExpr("driver_name", *sightings[name]) for name in sightings}
-    racing = (
-        keyed_join(by_table_name(rows).where("driver_name IS NOT NULL"), races, ["race_id"], "left")
-        .groupBy("table_name", "driver_name", "championship_id")
-        .agg(*named(**traits, season="max(season)"))
-    )
-    careers = (
-        by_table_name({"historical_drivers": datasets["historical_drivers"]})
+    racing = sightings.groupBy("table_name", "driver_name", "championship_id").agg(
+        *named(**traits, season="max(season)")
+    )
+    recorded = (
+        by_table_name({"historical_drivers": careers})
         .groupBy("table_name", "driver_name", "birth_year", "debut_year")
         .agg(*named(**traits, season="max(last_active_year)"))
     )
-    return racing.unionByName(careers, allowMissingColumns=True)
+    return racing.unionByName(recorded, allowMissingColumns=True)
+
+
+def _without_slips(mentions: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Give all stints that shared seats connect the name that most of their rows have."""
+    seats = written(sightings.selectExpr(*SEAT, "folded", f"{STINT} AS stint").dropna().distinct())
+    others = seats.withColumnsRenamed({"folded": "similar", "stint": "other"})
+    links = (
+        within_one_edit(seats.select("folded"), others.select("similar"))
+        .join(seats, "folded")
+        .join(others, [*SEAT, "similar"])
+    )
+    groups = connected_components(links.select("stint", "other")).toDF("stint", "group")
+    grouped = derive(mentions, stint=STINT).join(groups, "stint", "left")
+    usual = (
+        grouped.where("group IS NOT NULL")
+        .groupBy("group", *NAME)
+        .agg(*named(n_rows="sum(n_rows)", has_result="any(table_name = 'race_results')"))
+        .groupBy("group")
+        .agg(*named(usual="max(struct(n_rows, has_result, folded, is_junior))"))
+    )
+    renamed = {name: f"coalesce(usual.{name}, {name})" for name in NAME}
+    return derive(grouped.join(usual, "group", "left"), **renamed).drop("stint", "group", "usual")
+
 
+def _racing_drivers(mentions: DataFrame, careers: DataFrame) -> DataFrame:
+    """Give each mention an id from its name, its nationality and its generation.
 
-def _racing_drivers(mentions: DataFrame) -> DataFrame:
-    """Give each mention the nationality listed in its championship, else the name's usual one."""
+    The nationality is the one listed in its championship, else the name's usual one. The generation
+    is the namesake career that was active in its season, and that explains most of the name's rows.
+    """
     listed = (
         mentions.where("nationality IS NOT NULL")
-        .groupBy("folded", "championship_id")
+        .groupBy(*NAME, "championship_id")
         .agg(*named(listed="max(struct(n_rows, nationality)).nationality"))
     )
-    usual = listed.groupBy("folded").agg(*named(usual="mode(listed, true)"))
-    known = keyed_join(mentions, listed, ["folded", "championship_id"], "left")
-    known = keyed_join(known, usual, ["folded"], "left")
-    known = derive(known, nationality="coalesce(listed, usual)")
-    return derive(known, driver_id=_stable_id("folded", "nationality"))
+    usual = listed.groupBy(*NAME).agg(*named(usual="mode(listed, true)"))
+    known = keyed_join(mentions, listed, [*NAME, "championship_id"], "left")
+    known = keyed_join(known, usual, NAME, "left")
+    known = written(derive(known, nationality="coalesce(listed, usual)"))
+
+    person = [*NAME, "nationality"]
+    spans = careers.selectExpr(
+        "folded", "nationality", "career_id", "debut_year AS first", "season AS last"
+    )
+    active = known.join(spans, ["folded", "nationality"]).where("season BETWEEN first AND last")
+    by_season = (
+        with_totals(active, [*person, "career_id"], explained="sum(n_rows)")
+        .groupBy(*person, "season")
+        .agg(*named(own="max(struct(explained, career_id))"))
+    )
+    overall = by_season.groupBy(*person).agg(*named(likeliest="max(own)"))
+    dated = keyed_join(known, by_season, [*person, "season"], "left")
+    dated = derive(
+        keyed_join(dated, overall, person, "left"), generation="coalesce(own, likeliest).career_id"
+    )
+    return derive(dated, driver_id=_stable_id(*person, "generation"))
 
 
-def _link_careers(mentions: DataFrame, racing: DataFrame) -> DataFrame:
-    careers = derive(
-        mentions,
-        career_id=_stable_id("table_name", "folded", "nationality", "birth_year", "debut_year"),
-    )
+def _link_careers(careers: DataFrame, racing: DataFrame) -> DataFrame:
     records = careers.selectExpr(
         "career_id",
         "folded AS career_name",
+        "is_junior AS is_junior_career",
         "nationality AS career_nationality",
         "debut_year",
         "season AS career_end",
     )
-    drivers = racing.groupBy("driver_id", "folded", "nationality").agg(
+    drivers = racing.groupBy("driver_id", *NAME, "nationality").agg(
         *named(first_season="min(season)", last_season="max(season)")
     )
     candidates = (
@@ -142,7 +206,8 @@ def _link_careers(mentions: DataFrame, racing: DataFrame) -> DataFrame:
         .join(records, "career_name")
         .where(IS_SAME_PERSON)
     )
-    closest = "ORDER BY distance, abs(career_end - last_season) NULLS LAST, driver_id, career_id"
+    closest = """ORDER BY distance, is_junior != is_junior_career,
+        abs(career_end - last_season) NULLS LAST, driver_id, career_id"""
     links = derive(
         candidates,
         for_driver=f"row_number() OVER (PARTITION BY driver_id {closest})",

@@ -79,6 +79,44 @@ def test_spellings_merge_and_namesakes_part(spark, tmp_path):
     assert [name for (_, name), seen in people.items() if seen == expected[0]] == ["Léa Roux"]
 
 
+def test_generations_part_slips_merge_and_no_career_starts_after_its_results(spark, tmp_path):
+    def entry(year, name, car):
+        race = {"race_id": year, "championship_id": year, "race_date": date(year, 5, 1)}
+        return {**race, "driver_name": name, "team": "t", "car_number": car}
+
+    def career(name, debut, until):
+        years = {"birth_year": debut - 20, "debut_year": debut, "last_active_year": until}
+        return {"driver_name": name, "nationality": "GBR", **years}
+
+    names = {2019: ["Tom Hill", "Max Orr", "Eve Late"]}
+    names[2024] = ["Tom Hill Jr.", "Max Orr", "Eve Late"]
+    results = [entry(year, name, car) for year in names for car, name in enumerate(names[year])]
+    data_dir = write_tables(
+        tmp_path,
+        race_results=[*results, entry(2024, "Anna Berg", 7), entry(2024, "Anna Borg", 8)],
+        qualifying_results=[entry(2024, "Anna Bergg", 7)],
+        driver_standings=[r | {"race_round": r["race_id"], "nationality": "GBR"} for r in results],
+        historical_drivers=[
+            *(career(name, 1995, 2019) for name in ("Tom Hill", "Max Orr")),
+            *(career(name, 2024, 2024) for name in names[2024]),
+        ],
+    )
+    people = {}
+    for row in driver_identity_resolution(spark, data_dir).collect():
+        mention = (row.driver_name, row.championship_id or row.birth_year)
+        people.setdefault(row.driver_id, set()).add(mention)
+    assert sorted(map(sorted, people.values())) == [
+        [("Anna Berg", 2024), ("Anna Bergg", 2024)],
+        [("Anna Borg", 2024)],
+        [("Eve Late", 2004)],
+        [("Eve Late", 2019), ("Eve Late", 2024)],
+        [("Max Orr", 1975), ("Max Orr", 2019)],
+        [("Max Orr", 2004), ("Max Orr", 2024)],
+        [("Tom Hill", 1975), ("Tom Hill", 2019)],
+        [("Tom Hill Jr.", 2004), ("Tom Hill Jr.", 2024)],
+    ]
+
+
 def test_every_named_row_is_resolved_once(spark, odd_dir):
     resolved = driver_identity_resolution(spark, odd_dir).toPandas()
     assert not resolved.duplicated(MENTION).any()
