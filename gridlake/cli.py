@@ -3,41 +3,28 @@
 from __future__ import annotations
 
 import argparse
-import importlib
 import inspect
-import pkgutil
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlake import models, plans, streaming
+from gridlake.functions.cells import ALL_MISSING_TOKENS
 from gridlake.plans.report import overview
 from gridlake.plans.runs import LayerRun, StageFailed
+from gridlake.registry import jobs, run_job
 from gridlake.session import build_session
+from gridlake.sources import files
 from gridlake.sources.catalog import DATASETS
+from gridlake.sources.csv_faults import MalformedCsv
 from gridlake.sources.csv_files import read_csv
 from gridlake.sources.deliveries import read_deliveries
-from gridlake.sources.layer import FORMATS, Layer
-
-Job = Callable[[SparkSession, str], DataFrame]
+from gridlake.sources.layer import FORMATS, MissingTable
+from gridlake.workspace import scratch_folder, storing_in
 
 OVERVIEW_ROWS = 1_000
 
 
-def jobs() -> dict[str, Job]:
-    """Every job by name: the public functions of ``(spark, data_dir)`` other than the loaders."""
-    found = {}
-    for package in (plans, streaming, models):
-        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(entry.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                takes_folder = list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-                if takes_folder and not name.startswith(("_", "load_")):
-                    found[name] = function
-    return dict(sorted(found.items()))
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the command."""
     arguments = _parser().parse_args(argv)
@@ -69,10 +56,10 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--strict", action="store_true", help="fail if the joins multiply rows")
     build.set_defaults(command=_build)
 
-    job = commands.add_parser("job", help="run one job on a folder of tables, such as silver")
+    job = commands.add_parser("job", help="run one stage or analysis on a folder of tables")
     job.add_argument("name", choices=jobs(), metavar="name")
     job.add_argument("data_dir")
-    job.add_argument("--out", help="store the result in this folder instead of showing its start")
+    job.add_argument("--out", help="the folder for the result and for the job's tables and models")
     job.add_argument("--format", choices=FORMATS, default="parquet")
     job.set_defaults(command=_run_job)
 
@@ -82,32 +69,43 @@ def _parser() -> argparse.ArgumentParser:
 
 def _build(arguments: argparse.Namespace) -> None:
     spark, run_id = build_session(), arguments.run_id or uuid.uuid4().hex
-    paths = {dataset: getattr(arguments, dataset) for dataset in DATASETS}
-    if arguments.mixed_headers:
-        source = read_deliveries(spark, paths)
-    else:
-        source = {
-            dataset: read_csv(spark, path, line_breaks_in_cells=not arguments.split_files)
-            for dataset, path in paths.items()
-        }
     run = LayerRun(
         spark, arguments.root, run_id, arguments.season, arguments.format, arguments.strict
     )
     print(f"run id: {run_id}")
     try:
-        report = run.to_report(source)
+        report = run.to_report(_delivered(spark, arguments))
     except StageFailed as failure:
         raise SystemExit(str(failure)) from failure
     overview(report).orderBy("section", "item", "metric").show(OVERVIEW_ROWS, truncate=False)
 
 
+def _delivered(
+    spark: SparkSession, arguments: argparse.Namespace
+) -> DataFrame | dict[str, DataFrame]:
+    paths = {dataset: getattr(arguments, dataset) for dataset in DATASETS}
+    if arguments.mixed_headers:
+        return read_deliveries(spark, paths)
+    options = {"line_breaks_in_cells": not arguments.split_files, "missing": ALL_MISSING_TOKENS}
+    try:
+        return {dataset: read_csv(spark, path, **options) for dataset, path in paths.items()}
+    except MalformedCsv as fault:
+        raise StageFailed("bronze", fault) from fault
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
     spark = build_session()
-    result = jobs()[arguments.name](spark, arguments.data_dir)
-    if arguments.out:
-        Layer(spark, arguments.out).save(arguments.name, result, arguments.format)
-    else:
-        result.show()
+    folder = arguments.out or scratch_folder(spark, arguments.name)
+    try:
+        if arguments.out:
+            run_job(spark, arguments.name, arguments.data_dir, folder, arguments.format)
+        else:
+            with storing_in(folder):
+                jobs()[arguments.name](spark, arguments.data_dir).show()
+    except MissingTable as missing:
+        raise SystemExit(str(missing)) from missing
+    for name in files.list_names(spark, folder):
+        print(f"stored {folder}/{name}")
 
 
 def _list_jobs(_: argparse.Namespace) -> None:

@@ -15,7 +15,7 @@ from gridlake.models.training import (
 )
 from gridlake.plans.model_tables import load_pre_race_features
 from gridlake.plans.racing import ALLOWED_RANGES, ENTRY, in_range
-from gridlake.workspace import checkpointed, scratch_folder
+from gridlake.workspace import checkpointed, output_folder
 
 
 def fit_finish_model(training: DataFrame) -> PipelineModel:
@@ -36,6 +36,6 @@ def finish_position_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     is_usable = f"season IS NOT NULL AND {in_range('position')}"
     features = checkpointed(load_pre_race_features(spark, data_dir).where(is_usable))
     fitted = fit_finish_model(features.where(f"season < {HELD_OUT_SEASON}"))
-    model = stored_model(fitted, scratch_folder(spark, "finish-model"))
+    model = stored_model(fitted, output_folder(spark, "finish-model"))
     predicted = with_predicted_position(features.where(f"season >= {HELD_OUT_SEASON}"), model)
     return predicted.select(*ENTRY, "position", "predicted_position")

@@ -23,7 +23,7 @@ from gridlake.plans.master import LABEL
 from gridlake.plans.model_tables import load_pre_race_features
 from gridlake.plans.racing import ENTRY
 from gridlake.sources.layer import Layer
-from gridlake.workspace import checkpointed, run_together, scratch_folder
+from gridlake.workspace import checkpointed, output_folder, run_together
 
 # No outcome is ever called certain.
 LEAST_CHANCE = 1e-6
@@ -123,14 +123,14 @@ def podium_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the seasons before 2024 and give every later entry its podium chance."""
     features = _dated_features(spark, data_dir)
     fitted = fit_podium_model(features.where(f"season < {HELD_OUT_SEASON}"))
-    model = stored_model(fitted, scratch_folder(spark, "podium-model"))
+    model = stored_model(fitted, output_folder(spark, "podium-model"))
     scored = with_podium_probability(features.where(f"season >= {HELD_OUT_SEASON}"), model)
     return scored.select(*ENTRY, LABEL, "podium_probability")
 
 
 def podium_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the classifier season by season, always training on the past only."""
-    layer = Layer(spark, scratch_folder(spark, "backtest"))
+    layer = Layer(spark, output_folder(spark, "backtest"))
     return backtest(_dated_features(spark, data_dir), layer)
 
 

@@ -20,7 +20,7 @@ from gridlake.operators.columns import (
     text_columns,
 )
 from gridlake.operators.ordering import place_in_report
-from gridlake.operators.summaries import summarize
+from gridlake.operators.summaries import summarize, weighted_count
 
 FIXED_WIDTH_TYPES = ("int", "bigint", "float", "double", "date", "timestamp", "timestamp_ntz")
 
@@ -99,9 +99,9 @@ def missing_report(table: DataFrame) -> DataFrame:
     )
 
 
-def key_multiplicity(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def key_multiplicity(table: DataFrame, keys: Sequence[str], copies: str = "1L") -> DataFrame:
     """How many keys (``n_keys``) have each number of ``rows_per_key``. A sound key has only 1."""
-    sizes = summarize(table, keys, rows_per_key="count(*)")
+    sizes = summarize(table, keys, rows_per_key=f"sum({copies})")
     return summarize(sizes, ["rows_per_key"], n_keys="count(*)")
 
 
@@ -194,7 +194,10 @@ def categorical_cardinality(table: DataFrame) -> DataFrame:
 
 
 def range_check(
-    table: DataFrame, allowed: Mapping[str, tuple[float, float]], by: Sequence[str] = ()
+    table: DataFrame,
+    allowed: Mapping[str, tuple[float, float]],
+    by: Sequence[str] = (),
+    copies: str = "1L",
 ) -> DataFrame:
     """Each column's extremes, and its rows below, above and without a value, per group."""
 
@@ -203,9 +206,9 @@ def range_check(
         return {
             "min_value": f"min({column})",
             "max_value": f"max({column})",
-            "n_below": f"count_if({column} < {low})",
-            "n_above": f"count_if({column} > {high})",
-            "n_null": f"count_if({column} IS NULL)",
+            "n_below": weighted_count(f"{column} < {low}", copies),
+            "n_above": weighted_count(f"{column} > {high}", copies),
+            "n_null": weighted_count(f"{column} IS NULL", copies),
         }
 
     report = per_column(nan_to_null(table), list(allowed), measures, by)

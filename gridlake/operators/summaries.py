@@ -1,4 +1,7 @@
-"""Grouped summaries and the balance of a class label."""
+"""Grouped summaries and the balance of a class label.
+
+Where a function takes ``copies``, that is SQL text for the number of rows that a row stands for.
+"""
 
 from __future__ import annotations
 
@@ -17,17 +20,30 @@ def summarize(table: DataFrame, keys: Sequence[str], /, **measures: str) -> Data
     return rows.groupBy(*map(quoted, keys)).agg(*named(**measures))
 
 
-def class_counts(table: DataFrame, label: str) -> DataFrame:
+def weighted_count(condition: str, copies: str) -> str:
+    """Aggregate: the rows that meet a condition."""
+    return f"coalesce(sum(if({condition}, {copies}, 0L)), 0L)"
+
+
+def weighted_mean(value: str, copies: str) -> str:
+    """Aggregate: the mean of the values that are not null."""
+    n_values = weighted_count(f"{value} IS NOT NULL", copies)
+    return f"try_divide(sum({copies} * double({value})), {n_values})"
+
+
+def class_counts(table: DataFrame, label: str, copies: str = "1L") -> DataFrame:
     """``n_rows`` per value of a label, most frequent first."""
-    counts = summarize(table, [label], n_rows="count(*)")
+    counts = summarize(table, [label], n_rows=f"sum({copies})")
     return sort_by_metric(counts, "n_rows", [label], descending=True)
 
 
-def class_shares(table: DataFrame, label: str, within: Sequence[str] = ()) -> DataFrame:
+def class_shares(
+    table: DataFrame, label: str, within: Sequence[str] = (), copies: str = "1L"
+) -> DataFrame:
     """``n_rows`` and ``percent`` of the labelled rows per class, in each group of ``within``.
 
     The classes of a group are totalled in one task, so this is for labels and not for identifiers.
     """
     group = f"PARTITION BY {quoted_list(within)}" if within else ""
-    counts = summarize(table, [*within, label], n_rows="count(*)")
+    counts = summarize(table, [*within, label], n_rows=f"sum({copies})")
     return counts.selectExpr("*", f"100D * n_rows / sum(n_rows) OVER ({group}) AS percent")

@@ -12,7 +12,7 @@ from gridlake.plans.master import load_master, with_places_gained
 from gridlake.plans.racing import SEASON
 from gridlake.sources.catalog import load_datasets, load_table
 from gridlake.sources.layer import Layer
-from gridlake.workspace import scratch_folder
+from gridlake.workspace import output_folder
 
 PERCENTILES = (1, 25, 50, 75, 99)
 HOT_SHARE = 0.005
@@ -43,7 +43,7 @@ def drivers_to_date(circuit_sketches: DataFrame) -> DataFrame:
 def approx_circuit_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sketches of every circuit and season, and count drivers from those."""
     summaries = circuit_driver_sketches(load_table(spark, data_dir, "race_results"))
-    layer = Layer(spark, scratch_folder(spark, "sketches"))
+    layer = Layer(spark, output_folder(spark, "sketches"))
     return drivers_to_date(layer.save("circuit_drivers", summaries))
 
 

@@ -10,9 +10,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.functions.expressions import literal, named
-from gridlake.operators.joins import Lookup, joined_names, key_matches, left_join_all
+from gridlake.operators.joins import joined_names, key_matches, left_join_all
 from gridlake.operators.profile import by_table_name
-from gridlake.plans.master import MASTER, master_lookups
+from gridlake.plans.master import MASTER, master_lookups, repeated_keys
 from gridlake.sources.catalog import load_datasets
 
 
@@ -23,11 +23,9 @@ def join_row_check(spark: SparkSession, data_dir: str) -> DataFrame:
     _, *added_columns = joined_names(results, list(lookups.values()))
 
     # Only a repeated key changes the count, by multiplying its results.
-    width, copies, repeats = len(results.columns), "1", []
+    width, copies = len(results.columns), "1"
     steps = [("race_results", "count(*)", width)]
-    for (name, lookup), added in zip(lookups.items(), added_columns):
-        matches = lookup.table.groupBy(*lookup.on.values()).agg(*named(**{name: "count(*)"}))
-        repeats.append(Lookup(matches.where(f"{name} > 1"), lookup.on, is_unique=True))
+    for name, added in zip(lookups, added_columns):
         copies += f" * coalesce({name}, 1)"
         width += len(added)
         steps.append((name, f"sum({copies})", width))
@@ -38,7 +36,7 @@ def join_row_check(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, n_rows, n in steps
     )
     return (
-        left_join_all(results, repeats)
+        left_join_all(results, repeated_keys(lookups))
         .selectExpr(f"array({rows}) AS steps")
         .selectExpr("steps.n_rows AS counts", "posexplode(steps) AS (no, after)")
         .selectExpr(

@@ -11,14 +11,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlake.operators.columns import alias_column, column_delta, drop_missing_rows, threshold_flag
+from gridlake.functions.expressions import named
+from gridlake.operators.columns import (
+    alias_column,
+    column_delta,
+    derive,
+    drop_missing_rows,
+    threshold_flag,
+)
 from gridlake.operators.joins import Lookup, left_join_all
 from gridlake.operators.skew import use_all_cores
-from gridlake.plans.racing import PODIUM_PLACES
+from gridlake.plans.racing import ENTRY, PODIUM_PLACES
 from gridlake.plans.silver import clean_datasets
 from gridlake.sources.catalog import load_datasets
 from gridlake.sources.layer import Layer
-from gridlake.workspace import scratch_folder
+from gridlake.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +35,10 @@ LABEL = "is_podium"
 PLACES_GAINED = "grid_to_finish_delta"
 STANDINGS = ("driver_standings", "constructor_standings")
 
+# What summaries need of a result, and the column for the number of master rows that it becomes.
+SUMMARIZED = ("race_id", "race_date", "circuit", "driver_name", "team", "position", "points")
+COPIES = "copies"
+
 # How each dataset is joined: the result's key columns with the dataset's own, and the suffixes for
 # names found on both sides. The order decides those names.
 JOINS = {
@@ -93,10 +104,40 @@ def build_master(silver: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def load_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master table of the datasets in ``data_dir``, as a plan that reads only what is used."""
+    """The master table that ``data_dir`` holds, or else a plan that builds it from its datasets."""
+    folder = Layer(spark, data_dir, foreign=True)
+    if folder.has(MASTER):
+        return folder.load(MASTER)
     return build_master(clean_datasets(load_datasets(spark, data_dir)))
 
 
+def repeated_keys(lookups: Mapping[str, Lookup]) -> list[Lookup]:
+    """For each lookup, just the keys that it repeats, with their rows in a column of its name."""
+    repeats = []
+    for name, lookup in lookups.items():
+        counts = lookup.table.groupBy(*lookup.on.values()).agg(*named(**{name: "count(*)"}))
+        repeats.append(Lookup(counts.where(f"{name} > 1"), lookup.on, is_unique=True))
+    return repeats
+
+
+def load_weighted_results(spark: SparkSession, data_dir: str, *, grid: bool = False) -> DataFrame:
+    """The master table's summarized columns and label, each row with its number of ``copies``.
+
+    A join that adds no needed column only multiplies the rows of the keys that it repeats, so only
+    those few keys are joined. ``grid`` adds the ``qualifying_position``.
+    """
+    if Layer(spark, data_dir).has(MASTER):
+        return derive(load_master(spark, data_dir), **{COPIES: "1L"})
+    silver = clean_datasets(load_datasets(spark, data_dir))
+    qualifying = silver["qualifying_results"].select(*ENTRY, "qualifying_position")
+    lookups = master_lookups(silver | {"qualifying_results": qualifying})
+    whole = [lookups.pop("qualifying_results")] if grid else []
+    results = classified(silver["race_results"]).select(*SUMMARIZED)
+    joined = left_join_all(results, [*whole, *repeated_keys(lookups)])
+    copies = " * ".join(f"coalesce({name}, 1)" for name in lookups)
+    return with_label(derive(joined, **{COPIES: copies}).drop(*lookups))
+
+
 def row_check(race_results: DataFrame, master: DataFrame) -> DataFrame:
     """Compare row counts, with dropped and multiplied rows apart so that they cannot cancel."""
     rows = race_results.selectExpr("false AS joined", "position").union(
@@ -137,5 +178,5 @@ def store_master(
 
 def gold_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, check and store the master table, and return it."""
-    gold = Layer(spark, f"{scratch_folder(spark, 'layers')}/gold")
+    gold = Layer(spark, output_folder(spark))
     return store_master(clean_datasets(load_datasets(spark, data_dir)), gold)

@@ -16,7 +16,7 @@ from gridlake.plans.master import LABEL, MASTER, classified, load_master, with_l
 from gridlake.plans.racing import ENTRY, SEASON, current_entries, with_qualifying
 from gridlake.sources.catalog import load_table
 from gridlake.sources.layer import Layer
-from gridlake.workspace import checkpointed, scratch_folder
+from gridlake.workspace import checkpointed, output_folder
 
 PRE_RACE_FEATURES = (
     "qualifying_position",
@@ -92,13 +92,13 @@ def clean_master(gold: Layer) -> tuple[DataFrame, DataFrame]:
 
 def pre_race_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one labelled row per entry whose features were all known before the start."""
-    gold = Layer(spark, f"{scratch_folder(spark, 'layers')}/gold")
+    gold = Layer(spark, output_folder(spark))
     return store_feature_table(load_pre_race_features(spark, data_dir), gold)
 
 
 def master_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop gappy and identifier-like master columns, fill numeric gaps, and say what was done."""
-    gold = Layer(spark, f"{scratch_folder(spark, 'layers')}/gold")
+    gold = Layer(spark, output_folder(spark))
     gold.save(MASTER, load_master(spark, data_dir))
     cleaned, plan = clean_master(gold)
     gaps = per_column(

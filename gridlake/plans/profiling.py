@@ -4,9 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlake.models.training import HELD_OUT_SEASON
 from gridlake.operators import distributions, profile, summaries
 from gridlake.operators.columns import derive
-from gridlake.plans.master import LABEL, MASTER, load_master, with_places_gained
+from gridlake.operators.drift import drift_report
+from gridlake.plans.master import (
+    COPIES,
+    LABEL,
+    MASTER,
+    build_master,
+    load_master,
+    load_weighted_results,
+    with_places_gained,
+)
 from gridlake.plans.racing import ALLOWED_RANGES, ENTRY, SEASON, SEASON_OR_ZERO
 from gridlake.sources.catalog import DATASET_KEYS, load_datasets
 
@@ -15,7 +25,13 @@ HISTOGRAM_BINS = 20
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows and columns of every dataset and of the master table."""
-    return profile.per_table(_datasets_and_master(spark, data_dir), profile.shape)
+    datasets = load_datasets(spark, data_dir)
+    width = len(build_master({name: table.limit(0) for name, table in datasets.items()}).columns)
+    shapes = {name: profile.shape(table) for name, table in datasets.items()}
+    shapes[MASTER] = load_weighted_results(spark, data_dir).selectExpr(
+        f"coalesce(sum({COPIES}), 0) AS n_rows", f"{width}L AS n_columns"
+    )
+    return profile.by_table_name(shapes)
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,27 +57,37 @@ def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the different races and the different drivers of the master table."""
-    keys = profile.column_profile(load_master(spark, data_dir), ENTRY)
+    keys = profile.column_profile(load_weighted_results(spark, data_dir), ENTRY)
     return keys.select("column_name", "n_distinct")
 
 
 def key_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the intended key of every table with a histogram of rows per key."""
-    keys, tables = {**DATASET_KEYS, MASTER: ENTRY}, _datasets_and_master(spark, data_dir)
-    return profile.by_table_name(
-        {name: profile.key_multiplicity(table, keys[name]) for name, table in tables.items()}
-    )
+    reports = {
+        name: profile.key_multiplicity(table, DATASET_KEYS[name])
+        for name, table in load_datasets(spark, data_dir).items()
+    }
+    results = load_weighted_results(spark, data_dir)
+    reports[MASTER] = profile.key_multiplicity(results, ENTRY, COPIES)
+    return profile.by_table_name(reports)
 
 
 def position_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the extremes of the finishing and the qualifying position."""
-    return profile.value_ranges(load_master(spark, data_dir), ["position", "qualifying_position"])
+    results = load_weighted_results(spark, data_dir, grid=True)
+    return profile.value_ranges(results, ["position", "qualifying_position"])
 
 
 def domain_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold positions and points against their allowed ranges, season by season."""
-    master = derive(load_master(spark, data_dir), season=SEASON_OR_ZERO)
-    return profile.range_check(master, ALLOWED_RANGES, by=["season"])
+    results = derive(load_weighted_results(spark, data_dir, grid=True), season=SEASON_OR_ZERO)
+    return profile.range_check(results, ALLOWED_RANGES, ["season"], COPIES)
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each master column has shifted from the training seasons to 2024."""
+    dated = with_places_gained(load_master(spark, data_dir)).where("race_date IS NOT NULL")
+    return drift_report(dated, f"{SEASON} >= {HELD_OUT_SEASON}")
 
 
 def numeric_describe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,19 +108,20 @@ def categorical_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def podium_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the master rows on and off the podium."""
-    return summaries.class_counts(load_master(spark, data_dir), LABEL)
+    return summaries.class_counts(load_weighted_results(spark, data_dir), LABEL, COPIES)
 
 
 def podium_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the percentage of master rows on and off the podium."""
-    return summaries.class_shares(load_master(spark, data_dir), LABEL).drop("n_rows")
+    results = load_weighted_results(spark, data_dir)
+    return summaries.class_shares(results, LABEL, copies=COPIES).drop("n_rows")
 
 
 def podium_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the balance of the podium label, overall and per season."""
     scopes = f"explode(array('all', coalesce(string({SEASON}), 'unknown')))"
-    master = derive(load_master(spark, data_dir), scope=scopes)
-    return summaries.class_shares(master, LABEL, within=["scope"])
+    results = derive(load_weighted_results(spark, data_dir), scope=scopes)
+    return summaries.class_shares(results, LABEL, ["scope"], COPIES)
 
 
 def _datasets_and_master(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -17,7 +17,7 @@ from gridlake.plans.master import LABEL, MASTER, PLACES_GAINED, load_master, wit
 from gridlake.plans.racing import ENTRY
 from gridlake.plans.summaries import circuits_by_overtakes, drivers_by_finish, teams_by_points
 from gridlake.sources.layer import Layer
-from gridlake.workspace import run_together, scratch_folder
+from gridlake.workspace import output_folder, run_together
 
 POSITIONS = ("position", "qualifying_position")
 
@@ -101,8 +101,9 @@ def _section(
 
 
 def gold_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the master table, deliver the full report on it and return the overview."""
-    root = scratch_folder(spark, "layers")
-    gold = Layer(spark, f"{root}/gold")
-    gold.save(MASTER, load_master(spark, data_dir))
-    return overview(store_report(gold, Layer(spark, f"{root}/report")))
+    """Deliver the full report on the stored master table, storing one first if there is none."""
+    gold, report = Layer(spark, data_dir, foreign=True), Layer(spark, output_folder(spark))
+    if not gold.has(MASTER):
+        gold = Layer(spark, f"{report.folder}/gold")
+        gold.save(MASTER, load_master(spark, data_dir))
+    return overview(store_report(gold, report))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlake.operators.columns import fill_missing, nan_to_null, retype, standardize_columns
 from gridlake.sources.catalog import DATASETS
 from gridlake.sources.layer import Layer
-from gridlake.workspace import scratch_folder
+from gridlake.workspace import output_folder
 
 # The time recorded for a knock-out session that the driver did not reach.
 NO_TIME = "00:00.000"
@@ -46,6 +46,6 @@ def clean_datasets(bronze: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the six datasets into a silver layer and return its qualifying table."""
     bronze = Layer(spark, data_dir, foreign=True)
-    silver = Layer(spark, f"{scratch_folder(spark, 'layers')}/silver")
+    silver = Layer(spark, output_folder(spark))
     stored = silver.save_all(clean_datasets({name: bronze.load(name) for name in DATASETS}))
     return stored["qualifying_results"]

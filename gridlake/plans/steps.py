@@ -20,7 +20,7 @@ from gridlake.plans.racing import ENTRY
 from gridlake.plans.silver import clean_dataset, fill_knock_out_times
 from gridlake.sources.catalog import load_table
 from gridlake.sources.layer import Layer
-from gridlake.workspace import scratch_folder
+from gridlake.workspace import output_folder
 
 PREVIEW_ROWS = 3
 
@@ -35,13 +35,13 @@ def stored_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def results_saved_as_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the results in a layer as Parquet and load them again."""
-    layer = Layer(spark, scratch_folder(spark, "layer"))
+    layer = Layer(spark, output_folder(spark, "layer"))
     return layer.save("race_results", stored_results(spark, data_dir))
 
 
 def standings_saved_as_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the team standings in a layer as CSV and load them again."""
-    layer, name = Layer(spark, scratch_folder(spark, "layer")), "constructor_standings"
+    layer, name = Layer(spark, output_folder(spark, "layer")), "constructor_standings"
     return layer.save(name, load_table(spark, data_dir, name), "csv")
 
 

@@ -1,6 +1,7 @@
 """League tables of drivers, teams and circuits from the master table.
 
-Means are over master rows, so ``races`` counts rows and not different races.
+Means are over master rows, so ``races`` counts rows and not different races. A row may stand for
+several, as many as the SQL text ``copies`` says.
 """
 
 from __future__ import annotations
@@ -9,63 +10,63 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.operators.columns import derive
 from gridlake.operators.ordering import place_in_report, sort_by_metric, with_place
-from gridlake.operators.summaries import summarize
-from gridlake.plans.master import load_master, with_places_gained
+from gridlake.operators.summaries import summarize, weighted_count, weighted_mean
+from gridlake.plans.master import COPIES, load_weighted_results, with_places_gained
 
 TOP_DRIVERS = 10
 
 
-def drivers_by_finish(master: DataFrame) -> DataFrame:
+def drivers_by_finish(master: DataFrame, copies: str = "1L") -> DataFrame:
     """Every driver's averages, best average finish first."""
     drivers = summarize(
         master,
         ["driver_name"],
-        avg_finish="avg(position)",
-        avg_qualifying="avg(qualifying_position)",
-        podium_rate="avg(is_podium)",
-        avg_points="avg(points)",
-        races="count(race_id)",
+        avg_finish=weighted_mean("position", copies),
+        avg_qualifying=weighted_mean("qualifying_position", copies),
+        podium_rate=weighted_mean("is_podium", copies),
+        avg_points=weighted_mean("points", copies),
+        races=weighted_count("race_id IS NOT NULL", copies),
     )
     return sort_by_metric(drivers, "avg_finish", ["driver_name"])
 
 
-def teams_by_points(master: DataFrame) -> DataFrame:
+def teams_by_points(master: DataFrame, copies: str = "1L") -> DataFrame:
     """Every team's averages per car, most points first."""
     teams = summarize(
         master,
         ["team"],
-        avg_finish="avg(position)",
-        avg_points="avg(points)",
-        podium_rate="avg(is_podium)",
+        avg_finish=weighted_mean("position", copies),
+        avg_points=weighted_mean("points", copies),
+        podium_rate=weighted_mean("is_podium", copies),
     )
     return sort_by_metric(teams, "avg_points", ["team"], descending=True)
 
 
-def circuits_by_overtakes(master: DataFrame) -> DataFrame:
+def circuits_by_overtakes(master: DataFrame, copies: str = "1L") -> DataFrame:
     """Every circuit's averages, most places gained from the grid first."""
     circuits = summarize(
         with_places_gained(master),
         ["circuit"],
-        avg_finish="avg(position)",
-        avg_overtakes="avg(grid_to_finish_delta)",
-        races="count(race_id)",
+        avg_finish=weighted_mean("position", copies),
+        avg_overtakes=weighted_mean("grid_to_finish_delta", copies),
+        races=weighted_count("race_id IS NOT NULL", copies),
     )
     return sort_by_metric(circuits, "avg_overtakes", ["circuit"], descending=True)
 
 
 def driver_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the drivers by average finish."""
-    return drivers_by_finish(load_master(spark, data_dir))
+    return drivers_by_finish(load_weighted_results(spark, data_dir, grid=True), COPIES)
 
 
 def team_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the teams by average points."""
-    return teams_by_points(load_master(spark, data_dir))
+    return teams_by_points(load_weighted_results(spark, data_dir), COPIES)
 
 
 def circuit_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the circuits by average places gained."""
-    return circuits_by_overtakes(load_master(spark, data_dir))
+    return circuits_by_overtakes(load_weighted_results(spark, data_dir, grid=True), COPIES)
 
 
 def driver_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,6 +89,10 @@ class Layer:
             raise IncompleteTable(f"the write of {path} did not finish")
         raise MissingTable(f"no table {name} in {self.folder}")
 
+    def has(self, name: str) -> bool:
+        """Whether there is a table of that name, finished or not."""
+        return any(files.exists(self.spark, self.path(name, kind)) for kind in FORMATS)
+
     def holds(self, name: str) -> bool:
         """Whether a run with this layer's ``run_id`` has stored the whole table."""
         receipts = (self._receipt(self.path(name, file_format)) for file_format in FORMATS)

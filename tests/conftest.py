@@ -55,14 +55,20 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def sample_tables(scale: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return str(sample_tables("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(sample_tables("sf0.01"))
 
 
 @pytest.fixture(scope="session")

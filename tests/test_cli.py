@@ -5,10 +5,11 @@ import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 
-from gridlake.cli import jobs, main
+from gridlake.cli import main
 from gridlake.plans.drivers import driver_win_rates
 from gridlake.plans.report import REPORT_TABLES
 from gridlake.plans.summaries import driver_averages
+from gridlake.registry import jobs
 from gridlake.sources.catalog import DATASETS
 from gridlake.sources.layer import Layer
 from tests.support import assert_same_table
@@ -42,6 +43,23 @@ def test_a_failed_stage_ends_the_command(spark, small_dir, tmp_path):
         main(["build", f"{tmp_path}/lake", *options])
 
 
+def test_a_malformed_file_stops_the_build_before_anything_is_stored(spark, tmp_path):
+    (tmp_path / "race_results.csv").write_text('race_id,driver_name\n1,"Ann\n2,Bo\n')
+    with pytest.raises(SystemExit, match="bronze stage failed: broken_quoting in .*race_results"):
+        main(["build", f"{tmp_path}/lake", *dataset_options(tmp_path)])
+    assert not (tmp_path / "lake").exists()
+
+
+def test_each_stage_runs_alone_on_the_layer_before_it(spark, small_dir, tmp_path, capsys):
+    folder = small_dir
+    for name in ("bronze_ingest", "silver_clean", "gold_master", "schema_profile"):
+        main(["job", name, folder, "--out", folder := f"{tmp_path}/{name}"])
+    assert f"stored {tmp_path}/gold_master/master_table.parquet" in capsys.readouterr().out
+    assert Layer(spark, folder).load("schema_profile").count() >= 82
+    with pytest.raises(SystemExit, match="no table race_results"):
+        main(["job", "gold_master", folder, "--out", f"{tmp_path}/again"])
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

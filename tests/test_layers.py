@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 import pytest
+from pyspark.errors import PySparkException
 
-from gridlake.plans.bronze import bronze_ingest
+from gridlake.plans.bronze import bronze_ingest, stack_deliveries
 from gridlake.plans.loads import load_valid_results, reload_season, store_by_season
 from gridlake.plans.master import ROW_CHECK, RowsMultiplied, build_master, store_master
 from gridlake.plans.model_tables import RepeatedEntries, load_pre_race_features, store_feature_table
-from gridlake.plans.runs import LayerRun, RunStopped, StageFailed
+from gridlake.plans.racing import current_entries
+from gridlake.plans.runs import LayerRun, RunStopped, StageFailed, single_stage_run
 from gridlake.plans.silver import clean_datasets
+from gridlake.plans.summaries import drivers_by_finish
 from gridlake.plans.updates import AmendedResults, refresh_races
-from gridlake.sources.catalog import DATASETS, load_datasets, load_table
+from gridlake.sources.catalog import DATASETS, SCHEMAS, load_datasets, load_table
 from gridlake.sources.keyed_table import KeyedTable
 from gridlake.sources.layer import Layer
 from tests.support import assert_same_table, failing, files_below, rows_of, write_tables
@@ -36,6 +41,45 @@ def test_bronze_takes_any_column_name_in_any_order_of_files(spark, tmp_path):
         ]
 
 
+def test_deliveries_may_have_any_number_of_column_names(spark):
+    headers = [",".join(f"c{file}_{no}" for no in range(16)) for file in range(630)]
+    files = [(no, f"set{no % 30}", f"{header}\n{'x,' * 15}1") for no, header in enumerate(headers)]
+    deliveries = spark.createDataFrame(files, "file_id long, dataset string, csv_text string")
+    tables, _ = stack_deliveries(deliveries)
+    types = [kind for table in tables.values() for _, kind in table.dtypes]
+    assert (types.count("string"), types.count("bigint")) == (630 * 15, 630)
+    assert rows_of(tables["set29"].select("c629_15").dropna()) == [(1,)]
+
+
+def test_analyses_see_a_change_in_silver_only_once_gold_has_run(spark, odd_dir, datasets):
+    drivers = single_stage_run(spark, odd_dir).where("analysis = 'driver_summary'")
+    current = datasets | {"race_results": current_entries(datasets["race_results"])}
+    for phase, tables in {"before": datasets, "after": current}.items():
+        expected = drivers_by_finish(build_master(clean_datasets(tables)))
+        found = drivers.where(f"phase = '{phase}'").selectExpr("name AS driver_name", "avg_finish")
+        assert_same_table(found, expected.select(*found.columns))
+
+
+def test_a_failed_reload_leaves_the_season_as_it_was(spark, tmp_path, datasets):
+    store_by_season(datasets["race_results"], str(tmp_path))
+    before = spark.read.parquet(str(tmp_path)).toArrow()
+    with pytest.raises(PySparkException):
+        reload_season(failing(datasets["race_results"], "position = 1"), str(tmp_path), 2024)
+    assert_same_table(spark.read.parquet(str(tmp_path)), before)
+
+
+def test_a_ruling_keeps_the_rest_of_the_row_even_after_a_removal(spark, tmp_path):
+    entry, results = {"race_id": 1, "driver_name": "a"}, AmendedResults(spark, str(tmp_path))
+    rest = {"team": "t", "race_date": date(2024, 5, 1), "published_at": datetime(2024, 5, 1)}
+    results.start(spark.createDataFrame([entry | rest | {"points": 8}], SCHEMAS["race_results"]))
+    for no, change in enumerate([{"change_kind": "remove"}, {"change_kind": "set", "position": 2}]):
+        ruling = entry | change | {"amendment_id": no, "decided_at": datetime(2024, 6, 1)}
+        results.merge(spark.createDataFrame([ruling], SCHEMAS["result_amendments"]))
+    blank = dict.fromkeys(SCHEMAS["race_results"].names)
+    (stored,) = results.read().collect()
+    assert stored.asDict() == blank | entry | rest | {"position": 2, "amendment_id": 1}
+
+
 def test_silver_keeps_shapes_and_cleaning_twice_changes_nothing(datasets):
     shouting = {name: t.toDF(*map(str.upper, t.columns)) for name, t in datasets.items()}
     silver = clean_datasets(shouting)

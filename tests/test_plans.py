@@ -6,11 +6,14 @@ import re
 
 import pytest
 
-from gridlake.cli import jobs
+from gridlake.operators.joins import covering_ranges
 from gridlake.operators.profile import column_profile
 from gridlake.plans.drivers import driver_win_rates
+from gridlake.plans.loads import results_of_season
 from gridlake.plans.master import load_master
+from gridlake.plans.profiling import podium_counts
 from gridlake.plans.summaries import team_averages
+from gridlake.registry import jobs
 from gridlake.session import temporary_settings
 from gridlake.sources.catalog import DATASET_KEYS, load_table
 from tests.support import physical_plan, write_tables
@@ -34,6 +37,23 @@ def test_choosing_current_results_reads_no_unused_column(spark, small_dir):
     ]
 
 
+def test_class_counts_join_only_repeated_keys(spark, small_dir):
+    plan = podium_counts(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == len(re.findall(r"Filter \(\w+#\d+L > 1\)", plan)) == 5
+
+
+def test_a_season_and_the_ranges_of_touched_races_reach_the_scan(spark, small_dir):
+    def pushed(table):
+        return re.search(r"PushedFilters: (.*)", physical_plan(table))[1]
+
+    results = load_table(spark, small_dir, "race_results")
+    assert "GreaterThanOrEqual(race_date,2024-01-01)" in pushed(results_of_season(results, 2024))
+    assert "IsNull(race_date)" in pushed(results_of_season(results, 0))
+    in_ranges = covering_ranges(spark.sql("SELECT explode(array(5L, 9000L, 9001L)) AS id"), "id")
+    filters = pushed(results.where(in_ranges("race_id")))
+    assert "LessThanOrEqual(race_id,5)" in filters and "GreaterThanOrEqual(race_id,9000)" in filters
+
+
 def test_a_profile_scans_its_table_once(spark, small_dir):
     assert len(columns_read(column_profile(load_table(spark, small_dir, "race_results")))) == 1
 
