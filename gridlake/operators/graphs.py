@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -16,6 +17,9 @@ from gridlake.workspace import written
 # The members of a large group are paired in tiles of about this many by this many.
 TILE_SIDE = 512
 
+# A task contracts about this many links at once.
+LINKS_PER_TASK = 500_000
+
 
 def member_pairs(
     members: DataFrame, group: Sequence[str], member: str, tile_side: int = TILE_SIDE
@@ -42,20 +46,22 @@ def member_pairs(
     return tiles.where(f"a.{name} < b.{name}").drop("_band_a", "_band_b")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Give every linked ``node`` a ``component``: one of its nodes, the same for all of them.
 
     ``links`` has two columns of the same type. Each pass merges every node into the one with the
     least hash that it reaches within a batch of links, which is at least its best neighbour. That
     shrinks the graph by a constant factor (Boegeholz, Brand and Todor, 2020), so even a long chain
-    takes only a logarithmic number of passes.
+    takes only a logarithmic number of passes. As the graph shrinks it goes to fewer tasks, which
+    keeps the batches full.
     """
     links, merges = written(_simple(links.toDF("a", "b"))), []
-    while not links.isEmpty():
-        merge = written(_merge_targets(links, seed=len(merges)))
+    while n_tasks := math.ceil(links.count() / links_per_task):
+        targets = _merge_targets(links.coalesce(n_tasks), len(merges), links_per_task)
+        merge = written(targets.coalesce(n_tasks))
         merges.append(merge)
         moved = links.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
-        links = written(_simple(moved.selectExpr("new_a AS a", "new_b AS b")))
+        links = written(_simple(moved.selectExpr("new_a AS a", "new_b AS b")).coalesce(n_tasks))
 
     components = merges.pop() if merges else links.toDF("node", "component")
     for merge in reversed(merges):
@@ -64,9 +70,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    def local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+def _merge_targets(links: DataFrame, seed: int, batch_links: int) -> DataFrame:
+    def full_batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
+        for part in parts:
+            held.append(part)
+            if sum(map(len, held)) >= batch_links:
+                yield pd.concat(held)
+                held = []
+        if held:
+            yield pd.concat(held)
+
+    def local_roots(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in full_batches(parts):
             ends = np.concatenate([batch["a"], batch["b"]])
             hashes = np.concatenate([batch["hash_a"], batch["hash_b"]])
             nodes = pd.Index(ends[np.argsort(hashes)]).unique()

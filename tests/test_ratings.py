@@ -58,7 +58,8 @@ def test_long_chains_are_connected_across_batches(spark):
     chains = [nodes[:250], nodes[250:298], nodes[298:]]
     links = [link for chain in chains for link in zip(chain, chain[1:])] + [("loop", "loop")]
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        labelled = rows_of(connected_components(spark.createDataFrame(links, "a string, b string")))
+        table = spark.createDataFrame(links, "a string, b string")
+        labelled = rows_of(connected_components(table, links_per_task=3))
     found = defaultdict(list)
     for node, component in labelled:
         found[component].append(node)
