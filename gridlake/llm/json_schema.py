@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from decimal import Decimal
+from functools import reduce
+from operator import getitem
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Schema = Mapping[str, Any]
+Schema = Mapping[str, Any] | bool
 
-# The keywords that are enforced, and those that only describe.
-RULES = {"type", "enum", "minimum", "maximum", "minLength", "maxLength"}
-RULES |= {"properties", "required", "additionalProperties", "items"}
-ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
+# For each keyword, a function from its argument to whether the value breaks it.
+Checks = dict[str, Callable[[Any], Column]]
+
+# Keywords whose faults are reported where they lie, and keywords that only describe.
+NESTING = {"$ref", "allOf", "properties", "required", "items"}
+ANNOTATIONS = {"$schema", "$comment", "$defs", "definitions", "title", "description", "default"}
+ANNOTATIONS |= {"examples", "format", "deprecated", "readOnly", "writeOnly"}
 
 # JSON Schema's types, as patterns for Spark's description of a variant.
 TYPE_PATTERNS = {
@@ -35,30 +42,75 @@ def strict_json(text: Column) -> Column:
     return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))
 
 
-def violations(value: Column, schema: Schema, path: str = "$") -> Column:
+def violations(value: Column, schema: Schema) -> Column:
     """An array with ``path: keyword`` for each rule of ``schema`` that the variant breaks.
 
-    A keyword that is not supported is an error, so that no rule is silently skipped.
+    A ``pattern`` is read as a Java regular expression. A ``$ref`` must point into the schema and
+    not lead back to itself. Any other, and any keyword that is not supported, is an error, so that
+    no rule is silently skipped.
     """
-    if unknown := set(schema) - RULES - ANNOTATIONS:
-        raise ValueError(f"unsupported JSON Schema keywords at {path}: {sorted(unknown)}")
-    own = [F.when(broken, f"{path}: {keyword}") for keyword, broken in _checks(value, schema)]
-    found = [F.array_compact(F.array(*own)).cast("array<string>")]
-    fields = value.try_cast("map<string, variant>")
+    return _violations(value, schema, _Scope(schema))
+
+
+@dataclass(frozen=True)
+class _Scope:
+    """The whole schema, the path of the value at hand, and the references followed to get there."""
+
+    root: Schema
+    path: str = "$"
+    references: tuple[str, ...] = ()
+
+    def below(self, step: str) -> _Scope:
+        return replace(self, path=self.path + step)
+
+    def follow(self, reference: str) -> tuple[Schema, _Scope]:
+        if not reference.startswith("#/") or reference in self.references:
+            raise ValueError(f"remote or recursive $ref at {self.path}: {reference}")
+        keys = (key.replace("~1", "/").replace("~0", "~") for key in reference.split("/")[1:])
+        followed = replace(self, references=(*self.references, reference))
+        return reduce(getitem, keys, self.root), followed
+
+
+def _violations(value: Column, schema: Schema, scope: _Scope) -> Column:
+    if isinstance(schema, bool):
+        schema = {} if schema else {"not": {}}
+    checks = _scalar_checks(value) | _collection_checks(value, schema)
+    checks |= _choice_checks(value, scope)
+    if unknown := schema.keys() - checks.keys() - NESTING - ANNOTATIONS:
+        raise ValueError(f"unsupported JSON Schema keywords at {scope.path}: {sorted(unknown)}")
+    own = [
+        F.when(is_broken(schema[keyword]), f"{scope.path}: {keyword}")
+        for keyword, is_broken in checks.items()
+        if keyword in schema
+    ]
+    listed = F.array_compact(F.array(*own)).cast("array<string>")
+    return F.flatten(F.array_compact(F.array(listed, *_nested_violations(value, schema, scope))))
+
+
+def _nested_violations(value: Column, schema: Mapping, scope: _Scope) -> Iterator[Column]:
+    """The faults that each inner schema finds, or null where it does not apply."""
+
+    def of_each(members: Column, rules: Schema, step: str) -> Column:
+        each = F.transform(members, lambda member: _violations(member, rules, scope.below(step)))
+        return F.array_distinct(F.flatten(each))
+
+    if "$ref" in schema:
+        yield _violations(value, *scope.follow(schema["$ref"]))
+    for rules in schema.get("allOf", ()):
+        yield _violations(value, rules, scope)
+    fields = _fields(value)
     for name in schema.get("required", ()):
-        found.append(F.when(~F.map_contains_key(fields, name), F.lit([f"{path}.{name}: required"])))
+        yield F.when(~F.map_contains_key(fields, name), F.lit([f"{scope.path}.{name}: required"]))
     for name, rules in schema.get("properties", {}).items():
-        inner = violations(fields[name], rules, f"{path}.{name}")
-        found.append(F.when(F.map_contains_key(fields, name), inner))
+        inner = _violations(fields[name], rules, scope.below(f".{name}"))
+        yield F.when(F.map_contains_key(fields, name), inner)
+    if isinstance(rules := schema.get("additionalProperties"), Mapping):
+        yield of_each(_unlisted_values(value, schema), rules, ".*")
     if "items" in schema:
-        items = value.try_cast("array<variant>")
-        each = F.transform(items, lambda item: violations(item, schema["items"], f"{path}[]"))
-        found.append(F.array_distinct(F.flatten(each)))
-    return F.flatten(F.array_compact(F.array(*found)))
+        yield of_each(_items(value), schema["items"], "[]")
 
 
-def _checks(value: Column, schema: Schema) -> Iterator[tuple[str, Column]]:
-    """The keywords that judge a value by itself, each with whether it is broken."""
+def _scalar_checks(value: Column) -> Checks:
     description = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
 
     def is_a(kind: str) -> Column:
@@ -66,30 +118,81 @@ def _checks(value: Column, schema: Schema) -> Iterator[tuple[str, Column]]:
             return is_a("number") & (value.try_cast("double") % 1 == 0)
         return description.rlike(f"^({TYPE_PATTERNS[kind]})")
 
+    number = F.when(is_a("number"), value.try_cast("double"))
+    text = F.when(is_a("string"), value.try_cast("string"))
+
     def has_other_type(kinds: str | list[str]) -> Column:
         fits = map(is_a, [kinds] if isinstance(kinds, str) else kinds)
         return ~F.array_contains(F.array(*fits), True)
 
     def is_unlisted(choices: list) -> Column:
         listed = [F.to_json(F.parse_json(F.lit(json.dumps(choice)))) for choice in choices]
-        return ~F.coalesce(F.to_json(value), F.lit("null")).isin(listed)
+        return ~_canonical(value).isin(listed)
 
-    def has_other_fields(allowed: bool) -> Column:
-        if not isinstance(allowed, bool):
-            raise ValueError("additionalProperties must be true or false")
-        names = F.map_keys(value.try_cast("map<string, variant>"))
-        known = list(schema.get("properties", ()))
-        return F.lit(not allowed) & F.exists(names, lambda name: ~name.isin(known))
+    def leaves_remainder(step: float) -> Column:
+        # In doubles, 0.3 is no multiple of 0.1. They serve only numbers too large for a decimal.
+        exact = F.when(is_a("number"), value.try_cast("decimal(38, 18)"))
+        return F.coalesce(exact % Decimal(str(step)) != 0, number % step != 0)
 
-    number = F.when(is_a("number"), value.try_cast("double"))
-    length = F.when(is_a("string"), F.length(value.try_cast("string")))
-    breaks: dict[str, Callable[[Any], Column]] = {
+    return {
         "type": has_other_type,
         "enum": is_unlisted,
+        "const": lambda only: is_unlisted([only]),
         "minimum": lambda least: number < least,
         "maximum": lambda most: number > most,
-        "minLength": lambda least: length < least,
-        "maxLength": lambda most: length > most,
+        "exclusiveMinimum": lambda bound: number <= bound,
+        "exclusiveMaximum": lambda bound: number >= bound,
+        "multipleOf": leaves_remainder,
+        "minLength": lambda least: F.length(text) < least,
+        "maxLength": lambda most: F.length(text) > most,
+        "pattern": lambda pattern: ~text.rlike(pattern),
+    }
+
+
+def _collection_checks(value: Column, schema: Mapping) -> Checks:
+    n_items, n_fields = F.array_size(_items(value)), F.array_size(F.map_keys(_fields(value)))
+
+    def repeats_an_item(must_differ: bool) -> Column:
+        different = F.array_distinct(F.transform(_items(value), _canonical))
+        return F.lit(must_differ) & (F.array_size(different) < n_items)
+
+    def has_other_fields(rules: Schema) -> Column:
+        return F.lit(rules is False) & (F.array_size(_unlisted_values(value, schema)) > 0)
+
+    return {
+        "minItems": lambda least: n_items < least,
+        "maxItems": lambda most: n_items > most,
+        "uniqueItems": repeats_an_item,
+        "minProperties": lambda least: n_fields < least,
+        "maxProperties": lambda most: n_fields > most,
         "additionalProperties": has_other_fields,
     }
-    return ((name, check(schema[name])) for name, check in breaks.items() if name in schema)
+
+
+def _choice_checks(value: Column, scope: _Scope) -> Checks:
+    def n_fitting(choices: Sequence[Schema]) -> Column:
+        fits = (F.array_size(_violations(value, choice, scope)) == 0 for choice in choices)
+        return sum((fit.cast("int") for fit in fits), F.lit(0))
+
+    return {
+        "anyOf": lambda choices: n_fitting(choices) == 0,
+        "oneOf": lambda choices: n_fitting(choices) != 1,
+        "not": lambda rules: n_fitting([rules]) == 1,
+    }
+
+
+def _fields(value: Column) -> Column:
+    return value.try_cast("map<string, variant>")
+
+
+def _items(value: Column) -> Column:
+    return value.try_cast("array<variant>")
+
+
+def _unlisted_values(value: Column, schema: Mapping) -> Column:
+    listed = list(schema.get("properties", ()))
+    return F.map_values(F.map_filter(_fields(value), lambda name, _: ~name.isin(listed)))
+
+
+def _canonical(value: Column) -> Column:
+    return F.coalesce(F.to_json(value), F.lit("null"))

@@ -108,6 +108,12 @@ def test_a_huge_conversation_comes_in_parts(spark, as_if_large):
     assert format_chats(messages.limit(0), TOOLS).isEmpty()
 
 
+def faults_by_text(spark, texts, schema) -> dict:
+    value = strict_json(F.col("text"))
+    rows = table(spark, [(text,) for text in texts], "text string")
+    return dict(rows.select("text", F.when(value.isNotNull(), violations(value, schema))).collect())
+
+
 def test_schema_rules(spark):
     item = {"type": ["string", "null"], "minLength": 1, "maxLength": 2}
     fields = {
@@ -127,10 +133,56 @@ def test_schema_rules(spark):
         '{"n": null, "tags": ["abc"]}': ["$.n: type", "$.tags[]: maxLength"],
         **dict.fromkeys(['{"n": 1, "n": 2}', "{}]", "{}}", "1, 2", "", None]),
     }
-    value = strict_json(F.col("text"))
-    found = table(spark, [(text,) for text in expected], "text string").select(
-        "text", F.when(value.isNotNull(), violations(value, schema))
-    )
-    assert dict(found.collect()) == expected
-    with pytest.raises(ValueError, match="oneOf"):
-        violations(value, {"oneOf": []})
+    assert faults_by_text(spark, expected, schema) == expected
+
+
+@pytest.mark.parametrize(
+    ("keyword", "argument", "valid", "invalid"),
+    [
+        ("const", {"a": 1, "b": None}, ['{"b": null, "a": 1.0}'], ['{"a": 1}', "null"]),
+        ("exclusiveMinimum", 0, ["0.1", '"-1"'], ["0", "-1"]),
+        ("exclusiveMaximum", 1, ["0.9", "true"], ["1.0"]),
+        ("multipleOf", 0.1, ["0.3", "-7", '"0.35"'], ["0.35"]),
+        ("multipleOf", 2, ["1e300"], ["9007199254740993"]),
+        ("pattern", "[0-9]{2}$", ['"a12"', "5", "null"], ['"12a"', '""']),
+        ("minItems", 1, ["[null]", "{}", '"[]"'], ["[]"]),
+        ("maxItems", 1, ["[[1, 2]]"], ["[1, 2]"]),
+        ("uniqueItems", True, ['[1, "1", true, null]', "[]"], ["[1, 1.0]", "[null, null]"]),
+        ("minProperties", 1, ['{"a": null}', "[]"], ["{}"]),
+        ("maxProperties", 0, ["{}", "[1]"], ['{"a": 1}']),
+        ("anyOf", [{"type": "string"}, {"type": "null"}], ['"a"', "null"], ["1", "[]"]),
+        ("oneOf", [{"type": "integer"}, {"minimum": 2}], ["1", "2.5"], ["3", "1.5"]),
+        ("not", {"required": ["a"]}, ["{}"], ['{"a": null}', "1"]),
+        ("not", False, ["1", "null"], []),
+    ],
+)
+def test_one_keyword(spark, keyword, argument, valid, invalid):
+    expected = dict.fromkeys(valid, []) | dict.fromkeys(invalid, [f"$: {keyword}"])
+    assert faults_by_text(spark, expected, {keyword: argument}) == expected
+
+
+def test_faults_behind_references_are_reported_where_they_lie(spark):
+    point = {"$ref": "#/$defs/geo~1point"}
+    schema = {
+        "$defs": {"geo/point": {"allOf": [{"type": "object"}, {"required": ["x"]}]}},
+        "properties": {"start": point, "via": {"items": point}},
+        "additionalProperties": {"type": "string"},
+    }
+    expected = {
+        '{"start": {"x": 1}, "via": [], "n": "a"}': [],
+        '{"start": 1, "via": [{}], "n": 2}': ["$.start: type", "$.via[].x: required", "$.*: type"],
+    }
+    assert faults_by_text(spark, expected, schema) == expected
+
+
+@pytest.mark.parametrize(
+    ("schema", "reason"),
+    [
+        ({"anyOf": [{"patternProperties": {}}]}, "patternProperties"),
+        ({"$ref": "other.json#/a"}, "remote"),
+        ({"$defs": {"a": {"items": {"$ref": "#/$defs/a"}}}, "$ref": "#/$defs/a"}, "recursive"),
+    ],
+)
+def test_a_rule_that_cannot_be_enforced_is_refused(spark, schema, reason):
+    with pytest.raises(ValueError, match=reason):
+        faults_by_text(spark, [], schema)
