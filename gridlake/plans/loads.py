@@ -70,15 +70,13 @@ def results_of_season(race_results: DataFrame, season: int) -> DataFrame:
 def reload_season(race_results: DataFrame, path: str, season: int) -> None:
     """Replace one season's folder by that season's current results. No other file is touched.
 
-    The rows are written to a hidden folder and then swapped in, so a failed write changes nothing.
+    The rows go to a hidden folder and are then swapped in; a failed write or move changes nothing.
     The old rows stay in another hidden folder, for the owner of the table to restore or expire.
     """
     spark, live = race_results.sparkSession, f"{path}/season={season:d}"
     hidden = f"{path}/.season={season:d}-{uuid.uuid4().hex}"
     current_entries(results_of_season(race_results, season)).write.parquet(f"{hidden}/new")
-    if files.exists(spark, live):
-        files.rename(spark, live, f"{hidden}/replaced")
-    files.rename(spark, f"{hidden}/new", live)
+    files.swap_in(spark, f"{hidden}/new", live, retired=f"{hidden}/replaced")
 
 
 def validated_results_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,18 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot move {path} to {new_path}")
 
 
+def swap_in(spark: SparkSession, path: str, live: str, retired: str) -> None:
+    """Move ``path`` to ``live``, and what was there to ``retired``. A failed move is undone."""
+    if was_taken := exists(spark, live):
+        rename(spark, live, retired)
+    try:
+        rename(spark, path, live)
+    except BaseException:
+        if was_taken:
+            rename(spark, retired, live)
+        raise
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -17,6 +17,7 @@ from gridlake.plans.silver import clean_datasets
 from gridlake.plans.summaries import drivers_by_finish
 from gridlake.plans.updates import AmendedResults, refresh_races
 from gridlake.sources.catalog import DATASETS, SCHEMAS, load_datasets, load_table
+from gridlake.sources.files import rename
 from gridlake.sources.keyed_table import KeyedTable
 from gridlake.sources.layer import Layer
 from tests.support import assert_same_table, failing, files_below, rows_of, write_tables
@@ -68,6 +69,20 @@ def test_a_failed_reload_leaves_the_season_as_it_was(spark, tmp_path, datasets):
     assert_same_table(spark.read.parquet(str(tmp_path)), before)
 
 
+def test_a_season_is_put_back_if_the_swap_fails(spark, tmp_path, datasets, monkeypatch):
+    def refuse_new_rows(session, path, new_path):
+        if path.endswith("/new"):
+            raise OSError("a failure made up for the test")
+        rename(session, path, new_path)
+
+    store_by_season(datasets["race_results"], str(tmp_path))
+    before = files_below(tmp_path / "season=2024")
+    monkeypatch.setattr("gridlake.sources.files.rename", refuse_new_rows)
+    with pytest.raises(OSError, match="made up"):
+        reload_season(datasets["race_results"], str(tmp_path), 2024)
+    assert before and files_below(tmp_path / "season=2024") == before
+
+
 def test_a_ruling_keeps_the_rest_of_the_row_even_after_a_removal(spark, tmp_path):
     entry, results = {"race_id": 1, "driver_name": "a"}, AmendedResults(spark, str(tmp_path))
     rest = {"team": "t", "race_date": date(2024, 5, 1), "published_at": datetime(2024, 5, 1)}
