@@ -32,7 +32,7 @@ from gridlake.operators.columns import (
 from gridlake.operators.joins import keyed_join
 from gridlake.operators.ordering import place_in_report
 from gridlake.operators.sequences import Sequences
-from gridlake.workspace import checkpointed
+from gridlake.workspace import checkpointed, written
 
 # Distances that differ by less than this share are equal: 0.3 - 0.2 is not 0.2 - 0.1 in binary.
 SAME_DISTANCE = 1e-9
@@ -92,7 +92,8 @@ def _tie_groups(cells: DataFrame, neighbours: int) -> DataFrame:
         .agg(*named(class_size="sum(n)", k=f"least({neighbours}, sum(n) - 1)"))
         .where("k > 0")
     )
-    return checkpointed(keyed_join(counts, classes, ["label"]))
+    # Once stored, the classes have a known size, by which Spark decides whether to broadcast them.
+    return keyed_join(counts, written(classes), ["label"])
 
 
 def _radii(groups: DataFrame, by_class: Sequences, neighbours: int) -> DataFrame:
