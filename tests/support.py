@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridlake.operators.skew import HOT_KEY_ROWS_SETTING
@@ -19,6 +22,8 @@ from gridlake.sources.catalog import SCHEMAS
 # Makes small tables take the paths of large ones: shuffled joins and split hot keys.
 AS_IF_LARGE = {HOT_KEY_ROWS_SETTING: "6", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write every racing table to ``folder``, with nulls for what the given rows leave out."""
@@ -74,6 +79,29 @@ def physical_plan(table: DataFrame) -> str:
     return utilities.explainString(table._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def only_scalable_plans() -> Iterator[None]:
+    """Fail whatever stores or fetches a table by a cross join or by row-at-a-time Python.
+
+    A job's result shows only the plan after its last write, so each step is checked as it runs.
+    """
+
+    def checked(action: Callable) -> Callable:
+        def run(table: DataFrame, *arguments, **options):
+            plan = physical_plan(table)
+            found = [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+            assert not found, f"{found} in\n{plan}"
+            return action(table, *arguments, **options)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "count", "isEmpty", "toArrow"):
+            patch.setattr(ClassicDataFrame, name, checked(getattr(ClassicDataFrame, name)))
+        patch.setattr(ClassicDataFrame, "write", property(checked(ClassicDataFrame.write.fget)))
+        yield
+
+
 def largest_partition_share(table: DataFrame) -> float:
     """The share of a table's rows that its largest task produces."""
     partitions = table.selectExpr("*", "spark_partition_id() AS part").toArrow()["part"]

@@ -16,7 +16,8 @@ from gridlake.plans.summaries import team_averages
 from gridlake.registry import jobs
 from gridlake.session import temporary_settings
 from gridlake.sources.catalog import DATASET_KEYS, load_table
-from tests.support import physical_plan, write_tables
+from gridlake.workspace import checkpointed, written
+from tests.support import only_scalable_plans, physical_plan, write_tables
 
 
 def columns_read(table):
@@ -54,6 +55,13 @@ def test_a_season_and_the_ranges_of_touched_races_reach_the_scan(spark, small_di
     assert "LessThanOrEqual(race_id,5)" in filters and "GreaterThanOrEqual(race_id,9000)" in filters
 
 
+@pytest.mark.parametrize("store", [checkpointed, written])
+def test_a_cross_join_cannot_hide_behind_a_stored_step(spark, store):
+    pairs = spark.range(2).toDF("a").crossJoin(spark.range(2))
+    with only_scalable_plans(), pytest.raises(AssertionError, match="BroadcastNestedLoopJoin"):
+        store(pairs)
+
+
 def test_a_profile_scans_its_table_once(spark, small_dir):
     assert len(columns_read(column_profile(load_table(spark, small_dir, "race_results")))) == 1
 
