@@ -53,13 +53,15 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     least hash that it reaches within a batch of links, which is at least its best neighbour. That
     shrinks the graph by a constant factor (Boegeholz, Brand and Todor, 2020), so even a long chain
     takes only a logarithmic number of passes. As the graph shrinks it goes to fewer tasks, which
-    keeps the batches full.
+    keeps the batches full. A pass whose one batch holds every link leaves none, and is the last.
     """
     links, merges = written(_simple(links.toDF("a", "b"))), []
     while n_tasks := math.ceil(links.count() / links_per_task):
         targets = _merge_targets(links.coalesce(n_tasks), len(merges), links_per_task)
         merge = written(targets.coalesce(n_tasks))
         merges.append(merge)
+        if n_tasks == 1:
+            break
         moved = links.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
         links = written(_simple(moved.selectExpr("new_a AS a", "new_b AS b")).coalesce(n_tasks))
 
