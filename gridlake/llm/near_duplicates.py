@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from gridlake.functions.expressions import named, quoted
 from gridlake.llm.arrays import SpanHasher, pack, run_bounds, text_slices, unpack, whole_groups
 from gridlake.llm.prob_minhash import probability_jaccard, sketches, weighted_shingles
-from gridlake.llm.tables import Carried, least_linked, stored
+from gridlake.llm.tables import Carried, components_of, named_by_least, stored
 from gridlake.operators.columns import derive
 from gridlake.operators.joins import keyed_join, with_totals
 
@@ -93,16 +93,15 @@ def near_duplicate_classes(
     members = _bucket_members(originals, similarity)
     candidates = stored(texts.join(members.select("id").distinct().hint("shuffle_hash"), "id"))
 
-    links = _verified(_pivot_checks(members, similarity), candidates, similarity)
-    classes = stored(least_linked(links))
+    classes = components_of(_verified(_pivot_checks(members, similarity), candidates, similarity))
     remaining = _remaining_checks(members, classes, originals, similarity)
     more_links = stored(_verified(remaining, candidates, similarity))
     if not more_links.isEmpty():
-        classes = least_linked(classes.union(more_links))
+        classes = components_of(classes.union(more_links))
 
     copies = sketched.join(originals.selectExpr("digest", "id AS original"), "digest", "left")
     return (
-        copies.join(classes.withColumnRenamed("id", "original"), "original", "left")
+        copies.join(named_by_least(classes).toDF("original", "component"), "original", "left")
         .groupBy("id")
         .agg(*named(class_id="min(coalesce(component, original, id))"))
         .selectExpr(f"id AS {quoted(id_column)}", "class_id", "id = class_id AS kept")

@@ -31,12 +31,15 @@ def stored(table: DataFrame) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
-def least_linked(links: DataFrame) -> DataFrame:
-    """Each ``id`` that has a link, with the least id that it reaches as its ``component``."""
-    components = stored(connected_components(links))
-    return with_totals(components, ["component"], least="min(node)").selectExpr(
-        "node AS id", "least AS component"
-    )
+def components_of(links: DataFrame) -> DataFrame:
+    """Each ``id`` that has a link, with a ``component`` that is named after any one of its ids."""
+    return stored(connected_components(links).toDF("id", "component"))
+
+
+def named_by_least(components: DataFrame) -> DataFrame:
+    """Each ``id`` with the least id in its ``component`` as the name of that."""
+    totals = with_totals(components, ["component"], least="min(id)")
+    return totals.selectExpr("id", "least AS component")
 
 
 class Carried:

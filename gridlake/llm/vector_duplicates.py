@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.expressions import named, quoted
 from gridlake.llm.arrays import ranges
 from gridlake.llm.cover_tree import SLACK, CoverTree, distance, linked_nodes
-from gridlake.llm.tables import least_linked, stored
+from gridlake.llm.tables import components_of, named_by_least, stored
 from gridlake.llm.vectors import Vectors, directions, matrix
 from gridlake.operators.columns import derive
 from gridlake.operators.joins import with_totals
@@ -59,11 +59,11 @@ def link_embeddings(
         .applyInArrow(traverse, "original long, n_close long, partner long")
     )
     counts = found.groupBy("original").agg(*named(n_close="sum(n_close)"))
-    components = least_linked(found.select("original", "partner")).toDF("original", "component")
+    components = named_by_least(components_of(found.select("original", "partner")))
     results = (
         grouped.select("id", "original", "copies")
         .join(counts, "original", "left")
-        .join(components, "original", "left")
+        .join(components.toDF("original", "component"), "original", "left")
     )
     return (
         embeddings.selectExpr(f"bigint({quoted(id_column)}) AS id")
