@@ -90,9 +90,11 @@ def remove_repeats(
 
     # Only the texts that lose something are sent to Python.
     is_cut, to_cut = F.col("spans").isNotNull(), F.expr(f"if(spans IS NULL, NULL, {data})")
+    # The mark keeps Spark from cutting each text a second time for a filter on what is left.
+    left = text_between.asNondeterministic()(to_cut, "spans")
     return carried.restore(
         keyed.join(spans.hint("shuffle_hash"), DOCUMENT, "left"),
-        **{text_column: F.when(is_cut, text_between(to_cut, "spans")).otherwise(F.expr(text))},
+        **{text_column: F.when(is_cut, left).otherwise(F.expr(text))},
         n_bytes=f"bigint(coalesce(octet_length({text}), 0))",
         n_removed="coalesce(n_removed, 0L)",
         removed_spans="coalesce(spans, array())",

@@ -15,6 +15,7 @@ from gridlake.llm.induced_sort import SuffixSorter
 from gridlake.llm.repeats import remove_repeats
 from gridlake.llm.tables import read_table
 from tests.llm.corpus import documents, prose, table, with_clashes
+from tests.support import physical_plan
 
 
 def assert_matches_brute_force(docs, min_bytes: int, **options) -> list:
@@ -88,5 +89,12 @@ def test_the_sample_documents_and_odd_rows(spark, small_dir):
     assert [(row.text, row.spans) for row in found if row.doc_id == -1] == [(None, "extra")]
 
 
+def test_a_filter_on_what_is_left_cuts_each_text_once(spark):
+    cut = remove_repeats(documents(spark, ["abcd", "abcd-e"]), 4)
+    left = cut.where("text != ''").select("doc_id", "text")
+    assert physical_plan(left).count("- ArrowEvalPython") == 1
+    assert list(map(tuple, left.collect())) == [(1, "-e")]
+
+
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
