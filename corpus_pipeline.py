@@ -39,10 +39,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     text = carried["text"]
     cut = remove_repeats(carried.table, id_column=carried["doc_id"], text_column=text)
     n_chars = f"if(n_removed = 0, {carried['n_chars']}, length({text}))"
-    # Spark would cut each text a second time to filter it in the same plan.
-    left = stored(cut.selectExpr(*carried.table.columns, "n_removed"))
     return carried.restore(
-        left.where((F.col("n_removed") == 0) | F.col(text).rlike(r"\S")), n_chars=n_chars
+        cut.where((F.col("n_removed") == 0) | F.col(text).rlike(r"\S")), n_chars=n_chars
     )
 
 
