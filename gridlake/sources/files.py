@@ -7,13 +7,13 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries of a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -21,20 +21,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def count_files(spark: SparkSession, folder: str) -> int:
     """The number of files in a folder."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     return len(file_system.listStatus(location))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Move a file or folder to a path that is still free."""
-    file_system, location = _locate(spark, path)
-    _, destination = _locate(spark, new_path)
+    file_system, location = locate(spark, path)
+    _, destination = locate(spark, new_path)
     if file_system.exists(destination) or not file_system.rename(location, destination):
         raise OSError(f"cannot move {path} to {new_path}")
 
@@ -53,7 +53,7 @@ def swap_in(spark: SparkSession, path: str, live: str, retired: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -64,7 +64,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that readers see whole or not at all."""
     draft = f"{path}.draft"
-    file_system, location = _locate(spark, draft)
+    file_system, location = locate(spark, draft)
     stream = file_system.create(location, True)
     try:
         stream.write(bytearray(text.encode()))
@@ -73,6 +73,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     rename(spark, draft, path)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as that system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

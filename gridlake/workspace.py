@@ -13,12 +13,15 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlake.sources.files import locate
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
 _DESTINATION: ContextVar[str | None] = ContextVar("destination", default=None)
+_DISCARDED: ContextVar[list[str] | None] = ContextVar("discarded", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,9 +42,33 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path inside the shared folder."""
+    path = _unused_path(spark, purpose)
+    if (made := _DISCARDED.get()) is not None:
+        made.append(path)
+    return path
+
+
+def _unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/gridlake/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def discarding_scratch(spark: SparkSession) -> Iterator[None]:
+    """When a block ends or fails, remove the scratch folders that it made, and nothing else.
+
+    Its results belong in an :func:`output_folder`, or in a scratch folder taken before the block.
+    """
+    made: list[str] = []
+    token = _DISCARDED.set(made)
+    try:
+        yield
+    finally:
+        _DISCARDED.reset(token)
+        for path in made:
+            file_system, location = locate(spark, path)
+            file_system.delete(location, True)
+
+
 @contextmanager
 def storing_in(folder: str) -> Iterator[None]:
     """Have the jobs that are called within a block store their tables and models in ``folder``."""
@@ -54,7 +81,7 @@ def storing_in(folder: str) -> Iterator[None]:
 
 def output_folder(spark: SparkSession, name: str | None = None) -> str:
     """Where a job stores what it makes: see :func:`storing_in`, or else a new scratch folder."""
-    root = _DESTINATION.get() or scratch_folder(spark, "output")
+    root = _DESTINATION.get() or _unused_path(spark, "output")
     return f"{root}/{name}" if name else root
 
 
