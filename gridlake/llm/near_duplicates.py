@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from gridlake.functions.expressions import named, quoted
 from gridlake.llm.arrays import SpanHasher, pack, run_bounds, text_slices, unpack, whole_groups
 from gridlake.llm.prob_minhash import probability_jaccard, sketches, weighted_shingles
-from gridlake.llm.tables import Carried, components_of, named_by_least, stored
+from gridlake.llm.tables import Carried, components_of, named_by_least, stored, stored_result
 from gridlake.operators.columns import derive
 from gridlake.operators.joins import keyed_join, with_totals
 
@@ -84,13 +84,19 @@ def near_duplicate_classes(
             text=f"make_valid_utf8(coalesce(string({quoted(text_column)}), ''))",
         )
     ).where("id IS NOT NULL")
+    return stored_result(_classes, texts, similarity).selectExpr(
+        f"id AS {quoted(id_column)}", "class_id", "id = class_id AS kept"
+    )
+
+
+def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sketched = stored(_sketched(texts, similarity))
     originals = stored(
         sketched.where("digest IS NOT NULL")
         .groupBy("digest")
         .agg(*named(id="min(id)", sketch="any_value(sketch)"))
     )
-    members = _bucket_members(originals, similarity)
+    members = stored_result(_bucket_members, originals, similarity)
     candidates = stored(texts.join(members.select("id").distinct().hint("shuffle_hash"), "id"))
 
     classes = components_of(_verified(_pivot_checks(members, similarity), candidates, similarity))
@@ -104,7 +110,6 @@ def near_duplicate_classes(
         copies.join(named_by_least(classes).toDF("original", "component"), "original", "left")
         .groupBy("id")
         .agg(*named(class_id="min(coalesce(component, original, id))"))
-        .selectExpr(f"id AS {quoted(id_column)}", "class_id", "id = class_id AS kept")
     )
 
 
@@ -170,7 +175,7 @@ def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("bucket")
         .agg(*named(pivot="min_by(id, struct(-reach, id))", reach="max(reach)"))
     )
-    return stored(keyed_join(members, pivots, ["bucket"]))
+    return keyed_join(members, pivots, ["bucket"])
 
 
 def _pivot_checks(members: DataFrame, similarity: Similarity) -> DataFrame:

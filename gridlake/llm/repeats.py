@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.expressions import named
 from gridlake.llm.arrays import SLICE_BYTES, SpanHasher, run_bounds, unpack, whole_groups
 from gridlake.llm.induced_sort import SuffixSorter
-from gridlake.llm.tables import Carried, stored
+from gridlake.llm.tables import Carried, stored, stored_result
 from gridlake.operators.columns import derive
 from gridlake.operators.joins import keyed_join
 from gridlake.workspace import shared_folder
@@ -74,10 +74,8 @@ def remove_repeats(
         carried.table, id_hash=f"xxhash64({carried[id_column]})", text_hash=f"xxhash64({text})"
     )
     texts = keyed.selectExpr(*DOCUMENT, "0 AS start", f"{data} AS data")
-    pieces = _routed(texts, min_bytes, (min_bytes + 1) // 2, PIECE_WINDOWS)
-    pieces = _split_large_routes(pieces, min_bytes, shard_bytes)
     folder = spill_folder or _mounted_path(shared_folder(docs.sparkSession))
-    spans = stored(_document_spans(pieces, _piece_spans(pieces, min_bytes, shard_bytes, folder)))
+    spans = stored_result(_repeated_spans, texts, min_bytes, shard_bytes, folder)
 
     @F.arrow_udf("binary")
     def bytes_between(values: pa.Array, cuts: pa.Array) -> pa.Array:
@@ -102,6 +100,14 @@ def remove_repeats(
     )
 
 
+def _repeated_spans(
+    texts: DataFrame, window: int, shard_bytes: int, folder: str | None
+) -> DataFrame:
+    pieces = stored_result(_routed, texts, window, (window + 1) // 2, PIECE_WINDOWS)
+    pieces = _split_large_routes(pieces, window, shard_bytes)
+    return _document_spans(pieces, _piece_spans(pieces, window, shard_bytes, folder))
+
+
 def _routed(texts: DataFrame, window: int, anchor_bytes: int, route_windows: int) -> DataFrame:
     """The pieces of ``texts`` that may hold a repeat, each with its ``route`` and ``digest``.
 
@@ -143,7 +149,7 @@ def _routed(texts: DataFrame, window: int, anchor_bytes: int, route_windows: int
         "route",
         f"substring(data, at + 1, least(last - at, {PIECE_WINDOWS - 1}) + {window}) AS data",
     )
-    return stored(derive(pieces, size="length(data)", digest="unhex(sha2(data, 256))"))
+    return derive(pieces, size="length(data)", digest="unhex(sha2(data, 256))")
 
 
 def _anchor_runs(
@@ -201,7 +207,7 @@ def _split_large_routes(pieces: DataFrame, window: int, shard_bytes: int) -> Dat
     if large.isEmpty():
         return pieces
     marked = pieces.join(large, "route", "left")
-    finer = _routed(marked.where("is_large"), window, window, FINE_ROUTE_WINDOWS)
+    finer = stored_result(_routed, marked.where("is_large"), window, window, FINE_ROUTE_WINDOWS)
     coarse = marked.where("is_large IS NULL").drop("is_large")
     # A negated route cannot be mistaken for the coarse route that names the same place.
     return coarse.unionByName(derive(finer, route="~route"))

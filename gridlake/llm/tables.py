@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from gridlake.functions.expressions import named
@@ -9,7 +11,7 @@ from gridlake.operators.graphs import connected_components
 from gridlake.operators.joins import with_totals
 from gridlake.session import temporary_settings
 from gridlake.sources.layer import Layer
-from gridlake.workspace import scratch_folder
+from gridlake.workspace import discarding_scratch, scratch_folder
 
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -24,16 +26,25 @@ def stored(table: DataFrame) -> DataFrame:
 
     The shuffle files behind it are freed at once, so the disk holds one step's at a time.
     """
-    spark = table.sparkSession
-    path = scratch_folder(spark, "corpus")
-    with temporary_settings(spark, FREE_SHUFFLE_FILES):
+    return _stored_at(table, scratch_folder(table.sparkSession, "corpus"))
+
+
+def stored_result(step: Callable[..., DataFrame], table: DataFrame, /, *arguments) -> DataFrame:
+    """Store what ``step`` makes of ``table``, and remove the working tables that it needed."""
+    path = scratch_folder(table.sparkSession, "corpus")
+    with discarding_scratch(table.sparkSession):
+        return _stored_at(step(table, *arguments), path)
+
+
+def _stored_at(table: DataFrame, path: str) -> DataFrame:
+    with temporary_settings(table.sparkSession, FREE_SHUFFLE_FILES):
         table.write.parquet(path, compression="zstd")
-    return spark.read.schema(table.schema).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def components_of(links: DataFrame) -> DataFrame:
     """Each ``id`` that has a link, with a ``component`` that is named after any one of its ids."""
-    return stored(connected_components(links).toDF("id", "component"))
+    return stored_result(connected_components, links).toDF("id", "component")
 
 
 def named_by_least(components: DataFrame) -> DataFrame:
