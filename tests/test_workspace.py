@@ -4,7 +4,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from gridlake.workspace import run_together, scratch_folder, shared_folder
+from gridlake.sources import files
+from gridlake.workspace import (
+    discarding_scratch,
+    output_folder,
+    run_together,
+    scratch_folder,
+    shared_folder,
+)
 
 
 def stand_in_session(master, settings):
@@ -40,3 +47,21 @@ def test_actions_run_to_their_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda n: done.append(6 // n), [0, 2, 3])
     assert sorted(done) == [2, 3]
+
+
+def test_a_block_removes_only_its_own_scratch_folders_even_if_it_fails(spark):
+    def made(path: str) -> str:
+        files.write_text(spark, f"{path}/part", "rows")
+        return path
+
+    earlier = scratch_folder(spark, "result")
+    with pytest.raises(ZeroDivisionError), discarding_scratch(spark):
+        kept = [made(earlier), made(output_folder(spark))]
+        outer = made(scratch_folder(spark, "outer"))
+        with discarding_scratch(spark):
+            inner = made(scratch_folder(spark, "inner"))
+            scratch_folder(spark, "never-written")
+        assert files.exists(spark, outer) and not files.exists(spark, inner)
+        raise ZeroDivisionError
+    assert not files.exists(spark, outer)
+    assert all(files.exists(spark, f"{path}/part") for path in kept)
