@@ -14,7 +14,7 @@ from gridlake.operators.profile import column_profiles
 from gridlake.sources.catalog import DATASET_SCHEMAS, load_table
 from gridlake.sources.deliveries import QUARANTINE_COLUMNS, places_in_header, records, typed_columns
 from gridlake.sources.layer import Layer
-from gridlake.workspace import output_folder, scratch_folder, written
+from gridlake.workspace import discarding_scratch, output_folder, scratch_folder, written
 
 REJECTED_LINES = "rejected_lines"
 
@@ -84,9 +84,10 @@ def _infer_types(headers: DataFrame, accepted: DataFrame) -> dict[str, dict[str,
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the delivered files in bronze and describe every stored column."""
     bronze = output_folder(spark)
-    tables, rejected = stack_deliveries(load_table(spark, data_dir, "raw_files"))
-    Layer(spark, f"{bronze}/quarantine").save(REJECTED_LINES, rejected)
-    stored = Layer(spark, bronze).save_all(tables)
+    with discarding_scratch(spark):
+        tables, rejected = stack_deliveries(load_table(spark, data_dir, "raw_files"))
+        Layer(spark, f"{bronze}/quarantine").save(REJECTED_LINES, rejected)
+        stored = Layer(spark, bronze).save_all(tables)
     if not stored:
         return spark.createDataFrame([], DESCRIPTION)
     return column_profiles(stored).selectExpr(
