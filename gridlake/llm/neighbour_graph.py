@@ -69,7 +69,7 @@ def build_graph(
     blocks = Blocks(max(math.ceil(vectors.count / block_size), min(cores, n_meetings // 8), 1))
     nodes = _unlinked_nodes(vectors, blocks, degree, n_meetings)
     for _ in range(max_passes):
-        nodes = stored(_descended(nodes, blocks, degree))
+        nodes = stored(_descended(nodes, vectors.count, blocks, degree))
         if fresh_share(nodes) <= settled_share:
             break
     return NeighbourGraph(nodes, blocks, vectors)
@@ -97,13 +97,13 @@ def _unlinked_nodes(vectors: Vectors, blocks: Blocks, degree: int, n_meetings: i
     return stored(vectors.table.mapInArrow(scatter, NODES))
 
 
-def _descended(nodes: DataFrame, blocks: Blocks, degree: int) -> DataFrame:
+def _descended(nodes: DataFrame, n_nodes: int, blocks: Blocks, degree: int) -> DataFrame:
     """The nodes after one more pass."""
-    # So many visitors from one batch mark a hub. They meet at home, which salts the hub by block.
-    crowd = 4 + 8 * degree / blocks.count
 
     def visit(batches: Batches) -> Batches:
         for batch in batches:
+            # So many visitors from a batch mark a hub. They meet at home, which salts it by block.
+            crowd = 4 + 8 * degree * max(1 / blocks.count, len(batch) / (n_nodes or 1))
             (ahead, ahead_bounds), (behind, behind_bounds) = (
                 unpack(batch[name], np.int64) for name in ("neighbours", "admirers")
             )
