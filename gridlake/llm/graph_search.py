@@ -3,16 +3,20 @@
 Each query keeps a beam of the best nodes that it has seen. A hop joins the beam's fresh nodes with
 the graph to follow their links, joins those with their vectors to score them, and merges the good
 ones into the beam. The best of the final beam are scored again on the original vectors.
+
+Queries that are alike visit the same nodes. Each hop finds such hubs and salts their blocks.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridlake.llm.arrays import owners, pack, ranges, run_bounds, text_slices, unpack
 from gridlake.llm.neighbour_graph import NeighbourGraph
@@ -34,10 +38,25 @@ from gridlake.operators.columns import derive
 # Searches start from the best of a sample of nodes: the square root of all, up to this many.
 MAX_ENTRY_NODES = 4096
 
+# A hub is a node that at least HUB_VISITS of about SAMPLED_BEAMS beams visit next. The sample only
+# steers which task does the work, and it bounds the lists of hubs and splits that are broadcast.
+SAMPLED_BEAMS = 1024
+HUB_VISITS = 16
+
+LINKS = "neighbours || admirers || shortcuts AS links"
+
 PAIRS_PER_PRODUCT = 2048
 TARGET_BYTES = 1 << 16
 
 
+@dataclass(frozen=True)
+class Salts:
+    """The number of tasks for each crowded block, in following links and in scoring their ends."""
+
+    following: dict[int, int] = field(default_factory=dict)
+    scoring: dict[int, int] = field(default_factory=dict)
+
+
 def search_graph(
     graph: NeighbourGraph,
     queries: Vectors,
@@ -57,7 +76,9 @@ def search_graph(
     beam = max(beam, k)
     beams = _first_beams(graph, queries, k)
     for _ in range(max_hops):
-        beams = stored(_hop(graph, beams, beam))
+        # With no more blocks than a beam has nodes, every block hears from most queries anyway.
+        salts = hub_salts(graph, beams, queries.count) if graph.blocks.count > beam else Salts()
+        beams = stored(_hop(graph, beams, beam, salts))
         if fresh_share(beams) <= settled_share:
             break
 
@@ -127,7 +148,25 @@ def _first_beams(graph: NeighbourGraph, queries: Vectors, k: int) -> DataFrame:
     return stored(queries.table.mapInArrow(enter, LISTS))
 
 
-def _hop(graph: NeighbourGraph, beams: DataFrame, beam: int) -> DataFrame:
+def hub_salts(graph: NeighbourGraph, beams: DataFrame, n_beams: int) -> Salts:
+    """How to split the blocks that hold the next hop's hubs, and those that the hubs link to."""
+    sample = beams.where(f"pmod(xxhash64(id), {n_beams // SAMPLED_BEAMS + 1}) = 0")
+    visited, _ = unpack(sample.select("fresh").toArrow()["fresh"], np.int64)
+    nodes, visits = np.unique(visited, return_counts=True)
+    if not (is_hub := visits >= HUB_VISITS).any():
+        return Salts()
+    listed = pa.table({"id": nodes[is_hub], "share": visits[is_hub] / len(visited)})
+    found = graph.nodes.join(F.broadcast(beams.sparkSession.createDataFrame(listed)), "id")
+    hubs = found.selectExpr("id", "share", LINKS).toArrow()
+    shares, (links, bounds) = hubs["share"].to_numpy(), unpack(hubs["links"], np.int64)
+    sources = owners(bounds)
+    return Salts(
+        following=graph.blocks.salts(hubs["id"].to_numpy(), shares),
+        scoring=graph.blocks.salts(links, shares[sources] / np.diff(bounds)[sources]),
+    )
+
+
+def _hop(graph: NeighbourGraph, beams: DataFrame, beam: int, salts: Salts) -> DataFrame:
     """The beams after following the links of all their fresh nodes."""
     blocks = graph.blocks
 
@@ -161,9 +200,10 @@ def _hop(graph: NeighbourGraph, beams: DataFrame, beam: int) -> DataFrame:
             best = Offers.best([good], beam).packed(len(own))
             yield pa.record_batch({"block": blocks.of(own), "id": own, **best})
 
-    links = graph.nodes.selectExpr("block", "id", "neighbours || admirers || shortcuts AS links")
-    probes = blocks.join(links, beams.mapInArrow(ask, REQUESTS), follow_links, REQUESTS)
-    offers = blocks.join(graph.nodes.select("block", "id", "vector"), probes, score, OFFERS)
+    links, vectors = (graph.nodes.selectExpr("block", "id", own) for own in (LINKS, "vector"))
+    visits = beams.mapInArrow(ask, REQUESTS)
+    probes = blocks.salted_join(links, visits, follow_links, REQUESTS, salts.following)
+    offers = blocks.salted_join(vectors, probes, score, OFFERS, salts.scoring)
 
     def merge(block: pa.RecordBatch, arrivals: Batches) -> Batches:
         yield pa.record_batch(improved(block, arrivals, beam))

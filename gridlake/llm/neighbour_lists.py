@@ -8,7 +8,7 @@ everything that one id has for one block.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import chain
 from typing import NamedTuple
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm.arrays import GOLDEN, bounds_of, mixed, owners, pack, ranges, run_bounds, unpack
+from gridlake.operators.columns import derive
 
 LISTS = "block int, id long, vector binary, neighbours binary, scores binary, fresh binary"
 OFFERS = "block int, id long, neighbours binary, scores binary"
@@ -137,6 +138,46 @@ class Blocks:
         both = residents.unionByName(arrivals.withColumn("arrives", F.lit(True)), True)
         return self.gather(both, join_block, schema, "arrives")
 
+    def salts(self, hubs: np.ndarray, shares: np.ndarray) -> dict[int, int]:
+        """Into how many tasks to split each block whose hubs draw over twice a block's share.
+
+        Shares add up to at most 1, so all splits together make no more tasks than there are blocks.
+        """
+        blocks, which = np.unique(self.of(hubs), return_inverse=True)
+        n_tasks = np.ceil(np.bincount(which, shares) * self.count / 2).astype(int)
+        return {int(block): int(n) for block, n in zip(blocks, n_tasks) if n > 1}
+
+    def salted_join(
+        self,
+        residents: DataFrame,
+        arrivals: DataFrame,
+        work: Callable[[pa.RecordBatch, Batches], Batches],
+        schema: str,
+        salts: Mapping[int, int],
+    ) -> DataFrame:
+        """Like :meth:`join`, for ``work`` that answers the arrivals of each id on their own.
+
+        Every task of a split block gets all of its residents, and the arrivals are dealt by id.
+        """
+        if not salts:
+            return self.join(residents, arrivals, work, schema)
+        n_tasks = np.array(list(salts.values()))
+        firsts = self.count + np.cumsum(n_tasks) - n_tasks
+        listed = pa.table({"block": list(salts), "first": firsts, "n_tasks": n_tasks})
+        splits = F.broadcast(residents.sparkSession.createDataFrame(listed))
+
+        def dealt(table: DataFrame, salt: str) -> DataFrame:
+            marked = table.join(splits, "block", "left").fillna({"n_tasks": 1})
+            placed = derive(derive(marked, salt=salt), block="int(coalesce(first, block) + salt)")
+            return placed.select(table.columns)
+
+        return Blocks(self.count + int(n_tasks.sum())).join(
+            dealt(residents, "explode(sequence(0L, n_tasks - 1))"),
+            dealt(arrivals, "pmod(xxhash64(id), n_tasks)"),
+            work,
+            schema,
+        )
+
 
 def vectors_of(table: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The packed vectors of a table with at least one row, as a matrix."""

@@ -3,12 +3,14 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from gridlake.llm import graph_search
 from gridlake.llm.arrays import unpack
-from gridlake.llm.graph_search import measure_recall, search_graph
+from gridlake.llm.graph_search import Salts, hub_salts, measure_recall, search_graph
 from gridlake.llm.neighbour_graph import build_graph
-from gridlake.llm.neighbour_lists import Offers
+from gridlake.llm.neighbour_lists import Blocks, Offers
 from gridlake.llm.vectors import Vectors
 from tests.llm.corpus import table, with_clashes
 
@@ -45,6 +47,46 @@ def test_graph_and_search_recall_with_a_hub_and_uneven_lengths(spark):
     assert measure_recall(found, vectors, queries, n_queries=queries.count) == pytest.approx(recall)
 
 
+def test_a_crowded_block_is_shared_between_tasks(spark):
+    blocks, hub = Blocks(8), np.array([7])
+    crowded = int(blocks.of(hub)[0])
+    salts = blocks.salts(hub, np.array([1.0]))
+    assert salts == {crowded: 4} and blocks.salts(hub, np.array([0.25])) == {}
+
+    def count_rows(block, arrivals):
+        yield pa.record_batch({"n_residents": [len(block)], "n": [sum(map(len, arrivals))]})
+
+    calm, schema = (crowded + 1) % 8, "block int, id long"
+    residents = table(spark, [(crowded, 7), (crowded, 8), (calm, 9)], schema)
+    arrivals = table(spark, [(calm, 0), *((crowded, n) for n in range(1000))], schema)
+    tasks = blocks.salted_join(residents, arrivals, count_rows, "n_residents long, n long", salts)
+    alone, *shared = sorted(tasks.collect())
+    assert tuple(alone) == (1, 1) and [task.n_residents for task in shared] == [2] * 4
+    assert sum(task.n for task in shared) == 1000 and max(task.n for task in shared) < 300
+
+
+def test_equal_queries_are_salted_without_changing_their_answers(spark, monkeypatch):
+    points = np.random.default_rng(2).normal(size=(240, 4)).tolist()
+    vectors = Vectors.of(table(spark, enumerate(points), EMBEDDINGS))
+    graph = build_graph(vectors, degree=2, max_passes=1, block_size=12)
+    assert graph.nodes.where("length(neighbours) = 0").count() < 12
+    queries = Vectors.of(table(spark, enumerate([points[0]] * 90 + points[:9], 1000), EMBEDDINGS))
+    used = []
+
+    def recorded(*arguments):
+        used.append(hub_salts(*arguments))
+        return used[-1]
+
+    def answers(salter):
+        monkeypatch.setattr(graph_search, "hub_salts", salter)
+        return sorted(search_graph(graph, queries, k=1, beam=1, max_hops=1).collect())
+
+    salted = answers(recorded)
+    assert used[0].following and used[0].scoring
+    assert len(salted) == 99 and salted == answers(lambda *_: Salts())
+    assert hub_salts(graph, table(spark, [], "id long, fresh binary"), 0) == Salts()
+
+
 def test_odd_rows_ties_and_fewer_candidates_than_asked_for(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 0.0]]
     rows = [*enumerate(unusable), (None, [9.0, 9.0]), (10, [1.0, 0.0]), (10, [1.0, 0.0])]
