@@ -31,13 +31,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice, and count the characters left.
+    """Cut out every repeated passage of 400 bytes or over 50 words, and count the characters left.
 
     A document goes if the cuts leave only white space. One that loses nothing stays as it is.
     """
     carried = Carried(docs)
     text = carried["text"]
-    cut = remove_repeats(carried.table, id_column=carried["doc_id"], text_column=text)
+    cut = remove_repeats(carried.table, min_words=51, id_column=carried["doc_id"], text_column=text)
     n_chars = f"if(n_removed = 0, {carried['n_chars']}, length({text}))"
     return carried.restore(
         cut.where((F.col("n_removed") == 0) | F.col(text).rlike(r"\S")), n_chars=n_chars

@@ -11,6 +11,8 @@ a window into one shard, and the shard's suffix array shows which windows repeat
    routed again with whole windows as anchors, which cuts off the contexts that made it so.
 
 Hashes only decide where text goes. Whether a window repeats is decided on its bytes.
+
+Windows that are measured in words take the same way, and a shard compares them word by word.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 import numpy as np
@@ -26,9 +29,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.expressions import named
-from gridlake.llm.arrays import SLICE_BYTES, SpanHasher, run_bounds, unpack, whole_groups
+from gridlake.llm.arrays import (
+    SLICE_BYTES,
+    SpanHasher,
+    pack,
+    run_bounds,
+    text_slices,
+    unpack,
+    whole_groups,
+)
 from gridlake.llm.induced_sort import SuffixSorter
 from gridlake.llm.tables import Carried, stored, stored_result
+from gridlake.llm.word_windows import repeated_passages, word_spans
 from gridlake.operators.columns import derive
 from gridlake.operators.joins import keyed_join
 from gridlake.workspace import shared_folder
@@ -45,10 +57,18 @@ FINE_ROUTE_WINDOWS = 256
 SEPARATOR = 0xFF
 
 
+class Window(NamedTuple):
+    """The least length that counts as a repeat, in bytes or in words."""
+
+    size: int
+    in_words: bool = False
+
+
 def remove_repeats(
     docs: DataFrame,
     min_bytes: int = 400,
     *,
+    min_words: int | None = None,
     shard_bytes: int = 2 << 20,
     spill_folder: str | None = None,
     id_column: str = "doc_id",
@@ -56,6 +76,9 @@ def remove_repeats(
 ) -> DataFrame:
     """Remove every byte covered by a string of ``min_bytes`` that also starts anywhere else.
 
+    With ``min_words``, a run of that many whole words that also stands anywhere else goes too,
+    however few bytes it has and whatever white space parts its words.
+
     All occurrences go, also overlapping ones within a document; no match crosses documents. Every
     row stays and gets ``n_bytes``, ``n_removed``, the maximal ``removed_spans`` (``start`` and
     ``end`` in UTF-8 bytes) and the exact ``kept_bytes``, which replace columns of the same names.
@@ -67,6 +90,8 @@ def remove_repeats(
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be at least 1")
     carried = Carried(docs)
     text = f"string({carried[text_column]})"
     data = f"binary(coalesce({text}, ''))"
@@ -75,7 +100,11 @@ def remove_repeats(
     )
     texts = keyed.selectExpr(*DOCUMENT, "0 AS start", f"{data} AS data")
     folder = spill_folder or _mounted_path(shared_folder(docs.sparkSession))
-    spans = stored_result(_repeated_spans, texts, min_bytes, shard_bytes, folder)
+    if min_words is None:
+        spans = stored_result(_repeated_spans, texts, Window(min_bytes), shard_bytes, folder)
+    else:
+        windows = Window(min_bytes), Window(min_words, in_words=True)
+        spans = stored_result(_spans_of_either, texts, windows, shard_bytes, folder)
 
     @F.arrow_udf("binary")
     def bytes_between(values: pa.Array, cuts: pa.Array) -> pa.Array:
@@ -100,24 +129,36 @@ def remove_repeats(
     )
 
 
+def _spans_of_either(
+    texts: DataFrame, windows: tuple[Window, Window], shard_bytes: int, folder: str | None
+) -> DataFrame:
+    one, other = (stored_result(_repeated_spans, texts, w, shard_bytes, folder) for w in windows)
+    return _merged(one.union(other).selectExpr(*DOCUMENT, "inline(spans)"))
+
+
 def _repeated_spans(
-    texts: DataFrame, window: int, shard_bytes: int, folder: str | None
+    texts: DataFrame, window: Window, shard_bytes: int, folder: str | None
 ) -> DataFrame:
-    pieces = stored_result(_routed, texts, window, (window + 1) // 2, PIECE_WINDOWS)
+    pieces = stored_result(_routed, texts, window, (window.size + 1) // 2, PIECE_WINDOWS)
     pieces = _split_large_routes(pieces, window, shard_bytes)
     return _document_spans(pieces, _piece_spans(pieces, window, shard_bytes, folder))
 
 
-def _routed(texts: DataFrame, window: int, anchor_bytes: int, route_windows: int) -> DataFrame:
+def _routed(texts: DataFrame, window: Window, anchor_size: int, route_windows: int) -> DataFrame:
     """The pieces of ``texts`` that may hold a repeat, each with its ``route`` and ``digest``.
 
     No window is in two pieces: a piece bridges only windows that are known not to repeat.
     """
+    if window.in_words:
+        # A run of words includes its last window's bytes, and is never cut, lest a word be split.
+        find_runs, tail, step = _word_runs, 0, np.iinfo(np.int32).max
+    else:
+        find_runs, tail, step = _anchor_runs, window.size, PIECE_WINDOWS
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
         for batch in batches:
-            for rows, runs in _anchor_runs(batch["data"], window, anchor_bytes, hasher):
+            for rows, runs in find_runs(batch["data"], window.size, anchor_size, hasher):
                 yield pa.record_batch({name: batch[name].take(rows) for name in PART} | runs)
 
     runs = stored(
@@ -134,32 +175,32 @@ def _routed(texts: DataFrame, window: int, anchor_bytes: int, route_windows: int
         .where("recurs")
     )
     in_order = "OVER (PARTITION BY id_hash, text_hash, start ORDER BY first, last)"
-    continues = f"route = lag(route) {in_order} AND first - lag(last) {in_order} <= {window}"
+    continues = f"route = lag(route) {in_order} AND first - lag(last) {in_order} <= {tail}"
     routed = keyed_join(runs, routes.hint("shuffle_hash"), ["anchor"])
     marked = derive(routed.select(*PART, "first", "last", "route").distinct(), continues=continues)
     extents = (
         derive(marked, stretch=f"count_if(continues IS NOT TRUE) {in_order}")
         .groupBy(*PART, "stretch", "route")
         .agg(*named(first="min(first)", last="max(last)"))
-        .selectExpr("*", f"explode(sequence(first, last, {PIECE_WINDOWS})) AS at")
+        .selectExpr("*", f"explode(sequence(first, last, {step})) AS at")
     )
     pieces = texts.select(*PART, "data").join(extents.hint("shuffle_hash"), PART).selectExpr(
         *DOCUMENT,
         "start + at AS start",
         "route",
-        f"substring(data, at + 1, least(last - at, {PIECE_WINDOWS - 1}) + {window}) AS data",
+        f"substring(data, at + 1, least(last - at, {step - 1}) + {tail}) AS data",
     )
     return derive(pieces, size="length(data)", digest="unhex(sha2(data, 256))")
 
 
 def _anchor_runs(
-    texts: pa.Array, window: int, anchor_bytes: int, hasher: SpanHasher
+    texts: pa.Array, window: int, anchor_size: int, hasher: SpanHasher, symbol: type = np.uint8
 ) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
     """The runs of windows that share an anchor: their rows, and their first and last starts.
 
     A run ``echoes`` if its anchor occurs in it twice, so that it may repeat within itself.
     """
-    data, bounds = unpack(texts)
+    data, bounds = unpack(texts, symbol)
     # Slices start with a text or at fixed steps within it, so equal texts give equal runs.
     cuts = [bounds[run_bounds(bounds // SLICE_BYTES)[:-1]], bounds[-1:]]
     for row in np.flatnonzero(np.diff(bounds) > SLICE_BYTES):
@@ -168,8 +209,8 @@ def _anchor_runs(
         part = data[begin : end + window - 1]
         if len(part) < window:
             continue
-        hashes = hasher.spans(part, slice(len(part) - anchor_bytes + 1), slice(anchor_bytes, None))
-        anchors = _sliding_minima(hashes, window - anchor_bytes + 1)
+        hashes = hasher.spans(part, slice(len(part) - anchor_size + 1), slice(anchor_size, None))
+        anchors = _sliding_minima(hashes, window - anchor_size + 1)
         inside = bounds[slice(*np.searchsorted(bounds, [begin, end + window]))] - begin
         limits = np.concatenate([inside, inside - window + 1]).clip(0, len(anchors))
         edges = np.union1d(run_bounds(anchors), limits)
@@ -186,6 +227,21 @@ def _anchor_runs(
         }
 
 
+def _word_runs(
+    texts: pa.Array, window: int, anchor_size: int, hasher: SpanHasher
+) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
+    """Like :func:`_anchor_runs` over words. ``first`` and ``last`` enclose all bytes of a run."""
+    for part in text_slices(texts):
+        data, bounds = unpack(texts[part])
+        starts, ends, word_bounds = word_spans(data, bounds)
+        words = pack(hasher.spans(data, starts, ends), word_bounds)
+        for rows, runs in _anchor_runs(words, window, anchor_size, hasher, np.uint64):
+            firsts = starts[word_bounds[rows] + runs["first"]] - bounds[rows]
+            lasts = ends[word_bounds[rows] + runs["last"] + window - 1] - bounds[rows]
+            extents = {"first": firsts.astype(np.int32), "last": lasts.astype(np.int32)}
+            yield rows + part.start, runs | extents
+
+
 def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
@@ -194,7 +250,7 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _split_large_routes(pieces: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+def _split_large_routes(pieces: DataFrame, window: Window, shard_bytes: int) -> DataFrame:
     """Route again, window by window, the pieces of routes whose different pieces fill a shard."""
     large = stored(
         pieces.select("route", "digest", "size")
@@ -207,20 +263,28 @@ def _split_large_routes(pieces: DataFrame, window: int, shard_bytes: int) -> Dat
     if large.isEmpty():
         return pieces
     marked = pieces.join(large, "route", "left")
-    finer = stored_result(_routed, marked.where("is_large"), window, window, FINE_ROUTE_WINDOWS)
+    crowded = marked.where("is_large")
+    finer = stored_result(_routed, crowded, window, window.size, FINE_ROUTE_WINDOWS)
     coarse = marked.where("is_large IS NULL").drop("is_large")
     # A negated route cannot be mistaken for the coarse route that names the same place.
     return coarse.unionByName(derive(finer, route="~route"))
 
 
-def _piece_spans(pieces: DataFrame, window: int, shard_bytes: int, folder: str | None) -> DataFrame:
+def _piece_spans(
+    pieces: DataFrame, window: Window, shard_bytes: int, folder: str | None
+) -> DataFrame:
     """For each different piece of a route, the spans that its repeated windows cover."""
 
     def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spill_folder = folder if folder and os.path.isdir(folder) else None
         for shard in whole_groups(batches, "route", shard_bytes):
-            rows, firsts, lasts = _repeated_windows(shard, window, spill_folder)
-            spans = {"low": firsts.astype(np.int32), "high": (lasts + window).astype(np.int32)}
+            if window.in_words:
+                copies = shard["n_copies"].to_numpy()
+                rows, lows, highs = repeated_passages(*unpack(shard["data"]), copies, window.size)
+            else:
+                rows, lows, lasts = _repeated_windows(shard, window.size, spill_folder)
+                highs = lasts + window.size
+            spans = {"low": lows.astype(np.int32), "high": highs.astype(np.int32)}
             keys = {name: shard[name].take(rows) for name in ("route", "digest")}
             yield from pa.table(keys | spans).to_batches()
 
@@ -264,13 +328,14 @@ def _repeated_windows(
 
 def _document_spans(pieces: DataFrame, piece_spans: DataFrame) -> DataFrame:
     """For each document that loses anything, its maximal ``spans`` in order and ``n_removed``."""
+    found = pieces.join(piece_spans, ["route", "digest"])
+    return _merged(found.select(*DOCUMENT, *named(end="start + high", start="start + low")))
+
+
+def _merged(spans: DataFrame) -> DataFrame:
     in_order = "PARTITION BY id_hash, text_hash ORDER BY start, end"
     reached = f"max(end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    spans = (
-        pieces.join(piece_spans, ["route", "digest"])
-        .select(*DOCUMENT, *named(end="start + high", start="start + low"))
-        .distinct()
-    )
+    spans = spans.distinct()
     return (
         derive(derive(spans, opens=f"start > {reached}"), run=f"count_if(opens) OVER ({in_order})")
         .groupBy(*DOCUMENT, "run")

@@ -4,7 +4,7 @@ from hashlib import sha256
 
 import corpus_pipeline
 from gridlake.llm.tables import stored
-from tests.llm.corpus import prose, table, with_clashes
+from tests.llm.corpus import prose, table, with_clashes, words
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int"
@@ -44,6 +44,20 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
         assert row.decoded_sha256 == sha256(cut[row.doc_id].encode()).hexdigest()
 
 
+def test_passages_of_over_fifty_words_go_however_short_their_words(spark):
+    # Made-up passages: 51 words, the shortest 51 words there can be, and one word too few.
+    usual, shortest, fifty = prose(1, 51), " ".join(w[0] for w in words(2, 51)), prose(3, 50)
+    assert len(usual.encode()) < 400 and len(shortest.encode()) == 101
+    texts = [f"<{n}s {passage} s{n}>" for n, passage in enumerate([usual, shortest, fifty] * 2)]
+    # Two short repeats that overlap do not add up to a long one.
+    chain = words(4, 80)
+    texts += [" ".join(part) for part in (chain, chain[:45], chain[35:])]
+    docs = table(spark, [(n, t, None, "a", len(t)) for n, t in enumerate(texts)], DOCUMENTS)
+    rows = corpus_pipeline.cut_repeated_passages(spark, docs, "").orderBy("doc_id").collect()
+    left = [text.replace(usual, "").replace(shortest, "") for text in texts]
+    assert [(row.text, row.n_chars) for row in rows] == [(text, len(text)) for text in left]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     table(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, [], LABELS).write.parquet(f"{tmp_path}/labels.parquet")

@@ -77,6 +77,34 @@ def test_dense_repeats_in_a_tiny_alphabet(spark, as_if_large, min_bytes, shard_b
     assert_matches_brute_force(documents(spark, texts), min_bytes, shard_bytes=shard_bytes)
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 300])
+def test_repeated_words_go_together_with_repeated_bytes(spark, shard_bytes):
+    draw, gaps = random.Random(5), [" ", " ", " ", "\n", " \t", "\u00a0", "\u3000"]
+    texts = [
+        "".join(draw.choice(["a", "à", "ab", "—"]) + draw.choice(gaps) for _ in range(n)).strip()
+        for n in range(50)
+    ]
+    texts += [f"{prose(n, 3)} x y z x z y {prose(n + 500, 3)}" for n in range(100)]
+    texts += [" ", "q " * 9000, "one-word-that-is-long-enough!", "(one-word-that-is-long-enough)"]
+
+    def windows(text: str):
+        data, found = text.encode(), list(re.finditer(r"\S+", text))
+        yield from ((data[at : at + 24], at, at + 24) for at in range(len(data) - 23))
+        for run in (found[at : at + 6] for at in range(len(found) - 5)):
+            edges = (len(text[:edge].encode()) for edge in (run[0].start(), run[-1].end()))
+            yield tuple(word[0] for word in run), *edges
+
+    counts = Counter(window for text in texts for window, _, _ in windows(text))
+    cut = remove_repeats(documents(spark, texts), 24, min_words=6, shard_bytes=shard_bytes)
+    for row, text in zip(cut.orderBy("doc_id").collect(), texts, strict=True):
+        removed = bytearray(len(text.encode()))
+        for window, start, end in windows(text):
+            if counts[window] > 1:
+                removed[start:end] = b"x" * (end - start)
+        spans = [run.span() for run in re.finditer(b"x+", removed)]
+        assert (list(map(tuple, row.removed_spans)), row.n_removed) == (spans, removed.count(b"x"))
+
+
 def test_the_sample_documents_and_odd_rows(spark, small_dir):
     passage, long = prose(1, 90), prose(2, 110_000)
     rows = [(-1, None), (-2, ""), (-3, prose(3, 90)), (-3, prose(3, 90)), (-3, prose(4, 90))]
