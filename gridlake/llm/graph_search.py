@@ -9,6 +9,7 @@ Queries that are alike visit the same nodes. Each hop finds such hubs and salts
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -19,12 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm.arrays import owners, pack, ranges, run_bounds, text_slices, unpack
-from gridlake.llm.neighbour_graph import NeighbourGraph
+from gridlake.llm.neighbour_graph import NeighbourGraph, build_graph
 from gridlake.llm.neighbour_lists import (
     LISTS,
     OFFERS,
     REQUESTS,
     Batches,
+    Blocks,
     Offers,
     fresh_share,
     improved,
@@ -44,8 +46,10 @@ SAMPLED_BEAMS = 1024
 HUB_VISITS = 16
 
 LINKS = "neighbours || admirers || shortcuts AS links"
+SCORED = "query_id long, vec_id long, score double"
 
 PAIRS_PER_PRODUCT = 2048
+QUERIES_PER_PRODUCT = 64
 TARGET_BYTES = 1 << 16
 
 
@@ -57,6 +61,36 @@ class Salts:
     scoring: dict[int, int] = field(default_factory=dict)
 
 
+def nearest_neighbours(
+    vectors: Vectors,
+    queries: Vectors,
+    k: int = 20,
+    *,
+    min_recall: float = 0.95,
+    degree: int = 40,
+    beam: int = 256,
+) -> DataFrame:
+    """Like :func:`search_graph`, with as much effort as it takes to reach ``min_recall``.
+
+    Recall is measured on a sample of queries, so the default leaves a margin above 0.9. While
+    it falls short, the graph gets more links and passes, and the beam doubles. Once a beam would
+    have as many links as there are vectors, comparing all pairs is no more work, and is exact.
+    """
+    passes, settled = 12, 0.1
+    while True:
+        # Built anew, since further passes could not join parts that no link connects.
+        graph = build_graph(vectors, degree=degree, max_passes=passes, settled_share=settled)
+        found = stored(search_graph(graph, queries, k, beam=beam))
+        recall = measure_recall(found, vectors, queries, k)
+        logging.getLogger(__name__).info("degree %d, beam %d: recall %.4f", degree, beam, recall)
+        if recall >= min_recall:
+            return found
+        degree, beam = math.ceil(1.5 * degree), 2 * max(beam, k)
+        passes, settled = 2 * passes, settled / 2
+        if degree * beam >= vectors.count:
+            return _exact_search(vectors, queries, k, graph.blocks)
+
+
 def search_graph(
     graph: NeighbourGraph,
     queries: Vectors,
@@ -71,7 +105,7 @@ def search_graph(
     The score is the inner product of the original vectors in double precision, and ties go to the
     smaller id. A query whose id is in the graph also starts from that node, and never returns it.
     It gets all other nodes if there are no more than k. The search ends when a hop changes at most
-    ``settled_share`` of all beams. A wider beam finds more; see :func:`measure_recall`.
+    ``settled_share`` of all beams. A wider beam finds more; see :func:`nearest_neighbours`.
     """
     beam = max(beam, k)
     beams = _first_beams(graph, queries, k)
@@ -106,21 +140,55 @@ def measure_recall(
     query_ids, asked = queries.sample(n_queries)
 
     def nearest_in_batch(batches: Batches) -> Batches:
-        for batch in batches:
-            ids = batch["id"].to_numpy()
-            scores = asked @ matrix(batch["vector"], asked.shape[1]).T
-            n_best = min(k + 1, len(batch))
-            best = np.argpartition(-scores, n_best - 1, axis=1)[:, :n_best]
-            columns = {"query_id": np.repeat(query_ids, n_best), "vec_id": ids[best].ravel()}
-            yield pa.record_batch(columns | {"score": np.take_along_axis(scores, best, 1).ravel()})
-
-    scored = vectors.table.mapInArrow(nearest_in_batch, "query_id long, vec_id long, score double")
+        for batch in filter(len, batches):
+            rows = matrix(batch["vector"], asked.shape[1])
+            yield from _nearest(query_ids, asked, batch["id"].to_numpy(), rows, k)
+
+    scored = vectors.table.mapInArrow(nearest_in_batch, SCORED)
     hits = found.selectExpr("query_id", "vec_id", "1D AS hit")
     truth = _ranked(scored.where("query_id != vec_id"), k)
     compared = truth.join(hits, ["query_id", "vec_id"], "left")
     return compared.selectExpr("coalesce(avg(coalesce(hit, 0D)), 1D)").first()[0]
 
 
+def _exact_search(vectors: Vectors, queries: Vectors, k: int, blocks: Blocks) -> DataFrame:
+    """The true k nearest, found by sending every query to every block."""
+    width = vectors.width
+
+    def compare(block: pa.RecordBatch, arrivals: Batches) -> Batches:
+        ids, rows = block["id"].to_numpy(), matrix(block["vector"], width)
+        for batch in arrivals:
+            asked = matrix(batch["vector"], width)
+            yield from _nearest(batch["id"].to_numpy(), asked, ids, rows, k)
+
+    residents = derive(vectors.table, block=f"int(pmod(xxhash64(id), {blocks.count}))")
+    arrivals = derive(queries.table, block=f"explode(sequence(0, {blocks.count - 1}))")
+    return _ranked(blocks.join(residents, arrivals, compare, SCORED), k)
+
+
+def _nearest(
+    query_ids: np.ndarray, asked: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int
+) -> Batches:
+    """Each query's true k nearest other rows, with ties to the smaller id."""
+    rank, magnitude, columns = max(len(ids) - k - 1, 0), np.abs(rows).max(), rows.T.copy()
+    for at in range(0, len(asked), QUERIES_PER_PRODUCT):
+        own, part = (values[at : at + QUERIES_PER_PRODUCT] for values in (query_ids, asked))
+        rough = part @ columns
+        bars = np.partition(rough, rank, axis=1)[:, rank] - _rounding_slack(part) * magnitude
+        a, b = np.nonzero(~(rough < bars[:, None]) & (own[:, None] != ids))
+        # A matrix product may round equal rows differently; a sum from left to right does not.
+        scores = sum(left[a] * right[b] for left, right in zip(part.T, columns))
+        order, bounds = np.lexsort((ids[b], -scores, a)), run_bounds(a)
+        best = order[ranges(bounds[:-1], np.minimum(np.diff(bounds), k))]
+        pairs = {"query_id": own[a[best]], "vec_id": ids[b[best]]}
+        yield pa.record_batch(pairs | {"score": scores[best]})
+
+
+def _rounding_slack(asked: np.ndarray) -> np.ndarray:
+    """How far rounding can part two of each row's products with vectors of values up to 1."""
+    return np.abs(asked).sum(axis=1) * (asked.shape[1] + 4) * np.finfo(asked.dtype).eps
+
+
 def _ranked(scored: DataFrame, k: int) -> DataFrame:
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
     return scored.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k:d}")

@@ -10,10 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.llm.byte_bpe import ByteBpe, encode_texts
-from gridlake.llm.graph_search import search_graph
+from gridlake.llm.graph_search import nearest_neighbours
 from gridlake.llm.mixing import repetition_rates, replicate
 from gridlake.llm.near_duplicates import near_duplicate_classes
-from gridlake.llm.neighbour_graph import build_graph
 from gridlake.llm.quality import ImportanceModel, fit_importance_model, resample
 from gridlake.llm.repeats import remove_repeats
 from gridlake.llm.style_tree import extract_main_text
@@ -94,7 +93,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest other embeddings of each one whose id is a multiple of 20."""
     embeddings = read_table(spark, data_dir, "embeddings")
     queries = Vectors.of(embeddings.where("vec_id % 20 = 0"))
-    return search_graph(build_graph(Vectors.of(embeddings)), queries)
+    return nearest_neighbours(Vectors.of(embeddings), queries)
 
 
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:

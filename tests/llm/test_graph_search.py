@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gridlake.llm import graph_search
+from gridlake.llm import graph_search, jobs
 from gridlake.llm.arrays import unpack
 from gridlake.llm.graph_search import Salts, hub_salts, measure_recall, search_graph
 from gridlake.llm.neighbour_graph import build_graph
@@ -47,6 +47,35 @@ def test_graph_and_search_recall_with_a_hub_and_uneven_lengths(spark):
     assert measure_recall(found, vectors, queries, n_queries=queries.count) == pytest.approx(recall)
 
 
+def true_nearest(points: np.ndarray, query: int, k: int = 20) -> list[int]:
+    order = np.argsort(-(points * points[query]).sum(axis=1), kind="stable")
+    return order[order != query][:k].tolist()
+
+
+def test_effort_grows_until_enough_is_found(spark, caplog):
+    points = np.random.default_rng(3).normal(size=(1500, 12))
+    embeddings = table(spark, enumerate(points.tolist()), EMBEDDINGS)
+    vectors, queries = Vectors.of(embeddings), Vectors.of(embeddings.where("vec_id % 5 = 0"))
+    with caplog.at_level("INFO", graph_search.__name__):
+        rows = graph_search.nearest_neighbours(vectors, queries, degree=5, beam=20).collect()
+    first, *_, last = (record.args for record in caplog.records if "recall" in record.msg)
+    assert first[2] < 0.95 <= last[2] and last[0] > 5 and last[1] > 20
+    hits = sum(row.vec_id in true_nearest(points, row.query_id) for row in rows)
+    assert hits >= 0.9 * 20 * queries.count
+
+
+def test_the_job_does_not_settle_for_a_poor_search(spark, tmp_path, monkeypatch):
+    points = np.random.default_rng(4).normal(size=(200, 8))
+    points[::3] = points[0]
+    embeddings = table(spark, enumerate(points.tolist()), EMBEDDINGS)
+    embeddings.write.parquet(f"{tmp_path}/embeddings.parquet")
+    monkeypatch.setattr(graph_search, "_hop", lambda graph, beams, *_: beams)
+    monkeypatch.setattr(graph_search, "fresh_share", lambda beams: 0.0)
+    rows = sorted(jobs.nearest_embeddings(spark, str(tmp_path)).collect())
+    truth = [n for query in range(0, 200, 20) for n in true_nearest(points, query)]
+    assert [row.vec_id for row in rows] == truth
+
+
 def test_a_crowded_block_is_shared_between_tasks(spark):
     blocks, hub = Blocks(8), np.array([7])
     crowded = int(blocks.of(hub)[0])
@@ -104,3 +133,4 @@ def test_odd_rows_ties_and_fewer_candidates_than_asked_for(spark):
 def test_nothing_to_find(spark, rows):
     vectors = Vectors.of(table(spark, rows, EMBEDDINGS))
     assert search_graph(build_graph(vectors), vectors).isEmpty()
+    assert graph_search.nearest_neighbours(vectors, vectors).isEmpty()
