@@ -2,7 +2,8 @@
 
 Each query keeps a beam of the best nodes that it has seen. A hop joins the beam's fresh nodes with
 the graph to follow their links, joins those with their vectors to score them, and merges the good
-ones into the beam. The best of the final beam are scored again on the original vectors.
+ones into the beam. All of the final beam that rounding may have kept from the best k are scored
+again with them, on the original vectors.
 
 Queries that are alike visit the same nodes. Each hop finds such hubs and salts their blocks.
 """
@@ -25,6 +26,7 @@ from gridlake.llm.neighbour_lists import (
     LISTS,
     OFFERS,
     REQUESTS,
+    SENDER,
     Batches,
     Blocks,
     Offers,
@@ -117,8 +119,11 @@ def search_graph(
             break
 
     def finalists(batches: Batches) -> Batches:
-        for batch in batches:
-            best = Offers.best([Offers.read(batch, np.arange(len(batch)))], 2 * k)
+        for batch in filter(len, batches):
+            seen, bars = Offers.read(batch, np.arange(len(batch))), np.full(len(batch), np.inf)
+            leaders = Offers.best([seen], k)
+            np.minimum.at(bars, leaders.rows, leaders.scores)
+            best = seen.take(seen.scores >= (bars - _rounding_slack(vectors_of(batch)))[seen.rows])
             yield pa.record_batch({"query_id": batch["id"].take(best.rows), "vec_id": best.ids})
 
     pairs = (
@@ -199,6 +204,7 @@ def _first_beams(graph: NeighbourGraph, queries: Vectors, k: int) -> DataFrame:
     n_entries = max(k + 1, min(math.isqrt(graph.vectors.count), MAX_ENTRY_NODES))
     entry_ids, entries = graph.vectors.sample(n_entries)
     entries = (entries / graph.vectors.magnitude).astype(np.float32)
+    by_id = np.argsort(entry_ids)
 
     def enter(batches: Batches) -> Batches:
         for batch in (rows[at : at + 256] for rows in batches for at in range(0, len(rows), 256)):
@@ -208,6 +214,10 @@ def _first_beams(graph: NeighbourGraph, queries: Vectors, k: int) -> DataFrame:
             rows, columns = np.nonzero(ids[:, None] != entry_ids)
             offers = Offers(rows, entry_ids[columns], (asked @ entries.T)[rows, columns])
             best = Offers.best([offers], k)
+            # Scored as in a hop, an entry node ties with its copies.
+            nodes = by_id[np.searchsorted(entry_ids, best.ids, sorter=by_id)]
+            scores = _products(asked, best.rows, entries, nodes)
+            best = Offers.best([best._replace(scores=scores)], k)
             selves = Offers(np.arange(len(ids)), ids, np.zeros(len(ids), np.float32))
             fresh = Offers.best([best, selves], k + 1).packed(len(ids))["neighbours"]
             own = {"block": blocks.of(ids), "id": ids, "vector": pack(asked)}
@@ -259,12 +269,13 @@ def _hop(graph: NeighbourGraph, beams: DataFrame, beam: int, salts: Salts) -> Da
         for batch in _sliced(requests, "targets", 16 * TARGET_BYTES):
             targets, bounds = unpack(batch["targets"], np.int64)
             runs = run_bounds(batch["id"].to_numpy())
-            askers = batch.select(["id", "vector", "floor"]).take(runs[:-1])
+            askers = batch.select(SENDER).take(runs[:-1])
             pairs = np.sort(owners(bounds[runs]) * len(ids) + np.searchsorted(ids, targets))
             rows, nodes = np.divmod(pairs[run_bounds(pairs)[:-1]], len(ids))
             offers = Offers(rows, ids[nodes], _products(vectors_of(askers), rows, vectors, nodes))
-            own, floors = askers["id"].to_numpy(), askers["floor"].to_numpy()
-            good = offers.take((offers.scores > floors[rows]) & (offers.ids != own[rows]))
+            own = askers["id"].to_numpy()
+            good = offers.above(askers["floor"].to_numpy(), askers["floor_id"].to_numpy())
+            good = good.take(good.ids != own[good.rows])
             best = Offers.best([good], beam).packed(len(own))
             yield pa.record_batch({"block": blocks.of(own), "id": own, **best})
 

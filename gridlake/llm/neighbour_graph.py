@@ -160,7 +160,8 @@ def _drawn(rows: np.ndarray, ids: np.ndarray, k: int) -> Offers:
 def _meetings(visitors: pa.Table, rows: np.ndarray, hosts: np.ndarray) -> Iterator[Offers]:
     """Compare the visitors of each host, and offer each its best finds that beat its floor."""
     ids, vectors = visitors["id"].to_numpy(), vectors_of(visitors)
-    floors = np.nextafter(visitors["floor"].to_numpy(), np.float32(np.inf))
+    floors = np.maximum(visitors["floor"].to_numpy(), np.finfo(np.float32).min)
+    floor_ids = visitors["floor_id"].to_numpy()
     order = np.argsort(hosts)
     rows, bounds = rows[order], run_bounds(hosts[order])
     n_parts = -(-np.diff(bounds) // MEETING_SIZE)
@@ -174,8 +175,9 @@ def _meetings(visitors: pa.Table, rows: np.ndarray, hosts: np.ndarray) -> Iterat
         seats = np.arange(width := sizes[chosen[-1]])
         is_taken = seats < sizes[chosen, None]
         seated = rows[starts[chosen, None] + seats * is_taken]
-        present = vectors[seated]
-        scores = present @ present.transpose(0, 2, 1).copy()
+        # Summed in single precision, equal vectors would score differently from seat to seat.
+        present = vectors[seated].astype(np.float64)
+        scores = (present @ present.transpose(0, 2, 1).copy()).astype(np.float32)
         scores[:, seats, seats] = -np.inf
         scores.transpose(0, 2, 1)[~is_taken] = -np.inf
 
@@ -184,4 +186,5 @@ def _meetings(visitors: pa.Table, rows: np.ndarray, hosts: np.ndarray) -> Iterat
         bars[~is_taken] = np.inf
         good = np.flatnonzero(scores >= bars[:, :, None])
         seat, other = np.divmod(good, width)
-        yield Offers(seated.ravel()[seat], ids[seated[seat // width, other]], scores.ravel()[good])
+        found = ids[seated[seat // width, other]]
+        yield Offers(seated.ravel()[seat], found, scores.ravel()[good]).above(floors, floor_ids)

@@ -23,7 +23,8 @@ from gridlake.operators.columns import derive
 
 LISTS = "block int, id long, vector binary, neighbours binary, scores binary, fresh binary"
 OFFERS = "block int, id long, neighbours binary, scores binary"
-REQUESTS = "block int, id long, vector binary, floor float, targets binary"
+REQUESTS = "block int, id long, vector binary, floor float, floor_id long, targets binary"
+SENDER = ["id", "vector", "floor", "floor_id"]
 
 # Offers are cut down to the best per row whenever this many have gathered.
 MAX_PENDING_OFFERS = 1 << 19
@@ -46,7 +47,7 @@ class Offers(NamedTuple):
 
     @classmethod
     def best(cls, parts: Iterable[Offers], k: int) -> Offers:
-        """Each row's best k different ids, sorted by row and falling score."""
+        """Each row's best k different ids, sorted by row, falling score and rising id."""
         pending, n_pending = [cls(*(np.empty(0, t) for t in (np.int64, np.int64, np.float32)))], 0
         for part in parts:
             pending.append(part)
@@ -61,7 +62,11 @@ class Offers(NamedTuple):
         different = self.take(order[run_bounds(keys[order])[:-1]])
         # Reading a float's bits as sign and magnitude gives an integer of the same order.
         bits = different.scores.view(np.int32).astype(np.int64)
-        order = np.argsort((different.rows << 33) - np.where(bits < 0, -(bits & 0x7FFFFFFF), bits))
+        places = (different.rows << 33) - np.where(bits < 0, -(bits & 0x7FFFFFFF), bits)
+        order = np.argsort(places)
+        sizes = np.diff(run_bounds(places[order]))
+        tied = order[is_tied := np.repeat(sizes > 1, sizes)]
+        order[is_tied] = tied[np.lexsort((different.ids[tied], places[tied]))]
         bounds = run_bounds(different.rows[order])
         return different.take(order[ranges(bounds[:-1], np.minimum(np.diff(bounds), k))])
 
@@ -73,6 +78,11 @@ class Offers(NamedTuple):
         """The offers at these positions."""
         return Offers(*(column[which] for column in self))
 
+    def above(self, floors: np.ndarray, floor_ids: np.ndarray) -> Offers:
+        """The offers that beat their row's floor, or tie with it and have the smaller id."""
+        floors, is_smaller = floors[self.rows], self.ids < floor_ids[self.rows]
+        return self.take((self.scores > floors) | ((self.scores == floors) & is_smaller))
+
     def without(self, others: Offers) -> Offers:
         """The offers whose row and id are not among the others."""
         known, keys = np.append(np.sort(others.keys()), np.uint64(0)), self.keys()
@@ -102,7 +112,7 @@ class Blocks:
         order = np.argsort(blocks.astype(np.min_scalar_type(self.count)), kind="stable")
         bounds = run_bounds(blocks[order], rows[order])
         firsts = order[bounds[:-1]]
-        copies = {name: senders[name].take(rows[firsts]) for name in ("id", "vector", "floor")}
+        copies = {name: senders[name].take(rows[firsts]) for name in SENDER}
         parts = {name: pack(values[order], bounds) for name, values in lists.items()}
         return pa.record_batch({"block": blocks[firsts], **copies, **parts})
 
@@ -185,11 +195,14 @@ def vectors_of(table: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 
 def with_floors(lists: pa.RecordBatch, size: int) -> pa.RecordBatch:
-    """Add the ``floor``: the score that a candidate must beat to enter a list of that size."""
+    """Add the ``floor`` and ``floor_id``: the entry to beat to get into a list of that size."""
     scores, bounds = unpack(lists["scores"], np.float32)
     floors, is_full = np.full(len(lists), -np.inf, np.float32), np.diff(bounds) >= size
     floors[is_full] = scores[bounds[1:][is_full] - 1]
-    return lists.append_column("floor", pa.array(floors))
+    floor_ids = np.zeros(len(lists), np.int64)
+    floor_ids[is_full] = unpack(lists["neighbours"], np.int64)[0][bounds[1:][is_full] - 1]
+    lists = lists.append_column("floor", pa.array(floors))
+    return lists.append_column("floor_id", pa.array(floor_ids))
 
 
 def improved(lists: pa.RecordBatch, offers: Iterable[pa.RecordBatch], size: int) -> dict:

@@ -116,6 +116,26 @@ def test_equal_queries_are_salted_without_changing_their_answers(spark, monkeypa
     assert hub_salts(graph, table(spark, [], "id long, fresh binary"), 0) == Salts()
 
 
+def test_equal_offers_go_to_the_smaller_id():
+    ids = np.random.default_rng(5).permutation(300) - 2
+    best = Offers.best([Offers(np.zeros(300, np.int64), ids, np.ones(300, np.float32))], 4)
+    assert best.ids.tolist() == [-2, -1, 0, 1]
+
+
+def test_large_groups_of_copies_are_ranked_by_exact_score_and_id(spark):
+    points = np.random.default_rng(6).normal(size=(1200, 16))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    # More copies than a beam holds, and 150 vectors that only double precision tells apart.
+    points[::2] = points[0]
+    points[1::8] = points[1] * (1 + 1e-13 * np.arange(150))[:, None]
+    embeddings = table(spark, enumerate(points.tolist()), EMBEDDINGS)
+    vectors, queries = Vectors.of(embeddings), Vectors.of(embeddings.where("vec_id % 40 < 2"))
+    found = search_graph(build_graph(vectors), queries)
+    truth = [n for query in range(1200) if query % 40 < 2 for n in true_nearest(points, query)]
+    assert [row.vec_id for row in sorted(found.collect())] == truth
+    assert measure_recall(found, vectors, queries) == 1
+
+
 def test_odd_rows_ties_and_fewer_candidates_than_asked_for(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 0.0]]
     rows = [*enumerate(unusable), (None, [9.0, 9.0]), (10, [1.0, 0.0]), (10, [1.0, 0.0])]
