@@ -2,8 +2,9 @@
 
 Each query keeps a beam of the best nodes that it has seen. A hop joins the beam's fresh nodes with
 the graph to follow their links, joins those with their vectors to score them, and merges the good
-ones into the beam. All of the final beam that rounding may have kept from the best k are scored
-again with them, on the original vectors.
+ones into the beam. The links first return to the query, so that its vector travels to a block once
+per hop. All of the final beam that rounding may have kept from the best k are scored again with
+them, on the original vectors.
 
 Queries that are alike visit the same nodes. Each hop finds such hubs and salts their blocks.
 """
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.llm.arrays import owners, pack, ranges, run_bounds, text_slices, unpack
+from gridlake.llm.arrays import bounds_of, owners, pack, ranges, run_bounds, text_slices, unpack
 from gridlake.llm.neighbour_graph import NeighbourGraph, build_graph
 from gridlake.llm.neighbour_lists import (
     LISTS,
@@ -48,6 +49,7 @@ SAMPLED_BEAMS = 1024
 HUB_VISITS = 16
 
 LINKS = "neighbours || admirers || shortcuts AS links"
+TARGETS = "block int, id long, targets binary"
 SCORED = "query_id long, vec_id long, score double"
 
 PAIRS_PER_PRODUCT = 2048
@@ -75,22 +77,25 @@ def nearest_neighbours(
     """Like :func:`search_graph`, with as much effort as it takes to reach ``min_recall``.
 
     Recall is measured on a sample of queries, so the default leaves a margin above 0.9. While
-    it falls short, the graph gets more links and passes, and the beam doubles. Once a beam would
-    have as many links as there are vectors, comparing all pairs is no more work, and is exact.
+    it falls short, the beam doubles. The graph is kept until the beams would outgrow it, and then
+    gets more links and passes. Once a beam would have as many links as there are vectors,
+    comparing all pairs is no more work, and is exact.
     """
-    passes, settled = 12, 0.1
+    graph, passes, settled = None, 12, 0.1
     while True:
-        # Built anew, since further passes could not join parts that no link connects.
-        graph = build_graph(vectors, degree=degree, max_passes=passes, settled_share=settled)
+        if graph is None:
+            graph = build_graph(vectors, degree=degree, max_passes=passes, settled_share=settled)
         found = stored(search_graph(graph, queries, k, beam=beam))
         recall = measure_recall(found, vectors, queries, k)
         logging.getLogger(__name__).info("degree %d, beam %d: recall %.4f", degree, beam, recall)
         if recall >= min_recall:
             return found
-        degree, beam = math.ceil(1.5 * degree), 2 * max(beam, k)
-        passes, settled = 2 * passes, settled / 2
+        beam, blocks = 2 * max(beam, k), graph.blocks
+        if queries.count * beam > vectors.count * degree:
+            # Built anew, since further passes could not join parts that no link connects.
+            graph, degree, passes, settled = None, math.ceil(1.5 * degree), 2 * passes, settled / 2
         if degree * beam >= vectors.count:
-            return _exact_search(vectors, queries, k, graph.blocks)
+            return _exact_search(vectors, queries, k, blocks)
 
 
 def search_graph(
@@ -251,7 +256,7 @@ def _hop(graph: NeighbourGraph, beams: DataFrame, beam: int, salts: Salts) -> Da
     def ask(batches: Batches) -> Batches:
         for batch in _sliced(batches, "fresh", 16 * TARGET_BYTES):
             fresh, bounds = unpack(batch["fresh"], np.int64)
-            senders = with_floors(batch, beam)
+            senders = batch.select(["id"])
             yield blocks.requests(senders, owners(bounds), blocks.of(fresh), targets=fresh)
 
     def follow_links(block: pa.RecordBatch, requests: Batches) -> Batches:
@@ -261,8 +266,16 @@ def _hop(graph: NeighbourGraph, beams: DataFrame, beam: int, salts: Salts) -> Da
             nodes = np.searchsorted(ids[:-1], targets)
             degrees = np.diff(link_bounds)[nodes] * (ids[nodes] == targets)
             reached = links[ranges(link_bounds[nodes], degrees)]
-            rows = owners(bounds).repeat(degrees)
-            yield blocks.requests(batch, rows, blocks.of(reached), targets=reached)
+            own, rows = batch["id"].to_numpy(), owners(bounds).repeat(degrees)
+            found = pack(reached, bounds_of(rows, len(own)))
+            yield pa.record_batch({"block": blocks.of(own), "id": own, "targets": found})
+
+    def address(block: pa.RecordBatch, answers: Batches) -> Batches:
+        ids, senders = block["id"].to_numpy(), with_floors(block, beam)
+        for batch in _sliced(answers, "targets", 32 * TARGET_BYTES):
+            reached, bounds = unpack(batch["targets"], np.int64)
+            rows = np.searchsorted(ids, batch["id"].to_numpy()).repeat(np.diff(bounds))
+            yield blocks.requests(senders, rows, blocks.of(reached), targets=reached)
 
     def score(block: pa.RecordBatch, requests: Batches) -> Batches:
         ids, vectors = block["id"].to_numpy(), vectors_of(block)
@@ -280,8 +293,9 @@ def _hop(graph: NeighbourGraph, beams: DataFrame, beam: int, salts: Salts) -> Da
             yield pa.record_batch({"block": blocks.of(own), "id": own, **best})
 
     links, vectors = (graph.nodes.selectExpr("block", "id", own) for own in (LINKS, "vector"))
-    visits = beams.mapInArrow(ask, REQUESTS)
-    probes = blocks.salted_join(links, visits, follow_links, REQUESTS, salts.following)
+    visits = beams.select("id", "fresh").mapInArrow(ask, TARGETS)
+    ends = blocks.salted_join(links, visits, follow_links, TARGETS, salts.following)
+    probes = blocks.join(beams, ends, address, REQUESTS)
     offers = blocks.salted_join(vectors, probes, score, OFFERS, salts.scoring)
 
     def merge(block: pa.RecordBatch, arrivals: Batches) -> Batches:

@@ -5,12 +5,17 @@ middle node: every vector visits its neighbours and its *admirers*, the nodes th
 visitors of a node are compared with each other, and a second join merges what they found into
 their lists. The first pass uses random meeting places instead.
 
-All vectors are indexed and none is broadcast. Each pass is stored, so a lost executor costs at most
-part of one pass.
+From a random start, a larger table needs ever more passes. So before the second pass, each of its
+vectors is introduced to the members of a few *cells* that point its way. A cell is the vectors
+nearest to one of a bounded sample of pivots.
+
+All vectors are indexed and only the pivots are broadcast. Each pass is stored, so a lost executor
+costs at most part of one pass.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,7 +38,7 @@ from gridlake.llm.neighbour_lists import (
     with_floors,
 )
 from gridlake.llm.tables import stored
-from gridlake.llm.vectors import Vectors, matrix
+from gridlake.llm.vectors import Vectors, directions, matrix
 
 NODES = f"{LISTS}, admirers binary, shortcuts binary"
 
@@ -45,6 +50,18 @@ MEETINGS_PER_PRODUCT = 64
 # Links from the first, random pass that a node keeps for good, so a search can leave a cluster.
 N_SHORTCUTS = 4
 
+# There is a pivot for every CELL_SIZE vectors, and a cell of over twice that size is split by hash.
+CELL_SIZE = 2048
+MAX_PIVOTS = 4096
+
+# A vector visits one cell in CELLS_PER_VISIT, and no more than MAX_CELL_VISITS.
+CELLS_PER_VISIT = 5
+MAX_CELL_VISITS = 48
+VISITORS_PER_PRODUCT = 256
+
+# A cell's members compete in this many heats, and a visitor takes away the best of the winners.
+N_HEATS = 32
+
 
 @dataclass(frozen=True, eq=False)
 class NeighbourGraph:
@@ -68,9 +85,13 @@ def build_graph(
     n_meetings = math.ceil(vectors.count / (2 * degree)) or 1
     blocks = Blocks(max(math.ceil(vectors.count / block_size), min(cores, n_meetings // 8), 1))
     nodes = _unlinked_nodes(vectors, blocks, degree, n_meetings)
-    for _ in range(max_passes):
+    for done in range(max_passes):
+        if done == 1 and vectors.count >= CELLS_PER_VISIT * CELL_SIZE:
+            nodes = stored(_introduced(nodes, vectors, blocks, degree))
         nodes = stored(_descended(nodes, vectors.count, blocks, degree))
-        if fresh_share(nodes) <= settled_share:
+        changed = fresh_share(nodes)
+        logging.getLogger(__name__).info("pass %d changed %.3f of the links", done + 1, changed)
+        if changed <= settled_share:
             break
     return NeighbourGraph(nodes, blocks, vectors)
 
@@ -97,6 +118,82 @@ def _unlinked_nodes(vectors: Vectors, blocks: Blocks, degree: int, n_meetings: i
     return stored(vectors.table.mapInArrow(scatter, NODES))
 
 
+def _introduced(nodes: DataFrame, vectors: Vectors, blocks: Blocks, degree: int) -> DataFrame:
+    """The nodes once each has met the members of the cells that point most nearly its way."""
+    _, sample = vectors.sample(min(vectors.count // CELL_SIZE, MAX_PIVOTS))
+    pivots = directions(sample).astype(np.float32)
+    n_visits = min(len(pivots) // CELLS_PER_VISIT, MAX_CELL_VISITS)
+
+    def nearest_cells(batches: Batches, n: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        for batch in (rows[at : at + 1024] for rows in batches for at in range(0, len(rows), 1024)):
+            yield batch, np.argpartition(vectors_of(batch) @ pivots.T, -n, axis=1)[:, -n:]
+
+    def home_cells(batches: Batches) -> Batches:
+        return (pa.record_batch({"cell": cells.ravel()}) for _, cells in nearest_cells(batches, 1))
+
+    # One row per pivot.
+    sizes = nodes.select("vector").mapInArrow(home_cells, "cell long").groupBy("cell").count()
+    n_parts = np.ones(len(pivots), np.int64)
+    for cell, size in sizes.collect():
+        n_parts[cell] = math.ceil(size / (2 * CELL_SIZE))
+    first_parts = np.cumsum(n_parts) - n_parts
+
+    def sent_to_cells(n: int) -> DataFrame:
+        def send(batches: Batches) -> Batches:
+            for batch, cells in nearest_cells(batches, n):
+                lots = mixed(batch["id"].to_numpy()).view(np.int64)[:, None]
+                parts = (first_parts[cells] + lots % n_parts[cells]).ravel()
+                senders, rows = with_floors(batch, degree), np.arange(len(batch)).repeat(n)
+                places = (parts % blocks.count).astype(np.int32)
+                yield blocks.requests(senders, rows, places, targets=parts)
+
+        return nodes.mapInArrow(send, REQUESTS)
+
+    def introduce(block: pa.RecordBatch, visitors: Batches) -> Batches:
+        ids, members, cells = block["id"].to_numpy(), vectors_of(block), _rows_by_target(block)
+        for batch in visitors:
+            own, asked, finds = batch["id"].to_numpy(), vectors_of(batch), []
+            for cell, rows in _rows_by_target(batch).items():
+                if cell in cells:
+                    finds += _best_members(asked, rows, ids[cells[cell]], members[cells[cell]])
+            floors = batch["floor"].to_numpy(), batch["floor_id"].to_numpy()
+            others = (found.take(found.ids != own[found.rows]).above(*floors) for found in finds)
+            best = Offers.best(others, degree).packed(len(own))
+            yield pa.record_batch({"block": blocks.of(own), "id": own, **best})
+
+    def merge(block: pa.RecordBatch, arrivals: Batches) -> Batches:
+        kept = {name: block[name] for name in ("admirers", "shortcuts")}
+        yield pa.record_batch(improved(block, arrivals, degree) | kept)
+
+    offers = blocks.join(sent_to_cells(1), sent_to_cells(n_visits), introduce, OFFERS)
+    return blocks.join(nodes, offers, merge, NODES)
+
+
+def _rows_by_target(requests: pa.RecordBatch) -> dict[int, np.ndarray]:
+    targets, bounds = unpack(requests["targets"], np.int64)
+    order = np.argsort(targets, kind="stable")
+    starts = run_bounds(targets[order])[:-1]
+    return dict(zip(targets[order[starts]].tolist(), np.split(owners(bounds)[order], starts[1:])))
+
+
+def _best_members(
+    vectors: np.ndarray, rows: np.ndarray, ids: np.ndarray, members: np.ndarray
+) -> Iterator[Offers]:
+    """For the given rows of ``vectors``, a few of the members that score highest."""
+    heat_size = math.ceil(len(ids) / N_HEATS)
+    seated = np.arange(N_HEATS * heat_size) % len(ids)
+    columns = members[seated].T.copy()
+    for at in range(0, len(rows), VISITORS_PER_PRODUCT):
+        asked = vectors[part := rows[at : at + VISITORS_PER_PRODUCT]]
+        rough = asked @ columns
+        winners = rough.reshape(len(part), N_HEATS, -1).argmax(2) + heat_size * np.arange(N_HEATS)
+        order = np.argsort(-np.take_along_axis(rough, winners, 1), axis=1)
+        best = seated[np.take_along_axis(winners, order[:, :OFFERS_PER_MEETING], 1)]
+        # Scored as in a meeting, so that equal vectors tie.
+        scores = (members[best].astype(np.float64) @ asked[:, :, None]).astype(np.float32)
+        yield Offers(part.repeat(OFFERS_PER_MEETING), ids[best.ravel()], scores.ravel())
+
+
 def _descended(nodes: DataFrame, n_nodes: int, blocks: Blocks, degree: int) -> DataFrame:
     """The nodes after one more pass."""
 

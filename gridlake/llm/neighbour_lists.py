@@ -26,7 +26,7 @@ OFFERS = "block int, id long, neighbours binary, scores binary"
 REQUESTS = "block int, id long, vector binary, floor float, floor_id long, targets binary"
 SENDER = ["id", "vector", "floor", "floor_id"]
 
-# Offers are cut down to the best per row whenever this many have gathered.
+# Offers are cut down to the best per row once this many, and as many as are kept, have gathered.
 MAX_PENDING_OFFERS = 1 << 19
 
 Batches = Iterator[pa.RecordBatch]
@@ -52,7 +52,7 @@ class Offers(NamedTuple):
         for part in parts:
             pending.append(part)
             n_pending += len(part.rows)
-            if n_pending > MAX_PENDING_OFFERS:
+            if n_pending > max(MAX_PENDING_OFFERS, len(pending[0].rows)):
                 pending, n_pending = [cls(*map(np.concatenate, zip(*pending)))._top(k)], 0
         return cls(*map(np.concatenate, zip(*pending)))._top(k)
 
@@ -112,7 +112,7 @@ class Blocks:
         order = np.argsort(blocks.astype(np.min_scalar_type(self.count)), kind="stable")
         bounds = run_bounds(blocks[order], rows[order])
         firsts = order[bounds[:-1]]
-        copies = {name: senders[name].take(rows[firsts]) for name in SENDER}
+        copies = {n: senders[n].take(rows[firsts]) for n in SENDER if n in senders.column_names}
         parts = {name: pack(values[order], bounds) for name, values in lists.items()}
         return pa.record_batch({"block": blocks[firsts], **copies, **parts})
 

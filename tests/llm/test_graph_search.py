@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gridlake.llm import graph_search, jobs
+from gridlake.llm import graph_search, jobs, neighbour_graph
 from gridlake.llm.arrays import unpack
 from gridlake.llm.graph_search import Salts, hub_salts, measure_recall, search_graph
 from gridlake.llm.neighbour_graph import build_graph
@@ -154,3 +154,32 @@ def test_nothing_to_find(spark, rows):
     vectors = Vectors.of(table(spark, rows, EMBEDDINGS))
     assert search_graph(build_graph(vectors), vectors).isEmpty()
     assert graph_search.nearest_neighbours(vectors, vectors).isEmpty()
+
+
+def test_cells_give_a_large_graph_a_head_start(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "CELL_SIZE", 50, raising=False)
+    points = np.random.default_rng(7).normal(size=(4000, 12))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[-300:] = points[-1]
+    vectors = Vectors.of(table(spark, enumerate(points.tolist()), EMBEDDINGS))
+    nodes = build_graph(vectors, degree=8, max_passes=2).nodes.orderBy("id").toArrow()
+    lists = unpack(nodes["neighbours"], np.int64)[0].reshape(len(points), 8)
+    hits = sum(len({*lists[node]} & {*true_nearest(points, node, 8)}) for node in range(200))
+    assert hits > 0.8 * 8 * 200
+
+
+def test_a_few_queries_get_a_wider_beam_before_a_new_graph(spark, monkeypatch):
+    points = np.random.default_rng(8).normal(size=(300, 4))
+    embeddings = table(spark, enumerate(points.tolist()), EMBEDDINGS)
+    vectors, queries = Vectors.of(embeddings), Vectors.of(embeddings.where("vec_id < 5"))
+    graphs, recalls = [], [1.0, 0.5]
+
+    def recorded(vectors, **settings):
+        graphs.append(build_graph(vectors, **settings | {"max_passes": 1}))
+        return graphs[-1]
+
+    monkeypatch.setattr(graph_search, "build_graph", recorded)
+    monkeypatch.setattr(graph_search, "measure_recall", lambda *_: recalls.pop())
+    monkeypatch.setattr(graph_search, "fresh_share", lambda beams: 0.0)
+    assert graph_search.nearest_neighbours(vectors, queries, 2, degree=4, beam=4).count() == 10
+    assert len(graphs) == 1 and not recalls
