@@ -15,7 +15,9 @@ def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     pattern exactly if they are within one edit, so the join produces matches and nothing else.
     """
     (a,), (b,) = map(quoted, left.columns), map(quoted, right.columns)
-    pairs = _patterns(left, a).join(_patterns(right, b), "_pattern").select(a, b).distinct()
+    # Spark takes the patterns to be no larger than their texts, and would broadcast them.
+    patterns = _patterns(right, b).hint("merge")
+    pairs = _patterns(left, a).join(patterns, "_pattern").select(a, b).distinct()
     return pairs.selectExpr(a, b, f"bigint(levenshtein({a}, {b}, 1)) AS distance").where(
         "distance >= 0"
     )

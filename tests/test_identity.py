@@ -7,7 +7,7 @@ from itertools import product
 
 from gridlake.operators.matching import within_one_edit
 from gridlake.plans.identity import MENTION, driver_identity_resolution
-from tests.support import duck, rows_of, write_tables
+from tests.support import duck, physical_plan, rows_of, write_tables
 
 
 def edit_distance(a, b):
@@ -124,3 +124,8 @@ def test_every_named_row_is_resolved_once(spark, odd_dir):
     assert len(counts) == 4
     for table, n_rows in counts.items():
         assert rows_of(duck(odd_dir, f"SELECT count(driver_name) FROM {table}")) == [(n_rows,)]
+
+
+def test_patterns_are_not_broadcast_however_small_their_texts_look(spark):
+    left, right = (spark.range(50).selectExpr(f"string(id) AS {name}") for name in "xy")
+    assert "Broadcast" not in physical_plan(within_one_edit(left, right))
