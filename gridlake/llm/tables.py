@@ -9,12 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from gridlake.functions.expressions import named
 from gridlake.operators.graphs import connected_components
 from gridlake.operators.joins import with_totals
-from gridlake.session import temporary_settings
+from gridlake.session import FREE_SHUFFLE_FILES, temporary_settings
 from gridlake.sources.layer import Layer
 from gridlake.workspace import discarding_scratch, scratch_folder
 
-FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder, with whatever columns it has."""

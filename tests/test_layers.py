@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from datetime import date, datetime
 
 import pytest
@@ -12,7 +13,13 @@ from gridlake.plans.loads import load_valid_results, reload_season, store_by_sea
 from gridlake.plans.master import ROW_CHECK, RowsMultiplied, build_master, store_master
 from gridlake.plans.model_tables import RepeatedEntries, load_pre_race_features, store_feature_table
 from gridlake.plans.racing import current_entries
-from gridlake.plans.runs import LayerRun, RunStopped, StageFailed, single_stage_run
+from gridlake.plans.runs import (
+    LayerRun,
+    RunStopped,
+    StageFailed,
+    csv_fallback_run,
+    single_stage_run,
+)
 from gridlake.plans.silver import clean_datasets
 from gridlake.plans.summaries import drivers_by_finish
 from gridlake.plans.updates import AmendedResults, refresh_races
@@ -20,6 +27,7 @@ from gridlake.sources.catalog import DATASETS, SCHEMAS, load_datasets, load_tabl
 from gridlake.sources.files import rename
 from gridlake.sources.keyed_table import KeyedTable
 from gridlake.sources.layer import Layer
+from gridlake.workspace import storing_in
 from tests.support import assert_same_table, failing, files_below, rows_of, write_tables
 
 
@@ -215,3 +223,11 @@ def test_repeated_entries_never_reach_the_feature_table(spark, tmp_path, odd_dir
     with pytest.raises(RepeatedEntries):
         store_feature_table(features.union(features), Layer(spark, str(tmp_path)))
     assert not files_below(tmp_path)
+
+
+def test_the_master_table_is_kept_as_gzipped_headed_csv(spark, odd_dir, tmp_path):
+    with storing_in(str(tmp_path)):
+        csv_fallback_run(spark, odd_dir)
+    assert [path.name for path in (tmp_path / "gold").iterdir()] == ["master_table.csv"]
+    parts = list((tmp_path / "gold/master_table.csv").glob("part-*"))
+    assert parts and all(gzip.decompress(p.read_bytes()).startswith(b"race_id,") for p in parts)
