@@ -132,9 +132,19 @@ def _mentions(sightings: DataFrame, careers: DataFrame) -> DataFrame:
     return racing.unionByName(recorded, allowMissingColumns=True)
 
 
+def _shared_seats(sightings: DataFrame) -> DataFrame:
+    """The stints of every seat that has more than one. No other seat can link two of them."""
+    occupants = sightings.select(*SEAT, "championship_id", *NAME).dropna(subset=[*SEAT, "folded"])
+    occupants = written(occupants.distinct())
+    shared = occupants.groupBy(*SEAT).count().where("count > 1")
+    return occupants.join(shared.hint("shuffle_hash"), SEAT, "left_semi").selectExpr(
+        *SEAT, "folded", f"{STINT} AS stint"
+    )
+
+
 def _without_slips(mentions: DataFrame, sightings: DataFrame) -> DataFrame:
     """Give all stints that shared seats connect the name that most of their rows have."""
-    seats = written(sightings.selectExpr(*SEAT, "folded", f"{STINT} AS stint").dropna().distinct())
+    seats = written(_shared_seats(sightings))
     others = seats.withColumnsRenamed({"folded": "similar", "stint": "other"})
     links = (
         within_one_edit(seats.select("folded"), others.select("similar"))

@@ -6,6 +6,7 @@ from datetime import date, datetime
 from itertools import product
 
 from gridlake.operators.matching import within_one_edit
+from gridlake.plans import identity
 from gridlake.plans.identity import MENTION, driver_identity_resolution
 from tests.support import duck, physical_plan, rows_of, write_tables
 
@@ -129,3 +130,25 @@ def test_every_named_row_is_resolved_once(spark, odd_dir):
 def test_patterns_are_not_broadcast_however_small_their_texts_look(spark):
     left, right = (spark.range(50).selectExpr(f"string(id) AS {name}") for name in "xy")
     assert "Broadcast" not in physical_plan(within_one_edit(left, right))
+
+
+def test_only_names_that_share_a_seat_are_searched_for_slips(spark, tmp_path, monkeypatch):
+    def entry(car_number, name):
+        return {"race_id": 1, "team": "Owls", "car_number": car_number, "driver_name": name}
+
+    compared = []
+
+    def recorded(left, right):
+        compared.append({name for (name,) in rows_of(left)})
+        return within_one_edit(left, right)
+
+    monkeypatch.setattr(identity, "within_one_edit", recorded)
+    data_dir = write_tables(
+        tmp_path,
+        race_results=[entry(1, "Ann Lee"), entry(2, "Bo Chan")],
+        qualifying_results=[entry(1, "Ann Lea"), entry(2, "Bo Chan")],
+    )
+    people = driver_identity_resolution(spark, data_dir)
+    ids = dict(rows_of(people.select("driver_name", "driver_id")))
+    assert ids["Ann Lee"] == ids["Ann Lea"] != ids["Bo Chan"]
+    assert compared[0] == {"ann lee", "ann lea"}
