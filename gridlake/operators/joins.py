@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.expressions import named, quoted, quoted_list
 from gridlake.operators.columns import derive, keep_columns, nan_to_null, require_distinct_names
-from gridlake.operators.skew import HotKeys, find_hot_keys, is_broadcastable
+from gridlake.operators.skew import (
+    HotKeys,
+    find_hot_keys,
+    have_small_groups,
+    hot_key_rows,
+    is_broadcastable,
+)
 
 # Column names found on both sides, or a mapping from left names to right names.
 JoinKeys = Sequence[str] | Mapping[str, str]
@@ -66,38 +72,110 @@ def left_join(
 
 
 def left_join_all(
-    facts: DataFrame, lookups: Sequence[Lookup], *, nulls_match: bool = True
+    facts: DataFrame,
+    lookups: Sequence[Lookup],
+    *,
+    nulls_match: bool = True,
+    group: str | None = None,
 ) -> DataFrame:
     """The same as a :func:`left_join` with each lookup in turn, all on columns of ``facts``.
 
     Such joins commute, but Spark does not reorder outer joins. Here those that shuffle run first,
     while the rows are still narrow; joins on the same keys share one shuffle; and lookups under
     Spark's own broadcast limit come last. Hot keys of the shuffled joins are salted.
+
+    ``group`` names a column that is part of several keys. If its groups prove small, the facts are
+    shuffled just once, by that column, and all lookups come to them. The facts must then have the
+    same keys each time they are read.
     """
     fact_names, *lookup_names = joined_names(facts, lookups)
     shuffled = [lookup for lookup in lookups if not is_broadcastable(lookup.table)]
+    grouped = _joinable_by_group(facts, lookups, shuffled, group)
     widths = Counter()
     for lookup in shuffled:
-        widths[lookup.fact_keys] += len(lookup.table.columns)
+        if lookup not in grouped:
+            widths[lookup.fact_keys] += len(lookup.table.columns)
     hot_keys = dict(zip(widths, find_hot_keys(facts, *widths)))
 
     def turn(lookup: Lookup) -> tuple:
-        return lookup not in shuffled, widths[lookup.fact_keys], lookup.fact_keys
+        return lookup not in shuffled + grouped, widths[lookup.fact_keys], lookup.fact_keys
 
-    names, table = dict(zip(lookups, lookup_names)), facts.toDF(*fact_names.values())
+    names = dict(zip(lookups, lookup_names))
+    table = left = facts.toDF(*fact_names.values())
     for lookup in sorted(lookups, key=turn):
         renamed = {name: names[lookup].get(name, f"_key_{name}") for name in lookup.table.columns}
         right = lookup.table.toDF(*renamed.values())
         keys = {fact_names[a]: renamed[b] for a, b in key_pairs(lookup.on).items()}
-        if lookup in shuffled:
+        if lookup in grouped:
+            shared = {fact_names[group]: keys[fact_names[group]]}
+            table = _left_join_in_groups(table, right, shared, keys, nulls_match)
+        elif lookup in shuffled:
             hot = hot_keys[lookup.fact_keys], lookup.hot_keys()
-            table = _skewed_left_join(table, right, keys, *hot, nulls_match)
+            if grouped:
+                right = _copied_to_groups(left, right, fact_names[group], keys, *hot, nulls_match)
+                shared = {fact_names[group]: "_group"}
+                table = _left_join_in_groups(table, right, shared, keys, nulls_match).drop("_group")
+            else:
+                table = _skewed_left_join(table, right, keys, *hot, nulls_match)
         else:
             table = table.join(right, _all_equal(keys, nulls_match), "left")
         table = table.drop(*set(renamed.values()) - set(names[lookup].values()))
     return keep_columns(table, chain(*(final.values() for final in [fact_names, *lookup_names])))
 
 
+def _joinable_by_group(
+    facts: DataFrame, lookups: Sequence[Lookup], shuffled: Sequence[Lookup], group: str | None
+) -> list[Lookup]:
+    """The lookups with ``group`` in their key, if one needs a shuffle and all groups are small."""
+    keyed = [lookup for lookup in lookups if group in lookup.fact_keys]
+    if not any(lookup in shuffled for lookup in keyed):
+        return []
+    sides = [(lookup.table, key_pairs(lookup.on)[group]) for lookup in keyed]
+    return keyed if have_small_groups((facts, group), *sides) else []
+
+
+def _left_join_in_groups(
+    left: DataFrame,
+    right: DataFrame,
+    group: Mapping[str, str],
+    keys: Mapping[str, str],
+    nulls_match: bool,
+) -> DataFrame:
+    """A left join on ``keys`` that shuffles and sorts by ``group`` alone, as the next one can."""
+    condition = _all_equal(group, nulls_match=True)
+    for a, b in (map(quoted, pair) for pair in keys.items() if pair not in group.items()):
+        # Spark would make a bare equality part of the shuffle key.
+        both_null = f"{a} IS NULL AND {b} IS NULL" if nulls_match else "false"
+        condition &= F.expr(f"coalesce({a} = {b}, {both_null})")
+    return left.join(right.hint("merge"), condition, "left")
+
+
+def _copied_to_groups(
+    left: DataFrame,
+    right: DataFrame,
+    group: str,
+    keys: Mapping[str, str],
+    hot_left: HotKeys,
+    hot_right: HotKeys,
+    nulls_match: bool,
+) -> DataFrame:
+    """Each right row once for every ``_group`` of left rows that has its key.
+
+    Of the left rows only a list of groups per key is shuffled. A hot key has many short lists.
+    """
+    n_lists = hot_left.n_rows // hot_key_rows(left.sparkSession) + 1
+    list_no = f"if({hot_left.test(list(keys))}, pmod(xxhash64({quoted(group)}), {n_lists}), 0)"
+    wanted = left.groupBy(*map(quoted, keys), *named(_list_no=list_no)).agg(
+        *named(_groups=f"collect_set({quoted(group)})", _has_null=f"any({quoted(group)} IS NULL)")
+    )
+    marked = derive(right, _is_found="true")
+    found = _skewed_left_join(wanted, marked, keys, hot_left, hot_right, nulls_match)
+    return found.where("_is_found").selectExpr(
+        *map(quoted, right.columns),
+        "explode(if(_has_null, array_append(_groups, NULL), _groups)) AS _group",
+    )
+
+
 def _all_equal(keys: Mapping[str, str], nulls_match: bool) -> Column:
     equals = "<=>" if nulls_match else "="
     return F.expr(" AND ".join(f"{quoted(a)} {equals} {quoted(b)}" for a, b in keys.items()))

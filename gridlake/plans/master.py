@@ -89,7 +89,7 @@ def master_lookups(silver: Mapping[str, DataFrame]) -> dict[str, Lookup]:
 
 def join_lookups(results: DataFrame, silver: Mapping[str, DataFrame]) -> DataFrame:
     """The results with the columns of every other dataset found in ``silver``."""
-    joined = left_join_all(results, list(master_lookups(silver).values()))
+    joined = left_join_all(results, list(master_lookups(silver).values()), group="race_id")
     return with_race_round(joined) if "race_round" in joined.columns else joined
 
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pandas as pd
@@ -16,8 +17,14 @@ from gridlake.operators.joins import (
     repeated_join,
     with_totals,
 )
-from gridlake.operators.skew import COPIES_PER_TASK, find_hot_keys, repeat_rows
-from tests.support import largest_partition_share, rows_of
+from gridlake.operators.skew import (
+    COPIES_PER_TASK,
+    HOT_KEY_ROWS_SETTING,
+    find_hot_keys,
+    repeat_rows,
+)
+from gridlake.session import temporary_settings
+from tests.support import AS_IF_LARGE, largest_partition_share, physical_plan, rows_of
 
 KEYED_ROWS = st.lists(st.tuples(st.sampled_from(["a", "a", "a", "b", "", None]), st.text("xy")))
 
@@ -117,3 +124,24 @@ def test_a_hot_key_from_one_partition_reaches_several_tasks(spark, as_if_large,
     facts = spark.range(0, 2000, 1, 1).selectExpr("id", "'hot' AS k")
     lookup = spark.range(2).selectExpr("if(id = 0, 'hot', 'cold') AS k", "id AS v")
     assert largest_partition_share(left_join(facts, lookup, ["k"])) < 0.5
+
+
+@pytest.mark.parametrize(
+    ("n_groups", "nulls_match", "n_shuffles"), [(30, True, 1), (30, False, 1), (2, True, 3)]
+)
+def test_facts_in_small_groups_are_shuffled_once(spark, n_groups, nulls_match, n_shuffles):
+    keys = [f"nullif(id % {n_groups}, 1) AS g", "nullif(id % 7, 0) AS a", "nullif(id % 4, 0) AS b"]
+    facts = spark.range(300).selectExpr(*keys, "id AS payload")
+    few = spark.range(20).union(spark.range(40)).selectExpr(*keys, "id")
+    profiles = spark.range(70).selectExpr("int(nullif(least(id, 3), 0)) AS a", "id AS z")
+    lookups = [
+        Lookup(few.selectExpr("g", "a", "id AS x"), ["g", "a"]),
+        Lookup(few.selectExpr("g AS h", "b", "id AS y"), {"g": "h", "b": "b"}),
+        Lookup(profiles, ["a"]),
+    ]
+    expected = left_join_all(facts, lookups, nulls_match=nulls_match).toArrow()
+    with temporary_settings(spark, AS_IF_LARGE | {HOT_KEY_ROWS_SETTING: "40"}):
+        joined = left_join_all(facts, lookups, nulls_match=nulls_match, group="g")
+        shuffled = re.findall(r"\) Exchange\nInput .*", physical_plan(joined))
+        assert sum("payload" in columns for columns in shuffled) == n_shuffles
+        assert joined.columns == expected.column_names and rows_of(joined) == rows_of(expected)

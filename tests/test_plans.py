@@ -70,8 +70,9 @@ def test_the_master_build_forces_no_broadcast_and_shares_a_shuffle(spark, small_
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = physical_plan(load_master(spark, small_dir))
     assert "Broadcast" not in plan
-    # One shuffle for each of the five lookups, and one of the results per different key.
-    assert plan.count("hashpartitioning") == 5 + 4
+    # One shuffle by race for each of the six tables. Circuits and careers each take three narrow
+    # ones before that, to learn their races.
+    assert plan.count("hashpartitioning") == 6 + 2 * 3
 
 
 @pytest.mark.parametrize(

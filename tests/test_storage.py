@@ -6,6 +6,7 @@ import re
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -194,3 +195,9 @@ def test_short_lines_inner_quotes_and_cells_of_many_lines_are_no_faults(spark, t
     path.write_text('a,b\n1\nn/a,13" rim\n#N/A,"x\n,,,\n"",""\n"\n4,null\n')
     table = read_csv(spark, str(path), missing=ALL_MISSING_TOKENS)
     assert rows_of(table) == [(1, None), (4, None), (None, '13" rim'), (None, 'x\n,,,\n","\n')]
+
+
+def test_a_layer_compresses_parquet_with_zstd(spark, tmp_path):
+    Layer(spark, str(tmp_path)).save("t", spark.range(0, 9, 1, 1))
+    (part,) = (tmp_path / "t.parquet").glob("part-*")
+    assert pq.read_metadata(part).row_group(0).column(0).compression == "ZSTD"
