@@ -17,6 +17,9 @@ def first_copies(stream: DataFrame, max_delay: str | None = None) -> DataFrame:
     """
     fingerprint = row_fingerprint(stream.columns)
     keyed = derive(stream, event_time="CAST(published_at AS timestamp)", **fingerprint)
+    if not stream.isStreaming:
+        # A stored table keeps no state, and whole rows can be compared where its key put them.
+        return keyed.drop(*fingerprint).distinct()
     if max_delay:
         keyed = keyed.withWatermark("event_time", max_delay)
     return keyed.dropDuplicates(["event_time", *fingerprint]).drop(*fingerprint)

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from gridlake.functions.expressions import named
 from gridlake.models.podium import fit_podium_model, with_podium_probability
 from gridlake.models.training import HELD_OUT_SEASON, QUALIFYING_INPUTS, stored_model
 from gridlake.operators.columns import derive
-from gridlake.operators.joins import salted_join
+from gridlake.operators.joins import covering_ranges, salted_join
 from gridlake.operators.skew import HotKeys, find_hot_keys
 from gridlake.plans.master import LABEL, classified, with_label
 from gridlake.plans.racing import ENTRY, SEASON, load_results_with_qualifying
+from gridlake.sources import files
 from gridlake.sources.catalog import load_table
+from gridlake.sources.keyed_table import Batch
 from gridlake.streaming.copies import first_copies
 from gridlake.streaming.replay import replay
 from gridlake.workspace import output_folder
@@ -27,6 +32,11 @@ PAIRING_HOURS = 72
 # Spark expires state by event time, which is in the session's time zone and so needs some slack.
 SLACK_HOURS = 2
 
+# What pairing needs of a result or a qualifying row.
+VERSIONS = """
+    race_id bigint, driver_name string, published_at timestamp_ntz, place bigint, is_result boolean
+"""
+
 
 def append_to(rows: DataFrame, path: str) -> DataStreamWriter:
     """Append a stream to a Parquet folder whose log hides the files of unfinished batches."""
@@ -85,6 +95,67 @@ def grid_and_finish_pairs(
     )
 
 
+@dataclass(frozen=True)
+class PairLog:
+    """The :func:`grid_and_finish_pairs` of two streams in which no row is ever too late.
+
+    A join of such streams would read and write a state store several times for every row. Here the
+    versions are kept as Parquet, and each batch is joined in bulk with those of its races. A
+    batch's versions and new pairs appear together, by one rename, so each pair is stored once.
+    There must be one writer at a time.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def follow(self, results: DataFrame, qualifying: DataFrame) -> DataStreamWriter:
+        """Append the pairs of both streams, each in the batch that brings its second half."""
+        finishes = results.selectExpr(
+            *ENTRY, "published_at", "position AS place", "true AS is_result"
+        )
+        grid = qualifying.selectExpr(*ENTRY, "published_at", "qualifying_position", "false")
+        return finishes.union(grid).writeStream.foreachBatch(self._append)
+
+    def read(self) -> DataFrame:
+        """The pairs of all finished batches."""
+        nothing = derive(self.spark.read.schema(VERSIONS).parquet(), is_new="true")
+        return self.spark.read.schema(_new_pairs(nothing).schema).parquet(*self._paths("pairs"))
+
+    def _append(self, rows: DataFrame, batch_id: int) -> None:
+        spark, batch = self.spark, Batch.of_stream(rows, batch_id)
+        finished = f"{self.folder}/batches/{batch.writer}-{batch.number}"
+        if files.exists(spark, finished):
+            return
+        draft = f"{self.folder}/_drafts/{uuid.uuid4().hex}"
+        rows.where("driver_name IS NOT NULL").write.parquet(f"{draft}/versions")
+        new = spark.read.schema(VERSIONS).parquet(f"{draft}/versions")
+        old = spark.read.schema(VERSIONS).parquet(*self._paths("versions"))
+        old = old.where(covering_ranges(new, "race_id")("race_id"))
+        versions = (
+            derive(new, is_new="true")
+            .union(derive(old, is_new="false"))
+            .repartition(*ENTRY)
+            .groupBy(*new.columns)
+            .agg(*named(is_new="every(is_new)"))
+        )
+        _new_pairs(versions).write.parquet(f"{draft}/pairs")
+        files.make_folder(spark, f"{self.folder}/batches")
+        files.rename(spark, draft, finished)
+
+    def _paths(self, table: str) -> list[str]:
+        batches = f"{self.folder}/batches"
+        return [f"{batches}/{name}/{table}" for name in files.list_names(self.spark, batches)]
+
+
+def _new_pairs(versions: DataFrame) -> DataFrame:
+    """The pairs of which at least one version ``is_new``."""
+    results = versions.where("is_result").withColumnRenamed("place", "position")
+    grid = versions.where("NOT is_result").withColumnRenamed("place", "qualifying_position")
+    return grid_and_finish_pairs(results.where("is_new"), grid).union(
+        grid_and_finish_pairs(results.where("NOT is_new"), grid.where("is_new"))
+    )
+
+
 def podium_chances(
     qualifying: DataFrame, model: PipelineModel, max_delay: str | None = None
 ) -> DataFrame:
@@ -111,12 +182,13 @@ def stream_gold_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_qualifying_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the results stream to the qualifying stream and return the stored pairs."""
-    return _backfill(
-        output_folder(spark, "grid-and-finish"),
-        grid_and_finish_pairs,
+    pairs = PairLog(spark, output_folder(spark, "grid-and-finish"))
+    replay(
+        pairs.follow,
         load_table(spark, data_dir, "race_results"),
         load_table(spark, data_dir, "qualifying_results"),
     )
+    return pairs.read()
 
 
 def stream_podium_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

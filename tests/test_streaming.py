@@ -8,10 +8,11 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gridlake.sources import files
 from gridlake.sources.catalog import SCHEMAS
 from gridlake.sources.deliveries import typed_columns
 from gridlake.sources.keyed_table import BY_HAND, KeyedTable
-from gridlake.streaming.enrich import append_to, grid_and_finish_pairs
+from gridlake.streaming.enrich import PairLog, append_to, grid_and_finish_pairs
 from gridlake.streaming.health import keep_daily_health
 from gridlake.streaming.ingest import land_files
 from gridlake.streaming.replay import landing_stream, replay
@@ -184,3 +185,32 @@ def test_a_maximum_delay_bounds_the_state_of_the_join(spark, tmp_path):
     assert rows_of(gaps) == [(0, 0), (0, 72), (1, 0), (1, 72)]
     state = {op.operatorName: op.numRowsTotal for op in query.lastProgress.stateOperators}
     assert state["symmetricHashJoin"] == 5
+
+
+def test_pairs_are_logged_once_without_a_state_store(spark, tmp_path, monkeypatch):
+    results, qualifying = (Feed(spark, tmp_path, n) for n in ("race_results", "qualifying_results"))
+    finishes = [version(race, "a", 72, position=2) for race in (1, 2)]
+    grid = [version(race, "a", 0, qualifying_position=5) for race in (1, 2)]
+    results.deliver(finishes[0], finishes[0], version(1, "a", 73, position=1))
+    qualifying.deliver(grid[1])
+    pairs = PairLog(spark, str(tmp_path / "pairs"))
+    run(pairs.follow(results.stream, qualifying.stream), tmp_path)
+    assert pairs.read().isEmpty()
+
+    moments, rename = ["after", "before"], files.rename
+
+    def crashing(*arguments):
+        moment = moments.pop()
+        if moment == "after":
+            rename(*arguments)
+        raise OSError("a crash made up for the test")
+
+    results.deliver(*finishes)
+    qualifying.deliver(*grid)
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "rename", crashing)
+        run(pairs.follow(results.stream, qualifying.stream), tmp_path, crashes=2)
+    results.deliver(*finishes)
+    query = run(pairs.follow(results.stream, qualifying.stream), tmp_path)
+    assert rows_of(pairs.read().select("race_id", "grid_to_finish_delta")) == [(1, 3), (2, 3)]
+    assert not query.lastProgress.stateOperators
