@@ -135,7 +135,8 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = clean_datasets(load_datasets(spark, data_dir))
     first, last = silver["race_results"].selectExpr("min(race_id)", "max(race_id)").first()
     span = None if first is None else (last - first) // RACE_RANGES + 1
-    master = KeyedTable(spark, output_folder(spark, MASTER), ["race_id"], key_span=span)
+    folder = output_folder(spark, MASTER)
+    master = KeyedTable(spark, folder, ["race_id"], key_span=span, gather_parts=False)
     is_early = f"published_at < {FIRST_BUILD_AT}"
     early = {name: silver[name].where(is_early) for name in PUBLISHED_DATASETS}
     master.replace(build_master(silver | early))

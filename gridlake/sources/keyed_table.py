@@ -63,7 +63,8 @@ class KeyedTable:
 
     Parts are ranges of ``key_span`` values of an integer key, which suits keys that rise with time.
     Without a span they are hash buckets, as many as the session has shuffle partitions. The first
-    write fixes the parts for good.
+    write fixes the parts for good. Without ``gather_parts``, rows are written from the tasks that
+    made them: that saves a shuffle for a file per task and part, which suits few, wide parts.
     """
 
     spark: SparkSession
@@ -71,6 +72,7 @@ class KeyedTable:
     keys: Sequence[str]
     max_change_sets: int = 32
     key_span: int | None = None
+    gather_parts: bool = True
 
     def version(self) -> int:
         """The number of finished updates."""
@@ -129,9 +131,11 @@ class KeyedTable:
             receipt.parts |= {part: [] for part in full}
         write = f"{version + 1:010d}-{uuid.uuid4().hex}"
         path = f"{self.folder}/_write={write}"
-        parted = derive(rows, _part=receipt.part_of_row).hint("rebalance", "_part")
+        parted = derive(rows, _part=receipt.part_of_row)
+        if self.gather_parts:
+            parted = parted.hint("rebalance", "_part")
         parted.sortWithinPartitions("_part", quoted(self.keys[0])).write.parquet(
-            path, partitionBy="_part"
+            path, partitionBy="_part", compression="zstd"
         )
         for name in files.list_names(self.spark, path):
             if name.startswith("_part="):

@@ -201,3 +201,11 @@ def test_a_layer_compresses_parquet_with_zstd(spark, tmp_path):
     Layer(spark, str(tmp_path)).save("t", spark.range(0, 9, 1, 1))
     (part,) = (tmp_path / "t.parquet").glob("part-*")
     assert pq.read_metadata(part).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_keyed_table_can_be_written_without_a_shuffle(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"], key_span=5, gather_parts=False)
+    table.replace(spark.range(0, 30, 1, 3).selectExpr("id % 10 AS k"))
+    assert len(list(tmp_path.rglob("part-*.parquet"))) == 3 * 2
+    table.replace(spark.range(1, 10).toDF("k"))
+    assert rows_of(table.read()) == [(0,), (0,), *((k,) for k in range(10))]
