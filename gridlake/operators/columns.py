@@ -182,13 +182,15 @@ def exact_order(table: DataFrame, column: str) -> tuple[str, str]:
 
 def melt_in_order(table: DataFrame, columns: Sequence[str], /, **carried: str) -> DataFrame:
     """Like :func:`melt`, with each cell's :func:`exact_order` as ``value`` and ``value_rest``."""
-    pairs = ", ".join("struct({}, {})".format(*exact_order(table, name)) for name in columns)
-    listed = f"CAST(array({pairs}) AS array<struct<value double, value_rest int>>)"
-    cells = table.selectExpr(
+    orders = [exact_order(table, name) for name in columns]
+    # Two arrays of plain numbers spare Spark an object for every cell.
+    rows = table.selectExpr(
         *[f"{text} AS {name}" for name, text in carried.items()],
-        f"posexplode({listed}) AS (column_no, cell)",
+        f"CAST(array({', '.join(value for value, _ in orders)}) AS array<double>) AS _values",
+        f"CAST(array({', '.join(rest for _, rest in orders)}) AS array<int>) AS _rests",
     )
-    return nan_to_null(cells.select(*carried, "column_no", "cell.*"))
+    cells = rows.selectExpr(*carried, "_rests", "posexplode(_values) AS (column_no, value)")
+    return nan_to_null(derive(cells, value_rest="_rests[column_no]").drop("_rests"))
 
 
 def column_name_at(columns: Sequence[str], column_no: str = "column_no") -> str:

@@ -21,7 +21,7 @@ from gridlake.operators.columns import (
     packed,
 )
 from gridlake.operators.sequences import Sequences
-from gridlake.workspace import checkpointed
+from gridlake.workspace import written
 
 # Executors then need numpy and Arrow, but not this package.
 cloudpickle.register_pickle_by_value(comoments)
@@ -97,29 +97,33 @@ def rank_correlation(table: DataFrame, target: str, exclude: Collection[str] = (
     """
     columns = numeric_columns(table, exclude)
     leading, rest = exact_order(table, target)
-    counts = checkpointed(
+    counts = written(
         melt_in_order(table, columns, target=leading, target_rest=rest)
         .where("value IS NOT NULL AND target IS NOT NULL")
         .groupBy("column_no", "value", "value_rest", "target", "target_rest")
         .agg(*named(n="count(*)"))
     )
+    by_value, by_target = (["column_no", side, f"{side}_rest"] for side in ("value", "target"))
+    target_ties = written(counts.groupBy(*by_target).agg(*named(n="sum(n)")))
+    # One row per column.
+    totals = F.broadcast(target_ties.groupBy("column_no").agg(*named(n_rows="sum(n)")))
 
-    def mean_ranks(side: str) -> DataFrame:
-        keys = ["column_no", side, f"{side}_rest"]
-        ties = counts.groupBy(*keys).agg(*named(n="sum(n)"))
+    def centred_ranks(ties: DataFrame, side: str, rank: str) -> DataFrame:
         ranked = Sequences.of(ties, ["column_no"], side).running(
-            ties, {"through": ("sum", "n")}, include_current=True, then_by=keys[2:]
+            ties, {"through": ("sum", "n")}, include_current=True, then_by=[f"{side}_rest"]
         )
-        return ranked.selectExpr(*keys, f"through - (n - 1) / 2 AS {side}_rank")
-
-    totals = counts.groupBy("column_no").agg(*named(n_rows="sum(n)"))
-    x, y = (f"({side}_rank - (n_rows + 1) / 2)" for side in ("value", "target"))
-    ratio = f"try_divide(sum(n * {x} * {y}), sqrt(sum(n * {x} * {x}) * sum(n * {y} * {y})))"
+        return derive(ranked.join(totals, "column_no"), **{rank: "through - (n + n_rows) / 2"})
+
+    # A value's rows share its rank, so their target ranks are summed before the value is ranked.
+    target_ranks = written(centred_ranks(target_ties, "target", "y").select(*by_target, "y"))
+    value_ties = written(
+        counts.join(target_ranks, by_target)
+        .groupBy(*by_value)
+        .agg(*named(n="sum(n)", sum_y="sum(n * y)", sum_yy="sum(n * y * y)"))
+    )
+    ratio = "try_divide(sum(x * sum_y), sqrt(sum(n * x * x) * sum(sum_yy)))"
     report = (
-        counts.join(mean_ranks("value"), ["column_no", "value", "value_rest"])
-        .join(mean_ranks("target"), ["column_no", "target", "target_rest"])
-        # One row per column.
-        .join(F.broadcast(totals), "column_no")
+        centred_ranks(value_ties, "value", "x")
         .groupBy("column_no", "n_rows")
         .agg(*named(spearman=clamped(ratio, -1.0, 1.0)))
     )

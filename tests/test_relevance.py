@@ -12,7 +12,7 @@ from gridlake.operators.correlation import correlation_matrix, rank_correlation,
 from gridlake.operators.information import categorical_mutual_information, mutual_information
 from gridlake.plans import relevance
 from gridlake.plans.standings import pre_race_master
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -165,3 +165,11 @@ def test_ranks_tell_huge_integers_apart(spark):
     table = spark.range(50).selectExpr("id", f"id + {2**62} AS shifted", f"-id - {2**62} AS target")
     scores = rank_correlation(table, "target").select("column_name", "spearman")
     assert rows_of(scores) == [("id", -1.0), ("shifted", -1.0), ("target", 1.0)]
+
+
+def test_ranked_values_are_not_joined_back_to_their_counts(spark, as_if_large):
+    table = spark.range(60).selectExpr("id % 7 AS x", "id DIV 4 AS y")
+    scores = rank_correlation(table, "y")
+    assert "SortMergeJoin" not in physical_plan(scores)
+    expected = table.toPandas().rank().corr().y.tolist()
+    assert [spearman for *_, spearman in rows_of(scores)] == pytest.approx(expected)
