@@ -29,8 +29,9 @@ def with_previous_standing(
     which races belong to a championship. The struct has the standing's race as ``race_id``.
     """
     calendar = race_results.select("race_id", "championship_id").distinct()
+    # Copies of a standing cannot change which one is the latest, so no shuffle is spent on them.
     snapshots = keyed_join(
-        standings.withColumnRenamed("race_round", "race_id").distinct(), calendar, ["race_id"]
+        standings.withColumnRenamed("race_round", "race_id"), calendar, ["race_id"]
     )
     seasons = Sequences.of(race_results, ["championship_id", holder], "race_id")
     return seasons.latest_before(entries, snapshots, into)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from gridlake.operators.comoments import pair_moments
 from gridlake.operators.correlation import correlation_matrix, rank_correlation, redundant_groups
 from gridlake.operators.information import categorical_mutual_information, mutual_information
 from gridlake.plans import relevance
-from gridlake.plans.standings import pre_race_master
+from gridlake.plans.standings import pre_race_master, standings_before_each_race
 from tests.support import physical_plan, rows_of
 
 
@@ -173,3 +174,11 @@ def test_ranked_values_are_not_joined_back_to_their_counts(spark, as_if_large):
     assert "SortMergeJoin" not in physical_plan(scores)
     expected = table.toPandas().rank().corr().y.tolist()
     assert [spearman for *_, spearman in rows_of(scores)] == pytest.approx(expected)
+
+
+def test_copies_of_a_standing_cost_no_shuffle_and_no_row(spark):
+    results = spark.range(3).selectExpr("id AS race_id", "1L AS championship_id", "'a' AS team")
+    twice = spark.range(6).selectExpr("id % 3 AS race_round", "'a' AS team", "id % 3 + 7 AS won")
+    moved = standings_before_each_race(results, twice, "team")
+    assert not re.search(r"Keys .*won#", physical_plan(moved))
+    assert rows_of(moved) == [(1, "a", 7), (2, "a", 8)]
