@@ -143,7 +143,7 @@ def _left_join_in_groups(
 ) -> DataFrame:
     """A left join on ``keys`` that shuffles and sorts by ``group`` alone, as the next one can."""
     condition = _all_equal(group, nulls_match=True)
-    for a, b in (map(quoted, pair) for pair in keys.items() if pair not in group.items()):
+    for a, b in (map(quoted, pair) for pair in keys.items()):
         # Spark would make a bare equality part of the shuffle key.
         both_null = f"{a} IS NULL AND {b} IS NULL" if nulls_match else "false"
         condition &= F.expr(f"coalesce({a} = {b}, {both_null})")
