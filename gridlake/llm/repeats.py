@@ -8,7 +8,8 @@ a window into one shard, and the shard's suffix array shows which windows repeat
 2. Any other anchor's *route* names the first place that holds it. Neighbouring windows of a copied
    passage thus share a route, and travel as one *piece* of text.
 3. Equal pieces are sorted once, with their number of copies. A route that is still too large is
-   routed again with whole windows as anchors, which cuts off the contexts that made it so.
+   routed again with whole windows as anchors, which cuts off the contexts that made it so. That
+   costs a row per window, so stretches that a task sees twice are first cut out as equal pieces.
 
 Hashes only decide where text goes. Whether a window repeats is decided on its bytes.
 
@@ -63,6 +64,11 @@ class Window(NamedTuple):
     size: int
     in_words: bool = False
 
+    @property
+    def tail(self) -> int:
+        """The bytes of a run beyond its ``last``. A run of words includes its last window's."""
+        return 0 if self.in_words else self.size
+
 
 def remove_repeats(
     docs: DataFrame,
@@ -149,11 +155,9 @@ def _routed(texts: DataFrame, window: Window, anchor_size: int, route_windows: i
 
     No window is in two pieces: a piece bridges only windows that are known not to repeat.
     """
-    if window.in_words:
-        # A run of words includes its last window's bytes, and is never cut, lest a word be split.
-        find_runs, tail, step = _word_runs, 0, np.iinfo(np.int32).max
-    else:
-        find_runs, tail, step = _anchor_runs, window.size, PIECE_WINDOWS
+    find_runs, tail = _word_runs if window.in_words else _anchor_runs, window.tail
+    # A run of words is never cut, lest a word be split.
+    step = np.iinfo(np.int32).max if window.in_words else PIECE_WINDOWS
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
@@ -190,6 +194,10 @@ def _routed(texts: DataFrame, window: Window, anchor_size: int, route_windows: i
         "route",
         f"substring(data, at + 1, least(last - at, {step - 1}) + {tail}) AS data",
     )
+    return _measured(pieces)
+
+
+def _measured(pieces: DataFrame) -> DataFrame:
     return derive(pieces, size="length(data)", digest="unhex(sha2(data, 256))")
 
 
@@ -263,11 +271,71 @@ def _split_large_routes(pieces: DataFrame, window: Window, shard_bytes: int) ->
     if large.isEmpty():
         return pieces
     marked = pieces.join(large, "route", "left")
-    crowded = marked.where("is_large")
-    finer = stored_result(_routed, crowded, window, window.size, FINE_ROUTE_WINDOWS)
+    copies, rest = _copies_and_rest(marked.where("is_large").drop("is_large"), window)
+    finer = stored_result(_routed, rest, window, window.size, FINE_ROUTE_WINDOWS)
     coarse = marked.where("is_large IS NULL").drop("is_large")
     # A negated route cannot be mistaken for the coarse route that names the same place.
-    return coarse.unionByName(derive(finer, route="~route"))
+    return coarse.unionByName(derive(finer, route="~route")).unionByName(copies)
+
+
+def _copies_and_rest(pieces: DataFrame, window: Window) -> tuple[DataFrame, DataFrame]:
+    """Pieces that have an equal, routed to meet it, and the text that has yet to be routed.
+
+    The rest keeps an occurrence of every window. One that is in both tables is known to repeat.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = SpanHasher()
+        for batch in (rows[part] for rows in batches for part in text_slices(rows["data"])):
+            rows, offsets, data, is_copy = zip(*_stretches(batch["data"], window, hasher))
+            places = {name: batch[name].take(list(rows)) for name in PART}
+            places["start"] = places["start"].to_numpy() + np.array(offsets, np.int32)
+            yield pa.record_batch(places | {"data": list(data), "is_copy": list(is_copy)})
+
+    one_of_them = "min(struct(id_hash, text_hash, start, route, data))"
+    different = stored(pieces.groupBy("digest").agg(*named(n_copies="count(*)", one=one_of_them)))
+    stretches = stored(
+        different.select("one.*")
+        .sortWithinPartitions("route")
+        .mapInArrow(cut, "id_hash long, text_hash long, start int, data binary, is_copy boolean")
+    )
+    whole = pieces.drop("route").join(different.where("n_copies > 1"), "digest", "left_semi")
+    copies = whole.unionByName(_measured(stretches.where("is_copy").drop("is_copy")))
+    return derive(copies, route="xxhash64(digest)"), stretches.where("NOT is_copy")
+
+
+def _stretches(
+    texts: pa.Array, window: Window, hasher: SpanHasher
+) -> Iterator[tuple[int, int, bytes, bool]]:
+    """Cut texts into stretches of windows: row, start, bytes, and whether another one is equal."""
+    find_runs = _word_runs if window.in_words else _anchor_runs
+    found = [
+        (rows, runs["first"], runs["last"] + window.tail, runs["anchor"])
+        for rows, runs in find_runs(texts, window.size, window.size, hasher)
+    ]
+    rows, starts, ends, anchors = map(np.concatenate, zip(*found))
+    values, places = texts.to_pylist(), np.arange(len(rows))
+
+    def stretch(first: int, stop: int) -> tuple[int, int, bytes]:
+        return rows[first], starts[first], values[rows[first]][starts[first] : ends[stop - 1]]
+
+    order, earlier = np.argsort(anchors, kind="stable"), places.copy()
+    again = np.flatnonzero(anchors[order[1:]] == anchors[order[:-1]])
+    earlier[order[again + 1]] = order[again]
+    bounds = run_bounds(rows, rows[earlier], places - earlier)
+    # Every stretch carries a whole window's bytes, so a short one is not worth cutting out.
+    worthwhile = (earlier[bounds[:-1]] < bounds[:-1]) & (np.diff(bounds) > window.size // 16)
+
+    twins, is_rest = set(), np.ones(len(rows), bool)
+    for first, stop in zip(bounds[:-1][worthwhile], bounds[1:][worthwhile]):
+        source = earlier[first], earlier[stop - 1] + 1
+        if stretch(first, stop)[2] == stretch(*source)[2]:
+            twins |= {(first, stop), source}
+            is_rest[first:stop] = False
+    yield from ((*stretch(*twin), True) for twin in sorted(twins))
+    for first, stop in pairwise(run_bounds(rows, is_rest)):
+        if is_rest[first]:
+            yield *stretch(first, stop), False
 
 
 def _piece_spans(

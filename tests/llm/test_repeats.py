@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gridlake.llm import repeats
 from gridlake.llm.induced_sort import SuffixSorter
 from gridlake.llm.repeats import remove_repeats
 from gridlake.llm.tables import read_table
@@ -126,3 +127,17 @@ def test_a_filter_on_what_is_left_cuts_each_text_once(spark):
 
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
+
+
+def test_a_common_passage_is_not_routed_window_by_window_in_every_text(spark, monkeypatch):
+    passage, joined_rows, join = prose(1, 60), [], repeats.keyed_join
+    texts = [f"{prose(n + 2, 4)} {passage} {prose(n + 500, 4)}" for n in range(200)]
+
+    def counted(*arguments):
+        joined_rows.append(join(*arguments).count())
+        return join(*arguments)
+
+    monkeypatch.setattr(repeats, "keyed_join", counted)
+    docs = documents(spark, texts)
+    assert_matches_brute_force(docs.union(docs.where("doc_id < 3")), 100, shard_bytes=5000)
+    assert len(joined_rows) == 2 and max(joined_rows) < 20 * len(texts)
