@@ -74,13 +74,17 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove all repeats of 400 bytes; give what each document loses and a digest of the rest."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+    """Remove all repeats of 400 bytes; give what each document loses and a digest of the rest.
+
+    A repeated passage of over 50 words may be shorter than that, so its bytes are counted apart.
+    """
+    return remove_repeats(read_table(spark, data_dir, "documents"), report_words=51).selectExpr(
         "doc_id",
         "n_bytes",
         "n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
+        "n_passage_bytes",
     )
 
 

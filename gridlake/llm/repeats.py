@@ -75,6 +75,7 @@ def remove_repeats(
     min_bytes: int = 400,
     *,
     min_words: int | None = None,
+    report_words: int | None = None,
     shard_bytes: int = 2 << 20,
     spill_folder: str | None = None,
     id_column: str = "doc_id",
@@ -83,7 +84,8 @@ def remove_repeats(
     """Remove every byte covered by a string of ``min_bytes`` that also starts anywhere else.
 
     With ``min_words``, a run of that many whole words that also stands anywhere else goes too,
-    however few bytes it has and whatever white space parts its words.
+    however few bytes it has and whatever white space parts its words. With ``report_words``, such
+    runs are measured without being cut: ``n_passage_bytes`` is added, the bytes that they cover.
 
     All occurrences go, also overlapping ones within a document; no match crosses documents. Every
     row stays and gets ``n_bytes``, ``n_removed``, the maximal ``removed_spans`` (``start`` and
@@ -98,6 +100,8 @@ def remove_repeats(
         raise ValueError("min_bytes must be at least 1")
     if min_words is not None and min_words < 1:
         raise ValueError("min_words must be at least 1")
+    if report_words is not None and report_words < 1:
+        raise ValueError("report_words must be at least 1")
     carried = Carried(docs)
     text = f"string({carried[text_column]})"
     data = f"binary(coalesce({text}, ''))"
@@ -111,6 +115,13 @@ def remove_repeats(
     else:
         windows = Window(min_bytes), Window(min_words, in_words=True)
         spans = stored_result(_spans_of_either, texts, windows, shard_bytes, folder)
+    marked, reported = keyed.join(spans.hint("shuffle_hash"), DOCUMENT, "left"), {}
+    if report_words is not None:
+        passage = Window(report_words, in_words=True)
+        passages = stored_result(_repeated_spans, texts, passage, shard_bytes, folder)
+        covered = passages.selectExpr(*DOCUMENT, "n_removed AS n_covered")
+        marked = marked.join(covered.hint("shuffle_hash"), DOCUMENT, "left")
+        reported["n_passage_bytes"] = "coalesce(n_covered, 0L)"
 
     @F.arrow_udf("binary")
     def bytes_between(values: pa.Array, cuts: pa.Array) -> pa.Array:
@@ -126,12 +137,13 @@ def remove_repeats(
     # The mark keeps Spark from cutting each text a second time for a filter on what is left.
     left = text_between.asNondeterministic()(to_cut, "spans")
     return carried.restore(
-        keyed.join(spans.hint("shuffle_hash"), DOCUMENT, "left"),
+        marked,
         **{text_column: F.when(is_cut, left).otherwise(F.expr(text))},
         n_bytes=f"bigint(coalesce(octet_length({text}), 0))",
         n_removed="coalesce(n_removed, 0L)",
         removed_spans="coalesce(spans, array())",
         kept_bytes=F.when(is_cut, bytes_between(to_cut, "spans")).otherwise(F.expr(data)),
+        **reported,
     )
 
 

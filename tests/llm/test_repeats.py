@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridlake.llm import repeats
+from gridlake.llm import jobs, repeats
 from gridlake.llm.induced_sort import SuffixSorter
 from gridlake.llm.repeats import remove_repeats
 from gridlake.llm.tables import read_table
@@ -141,3 +141,12 @@ def test_a_common_passage_is_not_routed_window_by_window_in_every_text(spark, mo
     docs = documents(spark, texts)
     assert_matches_brute_force(docs.union(docs.where("doc_id < 3")), 100, shard_bytes=5000)
     assert len(joined_rows) == 2 and max(joined_rows) < 20 * len(texts)
+
+
+def test_the_digests_report_a_shared_passage_that_is_too_short_to_remove(spark, tmp_path):
+    passage, shorter = (" ".join(f"{c}{at}" for at in range(n)) for c, n in [("a", 51), ("b", 50)])
+    texts = [f"x {passage} y", f"z {passage}", f"v {shorter}", f"w {shorter}", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = jobs.repeat_digests(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.n_passage_bytes for row in rows] == [len(passage), len(passage), 0, 0, 0]
+    assert [row.n_removed for row in rows] == [0] * 5
