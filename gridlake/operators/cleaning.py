@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gridlake.functions.expressions import quoted
-from gridlake.operators.columns import nan_to_null
+from gridlake.operators.columns import nan_to_null, presence_marks
 from gridlake.operators.distributions import describe
-from gridlake.operators.profile import column_profile
+from gridlake.operators.profile import column_profile, possible_identifiers
 
 
 def cleaning_plan(
@@ -25,8 +25,11 @@ def cleaning_plan(
             THEN 'drop_identifier'
         WHEN n_values < n_rows THEN 'fill_median'
         ELSE 'keep' END"""
+    # The profile shuffles every different value, which only the rule on identifiers asks about.
+    suspects = possible_identifiers(table, identifier_percent)
+    others = [name for name in table.columns if name not in suspects]
     return (
-        column_profile(table)
+        column_profile(presence_marks(table, others))
         .join(describe(table), "column_name", "left")
         .selectExpr("*", f"{action} AS action")
         .selectExpr(

@@ -60,6 +60,12 @@ def nan_to_null(table: DataFrame) -> DataFrame:
     return derive(table, **{n: f"if(isnan({quoted(n)}), NULL, {quoted(n)})" for n in floating})
 
 
+def presence_marks(table: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Replace every value of the named columns by 0, so that only their gaps can be told."""
+    marks = {name: f"if({quoted(name)} IS NULL, NULL, 0L)" for name in columns}
+    return derive(nan_to_null(table), **marks)
+
+
 def retype(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Convert those of the named columns that the table has. A value that does not fit is null."""
     conversions = {}

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridlake.functions.expressions import literal, named, quoted
@@ -24,6 +25,9 @@ from gridlake.operators.summaries import summarize, weighted_count
 
 FIXED_WIDTH_TYPES = ("int", "bigint", "float", "double", "date", "timestamp", "timestamp_ntz")
 
+# A task looks for repeats within about this much text at a time.
+COMPARED_TEXT_BYTES = 32 << 20
+
 
 def per_table(
     tables: Mapping[str, DataFrame], check: Callable[[DataFrame], DataFrame]
@@ -176,6 +180,42 @@ def _typed_cells(
     )
 
 
+def possible_identifiers(
+    table: DataFrame, percent: int, compared_bytes: int = COMPARED_TEXT_BYTES
+) -> list[str]:
+    """The text columns that may have ``percent`` as many different values as there are rows.
+
+    Tasks count the different values in each stretch of their own rows, so no text is shuffled.
+    Those counts add up to at least the true one: a column that is left out is sure to fall short.
+    """
+    columns = text_columns(table)
+    if not columns:
+        return []
+
+    def count_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted(stretch: list[list[pa.Array]], n_rows: int) -> pa.RecordBatch:
+            counts = [len(pa.chunked_array(parts).unique()) for parts in zip(*stretch)]
+            return pa.record_batch({"name": columns, "n": counts, "n_rows": [n_rows] * len(counts)})
+
+        stretch, n_rows, n_bytes = [], 0, 0
+        for batch in batches:
+            stretch.append([column.unique().drop_null() for column in batch.columns])
+            n_rows += batch.num_rows
+            n_bytes += sum(values.nbytes for values in stretch[-1])
+            if n_bytes >= compared_bytes:
+                yield counted(stretch, n_rows)
+                stretch, n_rows, n_bytes = [], 0, 0
+        if stretch:
+            yield counted(stretch, n_rows)
+
+    texts = keep_columns(table, columns).toDF(*map(str, range(len(columns))))
+    counts = texts.mapInArrow(count_stretches, "name string, n bigint, n_rows bigint")
+    bounds = summarize(counts, ["name"], falls_short=f"100 * sum(n) < {percent} * sum(n_rows)")
+    # One row per column.
+    ruled_out = {bound.name for bound in bounds.where("falls_short").collect()}
+    return [name for name in columns if name not in ruled_out]
+
+
 def categorical_cardinality(table: DataFrame) -> DataFrame:
     """Rank the text columns by distinct values, and name the most frequent value of each.
 
