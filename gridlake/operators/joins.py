@@ -15,9 +15,10 @@ from gridlake.operators.columns import derive, keep_columns, nan_to_null, requir
 from gridlake.operators.skew import (
     HotKeys,
     find_hot_keys,
-    have_small_groups,
+    group_number,
     hot_key_rows,
     is_broadcastable,
+    tasks_for_groups,
 )
 
 # Column names found on both sides, or a mapping from left names to right names.
@@ -86,11 +87,12 @@ def left_join_all(
 
     ``group`` names a column that is part of several keys. If its groups prove small, the facts are
     shuffled just once, by that column, and all lookups come to them. The facts must then have the
-    same keys each time they are read.
+    same keys each time they are read. One task sorts its share of all tables at once, so there
+    are as many tasks as keep those sorts in memory, even beyond the session's shuffle partitions.
     """
     fact_names, *lookup_names = joined_names(facts, lookups)
     shuffled = [lookup for lookup in lookups if not is_broadcastable(lookup.table)]
-    grouped = _joinable_by_group(facts, lookups, shuffled, group)
+    grouped, n_tasks = _joinable_by_group(facts, lookups, shuffled, group)
     widths = Counter()
     for lookup in shuffled:
         if lookup not in grouped:
@@ -102,6 +104,8 @@ def left_join_all(
 
     names = dict(zip(lookups, lookup_names))
     table = left = facts.toDF(*fact_names.values())
+    if n_tasks > _shuffle_partitions(facts):
+        table = table.repartition(n_tasks, F.expr(group_number(table, fact_names[group])))
     for lookup in sorted(lookups, key=turn):
         renamed = {name: names[lookup].get(name, f"_key_{name}") for name in lookup.table.columns}
         right = lookup.table.toDF(*renamed.values())
@@ -125,13 +129,20 @@ def left_join_all(
 
 def _joinable_by_group(
     facts: DataFrame, lookups: Sequence[Lookup], shuffled: Sequence[Lookup], group: str | None
-) -> list[Lookup]:
-    """The lookups with ``group`` in their key, if one needs a shuffle and all groups are small."""
+) -> tuple[list[Lookup], int]:
+    """The lookups with ``group`` in their key, and the tasks that it takes to join them by it.
+
+    There are none unless one needs a shuffle, and all groups are small and numbered alike.
+    """
     keyed = [lookup for lookup in lookups if group in lookup.fact_keys]
     if not any(lookup in shuffled for lookup in keyed):
-        return []
-    sides = [(lookup.table, key_pairs(lookup.on)[group]) for lookup in keyed]
-    return keyed if have_small_groups((facts, group), *sides) else []
+        return [], 0
+    sides = [(facts, group), *((lookup.table, key_pairs(lookup.on)[group]) for lookup in keyed)]
+    # Equal values of different types hash differently.
+    if len({table.schema[key].dataType for table, key in sides}) > 1:
+        return [], 0
+    n_tasks = tasks_for_groups(*sides)
+    return (keyed, n_tasks) if n_tasks else ([], 0)
 
 
 def _left_join_in_groups(
@@ -142,10 +153,12 @@ def _left_join_in_groups(
     nulls_match: bool,
 ) -> DataFrame:
     """A left join on ``keys`` that shuffles and sorts by ``group`` alone, as the next one can."""
-    condition = _all_equal(group, nulls_match=True)
-    for a, b in (map(quoted, pair) for pair in keys.items()):
+    ((own, other),) = group.items()
+    condition = F.expr(f"{group_number(left, own)} = {group_number(right, other)}")
+    for pair, null_safe in {(own, other): True, **dict.fromkeys(keys.items(), nulls_match)}.items():
+        a, b = map(quoted, pair)
         # Spark would make a bare equality part of the shuffle key.
-        both_null = f"{a} IS NULL AND {b} IS NULL" if nulls_match else "false"
+        both_null = f"{a} IS NULL AND {b} IS NULL" if null_safe else "false"
         condition &= F.expr(f"coalesce({a} = {b}, {both_null})")
     return left.join(right.hint("merge"), condition, "left")
 
@@ -217,8 +230,12 @@ def _skewed_left_join(
     return joined.drop("_is_copied", *salts, *salts.values())
 
 
+def _shuffle_partitions(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _n_salts(table: DataFrame) -> int:
-    return min(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    return min(_shuffle_partitions(table), MAX_SALTS)
 
 
 def _salt(table: DataFrame) -> str:

@@ -5,11 +5,13 @@ What is found here decides only where rows are processed. Results never depend o
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from gridlake.functions.expressions import named, quoted, quoted_list
 from gridlake.operators.columns import stack_tables
@@ -27,6 +29,10 @@ MAX_HOT_KEYS = 4096
 # Groups are small if, on average, a row shares its own with at most this many rows.
 SMALL_GROUP_ROWS = 128
 
+# The rows, of all tables together, that one task of a join by groups sorts in memory.
+JOIN_TASK_ROWS_SETTING = "spark.gridlake.joinTaskRows"
+DEFAULT_JOIN_TASK_ROWS = 1_000_000
+
 # The range of compressed bytes that is worth one task.
 MIN_BYTES_PER_TASK = 128 << 10
 MAX_BYTES_PER_TASK = 4 << 20
@@ -80,16 +86,29 @@ def find_hot_keys(table: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
     return [HotKeys(tuple(k.key_hash for k in keys), sum(k.n_rows for k in keys)) for keys in found]
 
 
-def have_small_groups(*keyed: tuple[DataFrame, str]) -> bool:
-    """Whether each table's groups by its key column are small, and none of them is hot."""
+def group_number(table: DataFrame, column: str) -> str:
+    """SQL text for the number, never null, by which the groups of a column are dealt to tasks."""
+    is_whole = isinstance(table.schema[column].dataType, IntegralType)
+    return f"coalesce(bigint({quoted(column)}), 0)" if is_whole else f"xxhash64({quoted(column)})"
+
+
+def tasks_for_groups(*keyed: tuple[DataFrame, str]) -> int | None:
+    """How many tasks it takes to hold these tables in memory, each grouped by its key column.
+
+    None unless every table's groups are small and none of them is hot.
+    """
     rows = stack_tables(
         table.selectExpr(f"{no} AS table_no", f"xxhash64({quoted(key)}) AS key_hash")
         for no, (table, key) in enumerate(keyed)
     )
     sizes = rows.groupBy("table_no", "key_hash").agg(*named(n="double(count(*))"))
-    spread = sizes.groupBy("table_no").agg(*named(largest="max(n)", usual="sum(n * n) / sum(n)"))
-    is_large = f"largest > {hot_key_rows(rows.sparkSession)} OR usual > {SMALL_GROUP_ROWS}"
-    return spread.where(is_large).isEmpty()
+    spark = rows.sparkSession
+    is_large = f"max(n) > {hot_key_rows(spark)} OR sum(n * n) / sum(n) > {SMALL_GROUP_ROWS}"
+    tables = sizes.groupBy("table_no").agg(*named(is_large=is_large, n_rows="sum(n)")).collect()
+    if any(table.is_large for table in tables):
+        return None
+    task_rows = int(spark.conf.get(JOIN_TASK_ROWS_SETTING, str(DEFAULT_JOIN_TASK_ROWS)))
+    return max(1, math.ceil(sum(table.n_rows for table in tables) / task_rows))
 
 
 def estimated_bytes(table: DataFrame) -> int:

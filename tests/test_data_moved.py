@@ -7,9 +7,34 @@ import re
 import pytest
 
 from gridlake.operators.cleaning import cleaning_plan
+from gridlake.operators.joins import Lookup, left_join_all
 from gridlake.operators.profile import possible_identifiers
+from gridlake.operators.skew import JOIN_TASK_ROWS_SETTING
+from gridlake.registry import jobs
 from gridlake.session import temporary_settings
-from tests.support import physical_plan, rows_of
+from gridlake.workspace import storing_in
+from tests.support import physical_plan, rows_of, write_tables
+
+N_RACES = 240
+N_JOIN_TASKS = 12
+
+
+@pytest.fixture
+def many_races(spark, tmp_path):
+    """A folder of races, made up for the test, with more rows than the session's tasks hold."""
+    names = dict.fromkeys(["driver_name", "team", "constructor"], "a")
+    rows = [{"race_id": no, "race_round": no, "position": 1, **names} for no in range(N_RACES)]
+    tables = ("race_results", "qualifying_results", "driver_standings", "constructor_standings")
+    settings = {
+        JOIN_TASK_ROWS_SETTING: str(len(tables) * N_RACES // N_JOIN_TASKS),
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with temporary_settings(spark, settings), storing_in(str(tmp_path / "out")):
+        yield write_tables(tmp_path / "in", **dict.fromkeys(tables, rows))
+
+
+def master_files(folder):
+    return list(folder.glob("out/**/master_table.parquet/part-*"))
 
 
 def rows_shuffled(table):
@@ -41,3 +66,19 @@ def test_unseen_repeats_only_keep_a_column_under_suspicion(spark, n_bytes, names
 def test_text_that_repeats_only_between_tasks_is_no_identifier(spark):
     table = spark.range(0, 100, 1, 2).selectExpr("string(id % 50) AS twice")
     assert rows_of(cleaning_plan(table)) == [("twice", "keep", 0, None)]
+
+
+def test_the_master_is_built_by_as_many_tasks_as_its_rows_need(spark, many_races, tmp_path):
+    assert jobs()["gold_master"](spark, many_races).count() == N_RACES
+    assert len(master_files(tmp_path)) == N_JOIN_TASKS
+
+
+@pytest.mark.parametrize("kinds", [("bigint", "bigint"), ("string", "string"), ("int", "double")])
+def test_groups_of_any_type_match_by_value_and_null_is_not_zero(spark, as_if_large, kinds):
+    facts, lookup = (
+        spark.range(3).selectExpr(f"CAST(nullif(id, 2) AS {kind}) AS g", "1 AS k", f"id AS {name}")
+        for kind, name in zip(kinds, "xy")
+    )
+    lookups = [Lookup(lookup, ["g", "k"]), Lookup(spark.range(1, 2).toDF("z"), {"k": "z"})]
+    joined = left_join_all(facts, lookups, group="g")
+    assert rows_of(joined.select("x", "y", "z")) == [(0, 0, 1), (1, 1, 1), (2, 2, 1)]
