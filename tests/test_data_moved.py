@@ -37,6 +37,11 @@ def master_files(folder):
     return list(folder.glob("out/**/master_table.parquet/part-*"))
 
 
+def tasks_joining_races(table):
+    shuffles = re.findall(r"race_id#\d+L, 0\), (\d+)\), REPARTITION_BY_NUM", physical_plan(table))
+    return [int(n_tasks) for n_tasks in shuffles]
+
+
 def rows_shuffled(table):
     """Compute the table, and give the number of rows in each shuffle of its plan."""
     table.collect()
@@ -82,3 +87,7 @@ def test_groups_of_any_type_match_by_value_and_null_is_not_zero(spark, as_if_lar
     lookups = [Lookup(lookup, ["g", "k"]), Lookup(spark.range(1, 2).toDF("z"), {"k": "z"})]
     joined = left_join_all(facts, lookups, group="g")
     assert rows_of(joined.select("x", "y", "z")) == [(0, 0, 1), (1, 1, 1), (2, 2, 1)]
+
+
+def test_the_schema_is_profiled_by_as_many_tasks_as_the_rows_need(spark, many_races):
+    assert tasks_joining_races(jobs()["schema_profile"](spark, many_races)) == [N_JOIN_TASKS]
