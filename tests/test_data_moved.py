@@ -91,3 +91,9 @@ def test_groups_of_any_type_match_by_value_and_null_is_not_zero(spark, as_if_lar
 
 def test_the_schema_is_profiled_by_as_many_tasks_as_the_rows_need(spark, many_races):
     assert tasks_joining_races(jobs()["schema_profile"](spark, many_races)) == [N_JOIN_TASKS]
+
+
+def test_the_report_builds_its_master_in_as_many_tasks_as_needed(spark, many_races, tmp_path):
+    report = jobs()["gold_report"](spark, many_races)
+    assert ("shape", "master_table", "rows", N_RACES) in rows_of(report)
+    assert len(master_files(tmp_path)) == N_JOIN_TASKS
