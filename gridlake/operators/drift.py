@@ -9,13 +9,14 @@ from gridlake.functions.expressions import named
 from gridlake.operators.columns import (
     derive,
     for_every_column,
-    melt,
     melt_in_order,
     numeric_columns,
+    packed,
+    presence_marks,
     text_columns,
 )
 from gridlake.operators.sequences import Sequences
-from gridlake.workspace import checkpointed
+from gridlake.workspace import written
 
 SIDES = ("train", "test")
 
@@ -27,8 +28,7 @@ def drift_report(table: DataFrame, is_test: str) -> DataFrame:
     ``distance``: Kolmogorov-Smirnov for numbers and total variation for text, both from 0 to 1.
     """
     numbers, texts = numeric_columns(table), text_columns(table)
-    number_counts = _counts(melt_in_order(table, numbers, is_test=is_test))
-    text_counts = _counts(melt(table, texts, "string", is_test=is_test))
+    number_counts, text_counts = _counts(table, numbers, texts, is_test)
     cumulative = Sequences.of(number_counts, ["column_no"], "value").running(
         number_counts.dropna(subset="value"),
         {f"{side}_mass": ("sum", side) for side in SIDES},
@@ -41,10 +41,21 @@ def drift_report(table: DataFrame, is_test: str) -> DataFrame:
     )
 
 
-def _counts(cells: DataFrame) -> DataFrame:
-    by_value = cells.groupBy(*cells.drop("is_test").columns)
-    sides = named(train="count_if(NOT is_test)", test="count_if(is_test)")
-    return checkpointed(by_value.agg(*sides))
+def _counts(
+    table: DataFrame, numbers: list[str], texts: list[str], is_test: str
+) -> tuple[DataFrame, DataFrame]:
+    """Each side's rows per numeric value and per text, from a single pass over the table."""
+    rows = presence_marks(derive(table, _is_test=is_test, _texts=packed(texts, "string")), texts)
+    cells = melt_in_order(rows, [*numbers, *texts], is_test="_is_test", texts="_texts")
+    text_no = f"column_no - {len(numbers)}"
+    by_value = cells.groupBy(
+        "column_no", "value", "value_rest", *named(text=f"coalesce(get(texts, {text_no}), '')")
+    )
+    counts = written(by_value.agg(*named(train="count_if(NOT is_test)", test="count_if(is_test)")))
+    text_counts = counts.where(f"column_no >= {len(numbers)}").selectExpr(
+        f"{text_no} AS column_no", "if(value IS NULL, NULL, text) AS value", *SIDES
+    )
+    return counts.where(f"column_no < {len(numbers)}").drop("text"), text_counts
 
 
 def _compared(

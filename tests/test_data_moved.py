@@ -7,6 +7,7 @@ import re
 import pytest
 
 from gridlake.operators.cleaning import cleaning_plan
+from gridlake.operators.drift import drift_report
 from gridlake.operators.joins import Lookup, left_join_all
 from gridlake.operators.profile import possible_identifiers
 from gridlake.operators.skew import JOIN_TASK_ROWS_SETTING
@@ -97,3 +98,20 @@ def test_the_report_builds_its_master_in_as_many_tasks_as_needed(spark, many_rac
     report = jobs()["gold_report"](spark, many_races)
     assert ("shape", "master_table", "rows", N_RACES) in rows_of(report)
     assert len(master_files(tmp_path)) == N_JOIN_TASKS
+
+
+def test_drift_of_numbers_and_texts_computes_the_table_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([(0, ""), (1, None), (2, ""), (3, "b")], "x bigint, word string")
+    table = rows.coalesce(1).mapInArrow(counted, rows.schema)
+    assert rows_of(drift_report(table, "x = 2 OR word <=> 'b'")) == [
+        ("word", "text", 1, 2, 0.5, 0.0, 1, 0.5),
+        ("x", "numeric", 2, 2, 0.0, 0.0, 2, 1.0),
+    ]
+    assert n_read.value == 4
