@@ -21,6 +21,7 @@ from gridlake.operators.columns import (
     text_columns,
 )
 from gridlake.operators.ordering import place_in_report
+from gridlake.operators.skew import group_number
 from gridlake.operators.summaries import summarize, weighted_count
 
 FIXED_WIDTH_TYPES = ("int", "bigint", "float", "double", "date", "timestamp", "timestamp_ntz")
@@ -65,12 +66,15 @@ def shape(table: DataFrame) -> DataFrame:
     return table.selectExpr("count(*) AS n_rows", f"{len(table.columns)}L AS n_columns")
 
 
-def duplicate_rows(table: DataFrame) -> DataFrame:
+def duplicate_rows(table: DataFrame, group: str | None = None) -> DataFrame:
     """``n_rows``, the copies after the first (``n_duplicates``) and the rows that have copies.
 
     Missing equals missing. Rows are compared by fingerprint, so 16 bytes of each are shuffled.
+    If the table was just joined by a ``group`` column, name it: copies then share a task already,
+    and are counted there without a shuffle.
     """
-    rows = nan_to_null(table).groupBy(*named(**row_fingerprint(table.columns)))
+    together = {"_group": group_number(table, group)} if group else {}
+    rows = nan_to_null(table).groupBy(*named(**together, **row_fingerprint(table.columns)))
     return rows.agg(*named(_copies="count(*)")).selectExpr(
         "coalesce(sum(_copies), 0) AS n_rows",
         "coalesce(sum(_copies - 1), 0) AS n_duplicates",

@@ -39,6 +39,9 @@ STANDINGS = ("driver_standings", "constructor_standings")
 SUMMARIZED = ("race_id", "race_date", "circuit", "driver_name", "team", "position", "points")
 COPIES = "copies"
 
+# The column by which the rows of a large master table are dealt to tasks.
+JOINED_BY = "race_id"
+
 # How each dataset is joined: the result's key columns with the dataset's own, and the suffixes for
 # names found on both sides. The order decides those names.
 JOINS = {
@@ -89,7 +92,7 @@ def master_lookups(silver: Mapping[str, DataFrame]) -> dict[str, Lookup]:
 
 def join_lookups(results: DataFrame, silver: Mapping[str, DataFrame]) -> DataFrame:
     """The results with the columns of every other dataset found in ``silver``."""
-    joined = left_join_all(results, list(master_lookups(silver).values()), group="race_id")
+    joined = left_join_all(results, list(master_lookups(silver).values()), group=JOINED_BY)
     return with_race_round(joined) if "race_round" in joined.columns else joined
 
 

@@ -10,6 +10,7 @@ from gridlake.operators.columns import derive
 from gridlake.operators.drift import drift_report
 from gridlake.plans.master import (
     COPIES,
+    JOINED_BY,
     LABEL,
     MASTER,
     build_master,
@@ -47,7 +48,9 @@ def master_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count wholly repeated rows in every dataset and in the master table."""
-    return profile.per_table(_datasets_and_master(spark, data_dir), profile.duplicate_rows)
+    inputs = profile.per_table(load_datasets(spark, data_dir), profile.duplicate_rows)
+    master = profile.duplicate_rows(load_master(spark, data_dir), JOINED_BY)
+    return inputs.unionByName(profile.by_table_name({MASTER: master}))
 
 
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from gridlake.operators.profile import possible_identifiers
 from gridlake.operators.skew import JOIN_TASK_ROWS_SETTING
 from gridlake.registry import jobs
 from gridlake.session import temporary_settings
+from gridlake.sources.catalog import DATASETS
 from gridlake.workspace import storing_in
 from tests.support import physical_plan, rows_of, write_tables
 
@@ -43,6 +44,11 @@ def tasks_joining_races(table):
     return [int(n_tasks) for n_tasks in shuffles]
 
 
+def shuffles_of(table, column):
+    inputs = re.findall(r"\) Exchange\nInput .*", physical_plan(table))
+    return sum(bool(re.search(rf"\b{column}#", columns)) for columns in inputs)
+
+
 def rows_shuffled(table):
     """Compute the table, and give the number of rows in each shuffle of its plan."""
     table.collect()
@@ -115,3 +121,9 @@ def test_drift_of_numbers_and_texts_computes_the_table_once(spark):
         ("x", "numeric", 2, 2, 0.0, 0.0, 2, 1.0),
     ]
     assert n_read.value == 4
+
+
+def test_only_the_inputs_fingerprints_are_shuffled(spark, many_races):
+    counts = jobs()["duplicate_row_counts"](spark, many_races)
+    assert shuffles_of(counts, "_groupingexpression") == len(DATASETS)
+    assert ("master_table", N_RACES, 0, 0) in rows_of(counts)
