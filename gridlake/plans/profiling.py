@@ -43,7 +43,7 @@ def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def master_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the master rows that repeat an earlier one."""
-    return profile.duplicate_rows(load_master(spark, data_dir)).select("n_duplicates")
+    return profile.duplicate_rows(load_master(spark, data_dir), JOINED_BY).select("n_duplicates")
 
 
 def duplicate_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

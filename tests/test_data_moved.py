@@ -127,3 +127,9 @@ def test_only_the_inputs_fingerprints_are_shuffled(spark, many_races):
     counts = jobs()["duplicate_row_counts"](spark, many_races)
     assert shuffles_of(counts, "_groupingexpression") == len(DATASETS)
     assert ("master_table", N_RACES, 0, 0) in rows_of(counts)
+
+
+def test_master_duplicates_are_counted_where_the_rows_were_joined(spark, many_races):
+    count = jobs()["master_duplicates"](spark, many_races)
+    assert shuffles_of(count, "_groupingexpression") == 0
+    assert rows_of(count) == [(0,)]
