@@ -133,3 +133,7 @@ def test_master_duplicates_are_counted_where_the_rows_were_joined(spark, many_ra
     count = jobs()["master_duplicates"](spark, many_races)
     assert shuffles_of(count, "_groupingexpression") == 0
     assert rows_of(count) == [(0,)]
+
+
+def test_gaps_are_counted_by_as_many_tasks_as_the_rows_need(spark, many_races):
+    assert tasks_joining_races(jobs()["missing_report"](spark, many_races)) == [N_JOIN_TASKS]
