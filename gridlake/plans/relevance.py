@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.operators import columns, correlation, information
 from gridlake.operators.ordering import place_in_report
-from gridlake.plans.master import LABEL, load_master, with_places_gained
-from gridlake.plans.standings import pre_race_master
+from gridlake.plans.master import LABEL, STANDINGS, load_master, with_places_gained
+from gridlake.plans.silver import clean_datasets
+from gridlake.plans.standings import build_pre_race_master
+from gridlake.sources.catalog import DATASET_KEYS, load_datasets
 
 REDUNDANT_CORRELATION = 0.9
 
@@ -51,7 +53,12 @@ def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pre_race_mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank only the features known before the start, which the outcome would otherwise drown."""
-    master = pre_race_master(spark, data_dir)
+    silver = clean_datasets(load_datasets(spark, data_dir))
+    # Only numbers are scored, and the standings' texts would be shuffled twice and stored.
+    for name in STANDINGS:
+        texts = columns.text_columns(silver[name], exclude=DATASET_KEYS[name])
+        silver[name] = columns.drop_columns(silver[name], texts)
+    master = build_pre_race_master(silver)
     # Career totals were taken at the end of 2024, so they include the race as well.
     careers = master.columns[master.columns.index("last_active_year") :]
     return information.mutual_information(master, LABEL, {*OUTCOMES, *IDENTIFIERS, *careers})

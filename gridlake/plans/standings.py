@@ -6,6 +6,8 @@ order and never worked out from the id.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,14 +50,21 @@ def standings_before_each_race(
     return moved.where("before IS NOT NULL").selectExpr(*columns)
 
 
-def pre_race_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the master table with the standings from before each race instead of after it."""
-    silver = clean_datasets(load_datasets(spark, data_dir))
-    results = silver["race_results"]
+def build_pre_race_master(silver: Mapping[str, DataFrame]) -> DataFrame:
+    """The master table of six silver datasets, with the standings from before each race.
+
+    Those standings are stored on the way, so Spark cannot skip their unused columns by itself.
+    """
+    results, moved = silver["race_results"], {}
     teams = results.withColumnRenamed("team", "constructor")
     for name, entries, holder in zip(STANDINGS, (results, teams), ("driver_name", "constructor")):
-        silver[name] = written(standings_before_each_race(entries, silver[name], holder))
-    return build_master(silver)
+        moved[name] = written(standings_before_each_race(entries, silver[name], holder))
+    return build_master({**silver, **moved})
+
+
+def pre_race_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the master table with the standings from before each race instead of after it."""
+    return build_pre_race_master(clean_datasets(load_datasets(spark, data_dir)))
 
 
 def pre_race_standings(spark: SparkSession, data_dir: str) -> DataFrame:

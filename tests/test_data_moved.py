@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from gridlake.operators.cleaning import cleaning_plan
@@ -14,7 +15,7 @@ from gridlake.operators.skew import JOIN_TASK_ROWS_SETTING
 from gridlake.registry import jobs
 from gridlake.session import temporary_settings
 from gridlake.sources.catalog import DATASETS
-from gridlake.workspace import storing_in
+from gridlake.workspace import shared_folder, storing_in
 from tests.support import physical_plan, rows_of, write_tables
 
 N_RACES = 240
@@ -137,3 +138,13 @@ def test_master_duplicates_are_counted_where_the_rows_were_joined(spark, many_ra
 
 def test_gaps_are_counted_by_as_many_tasks_as_the_rows_need(spark, many_races):
     assert tasks_joining_races(jobs()["missing_report"](spark, many_races)) == [N_JOIN_TASKS]
+
+
+def test_pre_race_scores_store_no_text_of_the_standings_but_their_keys(spark, many_races, tmp_path):
+    shared_folder(spark)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("gridlake.workspace.shared_folder", lambda _: str(tmp_path / "shared"))
+        scores = jobs()["pre_race_mutual_information"](spark, many_races)
+    stored = [field for file in tmp_path.glob("shared/**/part-*") for field in pq.read_schema(file)]
+    assert {f.name for f in stored if f.type == "string"} == {"driver_name", "constructor"}
+    assert {"total_points", "races_entered"} <= {name for name, *_ in rows_of(scores)}
