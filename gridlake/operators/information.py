@@ -14,7 +14,7 @@ in every run, and after one aggregation the work grows with distinct values and
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -175,22 +175,22 @@ def _expected_digamma(counts: DataFrame) -> DataFrame:
 
 
 def categorical_mutual_information(
-    table: DataFrame, label: str, exclude: Collection[str] = ()
+    table: DataFrame, label: str, exclude: Collection[str] = (), classes: Sequence[int] = ()
 ) -> DataFrame:
     """Score each text column as ``column_name``, ``n_categories`` and ``mi``, without smoothing.
 
     Null is a category of its own. The score is the label's entropy less its entropy within the
     categories, so an identifier scores as high as the label itself.
+
+    Naming all ``classes`` that the label can take saves one of two shuffles of the categories.
+    Any other label is then an error.
     """
     columns = text_columns(table, {label, *exclude})
     # An extra, constant column yields the label's own entropy from the same pass.
     labelled = derive(drop_missing_rows(table, [label]), _constant="''")
+    cells = melt(labelled, [*columns, "_constant"], "string", label=quoted(label))
     entropies = (
-        melt(labelled, [*columns, "_constant"], "string", label=quoted(label))
-        .groupBy("column_no", "value", "label")
-        .agg(*named(n="count(*)"))
-        .groupBy("column_no", "value")
-        .agg(*named(n_rows="sum(n)", doubt="sum(n) * ln(sum(n)) - sum(n * ln(n))"))
+        _doubt_per_category(cells, classes)
         .groupBy("column_no")
         .agg(*named(n_categories="count(*)", entropy="sum(doubt) / sum(n_rows)"))
     )
@@ -201,3 +201,18 @@ def categorical_mutual_information(
         f"if(n_categories = 1, 0D, greatest(0D, {label_entropy} - entropy)) AS mi",
     )
     return for_every_column(scores, columns, n_categories=0, mi=0.0).drop("column_no")
+
+
+def _doubt_per_category(cells: DataFrame, classes: Sequence[int]) -> DataFrame:
+    """Each category's ``n_rows``, and as ``doubt`` that many times the entropy of their labels."""
+    if not classes:
+        counts = cells.groupBy("column_no", "value", "label").agg(*named(n="count(*)"))
+        return counts.groupBy("column_no", "value").agg(
+            *named(n_rows="sum(n)", doubt="sum(n) * ln(sum(n)) - sum(n * ln(n))")
+        )
+    per_class = {f"n_{no}": f"count_if(label = {c})" for no, c in enumerate(sorted(set(classes)))}
+    counts = cells.groupBy("column_no", "value").agg(*named(n_rows="count(*)", **per_class))
+    is_known = f"n_rows = {' + '.join(per_class)}"
+    certainty = " + ".join(f"{n} * ln(greatest({n}, 1))" for n in per_class)
+    refusal = "raise_error('a label is none of the named classes')"
+    return derive(counts, doubt=f"if({is_known}, n_rows * ln(n_rows) - ({certainty}), {refusal})")

@@ -66,7 +66,8 @@ def pre_race_mutual_information(spark: SparkSession, data_dir: str) -> DataFrame
 
 def categorical_mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the text columns by what they tell about the podium label."""
-    return information.categorical_mutual_information(load_master(spark, data_dir), LABEL)
+    master = load_master(spark, data_dir)
+    return information.categorical_mutual_information(master, LABEL, classes=(0, 1))
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from gridlake.operators.cleaning import cleaning_plan
 from gridlake.operators.drift import drift_report
+from gridlake.operators.information import categorical_mutual_information
 from gridlake.operators.joins import Lookup, left_join_all
 from gridlake.operators.profile import possible_identifiers
 from gridlake.operators.skew import JOIN_TASK_ROWS_SETTING
@@ -16,7 +17,7 @@ from gridlake.registry import jobs
 from gridlake.session import temporary_settings
 from gridlake.sources.catalog import DATASETS
 from gridlake.workspace import shared_folder, storing_in
-from tests.support import physical_plan, rows_of, write_tables
+from tests.support import assert_same_table, physical_plan, rows_of, write_tables
 
 N_RACES = 240
 N_JOIN_TASKS = 12
@@ -148,3 +149,17 @@ def test_pre_race_scores_store_no_text_of_the_standings_but_their_keys(spark, ma
     stored = [field for file in tmp_path.glob("shared/**/part-*") for field in pq.read_schema(file)]
     assert {f.name for f in stored if f.type == "string"} == {"driver_name", "constructor"}
     assert {"total_points", "races_entered"} <= {name for name, *_ in rows_of(scores)}
+
+
+def test_the_masters_categories_are_shuffled_once(spark, many_races):
+    assert shuffles_of(jobs()["categorical_mutual_information"](spark, many_races), "value") == 1
+
+
+def test_named_classes_give_the_same_scores_and_must_be_all_classes(spark):
+    table = spark.range(40).selectExpr("id % 3 AS label", "string(nullif(id % 7, 0)) AS word")
+    assert_same_table(
+        categorical_mutual_information(table, "label", classes=(0, 1, 2, 3)),
+        categorical_mutual_information(table, "label"),
+    )
+    with pytest.raises(Exception, match="none of the named classes"):
+        categorical_mutual_information(table, "label", classes=(0, 1)).collect()
