@@ -163,3 +163,9 @@ def test_named_classes_give_the_same_scores_and_must_be_all_classes(spark):
     )
     with pytest.raises(Exception, match="none of the named classes"):
         categorical_mutual_information(table, "label", classes=(0, 1)).collect()
+
+
+def test_a_restarted_run_builds_gold_in_as_many_tasks_as_needed(spark, many_races, tmp_path):
+    stored = jobs()["layer_run_restart"](spark, many_races)
+    assert stored.where("layer = 'gold'").first().n_rows == N_RACES
+    assert len(master_files(tmp_path)) == N_JOIN_TASKS
