@@ -169,3 +169,8 @@ def test_a_restarted_run_builds_gold_in_as_many_tasks_as_needed(spark, many_race
     stored = jobs()["layer_run_restart"](spark, many_races)
     assert stored.where("layer = 'gold'").first().n_rows == N_RACES
     assert len(master_files(tmp_path)) == N_JOIN_TASKS
+
+
+def test_texts_are_counted_by_as_many_tasks_as_the_rows_need(spark, many_races):
+    ranking = jobs()["categorical_cardinality"](spark, many_races)
+    assert tasks_joining_races(ranking) == [N_JOIN_TASKS]
