@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gridlake.functions.expressions import literal, named, quoted
 from gridlake.functions.fingerprints import row_fingerprint
@@ -16,7 +18,6 @@ from gridlake.operators.columns import (
     keep_columns,
     melt,
     nan_to_null,
-    packed,
     stack_tables,
     text_columns,
 )
@@ -29,6 +30,9 @@ FIXED_WIDTH_TYPES = ("int", "bigint", "float", "double", "date", "timestamp", "t
 # A task looks for repeats within about this much text at a time.
 COMPARED_TEXT_BYTES = 32 << 20
 
+# A task holds about this many bytes of counted values before it hands them on.
+COUNTED_BYTES = 64 << 20
+
 
 def per_table(
     tables: Mapping[str, DataFrame], check: Callable[[DataFrame], DataFrame]
@@ -122,6 +126,50 @@ def value_counts(table: DataFrame, columns: Sequence[str], value_type: str) -> D
     return cells.groupBy("column_no", "value").agg(*named(n="count(*)"))
 
 
+def _counts_within_tasks(table: DataFrame, /, **fields: tuple[str, Sequence[str]]) -> DataFrame:
+    """The rows ``n`` per ``column_no`` and value in each stretch of a task's rows.
+
+    Each field names a type and the columns whose values it holds; it is null for all others.
+    Columns are numbered in that order. A stretch is bounded, so nothing spills, and its values
+    come out sorted, so that they compress well in a shuffle.
+    """
+    cells = [(field, kind, name) for field, (kind, names) in fields.items() for name in names]
+    types = ", ".join(f"{field} {kind}" for field, (kind, _) in fields.items())
+    schema = StructType.fromDDL(f"n bigint, column_no int, {types}")
+    if not cells:
+        return table.sparkSession.createDataFrame([], schema)
+    layout, limit = to_arrow_schema(schema), COUNTED_BYTES
+
+    def count_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def merged(stretch: list[list[pa.StructArray]]) -> Iterator[pa.RecordBatch]:
+            for no, parts in enumerate(zip(*stretch)):
+                rows = pa.Table.from_struct_array(pa.chunked_array(parts))
+                counts = rows.group_by("values", use_threads=False).aggregate([("counts", "sum")])
+                counts = counts.sort_by("values")
+                columns = {field.name: pa.nulls(len(counts), field.type) for field in layout}
+                columns[cells[no][0]] = counts["values"]
+                columns |= {"column_no": pa.repeat(no, len(counts)), "n": counts["counts_sum"]}
+                yield from pa.table(columns).cast(layout).to_batches()
+
+        stretch, n_bytes = [], 0
+        for batch in batches:
+            stretch.append([column.value_counts() for column in batch.columns])
+            n_bytes += sum(counts.nbytes for counts in stretch[-1])
+            if n_bytes >= limit:
+                yield from merged(stretch)
+                stretch, n_bytes = [], 0
+        yield from merged(stretch)
+
+    casts = (f"CAST({quoted(name)} AS {kind}) AS _{no}" for no, (_, kind, name) in enumerate(cells))
+    return nan_to_null(table.selectExpr(*casts)).mapInArrow(count_stretches, schema)
+
+
+def _total_counts(counts: DataFrame) -> DataFrame:
+    """Add up the tasks' counts. They are shuffled first, as a task has merged its own already."""
+    keys = [name for name in counts.columns if name != "n"]
+    return counts.repartition(*keys).groupBy(*keys).agg(*named(n="sum(n)"))
+
+
 def column_profile(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Exact counts for each column on its own.
 
@@ -139,18 +187,18 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
         by_ordinal = {str(at): column for at, column in enumerate(table.dtypes, 1)}
         numbers = [at for at, (_, kind) in by_ordinal.items() if kind in FIXED_WIDTH_TYPES]
         texts = [at for at in by_ordinal if at not in numbers]
-        cells.append(_typed_cells(table.toDF(*by_ordinal), numbers, texts, len(described)))
-        described += [(name, at, *by_ordinal[at]) for at in numbers + texts]
+        cells.append(_typed_counts(table.toDF(*by_ordinal), numbers, texts, len(described)))
+        described += [(name, at, *by_ordinal[at]) for at in texts + numbers]
     owners, ordinals, columns, data_types = zip(*described)
 
+    is_present = "number IS NOT NULL OR text IS NOT NULL"
     totals = {
-        "n_rows": "sum(count)",
-        "n_non_null": "sum(if(is_present, count, 0))",
-        "n_distinct": "count_if(is_present)",
-        "n_chars": "sum(count * length(text))",
+        "n_rows": "sum(n)",
+        "n_non_null": f"sum(if({is_present}, n, 0))",
+        "n_distinct": f"count_if({is_present})",
+        "n_chars": "sum(n * length(text))",
     }
-    values = stack_tables(cells).groupBy("column_no", "is_present", "number", "text").count()
-    counts = values.groupBy("column_no").agg(*named(**totals))
+    counts = _total_counts(stack_tables(cells)).groupBy("column_no").agg(*named(**totals))
     return for_every_column(counts, columns, **dict.fromkeys(totals, 0)).selectExpr(
         f"{column_name_at(owners)} AS table_name",
         "column_name",
@@ -163,25 +211,18 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _typed_cells(
+def _typed_counts(
     table: DataFrame, numbers: Sequence[str], texts: Sequence[str], first_no: int
 ) -> DataFrame:
-    """One row per cell, with its value as a 64-bit ``number`` or else as ``text``.
+    """Each task's counts of its values, as a 64-bit ``number`` or else as ``text``.
 
     That spares numbers and times the costly trip through text. On 64 bits the hash is one-to-one.
     """
     hashed = [name for name, kind in table.dtypes if name in numbers and kind != "bigint"]
     hashes = {n: f"if({quoted(n)} IS NULL, NULL, xxhash64({quoted(n)}))" for n in hashed}
-    rows = derive(nan_to_null(table), **hashes).selectExpr(
-        f"{packed(numbers, 'bigint')} AS numbers", f"{packed(texts, 'string')} AS texts"
-    )
-    number, text = "get(numbers, at)", f"get(texts, at - {len(numbers)})"
-    return derive(rows, at=f"explode(sequence(0, {len(table.columns) - 1}))").selectExpr(
-        f"at + {first_no} AS column_no",
-        f"{number} IS NOT NULL OR {text} IS NOT NULL AS is_present",
-        f"coalesce({number}, 0) AS number",
-        f"coalesce({text}, '') AS text",
-    )
+    rows = derive(nan_to_null(table), **hashes)
+    counts = _counts_within_tasks(rows, text=("string", texts), number=("bigint", numbers))
+    return derive(counts, column_no=f"column_no + {first_no}")
 
 
 def possible_identifiers(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from gridlake.operators.cleaning import cleaning_plan
 from gridlake.operators.drift import drift_report
 from gridlake.operators.information import categorical_mutual_information
 from gridlake.operators.joins import Lookup, left_join_all
-from gridlake.operators.profile import possible_identifiers
+from gridlake.operators.profile import column_profile, possible_identifiers
 from gridlake.operators.skew import JOIN_TASK_ROWS_SETTING
 from gridlake.registry import jobs
 from gridlake.session import temporary_settings
@@ -21,6 +22,7 @@ from tests.support import assert_same_table, physical_plan, rows_of, write_table
 
 N_RACES = 240
 N_JOIN_TASKS = 12
+N_VALUES = 50_000
 
 
 @pytest.fixture
@@ -37,6 +39,13 @@ def many_races(spark, tmp_path):
         yield write_tables(tmp_path / "in", **dict.fromkeys(tables, rows))
 
 
+@pytest.fixture
+def unsorted_codes(spark):
+    return spark.range(0, N_VALUES, 1, 2).selectExpr(
+        f"concat(substr(md5(string(id % 997)), 1, 20), id * 7919 % {N_VALUES}) AS code"
+    )
+
+
 def master_files(folder):
     return list(folder.glob("out/**/master_table.parquet/part-*"))
 
@@ -59,6 +68,18 @@ def rows_shuffled(table):
     return [float(count) for count in counts]
 
 
+def bytes_shuffled(spark, compute):
+    """The rows of the table that ``compute`` gives, and the bytes shuffled on the way to them."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier = shuffle_files()
+    table = compute()
+    return rows_of(table), sum(file.stat().st_size for file in shuffle_files() - earlier)
+
+
 def test_cleaning_shuffles_no_values_that_cannot_be_identifiers(spark):
     table = spark.range(0, 3000, 1, 2).selectExpr(
         "timestamp_micros(id) AS moment", "string(nullif(id DIV 2, 0)) AS pairs"
@@ -174,3 +195,23 @@ def test_a_restarted_run_builds_gold_in_as_many_tasks_as_needed(spark, many_race
 def test_texts_are_counted_by_as_many_tasks_as_the_rows_need(spark, many_races):
     ranking = jobs()["categorical_cardinality"](spark, many_races)
     assert tasks_joining_races(ranking) == [N_JOIN_TASKS]
+
+
+def test_a_profile_shuffles_a_few_bytes_per_different_value(spark, unsorted_codes):
+    rows, n_bytes = bytes_shuffled(
+        spark, lambda: column_profile(unsorted_codes).select("n_non_null", "n_distinct")
+    )
+    assert rows == [(N_VALUES, N_VALUES)]
+    assert 0 < n_bytes < 18 * N_VALUES
+
+
+def test_values_that_recur_in_later_stretches_are_counted_once(spark, monkeypatch):
+    monkeypatch.setattr("gridlake.operators.profile.COUNTED_BYTES", 1)
+    rows = [(0, 0.0, ""), (None, -0.0, None), (0, float("nan"), "é"), (7, None, "")] * 3
+    table = spark.createDataFrame(rows, "a bigint, b double, c string").coalesce(1)
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert rows_of(column_profile(table)) == [
+            ("a", 1, "bigint", 12, 9, 2, None),
+            ("b", 2, "double", 12, 6, 1, None),
+            ("c", 3, "string", 12, 9, 2, 3),
+        ]
