@@ -14,6 +14,7 @@ from gridlake.functions.fingerprints import row_fingerprint
 from gridlake.operators.columns import (
     column_name_at,
     derive,
+    drop_missing_rows,
     for_every_column,
     keep_columns,
     melt,
@@ -24,6 +25,7 @@ from gridlake.operators.columns import (
 from gridlake.operators.ordering import place_in_report
 from gridlake.operators.skew import group_number
 from gridlake.operators.summaries import summarize, weighted_count
+from gridlake.workspace import written
 
 FIXED_WIDTH_TYPES = ("int", "bigint", "float", "double", "date", "timestamp", "timestamp_ntz")
 
@@ -70,13 +72,21 @@ def shape(table: DataFrame) -> DataFrame:
     return table.selectExpr("count(*) AS n_rows", f"{len(table.columns)}L AS n_columns")
 
 
-def duplicate_rows(table: DataFrame, group: str | None = None) -> DataFrame:
+def duplicate_rows(
+    table: DataFrame, group: str | None = None, *, stored_by: str | None = None
+) -> DataFrame:
     """``n_rows``, the copies after the first (``n_duplicates``) and the rows that have copies.
 
     Missing equals missing. Rows are compared by fingerprint, so 16 bytes of each are shuffled.
     If the table was just joined by a ``group`` column, name it: copies then share a task already,
-    and are counted there without a shuffle.
+    and are counted there without a shuffle. If it was stored after that, name it as ``stored_by``.
     """
+    if stored_by:
+        return _keys_by_size(nan_to_null(table), table.columns, stored_by).selectExpr(
+            "coalesce(sum(n_keys * rows_per_key), 0) AS n_rows",
+            "coalesce(sum(n_keys * (rows_per_key - 1)), 0) AS n_duplicates",
+            f"{weighted_count('rows_per_key > 1', 'n_keys')} AS n_repeated",
+        )
     together = {"_group": group_number(table, group)} if group else {}
     rows = nan_to_null(table).groupBy(*named(**together, **row_fingerprint(table.columns)))
     return rows.agg(*named(_copies="count(*)")).selectExpr(
@@ -111,12 +121,54 @@ def missing_report(table: DataFrame) -> DataFrame:
     )
 
 
-def key_multiplicity(table: DataFrame, keys: Sequence[str], copies: str = "1L") -> DataFrame:
-    """How many keys (``n_keys``) have each number of ``rows_per_key``. A sound key has only 1."""
+def key_multiplicity(
+    table: DataFrame, keys: Sequence[str], copies: str = "1L", *, stored_by: str | None = None
+) -> DataFrame:
+    """How many keys (``n_keys``) have each number of ``rows_per_key``. A sound key has only 1.
+
+    ``stored_by`` names a key column whose equal values mostly adjoin in a stored table.
+    """
+    if stored_by:
+        return _keys_by_size(drop_missing_rows(table, keys), keys, stored_by, copies)
     sizes = summarize(table, keys, rows_per_key=f"sum({copies})")
     return summarize(sizes, ["rows_per_key"], n_keys="count(*)")
 
 
+def _keys_by_size(
+    table: DataFrame, keys: Sequence[str], group: str, copies: str = "1L"
+) -> DataFrame:
+    """``n_keys`` per number of ``rows_per_key``, with keys compared by fingerprint.
+
+    A group that lies within one batch of rows is counted there. Only the rows of the other groups
+    are shuffled, in a second pass, so the order of the rows decides the cost but never the counts.
+    """
+    if group not in keys:
+        raise ValueError(f"{group} is not part of the key")
+    key = row_fingerprint(keys)
+    rows = table.select(*named(group_no=group_number(table, group), **key, n=f"bigint({copies})"))
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["group_no", "rows_per_key", "n_keys"]
+        for batch in batches:
+            by_key = pa.table(batch).group_by(["group_no", *key], use_threads=False)
+            sizes = by_key.aggregate([("n", "sum")])
+            by_size = sizes.group_by(["group_no", "n_sum"], use_threads=False)
+            yield from pa.table(by_size.aggregate([([], "count_all")]).columns, names).to_batches()
+            seen = sizes["group_no"].unique()
+            no_size = pa.nulls(len(seen), pa.int64())
+            yield pa.record_batch([seen, no_size, no_size], names)
+
+    schema = "group_no bigint, rows_per_key bigint, n_keys bigint"
+    counts = written(rows.mapInArrow(count_batches, schema))
+    # A row without a size stands for one batch that holds the group.
+    batches = summarize(counts.where("rows_per_key IS NULL"), ["group_no"], n="count(*)")
+    split = written(batches.where("n > 1").drop("n"))
+    whole = counts.join(split, "group_no", "left_anti").drop("group_no")
+    rest = summarize(rows.join(split, "group_no", "left_semi"), list(key), n="sum(n)")
+    sizes = whole.union(rest.selectExpr("n", "1L"))
+    return summarize(sizes, ["rows_per_key"], n_keys="sum(n_keys)")
+
+
 def value_counts(table: DataFrame, columns: Sequence[str], value_type: str) -> DataFrame:
     """The rows ``n`` per ``column_no`` and ``value``, with null for the missing values.
 

@@ -13,7 +13,14 @@ from gridlake.operators.distributions import describe
 from gridlake.operators.information import mutual_information
 from gridlake.operators.profile import column_profile, duplicate_rows, key_multiplicity
 from gridlake.operators.summaries import class_shares
-from gridlake.plans.master import LABEL, MASTER, PLACES_GAINED, load_master, with_places_gained
+from gridlake.plans.master import (
+    JOINED_BY,
+    LABEL,
+    MASTER,
+    PLACES_GAINED,
+    load_master,
+    with_places_gained,
+)
 from gridlake.plans.racing import ENTRY
 from gridlake.plans.summaries import circuits_by_overtakes, drivers_by_finish, teams_by_points
 from gridlake.sources.layer import Layer
@@ -29,8 +36,8 @@ REPORT_TABLES: Mapping[str, Callable[[DataFrame], DataFrame]] = {
     ),
     "columns": column_profile,
     "correlation_matrix": lambda master: correlation_matrix(with_places_gained(master)),
-    "duplicates": duplicate_rows,
-    "key_multiplicity": lambda master: key_multiplicity(master, ENTRY),
+    "duplicates": lambda master: duplicate_rows(master, stored_by=JOINED_BY),
+    "key_multiplicity": lambda master: key_multiplicity(master, ENTRY, stored_by=JOINED_BY),
     "class_balance": lambda master: class_shares(master, LABEL),
     "driver_summary": drivers_by_finish,
     "team_summary": teams_by_points,

@@ -12,8 +12,14 @@ from gridlake.operators.cleaning import cleaning_plan
 from gridlake.operators.drift import drift_report
 from gridlake.operators.information import categorical_mutual_information
 from gridlake.operators.joins import Lookup, left_join_all
-from gridlake.operators.profile import column_profile, possible_identifiers
+from gridlake.operators.profile import (
+    column_profile,
+    duplicate_rows,
+    key_multiplicity,
+    possible_identifiers,
+)
 from gridlake.operators.skew import JOIN_TASK_ROWS_SETTING
+from gridlake.plans.report import REPORT_TABLES
 from gridlake.registry import jobs
 from gridlake.session import temporary_settings
 from gridlake.sources.catalog import DATASETS
@@ -215,3 +221,32 @@ def test_values_that_recur_in_later_stretches_are_counted_once(spark, monkeypatc
             ("b", 2, "double", 12, 6, 1, None),
             ("c", 3, "string", 12, 9, 2, 3),
         ]
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [("duplicates", [(60_000, 2000, 2000)]), ("key_multiplicity", [(1, 56_000), (2, 2000)])],
+)
+def test_the_report_counts_repeats_where_a_race_is_stored(spark, name, expected):
+    master = spark.range(0, 60_000, 1, 2).selectExpr(
+        "id DIV 30 AS race_id", "string(id % 30 % 29) AS driver_name"
+    )
+    rows, n_bytes = bytes_shuffled(spark, lambda: REPORT_TABLES[name](master))
+    assert rows == expected
+    assert 0 < n_bytes < 60_000
+
+
+@pytest.mark.parametrize(("n_rows", "group"), [(200, "id DIV 9"), (200, "id % 5"), (0, "id")])
+def test_repeats_are_the_same_however_a_table_is_stored(spark, n_rows, group):
+    table = spark.range(0, n_rows, 1, 3).selectExpr(
+        f"nullif({group}, 1) AS g", "array(0D, -0D, double('nan'), NULL, 1D, 2D)[id % 6] AS k"
+    )
+    keys, copies = ["g", "k"], "1 + g % 2"
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        assert_same_table(duplicate_rows(table, stored_by="g"), duplicate_rows(table))
+        assert_same_table(
+            key_multiplicity(table, keys, copies, stored_by="g"),
+            key_multiplicity(table, keys, copies),
+        )
+    with pytest.raises(ValueError, match="not part of the key"):
+        key_multiplicity(table, ["k"], stored_by="g")
