@@ -20,7 +20,7 @@ from gridlake.operators.columns import (
     threshold_flag,
 )
 from gridlake.operators.joins import Lookup, left_join_all
-from gridlake.operators.skew import use_all_cores
+from gridlake.operators.skew import is_broadcastable, use_all_cores
 from gridlake.plans.racing import ENTRY, PODIUM_PLACES
 from gridlake.plans.silver import clean_datasets
 from gridlake.sources.catalog import load_datasets
@@ -102,7 +102,11 @@ def build_master(silver: Mapping[str, DataFrame]) -> DataFrame:
     The standings are those after the race itself, so they give its outcome away. Train models on
     the pre-race feature table instead.
     """
-    results = use_all_cores(classified(silver["race_results"]), by="race_id")
+    results = classified(silver["race_results"])
+    by_race = (lookup for lookup in master_lookups(silver).values() if JOINED_BY in lookup.on)
+    # A join that shuffles by race deals the results out by itself.
+    if all(is_broadcastable(lookup.table) for lookup in by_race):
+        results = use_all_cores(results, by=JOINED_BY)
     return with_label(join_lookups(results, silver))
 
 

@@ -23,6 +23,7 @@ from gridlake.plans.report import REPORT_TABLES
 from gridlake.registry import jobs
 from gridlake.session import temporary_settings
 from gridlake.sources.catalog import DATASETS
+from gridlake.sources.layer import Layer
 from gridlake.workspace import shared_folder, storing_in
 from tests.support import assert_same_table, physical_plan, rows_of, write_tables
 
@@ -250,3 +251,17 @@ def test_repeats_are_the_same_however_a_table_is_stored(spark, n_rows, group):
         )
     with pytest.raises(ValueError, match="not part of the key"):
         key_multiplicity(table, ["k"], stored_by="g")
+
+
+def test_a_restarted_run_shuffles_the_results_once(spark, many_races, monkeypatch):
+    save, shuffles = Layer.save, {}
+
+    def noting_shuffles(layer, name, table, *options):
+        shuffles[name] = shuffles_of(table, "steward_notes")
+        return save(layer, name, table, *options)
+
+    monkeypatch.setattr("gridlake.operators.skew.MIN_BYTES_PER_TASK", 1)
+    monkeypatch.setattr(Layer, "save", noting_shuffles)
+    stored = jobs()["layer_run_restart"](spark, many_races)
+    assert stored.where("layer = 'gold'").first().n_rows == N_RACES
+    assert shuffles["master_table"] == 1
