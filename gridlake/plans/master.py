@@ -17,6 +17,7 @@ from gridlake.operators.columns import (
     column_delta,
     derive,
     drop_missing_rows,
+    presence_marks,
     threshold_flag,
 )
 from gridlake.operators.joins import Lookup, left_join_all
@@ -110,12 +111,27 @@ def build_master(silver: Mapping[str, DataFrame]) -> DataFrame:
     return with_label(join_lookups(results, silver))
 
 
-def load_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master table that ``data_dir`` holds, or else a plan that builds it from its datasets."""
+def keys_and_gaps(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The datasets with 0 for every value that the master build passes on without reading it."""
+    read = {name: set(on.values()) for name, (on, _) in JOINS.items()}
+    read |= {name: {"race_round", *read[name]} for name in STANDINGS}
+    read["race_results"] = {"position"}.union(*(on for on, _ in JOINS.values()))
+    return {
+        name: presence_marks(table, (other for other in table.columns if other not in read[name]))
+        for name, table in silver.items()
+    }
+
+
+def load_master(spark: SparkSession, data_dir: str, *, gaps_only: bool = False) -> DataFrame:
+    """The master table that ``data_dir`` holds, or else a plan that builds it from its datasets.
+
+    With ``gaps_only`` the plan gives the same rows and gaps, but shuffles no values except keys.
+    """
     folder = Layer(spark, data_dir, foreign=True)
     if folder.has(MASTER):
         return folder.load(MASTER)
-    return build_master(clean_datasets(load_datasets(spark, data_dir)))
+    silver = clean_datasets(load_datasets(spark, data_dir))
+    return build_master(keys_and_gaps(silver) if gaps_only else silver)
 
 
 def repeated_keys(lookups: Mapping[str, Lookup]) -> list[Lookup]:

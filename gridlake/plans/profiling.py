@@ -55,7 +55,9 @@ def duplicate_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank columns by their gaps, to tell gaps at the source from those that the joins make."""
-    return profile.per_table(_datasets_and_master(spark, data_dir), profile.missing_report)
+    master = load_master(spark, data_dir, gaps_only=True)
+    tables = {**load_datasets(spark, data_dir), MASTER: master}
+    return profile.per_table(tables, profile.missing_report)
 
 
 def key_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +127,3 @@ def podium_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     scopes = f"explode(array('all', coalesce(string({SEASON}), 'unknown')))"
     results = derive(load_weighted_results(spark, data_dir), scope=scopes)
     return summaries.class_shares(results, LABEL, ["scope"], COPIES)
-
-
-def _datasets_and_master(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {**load_datasets(spark, data_dir), MASTER: load_master(spark, data_dir)}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from pathlib import Path
 
@@ -265,3 +266,23 @@ def test_a_restarted_run_shuffles_the_results_once(spark, many_races, monkeypatc
     stored = jobs()["layer_run_restart"](spark, many_races)
     assert stored.where("layer = 'gold'").first().n_rows == N_RACES
     assert shuffles["master_table"] == 1
+
+
+def test_gaps_are_counted_without_shuffling_the_values(spark, tmp_path):
+    # The notes are random text, made up for the test, which no shuffle can compress.
+    notes = [random.Random(no).randbytes(2000).hex() for no in range(N_RACES)]
+    entries = [{"race_id": no, "driver_name": "a", "position": 1} for no in range(N_RACES)]
+    data_dir = write_tables(
+        tmp_path,
+        race_results=[row | {"steward_notes": note} for row, note in zip(entries, [None, *notes])],
+        qualifying_results=[row | {"q1_time": note} for row, note in zip(entries[2:], notes)],
+    )
+
+    def gaps():
+        report = jobs()["missing_report"](spark, data_dir)
+        return report.where("table_name = 'master_table'").select("column_name", "n_missing")
+
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows, n_bytes = bytes_shuffled(spark, gaps)
+    assert {("steward_notes", 1), ("q1_time", 2), ("q2_time", 2)} <= set(rows)
+    assert 0 < n_bytes < sum(map(len, notes)) / 4
