@@ -17,7 +17,6 @@ from gridlake.operators.columns import (
     drop_missing_rows,
     for_every_column,
     keep_columns,
-    melt,
     nan_to_null,
     stack_tables,
     text_columns,
@@ -172,10 +171,9 @@ def _keys_by_size(
 def value_counts(table: DataFrame, columns: Sequence[str], value_type: str) -> DataFrame:
     """The rows ``n`` per ``column_no`` and ``value``, with null for the missing values.
 
-    Each task counts its own rows first, so a dominant value costs one shuffled row per task.
+    Each task counts its own rows first, so a dominant value costs few shuffled rows per task.
     """
-    cells = melt(table, columns, value_type)
-    return cells.groupBy("column_no", "value").agg(*named(n="count(*)"))
+    return _total_counts(_counts_within_tasks(table, value=(value_type, columns)))
 
 
 def _counts_within_tasks(table: DataFrame, /, **fields: tuple[str, Sequence[str]]) -> DataFrame:

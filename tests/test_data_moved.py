@@ -14,6 +14,7 @@ from gridlake.operators.drift import drift_report
 from gridlake.operators.information import categorical_mutual_information
 from gridlake.operators.joins import Lookup, left_join_all
 from gridlake.operators.profile import (
+    categorical_cardinality,
     column_profile,
     duplicate_rows,
     key_multiplicity,
@@ -286,3 +287,13 @@ def test_gaps_are_counted_without_shuffling_the_values(spark, tmp_path):
         rows, n_bytes = bytes_shuffled(spark, gaps)
     assert {("steward_notes", 1), ("q1_time", 2), ("q2_time", 2)} <= set(rows)
     assert 0 < n_bytes < sum(map(len, notes)) / 4
+
+
+def test_ranking_texts_shuffles_a_few_bytes_per_different_value(spark, unsorted_codes):
+    rows, n_bytes = bytes_shuffled(spark, lambda: categorical_cardinality(unsorted_codes))
+    assert rows == [("code", N_VALUES, 1.0, min(rows_of(unsorted_codes))[0], 1, 1)]
+    assert 0 < n_bytes < 18 * N_VALUES
+
+
+def test_a_table_without_texts_has_none_to_rank(spark):
+    assert rows_of(categorical_cardinality(spark.range(3))) == []
